@@ -1,0 +1,235 @@
+"""The command line: ``python -m tunelens COMMAND``.
+
+Every option can also be set in the environment: ``--trigger-seconds`` as
+``TUNELENS_TRIGGER_SECONDS``, and so on.
+"""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tunelens import catalog
+from tunelens.plans.dashboard.refresh import Dashboard
+from tunelens.plans.messages.intake import TRIGGER_INTERVAL
+from tunelens.plans.polls.producer import PollerState, Producer
+from tunelens.plans.scoring.answers import newest_scores
+from tunelens.schemas import INPUT_TABLES, POLL_TABLES, SCORES, TRACKS
+from tunelens.session import build_session, materialize
+from tunelens.settings import database_from_environment, from_environment, variable_name
+from tunelens.sources.inputs import no_rows, read_files, stream_files
+from tunelens.sources.log import open_log
+from tunelens.sources.sql_table import SqlPlaysTable
+from tunelens.streaming import reports, sessions
+from tunelens.streaming.consumer import PlaysTable, SqlConsumer, ValidatingConsumer
+from tunelens.streaming.dedup import Deduplicator
+from tunelens.streaming.end_to_end import run_all_stages
+from tunelens.streaming.job import StreamJob
+from tunelens.streaming.lateness import DEFAULT_PATIENCE
+from tunelens.streaming.producer import LiveProducer
+
+Options = argparse.Namespace
+Command = Callable[[SparkSession, Options], None]
+
+JDBC_SCHEME = "jdbc:"
+
+LIVE_JOBS: dict[str, Callable[[SparkSession, str], StreamJob]] = {
+    "validate": ValidatingConsumer,
+    "dedup": Deduplicator,
+    "top-artists": reports.LiveTopArtists,
+    "mood-distribution": reports.LiveMoodDistribution,
+    "peak-hours": reports.LivePeakHours,
+    "totals": reports.LiveTotals,
+    "latest-plays": reports.LiveLatestPlays,
+    "mood-windows": reports.LiveMoodWindows,
+    "session-ids": sessions.LiveSessionIds,
+    "session-table": sessions.LiveSessionTable,
+    "closed-sessions": sessions.ClosedSessionAnnouncer,
+}
+
+
+def produce(spark: SparkSession, options: Options) -> None:
+    """Publish the new plays in a batch of polls, and save each listener's last track."""
+    polls = (
+        read_files(spark, vars(options)[name], INPUT_TABLES[name], options.poll_format)
+        for name in POLL_TABLES
+    )
+    state = PollerState(spark, options.state, _optional_table(spark, options, "poller_state"))
+    answers = _optional_table(spark, options, "mood_answers")
+    Producer(open_log(spark, options.log), state).run(*polls, answers)
+
+
+def produce_live(spark: SparkSession, options: Options) -> None:
+    """Keep publishing new plays as polls land."""
+    polls = (
+        stream_files(spark, vars(options)[name], INPUT_TABLES[name], options.poll_format)
+        for name in POLL_TABLES
+    )
+    job = LiveProducer(
+        spark,
+        options.state,
+        _optional_table(spark, options, "poller_state"),
+        materialize(newest_scores(_optional_table(spark, options, "mood_answers"))),
+        open_log(spark, options.log),
+        timedelta(seconds=options.patience_seconds),
+    )
+    job.run(*polls, every=_interval(options))
+
+
+def consume(spark: SparkSession, options: Options) -> None:
+    """Keep appending the log's messages to the plays table, in files or in a database."""
+    if options.plays.startswith(JDBC_SCHEME):
+        table = SqlPlaysTable(spark, database_from_environment(options.plays))
+        job = SqlConsumer(spark, options.checkpoint, table)
+    else:
+        job = PlaysTable(spark, options.plays).consumer(options.checkpoint)
+    job.run(open_log(spark, options.log).stream(options.batch_limit), every=_interval(options))
+
+
+def replay(spark: SparkSession, options: Options) -> None:
+    """Rebuild the plays table in files from the whole log, and end."""
+    PlaysTable(spark, options.plays).replay(open_log(spark, options.log).stream(), options.checkpoint)
+
+
+def dashboard(spark: SparkSession, options: Options) -> None:
+    """Compute and publish the seven panels."""
+    Dashboard(spark, options.output).refresh(_read_plays(spark, options.plays))
+
+
+def live(spark: SparkSession, options: Options) -> None:
+    """Keep one table up to date from the log."""
+    job = LIVE_JOBS[options.job](spark, options.output)
+    job.run(open_log(spark, options.log).stream(options.batch_limit), every=_interval(options))
+
+
+def end_to_end(spark: SparkSession, options: Options) -> None:
+    """Run producer, consumer and mood report over a data folder."""
+    run_all_stages(spark, options.data, options.output).show(truncate=False)
+
+
+def query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query over a data folder."""
+    result = catalog.QUERIES[options.name](spark, options.data)
+    if options.save_to:
+        result.write.parquet(options.save_to)
+    else:
+        result.show()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tunelens", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Command, *option_groups: Callable) -> argparse.ArgumentParser:
+        sub = commands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=command.__doc__,
+            description=command.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        sub.set_defaults(command=command)
+        for add_options in option_groups:
+            add_options(sub)
+        return sub
+
+    add(produce, _poll_options, _log_option)
+    add(produce_live, _poll_options, _log_option, _trigger_options, _patience_option)
+    add(consume, _log_option, _plays_option, _checkpoint_option, _trigger_options, _limit_option)
+    add(replay, _log_option, _plays_option, _checkpoint_option)
+    add(dashboard, _plays_option, _output_option)
+    live_parser = add(live, _log_option, _output_option, _trigger_options, _limit_option)
+    live_parser.add_argument("job", choices=LIVE_JOBS)
+    add(end_to_end, _data_option, _output_option)
+    query_parser = add(query, _data_option)
+    query_parser.add_argument("name", choices=catalog.QUERIES, metavar="NAME", help="see below")
+    query_parser.add_argument("--save-to", help="write the whole result to this new Parquet folder")
+    query_parser.epilog = "\n".join(f"{name}: {catalog.purpose(name)}" for name in catalog.QUERIES)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tunelens").setLevel(logging.INFO)
+    options.command(build_session(), options)
+
+
+def _option(
+    parser: argparse.ArgumentParser,
+    name: str,
+    purpose: str,
+    default: object = None,
+    required: bool = False,
+    **details: object,
+) -> None:
+    value = from_environment(name) or default
+    text = f"{purpose} [{variable_name(name)}]"
+    parser.add_argument(
+        f"--{name}", default=value, required=required and value is None, help=text, **details
+    )
+
+
+def _poll_options(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "player-polls", "where the player snapshots land", required=True)
+    _option(parser, "history-polls", "where the history snapshots land", required=True)
+    _option(parser, "poll-format", "their file format", "parquet", choices=["parquet", "json"])
+    _option(parser, "mood-answers", "the scoring model's answers; without them, default scores")
+    _option(parser, "poller-state", "the last track ids to start from on the very first run")
+    _option(parser, "state", "the folder in which the producer keeps its state", required=True)
+
+
+def _log_option(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "log", "the play log: a folder or kafka://host:port/topic", required=True)
+
+
+def _plays_option(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "plays", "the plays table: a folder or a JDBC URL", required=True)
+
+
+def _checkpoint_option(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "checkpoint", "a durable folder for the consumer's progress", required=True)
+
+
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "output", "the folder for everything that the command writes", required=True)
+
+
+def _data_option(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "data", "the folder with the input tables, as NAME.parquet", required=True)
+
+
+def _trigger_options(parser: argparse.ArgumentParser) -> None:
+    seconds = TRIGGER_INTERVAL.total_seconds()
+    _option(parser, "trigger-seconds", "the time between batches", seconds, type=float)
+    parser.add_argument("--once", action="store_true", help="take what has arrived, then end")
+
+
+def _limit_option(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "batch-limit", "the most files, or Kafka messages, in one batch", type=int)
+
+
+def _patience_option(parser: argparse.ArgumentParser) -> None:
+    seconds = DEFAULT_PATIENCE.total_seconds()
+    _option(parser, "patience-seconds", "how long to wait for delayed polls", seconds, type=float)
+
+
+def _interval(options: Options) -> timedelta | None:
+    return None if options.once else timedelta(seconds=options.trigger_seconds)
+
+
+def _optional_table(spark: SparkSession, options: Options, name: str) -> DataFrame:
+    location, schema = vars(options)[name], INPUT_TABLES[name]
+    return read_files(spark, location, schema) if location else no_rows(spark, schema)
+
+
+def _read_plays(spark: SparkSession, location: str) -> DataFrame:
+    """One fixed state of the plays in a SQL table, a consumer's table or plain Parquet files."""
+    if location.startswith(JDBC_SCHEME):
+        return materialize(SqlPlaysTable(spark, database_from_environment(location)).read())
+    table = PlaysTable(spark, location)
+    if not table.exists():
+        return read_files(spark, location, TRACKS)
+    plays = table.read().withColumnRenamed("message_id", "id")
+    return plays.withColumns({name: plays[name].cast("double") for name in SCORES})
