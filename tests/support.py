@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tunelens.schemas import INPUT_TABLES
+from tunelens.schemas import INPUT_TABLES, SCORES, SONG
 from tunelens.sources.inputs import table_path
 from tunelens.sql_specs import sql_spec
 
@@ -101,6 +101,15 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def mood_points(data_dir: str) -> dict[tuple[str, str], tuple[float, ...]]:
+    """The point of each song whose scores are all there and in range."""
+    points = {}
+    for title, artist, *scores in values(stored_rows(data_dir, "song_features"), *SONG, *SCORES):
+        if None not in scores:
+            points[title, artist] = (*scores[:3], (scores[3] - 60) / 120)
+    return {song: point for song, point in points.items() if all(0 <= x <= 1 for x in point)}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -1,6 +1,5 @@
 """Estimates from mergeable summaries, whose size does not grow with the number of plays."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -80,8 +79,9 @@ def daily_score_quantiles(tracks: DataFrame, percents: Sequence[int] = PERCENTS)
 
 
 def heavy_tracks(tracks: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The tracks that take at least one play in ``one_in``, found in one pass without a shuffle
-    of the track ids. The sketch never counts too low, so no heavy track is missed.
+    """The tracks that take at least one play in ``one_in``, with estimated counts.
+
+    It takes one pass and shuffles only sketches. They never count too low, so no track is missed.
     """
     counters = F.lit(COUNTERS_PER_HEAVY_TRACK * one_in)
     partial = (
@@ -93,12 +93,11 @@ def heavy_tracks(tracks: DataFrame, one_in: int = 1000) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "track_id", counters).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no plays, where there would be no sketch to read.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("plays").alias("total_plays"),
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
     )
-    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(one_in * 4 / 3)))
-    return (
-        merged.select(F.inline(leaders).alias("track_id", "estimated_plays"), "total_plays")
-        .where(F.col("estimated_plays") * one_in >= F.col("total_plays"))
-    )
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
+    estimates = merged.select(F.inline(leaders).alias("track_id", "estimated_plays"), "total_plays")
+    return estimates.where(F.col("estimated_plays") * one_in >= F.col("total_plays"))

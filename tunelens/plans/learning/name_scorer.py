@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.functions.text import strip
@@ -54,8 +54,8 @@ class NameScorer:
         return cls(PipelineModel([hashing, *regressions]))
 
     @classmethod
-    def load(cls, location: str) -> Self:
-        return cls(PipelineModel.load(location))
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        return cls(PipelineModel.read().session(spark).load(location))
 
     def save(self, location: str) -> None:
         self.model.save(location)
