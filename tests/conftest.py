@@ -8,9 +8,12 @@ from pyspark.sql import SparkSession
 
 from tests import rough_data
 from tests.support import write_tables
-from tunelens.operators.sliced_window import MIN_SLICE_ROWS_SETTING
+from tunelens.operators.slicing import MIN_SLICE_ROWS_SETTING
+from tunelens.session import STARTUP_SETTINGS
 from tunelens.settings import PREFIX
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -18,7 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
+        # On tiny tables compiling takes longer than running, so it is done quickly and only once.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the session's zone, so it is one with daylight saving.

@@ -5,9 +5,11 @@ wrongly typed field, it takes a quoted "NaN" for a number, and it ignores text a
 Reading an object as a map of its *literals*, with every quoted string tagged, keeps them apart.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField
 
 from tunelens.functions.columns import ColumnOrName
 
@@ -39,25 +41,35 @@ def sole_object(text: ColumnOrName) -> Column:
     return F.transform(F.array(parsed), head_if_alone)[0]
 
 
-def has_key(literals: Column, key: str) -> Column:
+def has_key(literals: str, key: str) -> Column:
+    """Whether the object in the column ``literals`` has the key, whatever its value."""
     return F.map_contains_key(literals, _TAG + key)
 
 
-def has_value(literals: Column, key: str) -> Column:
-    """Whether the key is there with anything but JSON null."""
-    return _literal_at(literals, key).isNotNull()
+def number_at(literals: str, key: str, kind: DataType) -> Column:
+    """The unquoted number under ``key``; null if there is none or it is no ``kind``."""
+    return F.expr(_number_sql(literals, key, kind))
 
 
-def number_at(literals: Column, key: str, kind: DataType) -> Column:
-    """The unquoted number under ``key``; null if there is none or it is no ``kind``."""
+def has_wrong_type(literals: str, numbers: Iterable[StructField]) -> Column:
+    """Whether any of the fields is there with something other than JSON null or its number."""
+    faults = (
+        f"isnotnull({_literal_sql(literals, field.name)})"
+        f" AND isnull({_number_sql(literals, field.name, field.dataType)})"
+        for field in numbers
+    )
+    return F.expr(" OR ".join(faults))
+
+
+def _number_sql(literals: str, key: str, kind: DataType) -> str:
     # Spark hands bare NaN and Infinity back in quotes. True strings still fail by their tag.
-    return F.btrim(_literal_at(literals, key), F.lit('"')).try_cast(kind)
+    return f"""try_cast(btrim({_literal_sql(literals, key)}, '"') AS {kind.simpleString()})"""
 
 
-def _literal_at(literals: Column, key: str) -> Column:
+def _literal_sql(literals: str, key: str) -> str:
     """The literal under ``key``. Where a key is repeated, the last one wins."""
-    from_end = F.array_position(F.reverse(F.map_keys(literals)), _TAG + key)
-    return F.get(F.reverse(F.map_values(literals)), (from_end - 1).cast("int"))
+    from_end = f"array_position(reverse(map_keys({literals})), '{_TAG}{key}')"
+    return f"get(reverse(map_values({literals})), int({from_end}) - 1)"
 
 
 def _tag_strings(text: ColumnOrName) -> Column:

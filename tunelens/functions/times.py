@@ -1,6 +1,7 @@
 """Time arithmetic. None of it depends on the session's time zone or on daylight saving."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
 
 def to_epoch_seconds(instant: ColumnOrName) -> Column:
     """Epoch seconds as a decimal that keeps every microsecond."""
-    return (F.unix_micros(instant).cast("decimal(19,0)") / micros(SECOND)).cast("decimal(19,6)")
+    return F.unix_micros(instant).cast("decimal(19,0)") * F.lit(Decimal("0.000001"))
 
 
 def parse_service_time(text: ColumnOrName) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.operators.joins import lookup
+from tunelens.session import shuffle_partitions
 
 BLOCK_MEMBERS = 256
 
@@ -34,7 +35,7 @@ def matching_members(
     as_columns = as_rows.toDF(key, "column", "row", "seconds")
     tile = [key, "row", "column"]
     # Tiles are small but yield many rows, so Spark must not merge their partitions by size.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(members.sparkSession)
     split_tiles = as_rows.repartition(partitions, *tile).join(as_columns.hint("merge"), tile)
     whole_tiles = blocks.where(last_block == 0).select("members", "members")
     return (

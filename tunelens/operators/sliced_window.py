@@ -1,63 +1,45 @@
 """Window functions that split hot keys over many tasks.
 
 Spark sorts all rows of one window key in one task, and adaptive execution does not split that
-task. :class:`SlicedWindow` cuts the ordered rows of each hot key into slices of even size, runs
-the window in every slice, and hands each slice the one row or total that it needs from its
-neighbours. The result is exactly that of the plain window.
-
-The cuts are placed the way Spark's own sort places its bounds, from a small sample of the key and
-order columns. They affect only the balance, never the result. Because they are cuts in the full
-order, tie-breaker included, they also split a crowded hour or a heap of copies of one play. When
-no key is hot, the plan is the plain window and nothing else.
+task. :class:`SlicedWindow` cuts the ordered rows of each hot key into slices, runs the window in
+every slice, and hands each slice the one row or total that it needs from its neighbours. The
+result is exactly that of the plain window. When no key is hot, the plan is the plain window and
+nothing else.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from typing import NamedTuple, Self
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
 
 from tunelens.functions.columns import ColumnOrName, as_column, or_zero
 from tunelens.operators.joins import lookup
+from tunelens.operators.slicing import SLICE, Slicing
 
-# A key with fewer rows than this is never worth splitting.
-MIN_SLICE_ROWS_SETTING = "spark.tunelens.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
-
-SLICES_PER_PARTITION = 2
-# Together these bound the sample and everything that is broadcast, whatever the size of the data.
-MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 32
-
-_SLICE = "_slice"
-_PLACE = "_place"
 _CARRY = "_carry"
 _NEIGHBOUR = "_neighbour"
 
 
-class _Cut(NamedTuple):
-    """Where a slice of a hot key ends: the key's hash, and the whole place as JSON."""
-
-    key_hash: int
-    place: str
-
-
 @dataclass(frozen=True)
 class SlicedWindow:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
     ``order`` must tell all rows of a key apart. Methods add columns and can be chained, and
-    :attr:`rows` ends the chain. The full rows are shuffled and sorted once for all of it; each
-    step takes one more pass over a few columns of the hot keys.
+    :attr:`rows` ends the chain::
+
+        SlicedWindow.over(tracks, ["artist"], ["played_at", "id"]).lag(before="played_at").rows
+
+    The full rows are shuffled and sorted once for the whole chain. Each step takes one more pass
+    over a few columns of the hot keys.
     """
 
     _frame: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _cuts: Sequence[_Cut]
+    _slicing: Slicing | None
+    _is_shuffled: bool = False
 
     @classmethod
     def over(
@@ -72,12 +54,13 @@ class SlicedWindow:
         If ``rows`` is costly to compute, ``spread_like`` can name a cheaper frame whose key and
         order columns are distributed in about the same way.
         """
-        cuts = _find_cuts(rows if spread_like is None else spread_like, keys, order)
-        return cls(_with_slice(rows, keys, order, cuts) if cuts else rows, keys, order, cuts)
+        slicing = Slicing.of(rows if spread_like is None else spread_like, keys, order)
+        return cls(slicing.assign(rows) if slicing else rows, keys, order, slicing)
 
     @property
     def rows(self) -> DataFrame:
-        return self._frame.drop(_SLICE)
+        """The rows with all columns that the chain has added."""
+        return self._frame.drop(SLICE)
 
     def slice_sizes(self) -> DataFrame:
         """The ``count`` of each group of rows that one task has to sort, to inspect the balance."""
@@ -111,17 +94,17 @@ class SlicedWindow:
         folds = [(name, or_zero(value), F.sum, _add) for name, value in (sums or {}).items()]
         folds += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        frame = self._laid_out().withColumns(
+        frame = self._shuffled().withColumns(
             {name: fold(value).over(so_far) for name, value, fold, _ in folds}
         )
-        if self._cuts:
+        if self._slicing:
             totals = self._per_slice(*(fold(value).alias(name) for name, value, fold, _ in folds))
             earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
             carry = F.struct(*(fold(name).over(earlier).alias(name) for name, _, fold, _ in folds))
             frame = self._with_carry(frame, totals, carry).withColumns(
                 {name: merge(F.col(name), F.col(_CARRY)[name]) for name, _, _, merge in folds}
             )
-        return replace(self, _frame=frame.drop(_CARRY))
+        return replace(self, _frame=frame.drop(_CARRY), _is_shuffled=True)
 
     def _with_neighbour(
         self,
@@ -130,36 +113,36 @@ class SlicedWindow:
         pick_edge: Callable[[Column, Column], Column],
     ) -> Self:
         payload = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
-        frame = self._laid_out().withColumn(_NEIGHBOUR, shift(payload).over(self._within_slice()))
+        frame = self._shuffled().withColumn(_NEIGHBOUR, shift(payload).over(self._within_slice()))
         neighbour = F.col(_NEIGHBOUR)
-        if self._cuts:
+        if self._slicing:
             edges = self._per_slice(pick_edge(payload, F.struct(*self._order)).alias("edge"))
             frame = self._with_carry(frame, edges, shift("edge").over(self._across_slices()))
             neighbour = F.coalesce(_NEIGHBOUR, _CARRY)
         frame = frame.withColumns({name: neighbour[name] for name in values})
-        return replace(self, _frame=frame.drop(_NEIGHBOUR, _CARRY))
+        return replace(self, _frame=frame.drop(_NEIGHBOUR, _CARRY), _is_shuffled=True)
 
-    def _laid_out(self) -> DataFrame:
-        """Without keys the slices form one sequence, and each gets the partition of its number."""
-        if self._cuts and not self._keys:
-            return self._frame.repartitionById(len(self._cuts) + 1, _SLICE)
+    def _shuffled(self) -> DataFrame:
+        """Each slice gets the partition of its number. Hashing would heap several on one task."""
+        if self._slicing and not self._is_shuffled:
+            return self._frame.repartitionById(self._slicing.count, SLICE)
         return self._frame
 
     def _slice_key(self) -> Sequence[str]:
-        return [*self._keys, _SLICE] if self._cuts else self._keys
+        return [*self._keys, SLICE] if self._slicing else self._keys
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_key()).orderBy(*self._order)
 
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(_SLICE)
+        return Window.partitionBy(*self._keys).orderBy(SLICE)
 
     def _per_slice(self, *aggregates: Column) -> DataFrame:
-        is_hot = _key_hash(self._keys).isin(sorted({cut.key_hash for cut in self._cuts}))
-        return self._frame.where(is_hot).groupBy(*self._slice_key()).agg(*aggregates)
+        hot_rows = self._frame.where(self._slicing.is_hot())
+        return hot_rows.groupBy(*self._slice_key()).agg(*aggregates)
 
     def _with_carry(self, frame: DataFrame, per_slice: DataFrame, carry: Column) -> DataFrame:
-        """Give every row its slice's carry. ``MAX_SLICES`` bounds that table, so it is broadcast."""
+        """Give every row its slice's carry. ``MAX_SLICES`` bounds the table that is broadcast."""
         carries = per_slice.select(*self._slice_key(), carry.alias(_CARRY))
         return lookup(frame, F.broadcast(carries), self._slice_key())
 
@@ -171,53 +154,3 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 def _add(own: Column, carried: Column) -> Column:
     return own + or_zero(carried)
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
-def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A struct that keeps a key's rows together and in order, and loses nothing as JSON."""
-    is_time = {field.name: isinstance(field.dataType, TimestampType) for field in rows.schema}
-    fields = [F.unix_micros(name).alias(name) if is_time[name] else name for name in order]
-    return F.struct(_key_hash(keys).alias("key_hash"), *fields).alias(_PLACE)
-
-
-def _slice_rows(spark: SparkSession, total_rows: int) -> float:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = SLICES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return max(total_rows / min(slices, MAX_SLICES), least)
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
-    total_rows = rows.count()
-    slice_rows = _slice_rows(rows.sparkSession, total_rows)
-    if total_rows <= slice_rows:
-        return []
-    stride = min(SAMPLES_PER_SLICE, int(slice_rows))
-    sample = (
-        rows.select(_place(rows, keys, order))
-        .sample(stride / slice_rows, seed=0)
-        .orderBy(_PLACE)
-        .limit(2 * stride * int(total_rows / slice_rows + 1))
-        .select(f"{_PLACE}.key_hash", F.to_json(_PLACE))
-        .collect()
-    )
-    by_key = groupby(map(_Cut._make, sample), lambda cut: cut.key_hash)
-    return [cut for _, of_key in by_key for cut in list(of_key)[stride::stride]]
-
-
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[_Cut]
-) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search that finds one bit per step."""
-    rows = rows.select("*", _place(rows, keys, order), F.lit(0).alias(_SLICE))
-    places = ArrayType(rows.schema[_PLACE].dataType)
-    for bit in reversed(range(len(cuts).bit_length())):
-        pivots = ",".join(cut.place for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), places), _SLICE)
-        beyond = F.when(pivot <= F.col(_PLACE), 1).otherwise(0)
-        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + beyond)
-    return rows.drop(_PLACE)

@@ -1,4 +1,9 @@
-"""Artists that are heard in the same listening sessions."""
+"""Artists that are heard in the same listening sessions.
+
+Similarity is the Jaccard index of two artists' sets of sessions, and it is exact. An account that
+never stops playing has a session with nearly every artist in it, so the longest sessions, called
+marathons, are never paired up. Each artist carries them as a set of bits instead.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,60 +17,84 @@ from tunelens.plans.dashboard.panels import CHART_ARTISTS
 from tunelens.plans.sessions.listening import listener_timelines
 from tunelens.session import materialize
 
+LEAST_SHARED_SESSIONS = 2
+# How many sessions are marathons. This shifts work between two exact methods, not the result.
+MARATHONS = 6
 
-def artists_heard_together(tracks: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
-    """For each artist, those with the most similar sessions among all who share two or more.
+# What a pair has to know about each of its artists. Numbers rise in the order of the names.
+_CARD = ("number", "sessions", "marathons")
+_PAIR = tuple(f"{side}_{name}" for side in ("first", "second") for name in _CARD)
 
-    Similarity is the Jaccard index of the two sets of sessions, and it is exact. Matching uses a
-    prefix filter: each artist's longest session is left out. Two artists with two sessions in
-    common still meet in the shorter one, and the one session that they may have been denied is
-    then looked up. A marathon session with every artist in it thus produces no pairs at all.
-    """
+
+def artists_heard_together(tracks: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
+    """For each artist, those with the most similar sessions among all who share two or more."""
     appearances = _appearances(tracks)
-    longest = F.max(F.struct("session_artists", "session")).alias("longest")
-    profiles = appearances.groupBy("artist").agg(F.count("*").alias("sessions"), longest)
-    profiles = materialize(profiles.withColumn("number", F.monotonically_increasing_id()))
-
-    shorter = lookup(appearances, profiles, ["artist"]).where("session != longest.session")
-    meetings = matching_members(shorter.select("session", "number"), "session", "number")
-    pairs = meetings.groupBy("first", "second").agg(F.count("*").alias("meetings"))
-    for side, name in (("first", "a"), ("second", "b")):
-        profile = F.struct("artist", "sessions", "longest").alias(name)
-        pairs = lookup(pairs, profiles.select(F.col("number").alias(side), profile), [side])
-
-    shared = F.col("shared_sessions")
-    related = _with_shared_sessions(pairs, appearances).where(shared >= 2)
-    both_ways = related.select(
-        F.inline(F.array(_directed("a", "b"), _directed("b", "a"))),
-        shared,
-        (shared / (F.col("a.sessions") + F.col("b.sessions") - shared)).alias("similarity"),
+    artists = _artist_cards(appearances)
+    ordinary = lookup(appearances.where(F.col("marathon").isNull()), artists, ["artist"], "inner")
+    meetings = matching_members(ordinary.select("session", "card"), "session", "card")
+    pairs = (
+        meetings.withColumn("meetings", F.lit(1))
+        .unionByName(_marathon_candidates(artists, count).withColumn("meetings", F.lit(0)))
+        .select("first.*", "second.*", "meetings")
+        .toDF(*_PAIR, "meetings")
+        .groupBy(*_PAIR)
+        .agg(F.sum("meetings").alias("meetings"))
     )
-    best = top_k(both_ways, count, most_first("similarity", "related_artist"), per=["artist"])
-    return best.select("artist", "position", "related_artist", "shared_sessions", "similarity")
+    best = top_k(_scored_both_ways(pairs), count, most_first("similarity", "other"), per=["own"])
+    names = artists.select("card.number", "artist")
+    named = lookup(best, names.toDF("own", "artist"), ["own"])
+    named = lookup(named, names.toDF("other", "related_artist"), ["other"])
+    return named.select("artist", "position", "related_artist", "shared_sessions", "similarity")
 
 
 def _appearances(tracks: DataFrame) -> DataFrame:
-    """One row for each ``session`` and ``artist`` in it, with the number of its artists."""
+    """One row for each ``session`` and ``artist`` in it. ``marathon`` is its bit, if it has one."""
     plays = sessionize(listener_timelines(tracks)).rows.dropna(subset="artist")
     heard = plays.select("listener", "session_no", "artist").distinct()
     heard = materialize(heard.select(F.struct("listener", "session_no").alias("session"), "artist"))
-    sizes = heard.groupBy("session").agg(F.count("*").alias("session_artists"))
-    return materialize(lookup(heard, sizes, ["session"]))
-
-
-def _with_shared_sessions(pairs: DataFrame, appearances: DataFrame) -> DataFrame:
-    """Add the session that was left out. Only the shorter of the two longest can hold both."""
-    a_is_shorter = F.col("a.longest") < F.col("b.longest")
-    probes = pairs.withColumns(
-        {
-            "session": F.least("a.longest", "b.longest")["session"],
-            "artist": F.when(a_is_shorter, F.col("b.artist")).otherwise(F.col("a.artist")),
-        }
+    longest = top_k(heard.groupBy("session").count(), MARATHONS, most_first("count", "session"))
+    bit = F.expr("shiftleft(1, position - 1)").alias("marathon")
+    return heard.join(F.broadcast(materialize(longest.select("session", bit))), "session", "left")
+
+
+def _artist_cards(appearances: DataFrame) -> DataFrame:
+    """The ``card`` of each ``artist`` who has enough sessions to be related to anybody."""
+    artists = appearances.groupBy("artist").agg(
+        F.count("*").alias("sessions"), or_zero(F.bit_or("marathon")).alias("marathons")
+    )
+    by_name = artists.where(F.col("sessions") >= LEAST_SHARED_SESSIONS).orderBy("artist")
+    numbered = by_name.withColumn("number", F.monotonically_increasing_id())
+    return materialize(numbered.select("artist", F.struct(*_CARD).alias("card")))
+
+
+def _marathon_candidates(artists: DataFrame, count: int) -> DataFrame:
+    """The pairs that can make an artist's list although they meet in marathons only.
+
+    Of the artists who share just a given set of marathons with somebody, those with the fewest
+    sessions are the most similar. So each set needs to offer only its ``count`` rarest members,
+    and one more in case the artist who asks is among them.
+    """
+    sets = [bits for bits in range(2**MARATHONS) if bits.bit_count() >= LEAST_SHARED_SESSIONS]
+    members = artists.select("card", F.explode(F.lit(sets)).alias("bits"))
+    members = members.where(F.col("card.marathons").bitwiseAND(F.col("bits")) == F.col("bits"))
+    rarest = top_k(members, count + 1, ["card.sessions", "card.number"], per=["bits"])
+    offers = members.join(F.broadcast(rarest.select("bits", F.col("card").alias("offer"))), "bits")
+    return offers.where(F.col("card") != F.col("offer")).select(
+        F.least("card", "offer").alias("first"), F.greatest("card", "offer").alias("second")
+    )
+
+
+def _scored_both_ways(pairs: DataFrame) -> DataFrame:
+    """The pairs that share enough sessions, once for each of the two as the ``own`` artist."""
+    shared_marathons = F.bit_count(F.col("first_marathons").bitwiseAND(F.col("second_marathons")))
+    shared = F.col("meetings") + shared_marathons
+    either = F.col("first_sessions") + F.col("second_sessions") - shared
+    return pairs.where(shared >= LEAST_SHARED_SESSIONS).select(
+        F.inline(F.array(_directed("first", "second"), _directed("second", "first"))),
+        shared.alias("shared_sessions"),
+        (shared / either).alias("similarity"),
     )
-    present = appearances.select("session", "artist", F.lit(1).alias("present"))
-    probed = lookup(probes, present, ["session", "artist"])
-    return probed.select("a", "b", (F.col("meetings") + or_zero("present")).alias("shared_sessions"))
 
 
 def _directed(own: str, other: str) -> Column:
-    return F.struct(F.col(f"{own}.artist"), F.col(f"{other}.artist").alias("related_artist"))
+    return F.struct(F.col(f"{own}_number").alias("own"), F.col(f"{other}_number").alias("other"))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import Self
 
 from pyspark.ml import PipelineModel
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tunelens.functions.text import strip
 from tunelens.plans.learning.holdout import Recency
 from tunelens.schemas import SONG
-from tunelens.session import cached
+from tunelens.session import cached, run_together
 
 TARGETS = ("valence", "energy")
 PREDICTIONS = tuple(f"predicted_{target}" for target in TARGETS)
@@ -48,10 +49,12 @@ class NameScorer:
                     standardization=False,
                     solver="l-bfgs",
                     maxIter=FITTING_STEPS,
-                ).fit(hashing.transform(examples))
+                )
                 for target, prediction in zip(TARGETS, PREDICTIONS)
             ]
-        return cls(PipelineModel([hashing, *regressions]))
+            hashed = hashing.transform(examples)
+            fits = (partial(regression.fit, hashed) for regression in regressions)
+            return cls(PipelineModel([hashing, *run_together(songs.sparkSession, *fits)]))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:

@@ -1,21 +1,22 @@
 """The wire format of a play: one JSON object with the eleven fields of ``schemas.PLAY_EVENT``."""
 
-from collections.abc import Collection
-from functools import reduce
-from operator import and_
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tunelens.functions.columns import evaluate_once, is_true
-from tunelens.functions.json_text import STRICT_JSON, has_value, leading_object, number_at
+from tunelens.functions.json_text import STRICT_JSON, has_wrong_type, leading_object, number_at
 from tunelens.functions.scores import finite
 from tunelens.functions.times import SECOND, from_epoch_seconds, micros, to_epoch_seconds
 from tunelens.schemas import DOUBLE_SCORES, FLAT_TRACK, PLAY_EVENT, SCORES, TEXT, record
 
 # The same fields with types wide enough to read back whatever a stored play can hold.
-LOSSLESS_EVENT = record(FLAT_TRACK, record(timestamp=DecimalType(19, 6), source=TEXT), DOUBLE_SCORES)
+LOSSLESS_EVENT = record(
+    FLAT_TRACK, record(timestamp=DecimalType(19, 6), source=TEXT), DOUBLE_SCORES
+)
 
 _COMPLAINT = "_complaint"
 # A score that Spark wrote as quoted "NaN" or "Infinity". Inside text these quotes are escaped.
@@ -29,7 +30,8 @@ def encode_play() -> Column:
         for name in PLAY_EVENT.names
     ]
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return F.regexp_replace(text, _QUOTED_NON_FINITE, "$1$2")
+    unquoted = F.regexp_replace(text, _QUOTED_NON_FINITE, "$1$2")
+    return F.when(_finite_or_null(SCORES), text).otherwise(unquoted)
 
 
 def export_messages(tracks: DataFrame) -> DataFrame:
@@ -38,9 +40,9 @@ def export_messages(tracks: DataFrame) -> DataFrame:
     return plays.select("id", "listener", "played_at", encode_play().alias("value"))
 
 
-def decode_exactly(messages: DataFrame) -> DataFrame:
+def decode_exactly(messages: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Undo :func:`encode_play` for sound messages, neither rounding scores nor cutting times."""
-    event = F.from_json("value", LOSSLESS_EVENT, STRICT_JSON)
+    event = F.from_json("value", _narrowed(LOSSLESS_EVENT, only), STRICT_JSON)
     plays = evaluate_once(messages, "_event", event).select(*messages.columns, "_event.*")
     played_at = F.timestamp_micros((F.col("timestamp") * micros(SECOND)).cast("bigint"))
     return plays.withColumn("played_at", played_at).drop("timestamp")
@@ -57,30 +59,43 @@ def decode_messages(messages: DataFrame, only: Collection[str] | None = None) ->
     Nearly all messages are parsed once, straight into their types. A second, closer look is taken
     only if the parser complains, or yields a NaN that may have been in quotes.
     """
-    wanted = [f for f in PLAY_EVENT if only is None or f.name in (*only, "timestamp")]
+    wanted = _narrowed(PLAY_EVENT, only)
     numbers = [field for field in wanted if field.dataType != TEXT]
-    typed, literals, plain = F.col("_typed"), F.col("_literals"), F.col("_plain")
-
-    schema = record(StructType(wanted), **{_COMPLAINT: TEXT})
     options = STRICT_JSON | {"columnNameOfCorruptRecord": _COMPLAINT}
-    all_finite = (typed[field.name].eqNullSafe(finite(typed[field.name] * 1.0)) for field in numbers)
-    is_plain = reduce(and_, all_finite, typed.isNotNull() & typed[_COMPLAINT].isNull())
-    parsed = evaluate_once(messages, "_typed", F.from_json("value", schema, options))
-    parsed = parsed.withColumn("_plain", is_plain)
+    first_look = F.from_json("value", record(wanted, **{_COMPLAINT: TEXT}), options)
+    no_complaint = F.isnotnull("_typed") & F.isnull(f"_typed.{_COMPLAINT}")
+    beyond_doubt = no_complaint & _finite_or_null([f"_typed.{field.name}" for field in numbers])
+
+    plain = F.col("_plain")
+    parsed = evaluate_once(messages, "_typed", first_look).withColumn("_plain", beyond_doubt)
     parsed = evaluate_once(parsed, "_literals", F.when(~plain, leading_object("value")))
 
-    readable = plain | literals.isNotNull()
-    values = {field.name: F.when(readable, typed[field.name]) for field in wanted}
-    for field in numbers:
-        checked = number_at(literals, field.name, field.dataType)
-        values[field.name] = F.when(plain, typed[field.name]).otherwise(checked)
-    fitting = (values[field.name].isNotNull() | ~has_value(literals, field.name) for field in numbers)
-    well_typed = plain | reduce(and_, fitting)
+    readable = plain | F.isnotnull("_literals")
+    values = {}
+    for field in wanted:
+        typed = F.col(f"_typed.{field.name}")
+        if field in numbers:
+            checked = number_at("_literals", field.name, field.dataType)
+            values[field.name] = F.when(plain, typed).otherwise(checked)
+        else:
+            values[field.name] = F.when(readable, typed)
     played_at = from_epoch_seconds(values.pop("timestamp"))
     return parsed.select(
         *messages.columns,
-        is_true(readable).alias("readable"),
-        is_true(well_typed).alias("well_typed"),
+        readable.alias("readable"),
+        is_true(plain | ~has_wrong_type("_literals", numbers)).alias("well_typed"),
         played_at.alias("played_at"),
         *(value.alias(name) for name, value in values.items()),
     )
+
+
+def _narrowed(event: StructType, only: Collection[str] | None) -> StructType:
+    if only is None:
+        return event
+    return StructType([field for field in event if field.name in (*only, "timestamp")])
+
+
+def _finite_or_null(columns: Sequence[str]) -> Column:
+    """Whether none of the numbers is infinite or NaN, which counts as the greatest of all."""
+    zero = F.lit(0.0)
+    return (F.greatest(zero, *columns) < math.inf) & (F.least(zero, *columns) > -math.inf)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.plans.messages import audit, codec, intake
-from tunelens.schemas import FLAT_TRACK, LONG, PLAY_MESSAGES, SCORES, record
+from tunelens.schemas import FLAT_TRACK, LONG, PLAY_MESSAGES, SCORES, SONG, record
 from tunelens.session import materialize, new_workspace
-from tunelens.sources.inputs import read_table, read_tables
+from tunelens.sources.inputs import read_for_parsing, read_table
 from tunelens.sources.log import FolderLog
 
 
 def parse_play_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the log as a typed play, however broken it is."""
-    plays = codec.decode_messages(read_table(spark, data_dir, "play_messages"))
+    plays = codec.decode_messages(read_for_parsing(spark, data_dir, "play_messages"))
     return plays.select(
         "message_id", "listener", "readable", *FLAT_TRACK.names, "played_at", "source", *SCORES
     )
@@ -21,14 +21,14 @@ def publish_plays_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a log from the stored plays, in time order, and return what it then holds."""
     log = FolderLog(spark, new_workspace(spark, "refilled-log"), record(PLAY_MESSAGES, id=LONG))
     log.publish(codec.export_messages(read_table(spark, data_dir, "tracks")), tie_breakers=["id"])
-    return codec.decode_exactly(log.read()).select(
-        "id", "listener", "value", "track_name", "artist", "played_at", "valence"
-    )
+    published = codec.decode_exactly(log.read(), only=[*SONG, "valence"])
+    return published.select("id", "listener", "value", *SONG, "played_at", "valence")
 
 
 def session_starts_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which session starts a live consumer marks, and which of them are real."""
-    plays = codec.decode_messages(read_table(spark, data_dir, "play_messages"), only=["artist"])
+    messages = read_for_parsing(spark, data_dir, "play_messages")
+    plays = codec.decode_messages(messages, only=["artist"])
     return intake.session_starts_by_trigger(
         materialize(plays.select("message_id", "appended_at", "artist", "played_at"))
     )
@@ -46,4 +46,5 @@ def message_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_log_with_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the logged plays that are stored, missing or stored twice."""
-    return audit.reconcile(*read_tables(spark, data_dir, "play_messages", "tracks"))
+    messages = read_for_parsing(spark, data_dir, "play_messages")
+    return audit.reconcile(messages, read_table(spark, data_dir, "tracks"))

@@ -20,14 +20,14 @@ def read_answers(answers: DataFrame) -> DataFrame:
     scores are then taken as they are, null where they are no numbers. Any other response gets
     the default scores.
     """
-    literals = F.col("_literals")
+    literals = "_literals"
     accepted = is_true(has_key(literals, "valence") & has_key(literals, "energy"))
     return (
-        evaluate_once(answers, "_literals", sole_object("response"))
+        evaluate_once(answers, literals, sole_object("response"))
         .withColumn("accepted", accepted)
         .withColumns({name: number_at(literals, name, FLOAT) for name in SCORES})
         .withColumns(scores_or_defaults(F.col("accepted")))
-        .drop("_literals")
+        .drop(literals)
     )
 
 

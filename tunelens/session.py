@@ -5,12 +5,22 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# These take effect only in a session that the library starts itself.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression takes longer than planning most queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Used unless the cluster or the submit command says otherwise. No result depends on them.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +33,8 @@ PREFERRED_SETTINGS = {
 
 def build_session(app_name: str = "tunelens") -> SparkSession:
     """Get or start a session and fill in the preferred settings that are still unset."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -36,6 +47,13 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a large shuffle gets: as configured, but at least one for each core."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or usual), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives each of them.
 
@@ -73,9 +91,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -16,6 +16,10 @@ class FileSystem:
     def is_file(self, location: str) -> bool:
         return self._system.isFile(self._path(location))
 
+    def size(self, location: str) -> int:
+        """The length of a file in bytes."""
+        return self._system.getFileStatus(self._path(location)).getLen()
+
     def make_folder(self, location: str) -> None:
         self._system.mkdirs(self._path(location))
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tunelens.operators.sliced_window import number_rows
 from tunelens.schemas import PLAY_MESSAGES
-from tunelens.sources.inputs import stream_files
+from tunelens.sources.inputs import spread_if_small, stream_files
 from tunelens.sources.tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
@@ -63,7 +63,8 @@ class FolderLog:
         batches = self._table.batches
         if not batches.files.exists(batches.root):
             batches.files.make_folder(batches.root)
-        return stream_files(self._spark, batches.root, self._schema, files_per_batch=batch_limit)
+        stream = stream_files(self._spark, batches.root, self._schema, files_per_batch=batch_limit)
+        return spread_if_small(stream, batches.root)
 
     def publish(
         self, messages: DataFrame, batch: int | None = None, tie_breakers: Sequence[str] = ()

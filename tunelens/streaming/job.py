@@ -35,6 +35,8 @@ class StreamJob(ABC):
 
     # Spark settings for the job's queries. What the session itself sets comes first.
     settings: Mapping[str, str] = {}
+    # A state with a fixed handful of keys takes one partition, not a file in each of thousands.
+    has_few_keys = False
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         self.spark = spark
@@ -53,7 +55,7 @@ class StreamJob(ABC):
             if every is None
             else {"processingTime": f"{every.total_seconds()} seconds"}
         )
-        with _fallback_settings(self.spark, self.settings):
+        with _temporarily(self.spark, self._query_settings()):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 for name, writer in self.writers(*streams).items()
@@ -68,6 +70,7 @@ class StreamJob(ABC):
         self.run(*streams, every=None)
 
     def checkpoint(self, name: str) -> str:
+        """Where the query of that name keeps its progress and state."""
         return f"{self.home}/checkpoints/{name}"
 
     def each_batch(
@@ -90,6 +93,11 @@ class StreamJob(ABC):
 
         return stream.writeStream.outputMode(mode).foreachBatch(process)
 
+    def _query_settings(self) -> dict[str, str]:
+        unset = (name for name in self.settings if self.spark.conf.get(name, None) is None)
+        settings = {name: self.settings[name] for name in unset}
+        return settings | ({"spark.sql.shuffle.partitions": "1"} if self.has_few_keys else {})
+
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     try:
@@ -103,13 +111,16 @@ def _await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are needed only until then."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,7 +1,9 @@
 """The streaming jobs, run to the end of the tables in a data folder.
 
-Each query backfills its job over several batches, with a stop and a restart between them, and
-returns what the job has written. A backfill delivers in strict time order, so no job has to wait.
+Each query runs its job under a checkpoint and returns what the job has written. Most jobs take
+messages in any order and stream the log's files where they lie. The others are backfilled: they get
+the rows in several stretches of time, with a stop and a restart after each. A backfill delivers in
+strict time order, so no job has to wait for stragglers.
 """
 
 import uuid
@@ -17,7 +19,7 @@ from tunelens.plans.scoring.answers import newest_scores
 from tunelens.schemas import CONSUMED_PLAY, POLL_TABLES
 from tunelens.session import materialize, new_workspace
 from tunelens.settings import database_from_environment
-from tunelens.sources.inputs import read_table, read_tables, table_path
+from tunelens.sources.inputs import read_for_parsing, read_tables, table_path
 from tunelens.sources.log import FolderLog
 from tunelens.sources.sql_table import SqlPlaysTable
 from tunelens.sources.tables import AppendTable
@@ -29,6 +31,8 @@ from tunelens.streaming.job import StreamJob
 from tunelens.streaming.producer import LiveProducer, RepeatDropper
 
 NO_WAITING = timedelta(0)
+# This bounds a micro-batch, and with it the work that a failure can undo.
+BATCH_FILES_PER_CORE = 2
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -63,7 +67,7 @@ def replay_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the plays table from the whole log at once, which finds the true session starts."""
     home = new_workspace(spark, "replay")
     table = consumer.PlaysTable(spark, f"{home}/plays")
-    table.replay(FolderLog(spark, table_path(data_dir, "play_messages")).stream(), home)
+    table.replay(_log(spark, data_dir).stream(), home)
     return table.read().select(*CONSUMED_PLAY.names)
 
 
@@ -71,7 +75,7 @@ def consume_plays_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the log through a crash and a restart, and count what is stored per partition."""
     home = new_workspace(spark, "recovery-drill")
     table = AppendTable(spark, f"{home}/plays", consumer.LOGGED_PLAY)
-    _over_log(consumer.RecoveryDrill(spark, home, table.append), data_dir, least_segments=3)
+    _backfill(consumer.RecoveryDrill(spark, home, table.append), data_dir, least_segments=3)
     partitions = table.read().groupBy("log_partition")
     return partitions.agg(
         F.count("*").alias("stored_rows"),
@@ -96,7 +100,7 @@ def append_to_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     database = database_from_environment(default_table=f"tracks_{uuid.uuid4().hex}")
     table = SqlPlaysTable(spark, database)
-    _over_log(consumer.SqlConsumer(spark, new_workspace(spark, "sql-consumer"), table), data_dir)
+    _backfill(consumer.SqlConsumer(spark, new_workspace(spark, "sql-consumer"), table), data_dir)
     moods = table.read().groupBy("mood_label")
     return moods.agg(
         F.count("*").alias("plays"),
@@ -119,7 +123,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist session of every streamed play, found across batches."""
     job = sessions.LiveSessionIds(spark, new_workspace(spark, "session-ids"), NO_WAITING)
-    return _over_log(job, data_dir).result()
+    return _backfill(job, data_dir).result()
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +135,7 @@ def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listening sessions that were announced as over by the end of the log."""
     job = sessions.ClosedSessionAnnouncer(spark, new_workspace(spark, "closed"), NO_WAITING)
-    return _over_log(job, data_dir).result()
+    return _backfill(job, data_dir).result()
 
 
 def stream_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +174,17 @@ def stream_mood_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_log(job, data_dir).result()
 
 
-def _over_log(job: Job, data_dir: str, least_segments: int = 2) -> Job:
-    messages = read_table(job.spark, data_dir, "play_messages")
+def _log(spark: SparkSession, data_dir: str) -> FolderLog:
+    return FolderLog(spark, table_path(data_dir, "play_messages"))
+
+
+def _over_log(job: Job, data_dir: str) -> Job:
+    batch_files = BATCH_FILES_PER_CORE * job.spark.sparkContext.defaultParallelism
+    job.catch_up(_log(job.spark, data_dir).stream(batch_files))
+    return job
+
+
+def _backfill(job: Job, data_dir: str, least_segments: int = 2) -> Job:
+    messages = read_for_parsing(job.spark, data_dir, "play_messages")
     Backfill("appended_at", messages, least_segments=least_segments).feed(job)
     return job

@@ -50,6 +50,8 @@ class LiveTopArtists(StreamJob):
 class LiveMoodDistribution(StreamJob):
     """Publishes each mood's plays and share after each batch."""
 
+    has_few_keys = True
+
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
         schema = record(mood_label=TEXT, plays=LONG, share=DOUBLE)
@@ -69,6 +71,8 @@ class LiveMoodDistribution(StreamJob):
 class LivePeakHours(StreamJob):
     """Upserts the local hours of the day whose plays or mean valence a batch has changed."""
 
+    has_few_keys = True
+
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
         schema = record(hour=INT, plays=LONG, avg_mood=DOUBLE)
@@ -155,6 +159,7 @@ class LiveMoodWindows(StreamJob):
     grows by one small row per ``STEP`` of time, not with the number of messages.
     """
 
+    has_few_keys = True
     WIDTH = HOUR
     STEP = timedelta(minutes=15)
 
