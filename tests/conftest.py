@@ -22,9 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config(map=STARTUP_SETTINGS)
-        # On tiny tables compiling takes longer than running, so it is done quickly and only once.
+        # On tiny tables compiling takes longer than running, so the JVM is told to be quick.
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the session's zone, so it is one with daylight saving.

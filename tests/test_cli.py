@@ -7,12 +7,17 @@ from tunelens import catalog
 from tunelens.cli import build_parser, main
 from tunelens.plans.dashboard.refresh import Dashboard
 from tunelens.plans.polls.producer import published_plays
+from tunelens.plans.scoring import asking
+from tunelens.plans.scoring.features import FeatureTable
+from tunelens.plans.upkeep.archive import DayArchive
 from tunelens.session import PREFERRED_SETTINGS
+from tunelens.settings import database_from_environment
 from tunelens.sources.inputs import table_path
 from tunelens.sources.log import FolderLog
 from tunelens.sources.sql_table import in_process_url
 from tunelens.streaming.consumer import PlaysTable
 from tunelens.streaming.reports import LiveTopArtists
+from tunelens.streaming.watchdog import PollerWatchdog
 
 
 @pytest.fixture(autouse=True)
@@ -56,6 +61,46 @@ def test_the_dashboard_reads_plain_parquet_too(spark, rough_dir, tmp_path):
     assert_same_rows(overview, expected_rows("refresh_dashboard", rough_dir))
 
 
+def test_the_published_panels_are_shown_with_their_headings(rough_dir, capsys):
+    main(["dashboard", "--plays", table_path(rough_dir, "tracks")])
+    main(["show"])
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("Last played", "Time (IST)", "Mean energy"))
+
+
+@pytest.fixture
+def model(monkeypatch):
+    """A stand-in for the language model that gives every song a tempo of 77."""
+    answer = '{"valence": 1, "energy": 1, "tempo": 77}'
+    monkeypatch.setattr(asking, "configured_model", lambda: lambda title, artist: answer)
+
+
+def test_the_live_producer_asks_the_model_about_unanswered_songs(spark, tmp_path, model):
+    main(["produce-live", "--once", "--mood-answers="])
+    published = published_plays(FolderLog(spark, str(tmp_path / "log")))
+    assert set(values(published.dropna(subset=["track_name", "artist"]), "tempo")) == {77}
+
+
+def test_new_songs_are_scored_into_the_feature_table(spark, rough_dir, tmp_path, model):
+    plays, features = (table_path(rough_dir, name) for name in ("tracks", "song_features"))
+    main(["score", "--plays", plays, "--song-features", features])
+    added = FeatureTable(spark, str(tmp_path / "output")).read().where("tempo = 77")
+    assert added.count() == len(expected_rows("songs_without_features", rough_dir))
+
+
+def test_plays_are_archived(spark, rough_dir, tmp_path):
+    main(["archive", "--plays", table_path(rough_dir, "tracks")])
+    contents = DayArchive(spark, str(tmp_path / "output")).contents()
+    assert_same_rows(contents, expected_rows("archive_tracks_by_day", rough_dir))
+
+
+def test_pollers_are_watched(spark, rough_dir, tmp_path, monkeypatch):
+    monkeypatch.setenv("TUNELENS_ONCE", "yes")
+    main(["watch"])
+    silences = PollerWatchdog(spark, str(tmp_path / "output")).result()
+    assert_same_rows(silences, expected_rows("stream_silent_pollers", rough_dir))
+
+
 def test_a_replay_ends_with_the_log(spark, rough_dir, tmp_path):
     main(["replay", "--log", table_path(rough_dir, "play_messages")])
     expected = expected_rows("replay_play_log", rough_dir)
@@ -85,5 +130,13 @@ def test_options_come_from_arguments_then_the_environment_then_defaults(monkeypa
     assert build_parser().parse_args(["consume", "--trigger-seconds=1"]).trigger_seconds == 1
 
 
+def test_the_database_is_named_by_its_url_or_by_its_parts(monkeypatch):
+    assert database_from_environment().url == in_process_url("tunelens")
+    monkeypatch.setenv("TUNELENS_POSTGRES_HOST", "db.invalid")
+    assert database_from_environment().url == "jdbc:postgresql://db.invalid:5432/tunelens"
+    monkeypatch.setenv("TUNELENS_JDBC_URL", "jdbc:postgresql://other.invalid/music")
+    assert database_from_environment().url == "jdbc:postgresql://other.invalid/music"
+
+
 def test_every_query_says_what_it_is_for():
     assert all(catalog.purpose(name).endswith(".") for name in catalog.QUERIES)

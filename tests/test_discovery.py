@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import as_dicts, assert_same_rows, expected_rows, mood_points, play, player_poll, track, write_tables
 from tunelens.plans.discovery import queries
+from tunelens.plans.discovery.related import MARATHONS
 
 
 @pytest.mark.parametrize("folder", ["rough_dir", "sample_dir"])
@@ -54,21 +55,26 @@ def test_similar_songs_are_nearly_always_the_nearest(spark, request, folder):
     assert near_enough >= 0.95 * 5 * len(points)
 
 
-def test_related_artists_count_marathon_sessions_in_full(spark, tmp_path):
+def one_listener_each(folder, artist_lists):
+    """A data folder in which each list of artists is one session of a listener of its own."""
+    heard = [(who, artist) for who, artists in enumerate(artist_lists) for artist in artists]
+    plays = [play(n, listener=who, artist=f"a{artist}") for n, (who, artist) in enumerate(heard)]
+    return write_tables(folder, tracks=plays)
+
+
+@pytest.mark.parametrize("marathons", [2, MARATHONS, MARATHONS + 3])
+def test_related_artists_count_marathon_sessions_in_full(spark, tmp_path, marathons):
     dice = random.Random(0)
-    sessions = [range(600), range(300), range(250, 550), *(dice.sample(range(620), 4) for _ in range(300))]
-    heard = [(listener, artist) for listener, artists in enumerate(sessions) for artist in artists]
-    plays = [play(n, listener=listener, artist=f"a{artist}") for n, (listener, artist) in enumerate(heard)]
-    data_dir = write_tables(tmp_path, tracks=plays)
-    assert_same_rows(queries.related_artists(spark, data_dir), expected_rows("related_artists", data_dir))
+    lengths = [dice.randrange(300, 500) for _ in range(marathons)] + [4] * 300
+    data_dir = one_listener_each(tmp_path, [dice.sample(range(620), length) for length in lengths])
+    expected = expected_rows("related_artists", data_dir)
+    assert_same_rows(queries.related_artists(spark, data_dir), expected)
 
 
 def test_similar_listeners_when_hundreds_have_the_same_panel(spark, tmp_path):
     dice = random.Random(0)
     panels = [range(8)] * 300 + [dice.sample(range(14), dice.choice([7, 8, 9])) for _ in range(60)]
-    heard = [(listener, artist) for listener, artists in enumerate(panels) for artist in artists]
-    plays = [play(n, listener=listener, artist=f"a{artist}") for n, (listener, artist) in enumerate(heard)]
-    data_dir = write_tables(tmp_path, tracks=plays)
+    data_dir = one_listener_each(tmp_path, panels)
     assert_same_rows(queries.similar_listeners(spark, data_dir), expected_rows("similar_listeners", data_dir))
 
 

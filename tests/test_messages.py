@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tests.support import NAN, as_dicts, assert_same_rows, at, frame, play, raw_message, stored_rows, values
@@ -103,7 +102,7 @@ def test_a_folder_log_keeps_time_order_and_counts_on_across_batches(spark, tmp_p
     log = FolderLog(spark, str(tmp_path))
     for batch, times in [(0, range(99, -1, -1)), (1, []), (2, range(100, 130)), (2, range(100, 130))]:
         tracks = frame(spark, "tracks", [play(n, n, listener=n % 2) for n in times])
-        log.publish(codec.export_messages(tracks), batch, tie_breakers=["id"])
+        log.publish(codec.export_messages(tracks), f"delivery-{batch}", tie_breakers=["id"])
     in_files = [row for path in sorted(tmp_path.rglob("*.parquet")) for row in pq.ParquetFile(path).read().to_pylist()]
     assert [row["log_offset"] for row in in_files] == list(range(1, 131))
     assert [json.loads(row["value"])["timestamp"] for row in in_files] == [at(n).timestamp() for n in range(130)]

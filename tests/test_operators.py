@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_dicts, assert_same_rows, at, frame, play, values
 from tunelens.operators import graph
+from tunelens.operators.as_of import join_as_of
 from tunelens.operators.joins import lookup
 from tunelens.operators.neighbours import nearest_neighbours
 from tunelens.operators.pairs import matching_members
@@ -56,6 +57,12 @@ def test_no_slice_holds_much_of_a_hot_key_or_of_a_heap_of_copies(skewed, small_s
     assert max(sizes) < 6000 / 8
 
 
+def test_no_task_gets_several_slices_of_hot_keys(skewed, small_slices):
+    numbered = SlicedWindow.over(skewed, ["key"], ["at", "id"]).row_number("n").rows
+    loads = Counter(values(numbered.withColumn("task", F.spark_partition_id()), "task"))
+    assert max(loads.values()) < 6000 / 7
+
+
 def test_misplaced_cuts_do_not_change_the_result(skewed, small_slices):
     unlike = skewed.withColumn("at", F.timestamp_seconds(F.col("id") - 3000))
     numbered = SlicedWindow.over(skewed, ["key"], ["at", "id"], spread_like=unlike).row_number("n")
@@ -80,6 +87,26 @@ def test_a_lookup_in_an_aggregate_is_split_at_its_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_an_as_of_join_takes_the_last_version_that_is_not_later(spark, small_slices):
+    dice = random.Random(0)
+    rows = [(dice.choice("aaabc"), dice.randrange(50), id) for id in range(300)]
+    versions = [(dice.choice("aab"), dice.randrange(10, 60), n, -n) for n in range(80)]
+    joined = join_as_of(
+        spark.createDataFrame(rows, "key string, time int, id int"),
+        spark.createDataFrame(versions, "key string, since int, serial int, detail int"),
+        ["key"],
+        "time",
+        "id",
+        ["since", "serial"],
+    )
+
+    def newest_detail(key, time):
+        earlier = [version for version in versions if version[0] == key and version[1] <= time]
+        return max(earlier)[3] if earlier else None
+
+    assert values(joined, "id", "detail") == [(id, newest_detail(*row)) for *row, id in rows]
+
+
 def test_both_ways_to_find_sessions_agree(spark):
     dice = random.Random(0)
     plays = [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, history_poll, player_poll, track, values
 from tunelens.plans.polls import activity, events, history
 from tunelens.plans.polls.producer import PollerState, Producer, published_plays
+from tunelens.plans.scoring.asking import OnDemandScores
 from tunelens.schemas import INPUT_TABLES, PLAY_EVENT
 from tunelens.sources.inputs import read_files, read_table
 from tunelens.sources.log import FolderLog
@@ -65,13 +66,46 @@ def test_landed_json_gives_the_same_events_as_the_table(spark, rough_dir, tmp_pa
     assert_same_rows(flatten(landed), flatten(polls))
 
 
+def run_producer(spark, home, player_polls, scorer=None):
+    """Run a fresh producer on the state in ``home``, and return its log."""
+    log = FolderLog(spark, f"{home}/log")
+    on_demand = OnDemandScores(spark, f"{home}/scores", scorer) if scorer else None
+    Producer(log, PollerState(spark, f"{home}/state"), on_demand).run(
+        frame(spark, "player_polls", player_polls),
+        frame(spark, "history_polls", []),
+        frame(spark, "mood_answers", []),
+    )
+    return log
+
+
 def test_a_second_run_of_the_producer_goes_on_from_the_first(spark, tmp_path):
-    log = FolderLog(spark, str(tmp_path / "log"))
-    for polls in ([player_poll(0, track("A"))], [player_poll(30, track("A")), player_poll(60, track("B"))]):
-        producer = Producer(log, PollerState(spark, str(tmp_path / "state")))
-        producer.run(frame(spark, "player_polls", polls), frame(spark, "history_polls", []), frame(spark, "mood_answers", []))
-    assert values(published_plays(log), "poll_ts", "track_id", "tempo") == [(at(0), "A", 100), (at(60), "B", 100)]
-    assert [list(json.loads(value)) for value in values(log.read(), "value")] == [PLAY_EVENT.names] * 2
+    run_producer(spark, tmp_path, [player_poll(0, track("A"))])
+    log = run_producer(spark, tmp_path, [player_poll(30, track("A")), player_poll(60, track("B"))])
+    published = values(published_plays(log), "poll_ts", "track_id", "tempo")
+    assert published == [(at(0), "A", 100), (at(60), "B", 100)]
+    assert all(list(json.loads(value)) == PLAY_EVENT.names for value in values(log.read(), "value"))
+
+
+def test_polls_that_are_read_again_are_not_published_again(spark, tmp_path):
+    polls = [player_poll(30 * n, track(id)) for n, id in enumerate("ABC")]
+    for landed in (2, 2, 3):
+        log = run_producer(spark, tmp_path, polls[:landed])
+    assert values(published_plays(log), "track_id") == ["A", "B", "C"]
+
+
+def test_the_producer_asks_once_about_a_song_but_again_after_a_failure(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def scorer(track_name, artist):
+        with calls.open("a") as log:
+            log.write(f"{track_name}\n")
+        return {"Song A": '{"valence": 1, "energy": 0}'}[track_name]
+
+    polls = [player_poll(30 * n, track(id)) for n, id in enumerate("ABABA")]
+    for landed in (polls[:3], polls[3:]):
+        log = run_producer(spark, tmp_path, landed, scorer)
+    assert values(published_plays(log), "track_id", "valence") == [("A", 1)] * 3 + [("B", 0.5)] * 2
+    assert sorted(calls.read_text().splitlines()) == ["Song A", "Song B", "Song B"]
 
 
 def test_the_poller_state_survives_a_failed_save_and_a_repeated_one(spark, tmp_path):
@@ -98,3 +132,17 @@ def test_a_pause_or_a_long_silence_ends_a_span(spark):
     polls = [player_poll(time, track("a"), playing=time != 120) for time in (0, 90, 120, 150, 241)]
     spans = activity.heard_spans(frame(spark, "player_polls", polls + polls))
     assert values(spans, "started_at", "polls", "completion") == [(at(0), 2, 1), (at(150), 1, 0.25), (at(241), 1, 0.25)]
+
+
+def test_only_moving_on_early_is_a_skip(spark):
+    polls = [
+        player_poll(0, track("A", "Skipped")),
+        player_poll(30, track("B", "Half heard")),
+        player_poll(60, track("B", "Half heard")),
+        player_poll(90, track("C", "Paused")),
+        player_poll(120, track("C", "Paused"), playing=False),
+        player_poll(150, track("D", "Lost from sight")),
+        player_poll(600, track("E", "Still playing")),
+    ]
+    rates = activity.skips_by_artist(frame(spark, "player_polls", polls))
+    assert values(rates, "artist", "skip_rate") == [("Half heard", 0), ("Paused", 0), ("Skipped", 1)]

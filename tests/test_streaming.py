@@ -35,6 +35,7 @@ from tunelens.sql_specs import sql_spec
 from tunelens.streaming import consumer, queries, reports, sessions
 from tunelens.streaming.dedup import UNIQUE_PLAY, Deduplicator
 from tunelens.streaming.producer import LiveProducer, RepeatDropper
+from tunelens.streaming.watchdog import PollerWatchdog
 
 NO_WAITING = timedelta(0)
 ENDLESS = timedelta(days=10_000)
@@ -193,6 +194,39 @@ def test_each_play_passes_once(spark, rough_dir, sample_dir, log, home):
     assert_each_play_once(queries.stream_dedup_messages(spark, sample_dir), sample_dir)
 
 
+def test_a_deduplicator_with_a_short_memory_forgets_old_plays(spark, log, home):
+    job = Deduplicator(spark, home, memory=timedelta(minutes=10))
+    for rows in ([message(1)], [message(2, delay=300), message(3, 5000)], [message(4, delay=6000)]):
+        job.catch_up(log.deliver(rows))
+    assert values(job.result(), "message_id") == [1, 3, 4]
+
+
+def test_a_silent_poller_is_announced_once_and_only_after_the_wait(spark, tmp_path, home):
+    job, polls = PollerWatchdog(spark, home), Feed(spark, tmp_path, "player_polls")
+    job.catch_up(polls.deliver([player_poll(0, None), player_poll(90, track("A"))]))
+    job.catch_up(polls.deliver([player_poll(239, None, listener=2)]))
+    assert job.result().isEmpty()
+    job.catch_up(polls.deliver([player_poll(241, None, listener=2)]))
+    lose_last_commit(home)
+    job.catch_up(polls.deliver([player_poll(270, None, listener=2)]))
+    silences = values(job.result(), "listener", "running_since", "last_poll_at", "was_playing")
+    assert silences == [(1, at(0), at(90), True)]
+
+
+def test_a_live_producer_adds_to_a_used_log_and_repeats_nothing_after_a_crash(spark, tmp_path):
+    published = FolderLog(spark, str(tmp_path / "log"))
+    saved, scores = frame(spark, "poller_state", []), frame(spark, "song_features", [])
+    for name in ("first", "second"):
+        home = tmp_path / name
+        home.mkdir()
+        player, history = (Feed(spark, home, table) for table in POLL_TABLES)
+        job = LiveProducer(spark, str(home), saved, scores, published, NO_WAITING)
+        job.catch_up(player.deliver([player_poll(0, track(name))]), history.stream())
+        lose_last_commit(home)
+        job.catch_up(player.stream(), history.stream())
+    assert values(published_plays(published), "track_id") == ["first", "second"]
+
+
 def test_the_live_producer_pairs_polls_that_come_in_any_order(spark, rough_dir, tmp_path, home):
     published = FolderLog(spark, str(tmp_path / "log"))
     saved = read_table(spark, rough_dir, "poller_state")

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.support import as_dicts, assert_same_rows, expected_rows, frame, play, values
-from tunelens.plans.upkeep import cleaning
+from tunelens.plans.upkeep import cleaning, spellings
 from tunelens.plans.upkeep.archive import DayArchive
 from tunelens.plans.upkeep.catch_up import TracksTable
-from tunelens.plans.upkeep.rollup import DailyRollup
+from tunelens.plans.upkeep.repair import RepairableTracks
+from tunelens.plans.upkeep.rollup import DailyRollup, build_up
 from tunelens.schemas import PLAY_MESSAGES, TRACKS
 from tunelens.sources.inputs import read_table, read_tables
 from tunelens.sources.tables import SnapshotTable
@@ -41,13 +42,17 @@ def test_cleaning_a_clean_table_removes_nothing(spark, rough_dir):
     assert_same_rows(cleaning.without_repeats(kept), kept)
 
 
-def test_a_repair_touches_no_other_row_and_is_needed_once(spark, rough_dir):
+def test_a_repair_touches_no_other_row_and_is_needed_once(spark, rough_dir, tmp_path):
     tracks, features = read_tables(spark, rough_dir, "tracks", "song_features")
-    mended = cleaning.with_repaired_scores(tracks, features)
+    table = RepairableTracks(spark, str(tmp_path))
+    table.load(tracks)
+    table.repair(features)
+    mended = table.read()
     untouched = tracks.join(mended.where("repaired"), "id", "left_anti")
     assert values(mended, "id") == values(tracks, "id")
     assert_same_rows(mended.where("NOT repaired").select(TRACKS.names), untouched)
-    assert cleaning.with_repaired_scores(mended, features).where("repaired").isEmpty()
+    table.repair(features)
+    assert_same_rows(table.read(), mended.withColumn("repaired", F.lit(False)))
 
 
 def test_the_archive_holds_every_row_unchanged(spark, rough_dir, tmp_path):
@@ -74,3 +79,18 @@ def test_an_increment_counts_once_and_rewrites_only_its_days(spark, tmp_path):
     expected = [(date(2026, 4, 8), 2, 0.875), (date(2026, 4, 9), 1, 0.75)]
     assert values(rollup.read(), "day", "plays", "avg_valence") == expected
     assert rollup.table.partition_versions() == {"2026-04-08": 1, "2026-04-09": 0}
+
+
+def test_building_the_rollup_twice_counts_every_play_once(spark, rough_dir, tmp_path):
+    rollup = DailyRollup(spark, str(tmp_path))
+    for _ in range(2):
+        build_up(rollup, *read_tables(spark, rough_dir, "tracks", "play_messages"))
+    assert_same_rows(rollup.read(), expected_rows("update_daily_rollup", rough_dir))
+
+
+def test_spellings_differ_in_case_form_or_padding_but_not_in_accents(spark):
+    names = ["Zo\u00eb", "Zo\u00eb", "Zoe\u0308", "ZO\u00cb", "Zo\u00eb\t", "Zoe", None]
+    tracks = frame(spark, "tracks", [play(n, artist=name) for n, name in enumerate(names)])
+    variants = spellings.artist_variants(tracks)
+    assert values(variants, "artist") == sorted(names[2:5])
+    assert set(values(variants, "usual_artist", "usual_plays")) == {(names[0], 2)}

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelens.plans.audience import queries as audience
 from tunelens.plans.dashboard import queries as dashboard
 from tunelens.plans.discovery import queries as discovery
 from tunelens.plans.learning import queries as learning
@@ -17,9 +18,22 @@ from tunelens.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (
+    polls,
+    scoring,
+    messages,
+    streaming,
+    upkeep,
+    dashboard,
+    sessions,
+    audience,
+    discovery,
+    learning,
+)
+
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (polls, scoring, messages, streaming, upkeep, dashboard, sessions, discovery, learning)
+    for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

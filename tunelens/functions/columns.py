@@ -8,6 +8,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -22,6 +23,7 @@ def is_true(condition: ColumnOrName) -> Column:
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """``value`` with null read as 0."""
     return F.coalesce(value, F.lit(0))
 
 

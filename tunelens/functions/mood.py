@@ -43,10 +43,12 @@ def mood_zone(valence: ColumnOrName = "valence") -> Column:
 
 
 def mood_marker(label: ColumnOrName) -> Column:
+    """The coloured circle of a mood label."""
     return F.coalesce(_translate(label, MOOD_MARKERS), F.lit(UNKNOWN_MARKER))
 
 
 def mood_colour(label: ColumnOrName) -> Column:
+    """The chart colour of a mood label."""
     return _translate(label, MOOD_COLOURS)
 
 

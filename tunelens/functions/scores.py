@@ -36,10 +36,12 @@ def scores_or_defaults(usable: Column) -> dict[str, Column]:
 
 
 def has_default_scores() -> Column:
+    """Whether all four scores are exactly the defaults; never null."""
     return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in DEFAULT_SCORES.items()))
 
 
 def lacks_a_score() -> Column:
+    """Whether any of the four scores is null."""
     return reduce(or_, (F.col(name).isNull() for name in SCORES))
 
 

@@ -26,10 +26,17 @@ SERVICE_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,6}Z\z"
 
 
 def micros(span: timedelta) -> int:
+    """The length of ``span`` in microseconds."""
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """``span`` in the form that triggers, watermarks and time windows take."""
+    return f"{micros(span)} microseconds"
+
+
 def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The microseconds from one instant to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
@@ -49,13 +56,20 @@ def period_start(instant: ColumnOrName, length: timedelta) -> Column:
 
 
 def utc_date(instant: ColumnOrName) -> Column:
+    """The day in UTC on which ``instant`` lies."""
     return F.date_from_unix_date(period_index(instant, DAY).cast("int"))
 
 
 def monday_of(day: ColumnOrName) -> Column:
+    """The first day of that day's week."""
     return F.date_sub(day, F.weekday(day))
 
 
+def utc_week(instant: ColumnOrName) -> Column:
+    """The Monday of the UTC week in which ``instant`` lies."""
+    return monday_of(utc_date(instant))
+
+
 def local_hour(instant: ColumnOrName, offset: timedelta = LOCAL_OFFSET) -> Column:
     """The hour of the day, 0 to 23, on a clock that is ``offset`` ahead of UTC."""
     hours = F.floor((F.unix_seconds(instant) + offset // SECOND) / HOUR.total_seconds())

@@ -72,10 +72,12 @@ def curve_points(tracks: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFra
 
 
 def plays_by_artist(tracks: DataFrame) -> DataFrame:
+    """Plays and mean valence for each artist. Null counts as one."""
     return tracks.groupBy("artist").agg(*plays_and_valence())
 
 
 def plays_by_mood(tracks: DataFrame) -> DataFrame:
+    """Plays and mean valence for each mood label."""
     return tracks.groupBy(mood_label().alias("mood_label")).agg(*plays_and_valence())
 
 

@@ -48,12 +48,17 @@ class Dashboard:
             self._versions.commit(partial(self._write, outputs))
         self._versions.prune()
 
-    def panel(self, name: str) -> DataFrame:
-        """A panel, or the overview, as it was last published."""
+    def version(self) -> int:
+        """The number of the newest refresh."""
         version = self._versions.newest()
         if version is None:
             raise FileNotFoundError(f"no dashboard has been published at {self._versions.root}")
-        return self._spark.read.parquet(f"{self._versions.path(version)}/{name}")
+        return version
+
+    def panel(self, name: str, version: int | None = None) -> DataFrame:
+        """A panel, or the overview, of the given refresh; by default of the newest."""
+        folder = self._versions.path(self.version() if version is None else version)
+        return self._spark.read.parquet(f"{folder}/{name}")
 
     def _write(self, outputs: Mapping[str, DataFrame], folder: str) -> None:
         writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in outputs.items())

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.columns import or_zero
 from tunelens.functions.scores import finite
-from tunelens.functions.times import HOUR, micros, monday_of, period_index, period_start, utc_date
+from tunelens.functions.times import HOUR, micros, period_index, period_start, utc_week
 from tunelens.operators.joins import lookup
 from tunelens.operators.ranking import most_first, top_k
 from tunelens.plans.dashboard.panels import CHART_ARTISTS
+from tunelens.session import materialize
 
 CURVE_BUCKET = timedelta(minutes=15)
 
@@ -89,9 +90,9 @@ def weekly_charts(tracks: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
     No week's artists are ranked in full. An entry's former place is the number of artists who
     were level with it or ahead, which is a plain count.
     """
-    weekly = (
+    weekly = materialize(
         tracks.dropna(subset=["played_at", "artist"])
-        .groupBy(monday_of(utc_date("played_at")).alias("week_start"), "artist")
+        .groupBy(utc_week("played_at").alias("week_start"), "artist")
         .agg(F.count("*").alias("plays"))
     )
     week_before = weekly.select(

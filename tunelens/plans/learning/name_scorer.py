@@ -58,9 +58,11 @@ class NameScorer:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
+        """Read a scorer that was saved earlier."""
         return cls(PipelineModel.read().session(spark).load(location))
 
     def save(self, location: str) -> None:
+        """Write the scorer to a folder that does not exist yet."""
         self.model.save(location)
 
     def predict(self, songs: DataFrame) -> DataFrame:

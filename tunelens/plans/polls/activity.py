@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.columns import is_true
@@ -13,42 +13,39 @@ from tunelens.plans.polls.events import POLL
 POLL_INTERVAL = timedelta(seconds=30)
 # A poller that says nothing for longer than this counts as stopped.
 LONGEST_SILENCE = 3 * POLL_INTERVAL
+# A listener who moves on before this much of a track has skipped it.
+SKIP_COMPLETION = 0.5
 
 
 def heard_spans(player_polls: DataFrame) -> DataFrame:
     """Unbroken runs of polls that show one track playing, and how much of it they cover."""
-    observed = player_polls.select(
-        *POLL,
-        F.when(F.col("is_playing"), F.col("item.id")).alias("track_id"),
-        F.col("item.duration_ms").alias("duration_ms"),
+    return _spans(_span_timelines(player_polls).rows).select(
+        "listener", "started_at", "ended_at", "track_id", "polls", "heard_seconds", "completion"
     )
-    same_track = F.col("track_id") == F.col("previous_track_id")
-    carries_on = is_true(same_track & ~gap_exceeds("previous_ts", "poll_ts", LONGEST_SILENCE))
-    polls = (
-        SlicedWindow.over(observed.distinct(), ["listener"], ["poll_ts"], spread_like=observed)
-        .lag(previous_ts="poll_ts", previous_track_id="track_id")
-        .running(maxima={"started_at": F.when(~carries_on, F.col("poll_ts"))})
-        .rows
+
+
+def skips_by_artist(player_polls: DataFrame) -> DataFrame:
+    """How often listeners leave each artist's tracks early for another track.
+
+    A span is judged only if its track's length is known and the poller saw what came next. It is a
+    skip if less than half was heard and another track followed. A pause is no skip.
+    """
+    timelines = _span_timelines(player_polls).lead(next_ts="poll_ts", next_track_id="track_id")
+    spans = _spans(
+        timelines.rows,
+        F.min_by("artist", "poll_ts").alias("artist"),
+        F.max_by("next_ts", "poll_ts").alias("next_ts"),
+        F.max_by(F.isnotnull("next_track_id"), "poll_ts").alias("moved_on"),
     )
-    spans = (
-        polls.dropna(subset="track_id")
-        .groupBy("listener", "started_at", "track_id")
-        .agg(
-            F.max("poll_ts").alias("ended_at"),
-            F.count("*").alias("polls"),
-            F.min_by("duration_ms", "poll_ts").alias("duration_ms"),
-        )
+    judged = spans.dropna(subset=["artist", "completion"]).where(
+        ~gap_exceeds("ended_at", "next_ts", LONGEST_SILENCE)
     )
-    heard = (micros_between("started_at", "ended_at") + micros(POLL_INTERVAL)) / micros(SECOND)
-    duration = F.col("duration_ms")
-    return spans.select(
-        "listener",
-        "started_at",
-        "ended_at",
-        "track_id",
-        "polls",
-        heard.alias("heard_seconds"),
-        F.when(duration > 0, F.least(heard * 1000 / duration, F.lit(1.0))).alias("completion"),
+    skips = F.count_if(F.col("moved_on") & (F.col("completion") < SKIP_COMPLETION))
+    return judged.groupBy("artist").agg(
+        F.count("*").alias("spans"),
+        skips.alias("skips"),
+        (skips / F.count("*")).alias("skip_rate"),
+        F.avg("completion").alias("avg_completion"),
     )
 
 
@@ -68,3 +65,36 @@ def silences(player_polls: DataFrame, history_polls: DataFrame) -> DataFrame:
         (intervals - 1).alias("missed_polls"),
         "was_playing",
     )
+
+
+def _span_timelines(player_polls: DataFrame) -> SlicedWindow:
+    """Each listener's distinct polls in order, with the time at which their span ``started_at``."""
+    observed = player_polls.select(
+        *POLL,
+        F.when(F.col("is_playing"), F.col("item.id")).alias("track_id"),
+        F.get("item.artists.name", 0).alias("artist"),
+        "item.duration_ms",
+    )
+    polls = observed.dropDuplicates(list(POLL))
+    same_track = F.col("track_id") == F.col("previous_track_id")
+    carries_on = is_true(same_track & ~gap_exceeds("previous_ts", "poll_ts", LONGEST_SILENCE))
+    return (
+        SlicedWindow.over(polls, ["listener"], ["poll_ts"], spread_like=observed)
+        .lag(previous_ts="poll_ts", previous_track_id="track_id")
+        .running(maxima={"started_at": F.when(~carries_on, F.col("poll_ts"))})
+    )
+
+
+def _spans(polls: DataFrame, *details: Column) -> DataFrame:
+    """One row per span, with the time heard and any further aggregates over its polls."""
+    playing = polls.dropna(subset="track_id").groupBy("listener", "started_at", "track_id")
+    spans = playing.agg(
+        F.max("poll_ts").alias("ended_at"),
+        F.count("*").alias("polls"),
+        F.min_by("duration_ms", "poll_ts").alias("duration_ms"),
+        *details,
+    )
+    heard = (micros_between("started_at", "ended_at") + micros(POLL_INTERVAL)) / micros(SECOND)
+    duration = F.col("duration_ms")
+    completion = F.when(duration > 0, F.least(heard * 1000 / duration, F.lit(1.0)))
+    return spans.withColumns({"heard_seconds": heard, "completion": completion})

@@ -62,6 +62,7 @@ def all_findings(player_polls: DataFrame, history_polls: DataFrame) -> DataFrame
 
 
 def is_event() -> Column:
+    """Whether a finding is a track that is playing, or has just been played."""
     return F.col("source").isin(*SOURCES)
 
 
@@ -82,9 +83,9 @@ def best_per_poll(findings: DataFrame) -> DataFrame:
     return first_per_key(findings, POLL, [F.array_position(F.lit(list(FINDINGS)), F.col("source"))])
 
 
-def saved_tracks(poller_state: DataFrame) -> DataFrame:
-    """The ``track_id`` that each listener's poller published last."""
-    return poller_state.select("listener", strip("last_track_id").alias("track_id"))
+def saved_tracks(poller_state: DataFrame, *further: str) -> DataFrame:
+    """The ``track_id`` that each listener's poller published last, with any further columns."""
+    return poller_state.select("listener", strip("last_track_id").alias("track_id"), *further)
 
 
 def with_previous_track(
@@ -102,6 +103,7 @@ def with_previous_track(
 
 
 def is_new_play() -> Column:
+    """Whether an event's track differs from its listener's previous one. Null equals null."""
     return differs("track_id", "previous_track_id")
 
 

@@ -5,18 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import conform
+from tunelens.functions.columns import conform, is_true
+from tunelens.operators.joins import lookup
 from tunelens.plans.messages.codec import decode_exactly, encode_play
 from tunelens.plans.polls import events
 from tunelens.plans.scoring.answers import newest_scores
+from tunelens.plans.scoring.asking import OnDemandScores
 from tunelens.plans.scoring.features import with_scores
 from tunelens.schemas import FLOAT_SCORES, POLLER_STATE, TEXT, TIME, record
 from tunelens.session import cached
 from tunelens.sources.log import PlayLog
 from tunelens.sources.tables import SnapshotTable
 
-# The saved id, with the one that it replaced and the time of the event that it stems from.
-SAVED_STATE = record(POLLER_STATE, previous_track_id=TEXT, last_event_at=TIME)
+# Beside the saved id: the one that the latest run replaced and the time of the event that did so,
+# and the time of the newest event of any run.
+SAVED_STATE = record(POLLER_STATE, previous_track_id=TEXT, last_event_at=TIME, handled_until=TIME)
 
 
 class PollerState:
@@ -25,28 +28,55 @@ class PollerState:
     ``initial`` is what the pollers had saved before this table was first written.
     """
 
-    def __init__(self, spark: SparkSession, location: str, initial: DataFrame | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, initial: DataFrame | None = None
+    ) -> None:
         self._table = SnapshotTable(spark, location, SAVED_STATE)
-        self._initial = initial
+        never = F.lit(None).cast(TIME)
+        self._initial = None if initial is None else initial.withColumn("handled_until", never)
 
     def read(self) -> DataFrame:
+        """The state as it was last saved."""
         return self._table.read(initial=self._initial)
 
+    def unhandled(self, poll_events: DataFrame) -> DataFrame:
+        """The events that are newer than all that earlier runs saw of their listener."""
+        if self._table.versions.newest() is None:
+            return poll_events
+        marked = lookup(poll_events, self.read().select("listener", "handled_until"), ["listener"])
+        handled = is_true(F.col("poll_ts") <= F.col("handled_until"))
+        return marked.where(~handled).drop("handled_until")
+
     def advance(self, poll_events: DataFrame) -> None:
         """Save the track of each listener's newest event. Other listeners keep theirs."""
         newest = poll_events.groupBy("listener").agg(
-            F.max_by("track_id", "poll_ts").alias("track_id"), F.max("poll_ts").alias("last_event_at")
+            F.max_by("track_id", "poll_ts").alias("track_id"),
+            F.max("poll_ts").alias("last_event_at"),
         )
-        saved = events.saved_tracks(self.read()).withColumnRenamed("track_id", "previous_track_id")
-        has_event = F.col("last_event_at").isNotNull()
-        last = F.when(has_event, F.col("track_id")).otherwise(F.col("previous_track_id"))
-        self._table.replace(saved.join(newest, "listener", "full").withColumn("last_track_id", last))
-
-
-def to_messages(new_plays: DataFrame, scores: DataFrame) -> DataFrame:
-    """Score new plays and encode them for the log. A play's time is that of its poll."""
+        saved = events.saved_tracks(self.read(), "handled_until")
+        both = saved.withColumnRenamed("track_id", "previous_track_id").join(
+            newest, "listener", "full"
+        )
+        updates = {
+            "last_track_id": F.nvl2("last_event_at", "track_id", "previous_track_id"),
+            "handled_until": F.greatest("handled_until", "last_event_at"),
+        }
+        self._table.replace(both.withColumns(updates))
+
+
+def publish_plays(
+    log: PlayLog,
+    new_plays: DataFrame,
+    scores: DataFrame,
+    on_demand: OnDemandScores | None = None,
+    delivery: str | None = None,
+) -> None:
+    """Score new plays and send them to the log. A play's time is that of its poll."""
+    if on_demand:
+        scores = on_demand.complete(scores, new_plays)
     plays = with_scores(new_plays, scores).withColumnRenamed("poll_ts", "played_at")
-    return plays.select("listener", "played_at", encode_play().alias("value"))
+    with cached(plays.select("listener", "played_at", encode_play().alias("value"))) as messages:
+        log.publish(messages, delivery)
 
 
 def published_plays(log: PlayLog) -> DataFrame:
@@ -57,17 +87,20 @@ def published_plays(log: PlayLog) -> DataFrame:
 
 @dataclass(frozen=True)
 class Producer:
-    """Publishes the new plays in the polls that came in since its previous run."""
+    """Publishes the new plays in a batch of polls. Polls that it has seen before are skipped.
+
+    A song without an answer is scored ``on_demand`` if that is given, and else gets the defaults.
+    """
 
     log: PlayLog
     state: PollerState
+    on_demand: OnDemandScores | None = None
 
     def run(self, player_polls: DataFrame, history_polls: DataFrame, answers: DataFrame) -> None:
         """Publish first and save afterwards: a crash in between repeats plays but loses none."""
         found = events.all_findings(player_polls, history_polls).where(events.is_event())
         last_tracks = events.saved_tracks(self.state.read())
-        with cached(events.best_per_poll(found)) as poll_events:
+        with cached(events.best_per_poll(self.state.unhandled(found))) as poll_events:
             plays = events.with_previous_track(poll_events, last_tracks).where(events.is_new_play())
-            with cached(to_messages(plays, newest_scores(answers))) as messages:
-                self.log.publish(messages)
+            publish_plays(self.log, plays, newest_scores(answers), self.on_demand)
             self.state.advance(poll_events)

@@ -72,6 +72,11 @@ def listening_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.heard_spans(read_table(spark, data_dir, "player_polls"))
 
 
+def artist_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each artist's tracks are skipped, which a count of plays hides."""
+    return activity.skips_by_artist(read_table(spark, data_dir, "player_polls"))
+
+
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each poller was silent, and whether it broke off in mid-play."""
     return activity.silences(*read_tables(spark, data_dir, *POLL_TABLES))

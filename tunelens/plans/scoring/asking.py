@@ -5,17 +5,22 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions.columns import is_true, or_zero
+from tunelens.functions.times import utc_date
 from tunelens.plans.scoring import scorers
 from tunelens.plans.scoring.answers import read_answers
 from tunelens.plans.scoring.features import FeatureTable
 from tunelens.plans.scoring.scorers import PROMPT_TEMPLATE, ChatModelScorer, Scorer
-from tunelens.schemas import SCORES, SONG, TEXT, record
+from tunelens.schemas import SCORES, SONG, SONG_FEATURES, TEXT, record
 from tunelens.session import materialize
 from tunelens.settings import from_environment, variable_name
+from tunelens.sources.tables import AppendTable
+
+# How many requests to a model service each task keeps in flight.
+MODEL_CALLS_PER_TASK = 8
 
 cloudpickle.register_pickle_by_value(scorers)
 
@@ -33,6 +38,25 @@ def played_songs(tracks: DataFrame) -> DataFrame:
     return tracks.dropna(subset=SONG).groupBy(*SONG).agg(F.count("*").alias("plays"))
 
 
+def daily_demand(tracks: DataFrame) -> DataFrame:
+    """Per UTC day, the named plays, their songs, and the songs that were never played before.
+
+    Only a new song needs a model call. ``saved_share`` is the part of the calls that this spares,
+    compared with asking at every play.
+    """
+    plays = tracks.dropna(subset=[*SONG, "played_at"])
+    song_days = plays.groupBy(*SONG, utc_date("played_at").alias("day")).count()
+    # The calendar bounds a song's rows in this window.
+    is_new = F.col("day") == F.min("day").over(Window.partitionBy(*SONG))
+    days = song_days.withColumn("is_new", is_new).groupBy("day")
+    return days.agg(
+        F.sum("count").alias("plays"),
+        F.count("*").alias("songs"),
+        F.count_if("is_new").alias("new_songs"),
+        (1 - F.count_if("is_new") / F.sum("count")).alias("saved_share"),
+    )
+
+
 def pending_requests(tracks: DataFrame, answers: DataFrame) -> DataFrame:
     """A prompt for each played song that has no accepted answer yet."""
     asked = read_answers(answers).groupBy(*SONG)
@@ -50,8 +74,11 @@ def ask_scorer(songs: DataFrame, scorer: Scorer, calls_per_task: int = 1) -> Dat
     """Add the scorer's ``response`` to each song, or the ``failure`` that took its place.
 
     The answers are saved at once, so that neither a second action nor a lost executor asks again.
-    ``calls_per_task`` overlaps the waiting for a remote scorer.
+    More than one of ``calls_per_task`` overlaps the waiting for a remote scorer.
     """
+    if calls_per_task > 1:
+        # The calls are slow but their rows are small, so Spark would give them too few tasks.
+        songs = songs.repartition(songs.sparkSession.sparkContext.defaultParallelism, *SONG)
 
     def ask(track_name: str, artist: str) -> tuple[str | None, str | None]:
         try:
@@ -90,3 +117,25 @@ def score_unknown_songs(
     scored = score_songs(unknown, scorer, calls_per_task)
     features.merge(scored.withColumn("scored_at", F.current_timestamp()))
     return scored
+
+
+class OnDemandScores:
+    """Scores that a producer asks for when it meets a song that has none, kept at ``location``.
+
+    Only accepted answers are kept. A song whose call fails gets the default scores for now, and is
+    asked about again when it is next played.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, scorer: Scorer) -> None:
+        self.table = AppendTable(spark, location, SONG_FEATURES)
+        self._scorer = scorer
+
+    def complete(self, known: DataFrame, plays: DataFrame) -> DataFrame:
+        """The ``known`` scores, one row per song, and those of the other songs in ``plays``."""
+        missing = materialize(played_songs(plays).join(known, list(SONG), "left_anti"))
+        unasked = missing.join(self.table.read(), list(SONG), "left_anti")
+        answered = score_songs(unasked, self._scorer, MODEL_CALLS_PER_TASK).where("NOT used_default")
+        if not answered.isEmpty():
+            self.table.append(answered.withColumn("scored_at", F.current_timestamp()))
+        asked = self.table.read().join(missing, list(SONG), "left_semi")
+        return known.select(*SONG, *SCORES).union(asked.select(*SONG, *SCORES))

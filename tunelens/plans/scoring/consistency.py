@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.mood import mood_label
 from tunelens.functions.scores import finite, has_default_scores
+from tunelens.operators.as_of import join_as_of
 from tunelens.operators.joins import lookup
+from tunelens.operators.ranking import last_per_key
 from tunelens.operators.sliced_window import SlicedWindow
+from tunelens.plans.scoring.answers import ANSWER_ORDER, read_answers
 from tunelens.schemas import SONG
 from tunelens.session import materialize
 
@@ -34,3 +37,17 @@ def valence_spread(tracks: DataFrame) -> DataFrame:
             F.count_distinct(mood_label()).cast("int").alias("mood_labels"),
         )
     )
+
+
+def with_answer_of_the_time(tracks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each dated, named play with the newest accepted answer that its song had by then.
+
+    ``drift`` is the stored valence less the answer's. Later answers are never used, so this shows
+    what the producer could have known, for instance when it fell back on the defaults.
+    """
+    accepted = read_answers(answers.dropna(subset=SONG)).where("accepted")
+    offered = accepted.select(*SONG, *ANSWER_ORDER, F.col("valence").alias("answer_valence"))
+    versions = materialize(last_per_key(offered, [*SONG, "answered_at"], ["answer_id"]))
+    plays = tracks.dropna(subset=[*SONG, "played_at"]).select("id", "played_at", *SONG, "valence")
+    joined = join_as_of(plays, versions, SONG, "played_at", "id", ANSWER_ORDER)
+    return joined.withColumn("drift", finite("valence") - finite("answer_valence"))

@@ -33,11 +33,16 @@ class FeatureTable:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._table = SnapshotTable(spark, location, FEATURE_ROW)
 
+    def exists(self) -> bool:
+        """Whether anything has been stored at this location."""
+        return self._table.versions.newest() is not None
+
     def load(self, song_features: DataFrame) -> None:
         """Start over from a copy of existing features."""
         self._table.replace(song_features.withColumn("action", F.lit("kept")))
 
     def read(self) -> DataFrame:
+        """The table as the last merge left it."""
         return self._table.read()
 
     def merge(self, offered: DataFrame) -> None:

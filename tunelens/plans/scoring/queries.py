@@ -13,28 +13,26 @@ from tunelens.plans.scoring.scorers import Scorer, keyword_scorer
 from tunelens.schemas import SCORES, SONG
 from tunelens.session import new_workspace
 from tunelens.settings import variable_name
-from tunelens.sources.inputs import read_files, read_table, read_tables
+from tunelens.sources.inputs import read_files, read_for_parsing, read_table
 
 logger = logging.getLogger(__name__)
 
-MODEL_CALLS_PER_TASK = 8
-
 
 def parse_mood_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores in every answer of the model, or the defaults where it is unusable."""
-    read = answers.read_answers(read_table(spark, data_dir, "mood_answers"))
+    read = answers.read_answers(_answers(spark, data_dir))
     return read.select("answer_id", *SONG, "accepted", *SCORES)
 
 
 def scorer_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the model failed or gave flawed answers, day by day."""
-    return answers.daily_health(read_table(spark, data_dir, "mood_answers"))
+    return answers.daily_health(_answers(spark, data_dir))
 
 
 def upsert_song_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest usable answers into a copy of the feature table, and return that copy."""
     features = _copy_of_features(spark, data_dir)
-    features.merge(answers.newest_accepted_scores(read_table(spark, data_dir, "mood_answers")))
+    features.merge(answers.newest_accepted_scores(_answers(spark, data_dir)))
     return features.read()
 
 
@@ -57,15 +55,14 @@ def score_songs_with_language_model(spark: SparkSession, data_dir: str) -> DataF
     if model is None:
         logger.warning("%s is not set; scoring by keywords instead", variable_name("model_url"))
         return asking.score_songs(songs, keyword_scorer).withColumn("scored_by", F.lit("keywords"))
-    # The calls are slow but their rows are small, so Spark would give them too few tasks.
-    spread = songs.repartition(spark.sparkContext.defaultParallelism, *SONG)
-    scored = asking.score_songs(spread, model, MODEL_CALLS_PER_TASK)
+    scored = asking.score_songs(songs, model, asking.MODEL_CALLS_PER_TASK)
     return scored.withColumn("scored_by", F.lit(model.model))
 
 
 def build_scoring_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a model request, as a line of JSON, for each played song without a usable answer."""
-    requests = asking.pending_requests(*read_tables(spark, data_dir, "tracks", "mood_answers"))
+    tracks = read_table(spark, data_dir, "tracks")
+    requests = asking.pending_requests(tracks, _answers(spark, data_dir))
     folder = new_workspace(spark, "scoring-requests")
     requests.write.json(folder)
     return read_files(spark, folder, requests.schema, "json")
@@ -84,6 +81,21 @@ def score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.valence_spread(read_table(spark, data_dir, "tracks"))
 
 
+def scores_as_of_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play's stored valence beside what the model had last said about its song by then."""
+    tracks = read_table(spark, data_dir, "tracks")
+    return consistency.with_answer_of_the_time(tracks, _answers(spark, data_dir))
+
+
+def scoring_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many model calls each day needs if every song is asked about only once."""
+    return asking.daily_demand(read_table(spark, data_dir, "tracks"))
+
+
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "mood_answers")
+
+
 def _copy_of_features(spark: SparkSession, data_dir: str) -> FeatureTable:
     features = FeatureTable(spark, new_workspace(spark, "song-features"))
     features.load(read_table(spark, data_dir, "song_features"))

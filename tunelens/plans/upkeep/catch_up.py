@@ -16,7 +16,7 @@ TRACED_TRACK = record(TRACKS, message_id=LONG)
 # The load comes before every micro-batch, whose ids start at 0.
 LOAD_BATCH = -1
 
-_PLAY_COLUMNS = ("message_id", "appended_at", *(name for name in TRACKS.names if name != "id"))
+_FROM_MESSAGE = [name for name in TRACED_TRACK.names if name != "id"]
 
 
 class TracksTable:
@@ -35,13 +35,17 @@ class TracksTable:
         self._table.append(numbered.withColumn("id", F.col("id") + self._table.highest("id")), batch)
 
     def read(self) -> DataFrame:
+        """The loaded and the inserted plays."""
         return self._table.read()
 
     def merge(self, messages: DataFrame, undated: SnapshotTable) -> None:
         """Insert the logged plays that are missing, and set messages without a time aside."""
         is_undated = F.col("played_at").isNull()
         decoded = decode_messages(messages).withColumn("value", F.when(is_undated, F.col("value")))
-        with cached(decoded) as plays, cached(missing_plays(plays, self.read())) as missing:
+        with (
+            cached(decoded) as plays,
+            cached(missing_plays(plays.select(*_FROM_MESSAGE), self.read())) as missing,
+        ):
             undated.upsert(plays.where(is_undated), ["message_id"])
             if not missing.isEmpty():
                 self.insert(missing)
@@ -53,7 +57,7 @@ def missing_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     One aggregation both removes resent messages and finds the stored plays: a stored row has no
     message id, so it comes first among the copies of its play.
     """
-    logged = plays.dropna(subset="played_at").select(*_PLAY_COLUMNS)
+    logged = plays.dropna(subset="played_at")
     # The calendar bounds this broadcast. It keeps the rest of the history out of the shuffle.
     logged_days = F.broadcast(logged.select(utc_date("played_at").alias("day")).distinct())
     stored = tracks.join(logged_days, utc_date("played_at") == F.col("day"), "left_semi")

@@ -1,17 +1,14 @@
-"""Removing copies and repeats from the stored plays, and mending their fallback scores."""
+"""Removing copies and repeats from the stored plays."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.columns import differs
-from tunelens.functions.scores import has_default_scores
 from tunelens.operators.ranking import first_per_key
-from tunelens.plans.scoring.features import with_scores
 from tunelens.plans.sessions.listening import listener_timelines
-from tunelens.schemas import BOOLEAN, LONG, PLAY_IDENTITY, SCORES, TRACKS, record
+from tunelens.schemas import LONG, PLAY_IDENTITY, TRACKS, record
 
 COUNTED_TRACK = record(TRACKS, copies=LONG)
-REPAIRED_TRACK = record(TRACKS, repaired=BOOLEAN)
 
 
 def without_copies(tracks: DataFrame) -> DataFrame:
@@ -29,15 +26,3 @@ def without_repeats(tracks: DataFrame) -> DataFrame:
     """The plays whose track differs from their listener's previous one, as the producer decides."""
     plays = listener_timelines(tracks).lag(previous_track_id="track_id").rows
     return plays.where(differs("track_id", "previous_track_id")).select(*tracks.columns)
-
-
-def with_repaired_scores(tracks: DataFrame, song_features: DataFrame) -> DataFrame:
-    """All plays, with the song's real scores in place of the defaults where there are some.
-
-    ``repaired`` marks the changed rows. Only plays with default scores take part in the join.
-    """
-    tracks = tracks.select(*TRACKS.names)
-    real_scores = song_features.where(F.col("valence").isNotNull() & ~has_default_scores())
-    retried = with_scores(tracks.where(has_default_scores()).drop(*SCORES), real_scores)
-    untouched = tracks.where(~has_default_scores()).withColumn("repaired", F.lit(False))
-    return untouched.unionByName(retried.withColumnRenamed("matched", "repaired"))

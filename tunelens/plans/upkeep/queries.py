@@ -4,19 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.functions.mood import mood_label
-from tunelens.operators.segments import TimeSegments
-from tunelens.plans.messages.codec import decode_messages
-from tunelens.plans.upkeep import cleaning, quality
+from tunelens.plans.upkeep import cleaning, quality, spellings
 from tunelens.plans.upkeep.archive import DayArchive
-from tunelens.plans.upkeep.catch_up import TracksTable, missing_plays
-from tunelens.plans.upkeep.rollup import DailyRollup
+from tunelens.plans.upkeep.catch_up import TracksTable
+from tunelens.plans.upkeep.repair import RepairableTracks
+from tunelens.plans.upkeep.rollup import DailyRollup, build_up
 from tunelens.schemas import PLAY_IDENTITY, PLAY_MESSAGES, SCORES, SONG
-from tunelens.session import cached, materialize, new_workspace
-from tunelens.sources.inputs import read_table, read_tables
+from tunelens.session import new_workspace
+from tunelens.sources.inputs import read_for_parsing, read_table, read_tables
 from tunelens.sources.tables import SnapshotTable
 
-ROLLUP_INCREMENTS = 3
-
 
 def merge_log_into_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up after an outage: insert the logged plays that are not stored yet."""
@@ -24,7 +21,7 @@ def merge_log_into_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     table = TracksTable(spark, f"{home}/tracks")
     table.load(read_table(spark, data_dir, "tracks"))
     undated = SnapshotTable(spark, f"{home}/undated", PLAY_MESSAGES)
-    table.merge(read_table(spark, data_dir, "play_messages"), undated)
+    table.merge(read_for_parsing(spark, data_dir, "play_messages"), undated)
     origin = F.when(F.col("message_id").isNull(), "table").otherwise("log").alias("origin")
     origin_id = F.coalesce("message_id", "id").alias("origin_id")
     return table.read().select(origin, origin_id, "*").drop("id", "message_id")
@@ -46,9 +43,9 @@ def drop_consecutive_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give real scores to plays that were stored while the scorer failed, and return those."""
     tracks, features = read_tables(spark, data_dir, "tracks", "song_features")
-    table = SnapshotTable(spark, new_workspace(spark, "repaired-tracks"), cleaning.REPAIRED_TRACK)
-    table.replace(tracks.withColumn("repaired", F.lit(False)))
-    table.replace(cleaning.with_repaired_scores(table.read(), features))
+    table = RepairableTracks(spark, new_workspace(spark, "repaired-tracks"))
+    table.load(tracks)
+    table.repair(features)
     repaired = table.read().where("repaired")
     return repaired.select("id", *SONG, *SCORES, mood_label().alias("mood_label"))
 
@@ -62,18 +59,17 @@ def archive_tracks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stored plays up by day, then add the log's new plays in order of arrival."""
-    tracks, messages = read_tables(spark, data_dir, "tracks", "play_messages")
     rollup = DailyRollup(spark, new_workspace(spark, "daily-rollup"))
-    rollup.add(tracks, increment=0)
-    with cached(decode_messages(messages).drop("value")) as logged:
-        missing = missing_plays(logged, tracks)
-        new_plays = materialize(missing.select("appended_at", "played_at", "artist", "valence"))
-    segments = TimeSegments.covering("appended_at", new_plays, at_least=ROLLUP_INCREMENTS)
-    for number in range(segments.count):
-        rollup.add(new_plays.where(segments.number() == number), increment=number + 1)
+    tracks = read_table(spark, data_dir, "tracks")
+    build_up(rollup, tracks, read_for_parsing(spark, data_dir, "play_messages"))
     return rollup.read()
 
 
 def tracks_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored plays break each of ten rules."""
     return quality.quality_report(read_table(spark, data_dir, "tracks"))
+
+
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of artists' names, each with the usual one."""
+    return spellings.artist_variants(read_table(spark, data_dir, "tracks"))

@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from tunelens.functions.mood import mood_label
 from tunelens.functions.scores import finite
 from tunelens.functions.times import utc_date
-from tunelens.schemas import DATE, DOUBLE, LONG, TEXT, record
-from tunelens.session import cached
+from tunelens.operators.segments import TimeSegments
+from tunelens.plans.messages.codec import decode_messages
+from tunelens.plans.upkeep.catch_up import missing_plays
+from tunelens.schemas import DATE, DOUBLE, LONG, PLAY_IDENTITY, TEXT, record
+from tunelens.session import cached, materialize, run_together
 from tunelens.sources.tables import PartitionedTable
 
 GROUP = record(day=DATE, artist=TEXT, mood_label=TEXT)
 # Sums rather than a mean, so that increments simply add up.
 TOTALS = record(plays=LONG, scored_plays=LONG, valence_sum=DOUBLE)
 
+LEAST_INCREMENTS = 3
+
 
 def roll_up(plays: DataFrame) -> DataFrame:
     """The totals of the dated plays in each group."""
@@ -44,5 +49,28 @@ class DailyRollup:
             self.table.replace(summed, days, increment)
 
     def read(self) -> DataFrame:
+        """Each group's plays, and the number and mean of their finite valences."""
         avg_valence = F.try_divide("valence_sum", "scored_plays")
         return self.table.read().withColumn("avg_valence", avg_valence).drop("valence_sum")
+
+
+def build_up(rollup: DailyRollup, tracks: DataFrame, messages: DataFrame) -> None:
+    """Count the stored plays in, then those that only the log has, in order of their arrival.
+
+    Run again over the same inputs, it goes on after the last increment that was stored.
+    """
+    _, new_plays = run_together(
+        tracks.sparkSession,
+        lambda: rollup.add(tracks, increment=0),
+        lambda: _only_in_log(messages, tracks),
+    )
+    segments = TimeSegments.covering("appended_at", new_plays, at_least=LEAST_INCREMENTS)
+    for number in range(segments.count):
+        rollup.add(new_plays.where(segments.number() == number), increment=number + 1)
+
+
+def _only_in_log(messages: DataFrame, tracks: DataFrame) -> DataFrame:
+    wanted = ["message_id", "appended_at", *PLAY_IDENTITY, "artist", "valence"]
+    with cached(decode_messages(messages, only=wanted).select(*wanted)) as logged:
+        missing = missing_plays(logged, tracks)
+        return materialize(missing.select("appended_at", "played_at", "artist", "valence"))

@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than Spark keeps by default for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Used unless the cluster or the submit command says otherwise. No result depends on them.

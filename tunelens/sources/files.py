@@ -7,13 +7,17 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, location: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._system.exists(self._path(location))
 
     def is_file(self, location: str) -> bool:
+        """Whether there is a file, not a folder, of that name."""
         return self._system.isFile(self._path(location))
 
     def size(self, location: str) -> int:
@@ -21,14 +25,17 @@ class FileSystem:
         return self._system.getFileStatus(self._path(location)).getLen()
 
     def make_folder(self, location: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(location))
 
     def labels(self, folder: str, name: str) -> list[str]:
         """The values of the subfolders called ``name=value``; none if ``folder`` is absent."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
-        children = (entry.getPath().getName().partition("=") for entry in entries)
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        # As one text, a listing of any length takes a single call to the JVM.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        children = (path.rpartition("/")[2].partition("=") for path in listing.splitlines())
         return [value for prefix, _, value in children if prefix == name]
 
     def rename(self, source: str, target: str) -> None:
@@ -37,4 +44,5 @@ class FileSystem:
             raise OSError(f"cannot rename {source} to {target}")
 
     def remove(self, location: str) -> None:
+        """Delete a folder that this run has written."""
         self._system.delete(self._path(location), True)

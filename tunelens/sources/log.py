@@ -23,6 +23,8 @@ OFFSET_BITS = 48
 
 
 class PlayLog(Protocol):
+    """What the producers and consumers need of a log."""
+
     def read(self) -> DataFrame:
         """All retained messages."""
 
@@ -30,9 +32,12 @@ class PlayLog(Protocol):
         """The messages from the earliest on, in batches of at most that many files or offsets."""
 
     def publish(
-        self, messages: DataFrame, batch: int | None = None, tie_breakers: Sequence[str] = ()
+        self, messages: DataFrame, delivery: str | None = None, tie_breakers: Sequence[str] = ()
     ) -> None:
-        """Append messages, keyed by listener and in order of ``played_at`` for each."""
+        """Append messages, keyed by listener and in order of ``played_at`` for each.
+
+        ``delivery`` is a unique name by which a log may recognise a retry of the last call.
+        """
 
 
 def open_log(spark: SparkSession, location: str) -> PlayLog:
@@ -46,7 +51,7 @@ def open_log(spark: SparkSession, location: str) -> PlayLog:
 
 
 class FolderLog:
-    """A log kept in files. A batch that is published twice is stored once.
+    """A log kept in files, for one producer at a time. A retried delivery is stored once.
 
     ``schema`` may add columns to the log's own, which then travel beside the message.
     """
@@ -57,9 +62,11 @@ class FolderLog:
         self._table = AppendTable(spark, root, schema)
 
     def read(self) -> DataFrame:
+        """All messages published so far."""
         return self._table.read()
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The messages as a stream, which may start before the first is published."""
         batches = self._table.batches
         if not batches.files.exists(batches.root):
             batches.files.make_folder(batches.root)
@@ -67,8 +74,11 @@ class FolderLog:
         return spread_if_small(stream, batches.root)
 
     def publish(
-        self, messages: DataFrame, batch: int | None = None, tie_breakers: Sequence[str] = ()
+        self, messages: DataFrame, delivery: str | None = None, tie_breakers: Sequence[str] = ()
     ) -> None:
+        """Append the messages in time order, numbered on from the highest offset."""
+        if delivery and self._table.ends_with(delivery):
+            return
         numbered = number_rows(messages, ["played_at", "listener", *tie_breakers], "_number")
         offset = F.col("_number") + self._table.highest("log_offset")
         placed = numbered.withColumns(
@@ -79,7 +89,7 @@ class FolderLog:
                 "appended_at": F.coalesce("played_at", F.current_timestamp()),
             }
         )
-        self._table.append(placed, batch)
+        self._table.append(placed, mark=delivery)
 
 
 @dataclass(frozen=True)
@@ -102,15 +112,18 @@ class KafkaLog:
         return options | ({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {})
 
     def read(self) -> DataFrame:
+        """All messages that the topic retains."""
         return from_kafka_records(self.spark.read.load(format="kafka", **self.source_options()))
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The topic as a stream, with at most ``batch_limit`` messages in a batch."""
         options = self.source_options(batch_limit)
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
     def publish(
-        self, messages: DataFrame, batch: int | None = None, tie_breakers: Sequence[str] = ()
+        self, messages: DataFrame, delivery: str | None = None, tie_breakers: Sequence[str] = ()
     ) -> None:
+        """Send the messages. Kafka cannot recognise a retried delivery."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
         to_kafka_records(messages, tie_breakers).write.save(format="kafka", **options)
 

@@ -33,12 +33,15 @@ class NumberedFolders:
         self._made_here: list[int] = []
 
     def path(self, number: int) -> str:
+        """Where the folder of that number lies, or will lie."""
         return f"{self.root}/{self._label}={number}"
 
     def numbers(self) -> list[int]:
+        """The numbers of the committed folders, ascending."""
         return sorted(map(int, self.files.labels(self.root, self._label)))
 
     def newest(self, before: int | None = None) -> int | None:
+        """The highest committed number, or the highest below ``before``."""
         return max((n for n in self.numbers() if before is None or n < before), default=None)
 
     def reached(self, number: int | None) -> bool:
@@ -72,11 +75,28 @@ class AppendTable:
         self._spark = spark
         self._schema = schema
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` as the given batch, by default the next. A batch is added only once."""
-        self.batches.commit(conform(rows, self._schema).write.parquet, batch)
+    def append(self, rows: DataFrame, batch: int | None = None, mark: str | None = None) -> None:
+        """Add ``rows`` as the given batch, by default the next. A batch is added only once.
+
+        A writer that does not choose the numbers can leave a ``mark`` to know its batch again.
+        """
+
+        def write(draft: str) -> None:
+            conform(rows, self._schema).write.parquet(draft)
+            if mark:
+                self.batches.files.make_folder(f"{draft}/_mark-{mark}")
+
+        self.batches.commit(write, batch)
+
+    def ends_with(self, mark: str) -> bool:
+        """Whether the newest batch was appended with that mark."""
+        newest = self.batches.newest()
+        if newest is None:
+            return False
+        return self.batches.files.exists(f"{self.batches.path(newest)}/_mark-{mark}")
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         if not self.batches.files.exists(self.batches.root):
             return no_rows(self._spark, self._schema)
         return read_files(self._spark, self.batches.root, self._schema)

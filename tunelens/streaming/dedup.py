@@ -1,14 +1,17 @@
 """Passing each play on once, although its message may be sent again at any later time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunelens.functions.times import interval_text
 from tunelens.operators.ranking import first_per_key
 from tunelens.plans.messages.codec import decode_messages
 from tunelens.schemas import FLOAT, LONG, PLAY_IDENTITY, TEXT, TIME, record
 from tunelens.sources.tables import AppendTable
-from tunelens.streaming.job import STATE_ON_DISK, StreamJob
+from tunelens.streaming.job import STATE_ON_DISK, TableJob
 
 UNIQUE_PLAY = record(
     listener=LONG,
@@ -22,27 +25,37 @@ UNIQUE_PLAY = record(
 )
 
 
-class Deduplicator(StreamJob):
+class Deduplicator(TableJob):
     """Appends each dated play in the batch in which it first shows up.
 
-    ``dropDuplicates`` would send all copies of a play to one task. An aggregation merges them
-    before the shuffle, and a play is new if the first and last batch that saw it are the same.
-    A copy may come at any time, so the state, which lives on disk, never forgets a play.
+    A copy may come at any time, so by default the state, which lives on disk, never forgets a
+    play. Where copies are known to reach the log within some time of each other, passing that as
+    ``memory`` bounds the state.
     """
 
     settings = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, home: str) -> None:
+    def __init__(self, spark: SparkSession, home: str, memory: timedelta | None = None) -> None:
         super().__init__(spark, home)
         self.table = AppendTable(spark, f"{self.home}/plays", UNIQUE_PLAY)
+        self._memory = memory
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         plays = decode_messages(messages, only=UNIQUE_PLAY.names).dropna(subset="played_at")
-        # In a stream this is the batch's own time, which stays the same if the batch is repeated.
-        stamped = plays.select(*UNIQUE_PLAY.names, F.current_timestamp().alias("batch_time"))
-        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        seen = first_per_key(stamped, PLAY_IDENTITY, ["message_id"], is_new)
-        return {"plays": self.each_batch(seen.where("is_new"), self.table.append, "update")}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        if self._memory is None:
+            return {"plays": self.each_batch(_first_sightings(plays), self.table.append, "update")}
+        recent = plays.withWatermark("appended_at", interval_text(self._memory))
+        unique = recent.dropDuplicatesWithinWatermark(list(PLAY_IDENTITY))
+        return {"plays": self.each_batch(unique, self.table.append)}
+
+
+def _first_sightings(plays: DataFrame) -> DataFrame:
+    """The plays that no earlier batch has seen.
+
+    ``dropDuplicates`` would send all copies of a play to one task. An aggregation merges them
+    before the shuffle, and a play is new if the first and last batch that saw it are the same.
+    """
+    # In a stream this is the batch's own time, which stays the same if the batch is repeated.
+    stamped = plays.select(*UNIQUE_PLAY.names, F.current_timestamp().alias("batch_time"))
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return first_per_key(stamped, PLAY_IDENTITY, ["message_id"], is_new).where("is_new")

@@ -9,8 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tunelens.functions.times import interval_text
 from tunelens.plans.messages.intake import TRIGGER_INTERVAL
 from tunelens.session import cached
+from tunelens.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
@@ -51,9 +53,7 @@ class StreamJob(ABC):
     ) -> list[StreamingQuery]:
         """Start the job. With ``every=None`` it takes what has arrived so far and then ends."""
         trigger = (
-            {"availableNow": True}
-            if every is None
-            else {"processingTime": f"{every.total_seconds()} seconds"}
+            {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
         )
         with _temporarily(self.spark, self._query_settings()):
             return [
@@ -73,6 +73,10 @@ class StreamJob(ABC):
         """Where the query of that name keeps its progress and state."""
         return f"{self.home}/checkpoints/{name}"
 
+    def batch_name(self, batch_id: int) -> str:
+        """A name that the running batch keeps if it is repeated, and that no other batch has."""
+        return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
     def each_batch(
         self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> DataStreamWriter:
@@ -99,6 +103,16 @@ class StreamJob(ABC):
         return settings | ({"spark.sql.shuffle.partitions": "1"} if self.has_few_keys else {})
 
 
+class TableJob(StreamJob):
+    """A job whose outcome is one ``table``."""
+
+    table: AppendTable | SnapshotTable | PartitionedTable
+
+    def result(self) -> DataFrame:
+        """The table as the last batch left it."""
+        return self.table.read()
+
+
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     try:
         running = queries

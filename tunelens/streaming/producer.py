@@ -12,7 +12,8 @@ from tunelens.operators.joins import lookup
 from tunelens.operators.ranking import last_per_key
 from tunelens.plans.polls import events
 from tunelens.plans.polls.events import POLL_EVENT
-from tunelens.plans.polls.producer import to_messages
+from tunelens.plans.polls.producer import publish_plays
+from tunelens.plans.scoring.asking import OnDemandScores
 from tunelens.schemas import LONG, TEXT, TIME, record
 from tunelens.session import cached, run_together
 from tunelens.sources.log import PlayLog
@@ -51,6 +52,7 @@ class TrackFollower(StreamJob):
         """Pass on the events of one batch whose track differs from ``previous_track_id``."""
 
     def follow(self, findings: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's one query, over a stream of findings."""
         return {"polls": self.each_batch(findings, self._advance)}
 
     def _advance(self, findings: DataFrame, batch_id: int) -> None:
@@ -86,6 +88,7 @@ class RepeatDropper(TrackFollower):
 
     @property
     def changes(self) -> AppendTable:
+        """The table of track changes."""
         schema = record(LAST_EVENT, previous_track_id=TEXT)
         return AppendTable(self.spark, f"{self.home}/changes", schema)
 
@@ -97,7 +100,10 @@ class RepeatDropper(TrackFollower):
 
 
 class LiveProducer(TrackFollower):
-    """Pairs the two poll feeds, drops repeats, and publishes the plays with their ``scores``."""
+    """Pairs the two poll feeds, drops repeats, and publishes the plays with their ``scores``.
+
+    A song without scores is scored ``on_demand`` if that is given, and else gets the defaults.
+    """
 
     def __init__(
         self,
@@ -107,14 +113,16 @@ class LiveProducer(TrackFollower):
         scores: DataFrame,
         log: PlayLog,
         patience: timedelta = DEFAULT_PATIENCE,
+        on_demand: OnDemandScores | None = None,
     ) -> None:
         super().__init__(spark, home, poller_state, patience)
         self._scores = scores
+        self._on_demand = on_demand
         self._log = log
 
     def writers(self, player: DataFrame, history: DataFrame) -> dict[str, DataStreamWriter]:
         return self.follow(events.all_findings(player, history))
 
     def emit(self, new_plays: DataFrame, batch_id: int) -> None:
-        with cached(to_messages(new_plays, self._scores)) as messages:
-            self._log.publish(messages, batch_id)
+        delivery = self.batch_name(batch_id)
+        publish_plays(self._log, new_plays, self._scores, self._on_demand, delivery)

@@ -19,7 +19,7 @@ from tunelens.plans.scoring.answers import newest_scores
 from tunelens.schemas import CONSUMED_PLAY, POLL_TABLES
 from tunelens.session import materialize, new_workspace
 from tunelens.settings import database_from_environment
-from tunelens.sources.inputs import read_for_parsing, read_tables, table_path
+from tunelens.sources.inputs import read_for_parsing, read_table, read_tables, table_path
 from tunelens.sources.log import FolderLog
 from tunelens.sources.sql_table import SqlPlaysTable
 from tunelens.sources.tables import AppendTable
@@ -29,6 +29,7 @@ from tunelens.streaming.dedup import Deduplicator
 from tunelens.streaming.end_to_end import run_all_stages
 from tunelens.streaming.job import StreamJob
 from tunelens.streaming.producer import LiveProducer, RepeatDropper
+from tunelens.streaming.watchdog import PollerWatchdog
 
 NO_WAITING = timedelta(0)
 # This bounds a micro-batch, and with it the work that a failure can undo.
@@ -55,6 +56,13 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.changes.read()
 
 
+def stream_silent_pollers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pollers that were announced as silent, and whether they broke off in mid-play."""
+    job = PollerWatchdog(spark, new_workspace(spark, "watchdog"))
+    Backfill("poll_ts", read_table(spark, data_dir, "player_polls").drop("item")).feed(job)
+    return job.result()
+
+
 def consume_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the log batch by batch into a plays table, and return that table."""
     home = new_workspace(spark, "consumer")

@@ -1,7 +1,7 @@
 """The dashboard's figures, kept up to date on the stream instead of being recomputed.
 
-All are streaming aggregations: rows are combined before the shuffle, so a hot key costs nothing
-extra, and Spark's checkpoint makes each message count once.
+All are aggregations: rows are combined before the shuffle, so a hot key costs nothing extra, and
+Spark's checkpoint makes each message count once.
 """
 
 from datetime import timedelta
@@ -12,20 +12,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tunelens.functions.mood import mood_label
 from tunelens.functions.scores import finite
-from tunelens.functions.times import HOUR, local_hour, utc_date
-from tunelens.operators.ranking import last_per_key, most_first
+from tunelens.functions.times import HOUR, interval_text, utc_date
+from tunelens.operators.ranking import last_per_key
 from tunelens.plans.dashboard import panels
 from tunelens.plans.dashboard.sketches import distinct_sketch
 from tunelens.plans.messages.codec import decode_messages
 from tunelens.schemas import DOUBLE, FLOAT, INT, LONG, PLAY_MESSAGES, SONG, TEXT, TIME, record
 from tunelens.sources.inputs import no_rows
 from tunelens.sources.tables import AppendTable, PartitionedTable, SnapshotTable
-from tunelens.streaming.job import STATE_ON_DISK, StreamJob
+from tunelens.streaming.job import STATE_ON_DISK, TableJob
 from tunelens.streaming.lateness import LATE_MESSAGE, is_late
 
 
-class LiveTopArtists(StreamJob):
-    """Publishes the top artists after each batch. All artists are counted, so any can rise."""
+class LiveTopArtists(TableJob):
+    """Publishes the top artists after each batch. All artists are counted, so any can rise.
+
+    Counts never fall, so the new chart comes from the old one and the artists in the batch. The
+    state of all other artists is not read.
+    """
 
     settings = STATE_ON_DISK
 
@@ -37,17 +41,15 @@ class LiveTopArtists(StreamJob):
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         artists = decode_messages(messages, only=["artist"]).groupBy("artist")
         counts = artists.agg(F.count("*").alias("plays"))
-        leaders = counts.orderBy(*most_first("plays", "artist")).limit(panels.CHART_ARTISTS)
-        return {"chart": self.each_batch(leaders, self._publish, "complete")}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        return {"chart": self.each_batch(counts, self._publish, "update")}
 
-    def _publish(self, leaders: DataFrame, batch_id: int) -> None:
-        self.table.replace(panels.artist_chart(leaders), batch_id)
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        contenders = panels.artist_chart(changed).union(self.table.read(before=batch_id))
+        counts = contenders.groupBy("artist").agg(F.max("plays").alias("plays"))
+        self.table.replace(panels.artist_chart(counts), batch_id)
 
 
-class LiveMoodDistribution(StreamJob):
+class LiveMoodDistribution(TableJob):
     """Publishes each mood's plays and share after each batch."""
 
     has_few_keys = True
@@ -61,14 +63,11 @@ class LiveMoodDistribution(StreamJob):
         moods = panels.plays_by_mood(decode_messages(messages, only=["valence"]))
         return {"moods": self.each_batch(moods, self._publish, "complete")}
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     def _publish(self, moods: DataFrame, batch_id: int) -> None:
         self.table.replace(panels.mood_chart(moods), batch_id)
 
 
-class LivePeakHours(StreamJob):
+class LivePeakHours(TableJob):
     """Upserts the local hours of the day whose plays or mean valence a batch has changed."""
 
     has_few_keys = True
@@ -82,14 +81,11 @@ class LivePeakHours(StreamJob):
         plays = decode_messages(messages, only=["valence"]).withColumn("valence", finite("valence"))
         return {"hours": self.each_batch(panels.plays_by_hour(plays), self._upsert, "update")}
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     def _upsert(self, hours: DataFrame, batch_id: int) -> None:
         self.table.upsert(hours, ["hour"], batch_id)
 
 
-class LiveTotals(StreamJob):
+class LiveTotals(TableJob):
     """Publishes the totals after each batch. Artists are estimated, so the state is one row."""
 
     def __init__(self, spark: SparkSession, home: str) -> None:
@@ -101,6 +97,7 @@ class LiveTotals(StreamJob):
         return {"totals": self.each_batch(self._totals(messages), self.table.replace, "complete")}
 
     def result(self) -> DataFrame:
+        """The published totals, or those of no messages before the first batch."""
         if self.table.versions.newest() is None:
             return self._totals(no_rows(self.spark, PLAY_MESSAGES))
         return self.table.read()
@@ -115,14 +112,13 @@ class LiveTotals(StreamJob):
         )
 
 
-class LiveLatestPlays(StreamJob):
+class LiveLatestPlays(TableJob):
     """Keeps each listener's last play by play time, so a late message never replaces a newer one.
 
-    Listeners are hashed into ``buckets``, and a batch rewrites only the buckets that it touches.
-    The number must stay the same for the life of the table.
+    The table is the only state. Listeners are hashed into ``buckets``, and a batch rewrites only
+    the buckets that it touches. The number must stay the same for the life of the table.
     """
 
-    settings = STATE_ON_DISK
     CARD = record(
         listener=LONG,
         message_id=LONG,
@@ -141,18 +137,17 @@ class LiveLatestPlays(StreamJob):
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         plays = decode_messages(messages, only=[*SONG, "valence"])
         cards = plays.withColumn("mood_label", mood_label()).select(*self.CARD.names)
-        cards = cards.dropna(subset=["listener", "played_at"])
-        latest = last_per_key(cards, ["listener"], ["played_at", "message_id"])
-        return {"cards": self.each_batch(latest, self._upsert, "update")}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        usable = cards.dropna(subset=["listener", "played_at"])
+        return {"cards": self.each_batch(usable, self._upsert)}
 
     def _upsert(self, cards: DataFrame, batch_id: int) -> None:
-        self.table.upsert(cards, ["listener"], batch_id)
+        touched = self.table.partitions_of(cards)
+        contenders = cards.unionByName(self.table.read(touched))
+        latest = last_per_key(contenders, ["listener"], ["played_at", "message_id"])
+        self.table.replace(latest, touched, batch_id)
 
 
-class LiveMoodWindows(StreamJob):
+class LiveMoodWindows(TableJob):
     """Keeps the mood of sliding windows of play time. Late messages are counted and kept apart.
 
     No watermark closes a window, since a late message counts in it however late it is. The state
@@ -173,7 +168,7 @@ class LiveMoodWindows(StreamJob):
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         plays = decode_messages(messages, only=["valence", "energy"]).dropna(subset="played_at")
-        window = F.window("played_at", *(f"{span.seconds} seconds" for span in (self.WIDTH, self.STEP)))
+        window = F.window("played_at", interval_text(self.WIDTH), interval_text(self.STEP))
         windows = plays.groupBy(window).agg(
             F.count_if(~is_late()).alias("plays"),
             F.count_if(is_late()).alias("late_plays"),
@@ -186,8 +181,5 @@ class LiveMoodWindows(StreamJob):
             "late": self.each_batch(plays.where(is_late()), self.late.append),
         }
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     def _upsert(self, windows: DataFrame, batch_id: int) -> None:
         self.table.upsert(windows, ["window_start"], batch_id)

@@ -45,6 +45,7 @@ class LiveSessionTable(StreamJob):
         return {"sessions": self.each_batch(plays["artist", "played_at", "valence"], self._extend)}
 
     def result(self) -> DataFrame:
+        """All sessions so far, the open ones included."""
         avg_valence = F.try_divide("valence_sum", "scored_plays").alias("avg_valence")
         sessions = self.table.read().select("artist", *SPAN.names, "plays", avg_valence)
         return sessions.withColumnsRenamed(_AS_SESSION)
@@ -149,6 +150,7 @@ class ClosedSessionAnnouncer(StreamJob):
         return {"sessions": self.each_batch(plays, self._advance)}
 
     def result(self) -> DataFrame:
+        """The sessions that have been announced."""
         return self.closed.read()
 
     def _advance(self, messages: DataFrame, batch_id: int) -> None:
