@@ -21,7 +21,16 @@ TITLES = ["One", "Two", "100% {sure}", "😀" * 500, "long " * 101, "", "Three"]
 TRACK_IDS = ["a", "b", "c", "A", "", "d", "e", "f" * 101]
 PAUSES = [0, 0, 1, 30, 200, 200, 200, 900, 1799, 1800, 1801, 3600, 3601, 5400, 86_400]
 LEVELS = [0.0, 0.1, 0.125, 0.2, 0.3, 0.375, 0.5, 0.7, 0.8, 0.9, 1.0]
-BROKEN_JSON = [None, "", " \n", "no idea", '{"valence": 0.', "{'valence': 1, 'energy': 1}", "{}", "7"]
+BROKEN_JSON = [
+    None,
+    "",
+    " \n",
+    "no idea",
+    '{"valence": 0.',
+    "{'valence': 1, 'energy': 1}",
+    "{}",
+    "7",
+]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -39,7 +48,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
         ],
         "mood_answers": dice.answers(),
         "song_features": [
-            {"track_name": title, "artist": artist, **dice.scores(), "scored_at": at(dice.randrange(9))}
+            {
+                "track_name": title,
+                "artist": artist,
+                **dice.scores(),
+                "scored_at": at(dice.randrange(9)),
+            }
             for title in TITLES
             for artist in ARTISTS
             if dice.random() < 0.7
@@ -99,7 +113,9 @@ class _Dice(random.Random):
             if self.random() < 0.1:
                 event["timestamp"] = self.choice([None, NAN, "soon", -1.5, seconds * 1000])
             if self.random() < 0.1:
-                event[self.choice(["duration_ms", *SCORES])] = self.choice(["0.5", "NaN", 1.5, [1], True])
+                event[self.choice(["duration_ms", *SCORES])] = self.choice(
+                    ["0.5", "NaN", 1.5, [1], True]
+                )
             partition = self.choice([0, 0, 1, 2])
             offsets[partition] += self.choice([1] * 9 + [2, 7])
             delay = self.choice([1, 1, 1, 30, 30.000001, 1800, 3600, 3600.5, 90_000, -7200])
@@ -133,7 +149,9 @@ class _Dice(random.Random):
         return self.numbered(rows, "answer_id")
 
     def item(self) -> dict | None:
-        credits = [self.or_null({"name": self.skewed(ARTISTS)}) for _ in range(self.choice([1, 1, 1, 3]))]
+        credits = [
+            self.or_null({"name": self.skewed(ARTISTS)}) for _ in range(self.choice([1, 1, 1, 3]))
+        ]
         item = track(
             self.skewed(TRACK_IDS),
             name=self.skewed(TITLES),
@@ -148,17 +166,25 @@ class _Dice(random.Random):
         for listener in LISTENERS:
             item = self.item()
             pauses = [30, 30, 30, 30.25, 90, 90.000001, 600]
-            for seconds in accumulate(self.choices(pauses, k=120 if listener == LISTENERS[0] else 30)):
+            count = 120 if listener == LISTENERS[0] else 30
+            for seconds in accumulate(self.choices(pauses, k=count)):
                 item = self.item() if self.random() < 0.4 else item
                 if self.random() < 0.85:
                     playing = self.choice([True, True, True, False, None])
-                    player += [player_poll(seconds, item, playing, listener)] * self.choice([1, 1, 2])
+                    poll = player_poll(seconds, item, playing, listener)
+                    player += [poll] * self.choice([1, 1, 2])
                 if self.random() < 0.5:
                     entries = [self.entry(seconds) for _ in range(self.choice([0, 1, 1, 1, 12]))]
-                    history += [history_poll(seconds, *entries, listener=listener)] * self.choice([1, 2])
+                    poll = history_poll(seconds, *entries, listener=listener)
+                    history += [poll] * self.choice([1, 2])
         return player, history
 
     def entry(self, seconds: float) -> tuple:
         times = [seconds - age for age in (5, 5, 600, 600.000001, 4000, -60)] + [600, 1200]
-        misprints = [None, "2026-04-08T00:00:00Z", "2026-02-30T00:00:00.0Z", "2026-04-08T00:00:00.0+00:00"]
+        misprints = [
+            None,
+            "2026-04-08T00:00:00Z",
+            "2026-02-30T00:00:00.0Z",
+            "2026-04-08T00:00:00.0+00:00",
+        ]
         return self.choice(times * 2 + misprints), self.item()

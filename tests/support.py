@@ -47,10 +47,15 @@ def play(id: int, seconds: float | None = 0, **columns: object) -> dict:
     return {"id": id, "played_at": at(seconds), **usual, **columns}
 
 
-def message(id: int, seconds: float = 0, delay: float = 1, listener: int | None = 1, **fields) -> dict:
+def message(
+    id: int, seconds: float = 0, delay: float = 1, listener: int | None = 1, **fields
+) -> dict:
     """A row of ``play_messages`` for a play at ``seconds`` that reached the log ``delay`` later."""
     event = {"track_id": "t", "artist": "Band", "timestamp": at(seconds).timestamp(), **fields}
-    return raw_message(id, json.dumps(event)) | {"appended_at": at(seconds + delay), "listener": listener}
+    return raw_message(id, json.dumps(event)) | {
+        "appended_at": at(seconds + delay),
+        "listener": listener,
+    }
 
 
 def raw_message(id: int, value: str | None) -> dict:
@@ -65,11 +70,15 @@ def track(id: str | None, *artists: str | None, **fields: object) -> dict:
     return {"id": id, "artists": credits, **usual, **fields}
 
 
-def player_poll(seconds: float, item: dict | None, playing: bool | None = True, listener: int = 1) -> dict:
+def player_poll(
+    seconds: float, item: dict | None, playing: bool | None = True, listener: int = 1
+) -> dict:
     return {"listener": listener, "poll_ts": at(seconds), "is_playing": playing, "item": item}
 
 
-def history_poll(seconds: float, *entries: tuple[float | str | None, dict], listener: int = 1) -> dict:
+def history_poll(
+    seconds: float, *entries: tuple[float | str | None, dict], listener: int = 1
+) -> dict:
     """A history snapshot. An entry's time is in seconds, or else the very text to use."""
 
     def time_text(time: float | str | None) -> str | None:

@@ -37,7 +37,9 @@ def test_an_artist_is_new_for_all_of_the_first_week(spark):
 
 
 def test_a_trend_takes_more_listeners_than_usual_not_more_plays(spark):
-    steady = [(day * DAY, {"artist": "Steady", "listener": n}) for day in range(8) for n in range(9)]
+    steady = [
+        (day * DAY, {"artist": "Steady", "listener": n}) for day in range(8) for n in range(9)
+    ]
     looped = [(7 * DAY, {"artist": "Looped"})] * 20
     rising = [(7 * DAY, {"artist": "Rising", "listener": n}) for n in range(3)]
     chart = changes.surging_artists(tracks_of(spark, steady + looped + rising))

@@ -1,5 +1,7 @@
 """The command line, from landed polls to published panels."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, expected_rows, values
@@ -31,7 +33,9 @@ def environment(clean_environment, monkeypatch, configure, rough_dir, tmp_path):
         configure(name, value)
 
 
-@pytest.mark.parametrize("command", [["produce"], ["produce-live", "--once", "--patience-seconds=0"]])
+@pytest.mark.parametrize(
+    "command", [["produce"], ["produce-live", "--once", "--patience-seconds=0"]]
+)
 def test_both_producers_publish_the_same_plays(spark, rough_dir, tmp_path, command):
     main(command)
     published = published_plays(FolderLog(spark, str(tmp_path / "log")))
@@ -104,7 +108,9 @@ def test_pollers_are_watched(spark, rough_dir, tmp_path, monkeypatch):
 def test_a_replay_ends_with_the_log(spark, rough_dir, tmp_path):
     main(["replay", "--log", table_path(rough_dir, "play_messages")])
     expected = expected_rows("replay_play_log", rough_dir)
-    assert_same_rows(PlaysTable(spark, str(tmp_path / "plays")).read()[expected.column_names], expected)
+    assert_same_rows(
+        PlaysTable(spark, str(tmp_path / "plays")).read()[expected.column_names], expected
+    )
 
 
 def test_a_live_report(spark, rough_dir, tmp_path):
@@ -120,7 +126,9 @@ def test_all_stages_in_one_command(rough_dir, capsys):
 
 def test_a_query_is_saved(spark, rough_dir, tmp_path):
     main(["query", "top_artists", "--data", rough_dir, "--save-to", str(tmp_path / "saved")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "saved")), expected_rows("top_artists", rough_dir))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "saved")), expected_rows("top_artists", rough_dir)
+    )
 
 
 def test_options_come_from_arguments_then_the_environment_then_defaults(monkeypatch):
@@ -140,3 +148,8 @@ def test_the_database_is_named_by_its_url_or_by_its_parts(monkeypatch):
 
 def test_every_query_says_what_it_is_for():
     assert all(catalog.purpose(name).endswith(".") for name in catalog.QUERIES)
+
+
+def test_the_list_of_queries_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert all(f"| `{name}` | {catalog.purpose(name)} |" in listing for name in catalog.QUERIES)

@@ -8,16 +8,34 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_dicts, assert_same_rows, expected_rows, frame, play, stored_rows, values
+from tests.support import (
+    as_dicts,
+    assert_same_rows,
+    expected_rows,
+    frame,
+    play,
+    stored_rows,
+    values,
+)
 from tunelens.plans.dashboard import queries, sketches
 from tunelens.plans.dashboard.refresh import Dashboard
 from tunelens.schemas import SCORES
 from tunelens.sources.inputs import read_table
 
-PANELS = ["latest_play", "mood_curve", "top_artists", "mood_distribution", "peak_hours", "recent_tracks", "overall_stats"]
+PANELS = [
+    "latest_play",
+    "mood_curve",
+    "top_artists",
+    "mood_distribution",
+    "peak_hours",
+    "recent_tracks",
+    "overall_stats",
+]
 
 
-def test_a_refresh_writes_every_panel_in_full_and_replaces_the_last(spark, rough_dir, empty_dir, tmp_path):
+def test_a_refresh_writes_every_panel_in_full_and_replaces_the_last(
+    spark, rough_dir, empty_dir, tmp_path
+):
     dashboard = Dashboard(spark, str(tmp_path))
     for data_dir in (rough_dir, empty_dir):
         dashboard.refresh(read_table(spark, data_dir, "tracks"))
@@ -73,8 +91,12 @@ def test_quantiles_are_within_one_point_of_their_rank(spark, request, folder):
             if row["played_at"] and row[score] is not None and math.isfinite(row[score]):
                 samples[row["played_at"].date(), score].append(row[score])
 
-    found = values(queries.approx_score_quantiles(spark, data_dir), "day", "score", "percent", "n", "estimate")
-    assert [row[:3] for row in found] == [(*key, p) for key in sorted(samples) for p in (5, 25, 50, 75, 95)]
+    found = values(
+        queries.approx_score_quantiles(spark, data_dir), "day", "score", "percent", "n", "estimate"
+    )
+    assert [row[:3] for row in found] == [
+        (*key, p) for key in sorted(samples) for p in (5, 25, 50, 75, 95)
+    ]
     for day, score, percent, n, estimate in found:
         sample = samples[day, score]
         assert n == len(sample) and estimate in sample
@@ -88,7 +110,9 @@ def assert_heavy_tracks(found, track_ids):
     estimates = dict(values(found, "track_id", "estimated_plays"))
     assert set(values(found, "total_plays")) == {counts.total()}
     assert {id for id, plays in counts.items() if plays >= limit} <= estimates.keys()
-    assert all(abs(estimate - counts[id]) <= limit / 2 <= counts[id] for id, estimate in estimates.items())
+    assert all(
+        abs(estimate - counts[id]) <= limit / 2 <= counts[id] for id, estimate in estimates.items()
+    )
 
 
 @pytest.mark.parametrize("folder", ["rough_dir", "sample_dir"])
@@ -100,5 +124,9 @@ def test_heavy_tracks_are_all_found(spark, request, folder):
 
 def test_heavy_tracks_are_found_among_far_more_tracks_than_counters(spark):
     popularity = F.floor(F.pow(10.0, 8 * F.rand(seed=0)))
-    tracks = spark.range(400_000, numPartitions=5).select(popularity.cast("string").alias("track_id"))
-    assert_heavy_tracks(as_dicts(sketches.heavy_tracks(tracks)), tracks.toArrow()["track_id"].to_pylist())
+    tracks = spark.range(400_000, numPartitions=5).select(
+        popularity.cast("string").alias("track_id")
+    )
+    assert_heavy_tracks(
+        as_dicts(sketches.heavy_tracks(tracks)), tracks.toArrow()["track_id"].to_pylist()
+    )

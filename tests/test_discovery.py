@@ -7,7 +7,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import as_dicts, assert_same_rows, expected_rows, mood_points, play, player_poll, track, write_tables
+from tests.support import (
+    as_dicts,
+    assert_same_rows,
+    expected_rows,
+    mood_points,
+    play,
+    player_poll,
+    track,
+    write_tables,
+)
 from tunelens.plans.discovery import queries
 from tunelens.plans.discovery.related import MARATHONS
 
@@ -41,7 +50,8 @@ def test_similar_songs_are_nearly_always_the_nearest(spark, request, folder):
     points = mood_points(data_dir)
     everything = np.array(list(points.values()))
     found = defaultdict(dict)
-    for title, artist, position, *other, distance in queries.similar_mood_songs(spark, data_dir).collect():
+    similar = queries.similar_mood_songs(spark, data_dir)
+    for title, artist, position, *other, distance in similar.collect():
         assert distance == pytest.approx(math.dist(points[title, artist], points[tuple(other)]))
         found[title, artist][tuple(other)] = (distance, position)
 
@@ -75,12 +85,19 @@ def test_similar_listeners_when_hundreds_have_the_same_panel(spark, tmp_path):
     dice = random.Random(0)
     panels = [range(8)] * 300 + [dice.sample(range(14), dice.choice([7, 8, 9])) for _ in range(60)]
     data_dir = one_listener_each(tmp_path, panels)
-    assert_same_rows(queries.similar_listeners(spark, data_dir), expected_rows("similar_listeners", data_dir))
+    assert_same_rows(
+        queries.similar_listeners(spark, data_dir), expected_rows("similar_listeners", data_dir)
+    )
 
 
 def test_collaborators_of_overlapping_choirs_and_a_chain_of_duets(spark, tmp_path):
-    line_ups = [range(150), range(100, 220), *([n, n + 1] for n in range(219, 260)), [300, 300], [5, 200]]
-    polls = [player_poll(n, track("t", *(f"a{m}" for m in members))) for n, members in enumerate(line_ups)]
+    line_ups = [
+        range(150), range(100, 220), *([n, n + 1] for n in range(219, 260)), [300, 300], [5, 200]
+    ]
+    polls = [
+        player_poll(n, track("t", *(f"a{m}" for m in members)))
+        for n, members in enumerate(line_ups)
+    ]
     data_dir = write_tables(tmp_path, player_polls=polls)
     expected = expected_rows("collaboration_groups", data_dir)
     assert_same_rows(queries.collaboration_groups(spark, data_dir), expected)

@@ -47,7 +47,13 @@ def test_an_unknown_mood_gets_the_blank_marker(check):
 
 
 def test_two_decimals_take_halves_to_even(check):
-    numbers = [(0.125, "0.12"), (0.375, "0.38"), (0.265, "0.27"), (1234.5, "1234.50"), (-1.0, "-1.00")]
+    numbers = [
+        (0.125, "0.12"),
+        (0.375, "0.38"),
+        (0.265, "0.27"),
+        (1234.5, "1234.50"),
+        (-1.0, "-1.00"),
+    ]
     check(text.two_decimals, DOUBLE, numbers + [(None, None), (NAN, None), (INFINITY, None)])
 
 

@@ -8,7 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import as_dicts, assert_same_rows, at, frame, mood_points, play, stored_rows, values
+from tests.support import (
+    as_dicts,
+    assert_same_rows,
+    at,
+    frame,
+    mood_points,
+    play,
+    stored_rows,
+    values,
+)
 from tunelens.plans.learning import forecast, mood_clusters, name_scorer, queries, session_end
 from tunelens.schemas import SONG
 from tunelens.sources.inputs import read_table
@@ -32,14 +41,23 @@ def test_the_name_scorer_beats_the_mean_and_can_be_loaded_again(spark, sample_di
     assert len(result) == sum(is_labelled & ~is_old)
     for target in ("valence", "energy"):
         error = np.linalg.norm(result[f"predicted_{target}"] - result[target])
-        assert error <= 0.65 * np.linalg.norm(songs[is_labelled & is_old][target].mean() - result[target])
+        assert error <= 0.65 * np.linalg.norm(
+            songs[is_labelled & is_old][target].mean() - result[target]
+        )
     reloaded = name_scorer.NameScorer.load(spark, location)
     assert_same_rows(reloaded.predict(predicted.select(*SONG, "valence", "energy")), predicted)
 
 
 def test_the_name_scorer_copes_with_one_example_and_unseen_words(spark, tmp_path):
-    songs = [song("sun", 0.25), song("ルオベ 😀", 1.0, day=14), song("", 0.0, day=14), song("x", 7.0, day=14)]
-    predicted = name_scorer.train_and_try(frame(spark, "song_features", songs), str(tmp_path / "scorer"))
+    songs = [
+        song("sun", 0.25),
+        song("ルオベ 😀", 1.0, day=14),
+        song("", 0.0, day=14),
+        song("x", 7.0, day=14),
+    ]
+    predicted = name_scorer.train_and_try(
+        frame(spark, "song_features", songs), str(tmp_path / "scorer")
+    )
     assert values(predicted, "predicted_valence") == pytest.approx([0.25, 0.25])
 
 
@@ -78,7 +96,9 @@ def test_suggestions_are_new_complete_and_better_than_the_charts(spark, request,
 
     suggested = defaultdict(dict)
     result = queries.recommend_artists(spark, data_dir)
-    for listener, position, artist, score in values(result, "listener", "position", "artist", "score"):
+    for listener, position, artist, score in values(
+        result, "listener", "position", "artist", "score"
+    ):
         assert position == len(suggested[listener]) + 1
         assert score <= min(suggested[listener].values(), default=math.inf) and math.isfinite(score)
         suggested[listener][artist] = score
@@ -88,7 +108,9 @@ def test_suggestions_are_new_complete_and_better_than_the_charts(spark, request,
     chart = sorted(audience, key=lambda artist: (-audience[artist], artist))
     for listener, artists in known.items():
         unheard = [artist for artist in chart if artist not in artists]
-        assert len(suggested[listener].keys() & unheard) == len(suggested[listener]) == len(unheard[:8])
+        assert len(
+            suggested[listener].keys() & unheard
+        ) == len(suggested[listener]) == len(unheard[:8])
         hits += len(later[listener].intersection(suggested[listener]))
         chart_hits += len(later[listener].intersection(unheard[:8]))
     assert len(known) < 500 or hits > 2 * chart_hits
@@ -106,7 +128,9 @@ def test_session_ends_are_told_apart_better_than_by_chance(spark, sample_dir):
     assert sorted(zip(result.id, result.ends_session)) == sorted(zip(tested.id, tested.ends))
     assert result.probability.between(0, 1).all()
     ends = result.ends_session.sum()
-    area = (result.probability.rank()[result.ends_session].mean() - (ends + 1) / 2) / (len(result) - ends)
+    area = (
+        result.probability.rank()[result.ends_session].mean() - (ends + 1) / 2
+    ) / (len(result) - ends)
     assert area >= 0.62
 
 
@@ -118,7 +142,9 @@ def test_a_prediction_does_not_depend_on_the_plays_after_it(spark):
         predicted = session_end.predict_session_ends(frame(spark, "tracks", plays))
         return as_dicts(predicted.where("id < 102").orderBy("id"))
 
-    alone, followed = predict(training + tested), predict([*training, *tested, play(103, 20 * DAY + 60)])
+    alone, followed = predict(training + tested), predict(
+        [*training, *tested, play(103, 20 * DAY + 60)]
+    )
     assert [row["ends_session"] for row in alone + followed] == [True, True, False, True]
     assert values(alone, "probability") == pytest.approx(values(followed, "probability"))
 
@@ -130,15 +156,22 @@ def test_training_plays_with_one_outcome_still_give_a_probability(spark):
 
 def test_the_forecast_beats_last_week_despite_stray_timestamps(spark, sample_dir):
     plays = stored_rows(sample_dir, "tracks") + [play(-1, -56 * 365 * DAY), play(-2, -50 * DAY)]
-    counts = Counter(row["played_at"].replace(minute=0, second=0) for row in plays if row["played_at"])
+    counts = Counter(
+        row["played_at"].replace(minute=0, second=0) for row in plays if row["played_at"]
+    )
     hours = [max(counts) - timedelta(hours=back) for back in reversed(range(168))]
     result = as_dicts(forecast.forecast_last_week(frame(spark, "tracks", plays)))
     expected = [(hour, counts[hour], counts[hour - WEEK]) for hour in hours]
     assert values(result, "hour_start", "plays", "last_week_plays") == expected
-    error, naive = (sum(abs(row[name] - row["plays"]) for row in result) for name in ("forecast", "last_week_plays"))
+    error, naive = (
+        sum(abs(row[name] - row["plays"]) for row in result)
+        for name in ("forecast", "last_week_plays")
+    )
     assert error < 0.85 * naive
 
 
 def test_the_forecast_knows_nothing_of_the_week_that_it_forecasts(spark):
     week = [play(n, n * 3600) for n in range(168)]
-    assert values(forecast.forecast_last_week(frame(spark, "tracks", week)), "forecast") == [0.0] * 168
+    assert values(
+        forecast.forecast_last_week(frame(spark, "tracks", week)), "forecast"
+    ) == [0.0] * 168

@@ -8,7 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import BinaryType
 
-from tests.support import NAN, as_dicts, assert_same_rows, at, frame, play, raw_message, stored_rows, values
+from tests.support import (
+    NAN,
+    as_dicts,
+    assert_same_rows,
+    at,
+    frame,
+    play,
+    raw_message,
+    stored_rows,
+    values,
+)
 from tunelens.plans.messages import codec, intake
 from tunelens.plans.messages.queries import publish_plays_as_json
 from tunelens.schemas import INT, LONG, PLAY_EVENT, PLAY_MESSAGES, SCORES, TIME, record
@@ -43,13 +53,23 @@ CASES = [
     ('{"duration_ms": 1.0}', "wrong_type", {}),
     ('{"duration_ms": ""}', "wrong_type", {}),
     ('{"duration_ms": 9223372036854775808}', "wrong_type", {}),
-    ('{"timestamp": 1775606400.9, "duration_ms": 2147483648}', "too_large", {"played_at": at(0), "duration_ms": 2**31}),
-    ('{"timestamp": -1.5}', "accepted", {"played_at": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC)}),
+    (
+        '{"timestamp": 1775606400.9, "duration_ms": 2147483648}',
+        "too_large",
+        {"played_at": at(0), "duration_ms": 2**31},
+    ),
+    (
+        '{"timestamp": -1.5}',
+        "accepted",
+        {"played_at": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC)},
+    ),
 ]
 
 
 def test_decoding_and_judging_awkward_messages(spark):
-    messages = frame(spark, "play_messages", (raw_message(n, case[0]) for n, case in enumerate(CASES)))
+    messages = frame(
+        spark, "play_messages", (raw_message(n, case[0]) for n, case in enumerate(CASES))
+    )
     decoded = codec.decode_messages(messages).withColumn("status", intake.message_status())
     expected = [
         {"value": value, "status": status, "readable": status not in ("empty", "unreadable")}
@@ -68,7 +88,9 @@ def test_decoding_some_fields_gives_what_decoding_all_does(spark, rough_dir):
 
 def test_a_very_long_text_is_decoded_whole(spark):
     title = 'a"\\' * 200_000
-    messages = frame(spark, "play_messages", [raw_message(1, json.dumps({"track_name": title, "tempo": "x"}))])
+    messages = frame(
+        spark, "play_messages", [raw_message(1, json.dumps({"track_name": title, "tempo": "x"}))]
+    )
     assert values(codec.decode_messages(messages), "track_name") == [title]
 
 
@@ -100,12 +122,23 @@ def test_published_plays_come_back_unchanged(spark, request, small_slices, folde
 
 def test_a_folder_log_keeps_time_order_and_counts_on_across_batches(spark, tmp_path, small_slices):
     log = FolderLog(spark, str(tmp_path))
-    for batch, times in [(0, range(99, -1, -1)), (1, []), (2, range(100, 130)), (2, range(100, 130))]:
+    for batch, times in [
+        (0, range(99, -1, -1)),
+        (1, []),
+        (2, range(100, 130)),
+        (2, range(100, 130)),
+    ]:
         tracks = frame(spark, "tracks", [play(n, n, listener=n % 2) for n in times])
         log.publish(codec.export_messages(tracks), f"delivery-{batch}", tie_breakers=["id"])
-    in_files = [row for path in sorted(tmp_path.rglob("*.parquet")) for row in pq.ParquetFile(path).read().to_pylist()]
+    in_files = [
+        row
+        for path in sorted(tmp_path.rglob("*.parquet"))
+        for row in pq.ParquetFile(path).read().to_pylist()
+    ]
     assert [row["log_offset"] for row in in_files] == list(range(1, 131))
-    assert [json.loads(row["value"])["timestamp"] for row in in_files] == [at(n).timestamp() for n in range(130)]
+    assert [json.loads(row["value"])["timestamp"] for row in in_files] == [
+        at(n).timestamp() for n in range(130)
+    ]
 
 
 def test_a_kafka_log_starts_at_the_earliest_message_and_passes_lost_ones(spark):
@@ -118,14 +151,24 @@ def test_a_kafka_log_starts_at_the_earliest_message_and_passes_lost_ones(spark):
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
-    layout = record(key=BinaryType(), value=BinaryType(), partition=INT, offset=LONG, timestamp=TIME)
+    layout = record(
+        key=BinaryType(), value=BinaryType(), partition=INT, offset=LONG, timestamp=TIME
+    )
     records = [
-        {"key": b"7000000001", "value": "é".encode(), "partition": 0, "offset": 5, "timestamp": at(2)},
+        {
+            "key": b"7000000001",
+            "value": "é".encode(),
+            "partition": 0,
+            "offset": 5,
+            "timestamp": at(2),
+        },
         {"key": b"7000000001", "value": b"first", "partition": 1, "offset": 5, "timestamp": at(1)},
         {"key": b"nobody", "value": None, "partition": 1, "offset": 6, "timestamp": at(3)},
     ]
     messages = from_kafka_records(frame(spark, layout, records))
-    assert messages.dtypes == [(field.name, field.dataType.simpleString()) for field in PLAY_MESSAGES]
+    assert messages.dtypes == [
+        (field.name, field.dataType.simpleString()) for field in PLAY_MESSAGES
+    ]
     assert len(set(values(messages, "message_id"))) == 3
     assert values(messages, "listener") == [None, 7000000001, 7000000001]
     sent = to_kafka_records(messages.dropna().withColumnRenamed("appended_at", "played_at"))

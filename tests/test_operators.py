@@ -28,7 +28,9 @@ def skewed(spark):
     return spark.range(6000).select(
         "id",
         F.when(kind == 2, (F.col("id") % 101).cast("string")).alias("key"),
-        F.timestamp_seconds(F.when(kind == 0, 500).otherwise(F.nullifzero(F.hash("id") % 999))).alias("at"),
+        F.timestamp_seconds(
+            F.when(kind == 0, 500).otherwise(F.nullifzero(F.hash("id") % 999))
+        ).alias("at"),
         F.nullifzero(F.hash("id", F.lit(1)) % 7).alias("value"),
     )
 
@@ -71,7 +73,9 @@ def test_misplaced_cuts_do_not_change_the_result(skewed, small_slices):
 
 
 def test_numbered_rows_come_out_in_order_from_many_partitions(skewed, small_slices):
-    numbered = number_rows(skewed, ["at", "id"], "n").withColumn("partition", F.spark_partition_id())
+    numbered = number_rows(skewed, ["at", "id"], "n").withColumn(
+        "partition", F.spark_partition_id()
+    )
     rows = as_dicts(numbered)
     assert [row["n"] for row in rows] == list(range(1, 6001))
     assert len({row["partition"] for row in rows}) >= 8
@@ -110,16 +114,24 @@ def test_an_as_of_join_takes_the_last_version_that_is_not_later(spark, small_sli
 def test_both_ways_to_find_sessions_agree(spark):
     dice = random.Random(0)
     plays = [
-        play(n, dice.randrange(200) * 600 + dice.choice([0, 0, 1]), artist=dice.choice(["a", "b", None]))
+        play(
+            n,
+            dice.randrange(200) * 600 + dice.choice([0, 0, 1]),
+            artist=dice.choice(["a", "b", None]),
+        )
         for n in range(300)
     ]
     tracks = frame(spark, "tracks", plays)
     walked = sessionize(SlicedWindow.over(tracks, ["artist"], ["played_at", "id"])).rows
-    assert values(session_openers(tracks, ["artist"], "id"), "id") == values(walked.where("opens"), "id")
+    assert values(session_openers(tracks, ["artist"], "id"), "id") == values(
+        walked.where("opens"), "id"
+    )
 
 
 def test_time_segments_are_ordered_and_end_with_the_newest_row(spark):
-    tracks = frame(spark, "tracks", [play(n, seconds) for n, seconds in enumerate([-5, 0, 40, 99, 100])])
+    tracks = frame(
+        spark, "tracks", [play(n, seconds) for n, seconds in enumerate([-5, 0, 40, 99, 100])]
+    )
     segments = TimeSegments.covering("played_at", tracks, at_least=3)
     numbered = values(tracks.withColumn("segment", segments.number()), "played_at", "segment")
     assert numbered == [(at(-5), 0), (at(0), 0), (at(40), 1), (at(99), 2), (at(100), 2)]
@@ -156,9 +168,18 @@ def test_page_rank_with_a_source_and_a_dead_end(spark, monkeypatch, broadcast_li
     for _ in range(7):
         expected = 0.85 * expected @ moves + 0.15 / 4
     schema = record(origin=LONG, target=LONG, weight=LONG)
-    ranks = graph.page_rank(frame(spark, schema, (dict(zip(schema.names, link)) for link in links)), 7)
-    assert [score for _, score in values(ranks, "node", "score")] == pytest.approx(expected, rel=1e-12)
-    assert values(ranks, "node", "weight_in", "weight_out") == [(0, 0, 3), (1, 5, 1), (2, 1, 8), (3, 6, 0)]
+    ranks = graph.page_rank(
+        frame(spark, schema, (dict(zip(schema.names, link)) for link in links)), 7
+    )
+    assert [
+        score for _, score in values(ranks, "node", "score")
+    ] == pytest.approx(expected, rel=1e-12)
+    assert values(ranks, "node", "weight_in", "weight_out") == [
+        (0, 0, 3),
+        (1, 5, 1),
+        (2, 1, 8),
+        (3, 6, 0),
+    ]
 
 
 def point_frame(spark, points):
@@ -167,11 +188,15 @@ def point_frame(spark, points):
 
 def test_nearest_neighbours_among_even_dense_and_equal_points(spark, small_slices):
     dice = np.random.default_rng(0)
-    points = np.vstack([dice.random((4000, 4)), 0.3 + dice.random((1000, 4)) / 100, np.full((2500, 4), 0.5)])
+    points = np.vstack(
+        [dice.random((4000, 4)), 0.3 + dice.random((1000, 4)) / 100, np.full((2500, 4), 0.5)]
+    )
     found = as_dicts(nearest_neighbours(point_frame(spark, points), 5))
     fifth = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points]
     assert set(Counter(row["id"] for row in found).items()) == {(n, 5) for n in range(len(points))}
-    assert len({(row["id"], row["neighbour"]) for row in found if row["id"] != row["neighbour"]}) == len(found)
+    assert len(
+        {(row["id"], row["neighbour"]) for row in found if row["id"] != row["neighbour"]}
+    ) == len(found)
     spread_out = [row for row in found if row["id"] < 5000]
     assert np.mean([row["distance"] <= fifth[row["id"]] + 1e-12 for row in spread_out]) > 0.95
     assert all(row["distance"] == 0 for row in found if row["id"] >= 5000)

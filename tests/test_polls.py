@@ -15,14 +15,25 @@ from tunelens.sources.log import FolderLog
 
 
 def outcomes(spark, player=(), history=(), saved=None):
-    findings = events.all_findings(frame(spark, "player_polls", player), frame(spark, "history_polls", history))
+    findings = events.all_findings(
+        frame(spark, "player_polls", player), frame(spark, "history_polls", history)
+    )
     state = frame(spark, "poller_state", [{"listener": 1, "last_track_id": saved}])
     explained = values(events.explain_polls(findings, state), "poll_ts", "outcome", "track_id")
     return [row[1:] for row in explained]
 
 
 def test_only_consecutive_repeats_are_dropped(spark):
-    items = [track("A"), track("A"), track("B"), track("A"), None, track("A"), track(None), track("A")]
+    items = [
+        track("A"),
+        track("A"),
+        track("B"),
+        track("A"),
+        None,
+        track("A"),
+        track(None),
+        track("A"),
+    ]
     found = outcomes(spark, [player_poll(n, item) for n, item in enumerate(items)])
     assert [id for outcome, id in found if outcome == "published"] == ["A", "B", "A", None, "A"]
 
@@ -55,7 +66,10 @@ def test_history_is_fresh_for_exactly_ten_minutes(spark):
 
 
 @pytest.mark.parametrize(
-    "table, flatten", [("player_polls", events.current_events), ("history_polls", events.recent_events)]
+    "table, flatten", [
+        ("player_polls", events.current_events),
+        ("history_polls", events.recent_events),
+    ]
 )
 def test_landed_json_gives_the_same_events_as_the_table(spark, rough_dir, tmp_path, table, flatten):
     polls = read_table(spark, rough_dir, table)
@@ -109,7 +123,11 @@ def test_the_producer_asks_once_about_a_song_but_again_after_a_failure(spark, tm
 
 
 def test_the_poller_state_survives_a_failed_save_and_a_repeated_one(spark, tmp_path):
-    saved = frame(spark, "poller_state", [{"listener": 1, "last_track_id": "A"}, {"listener": 2, "last_track_id": "Z"}])
+    saved = frame(
+        spark,
+        "poller_state",
+        [{"listener": 1, "last_track_id": "A"}, {"listener": 2, "last_track_id": "Z"}],
+    )
     state = PollerState(spark, str(tmp_path), saved)
     new_events = events.current_events(frame(spark, "player_polls", [player_poll(0, track("B"))]))
     state.advance(new_events)
@@ -122,8 +140,12 @@ def test_the_poller_state_survives_a_failed_save_and_a_repeated_one(spark, tmp_p
 
 def test_a_play_is_seen_live_up_to_ten_minutes_either_way(spark):
     times = [399.999999, 400, 1000, 1600, 1600.000001]
-    listed = frame(spark, "history_polls", [history_poll(2000, *((time, track("a")) for time in times))])
-    shown = frame(spark, "player_polls", [player_poll(1000, track("a")), player_poll(1601, track("b"))])
+    listed = frame(
+        spark, "history_polls", [history_poll(2000, *((time, track("a")) for time in times))]
+    )
+    shown = frame(
+        spark, "player_polls", [player_poll(1000, track("a")), player_poll(1601, track("b"))]
+    )
     rebuilt = values(history.true_play_history(listed, shown), "played_at", "seen_live")
     assert [seen for _, seen in rebuilt] == [False, True, True, True, False]
 
@@ -131,7 +153,11 @@ def test_a_play_is_seen_live_up_to_ten_minutes_either_way(spark):
 def test_a_pause_or_a_long_silence_ends_a_span(spark):
     polls = [player_poll(time, track("a"), playing=time != 120) for time in (0, 90, 120, 150, 241)]
     spans = activity.heard_spans(frame(spark, "player_polls", polls + polls))
-    assert values(spans, "started_at", "polls", "completion") == [(at(0), 2, 1), (at(150), 1, 0.25), (at(241), 1, 0.25)]
+    assert values(spans, "started_at", "polls", "completion") == [
+        (at(0), 2, 1),
+        (at(150), 1, 0.25),
+        (at(241), 1, 0.25),
+    ]
 
 
 def test_only_moving_on_early_is_a_skip(spark):
@@ -145,4 +171,8 @@ def test_only_moving_on_early_is_a_skip(spark):
         player_poll(600, track("E", "Still playing")),
     ]
     rates = activity.skips_by_artist(frame(spark, "player_polls", polls))
-    assert values(rates, "artist", "skip_rate") == [("Half heard", 0), ("Paused", 0), ("Skipped", 1)]
+    assert values(rates, "artist", "skip_rate") == [
+        ("Half heard", 0),
+        ("Paused", 0),
+        ("Skipped", 1),
+    ]

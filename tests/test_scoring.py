@@ -1,4 +1,4 @@
-"""Asking for scores and reading answers. Model replies and the API key are made up for the tests."""
+"""Asking for scores and reading answers. Replies and the API key are made up for the tests."""
 
 import json
 import urllib.error
@@ -19,7 +19,9 @@ ACCEPTED = {
     f" \n{GOOD}\t": (0.25, 1.0, 0.0, 90.0),
     '{"valence": 7, "energy": null}': (7.0, None, None, None),
     '{"valence": "0.5", "energy": NaN, "tempo": "NaN"}': (None, NAN, None, None),
-    '{"valence": 0, "valence": 1, "energy": [1], "why": {"tempo": 1, "x": "}\\""}}': (1.0, None, None, None),
+    '{"valence": 0, "valence": 1, "energy": [1], "why": {"tempo": 1, "x": "}\\""}}': (
+        1.0, None, None, None
+    ),
 }
 REJECTED = [
     None,
@@ -43,7 +45,9 @@ REJECTED = [
 
 def test_an_answer_is_taken_as_it_is_or_replaced_as_a_whole(spark):
     scores = ACCEPTED | dict.fromkeys(REJECTED, DEFAULTS)
-    read = answers.read_answers(frame(spark, "mood_answers", ({"response": text} for text in scores)))
+    read = answers.read_answers(
+        frame(spark, "mood_answers", ({"response": text} for text in scores))
+    )
     expected = [
         {"response": text, "accepted": text in ACCEPTED, **dict(zip(SCORES, four))}
         for text, four in scores.items()
@@ -91,7 +95,9 @@ def test_each_new_song_is_asked_about_once_and_failures_stay_alone(spark, tmp_pa
 def test_the_songs_without_features_get_the_same_scores_in_every_run(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scored = queries.score_new_songs(spark, data_dir)
-    assert_same_rows(scored.select(*SONG, "plays"), expected_rows("songs_without_features", data_dir))
+    assert_same_rows(
+        scored.select(*SONG, "plays"), expected_rows("songs_without_features", data_dir)
+    )
     assert_same_rows(scored, queries.score_new_songs(spark, data_dir))
 
 
@@ -146,7 +152,10 @@ def test_the_configured_model_scores_every_played_song(spark, rough_dir, monkeyp
 
 def test_without_a_model_the_result_says_that_keywords_were_used(spark, sample_dir):
     scored = queries.score_songs_with_language_model(spark, sample_dir)
-    assert set(values(scored, "scored_by", "used_default")) == {("keywords", False), ("keywords", True)}
+    assert set(values(scored, "scored_by", "used_default")) == {
+        ("keywords", False),
+        ("keywords", True),
+    }
     assert set(values(scored.where("used_default"), *SCORES)) == {DEFAULTS}
 
 

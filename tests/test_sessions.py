@@ -23,11 +23,19 @@ def test_only_a_gap_above_thirty_minutes_opens_a_session(spark):
 def test_all_dated_plays_of_a_session_are_numbered(spark):
     tracks = frame(spark, "tracks", [play(n, time) for n, time in enumerate(TIMES)])
     numbers = values(artists.assign_session_ids(tracks), "id", "session_no", "play_no")
-    assert [row[1:] for row in numbers] == [(None, None)] * 2 + [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
+    assert [row[1:] for row in numbers] == [(None, None)] * 2 + [
+        (1, 1),
+        (1, 2),
+        (1, 3),
+        (1, 4),
+        (2, 1),
+    ]
 
 
 def test_of_equally_common_moods_the_alphabetically_last_dominates(spark):
-    tracks = frame(spark, "tracks", [play(n, valence=v) for n, v in enumerate([0.9, 0.9, 0.6, 0.6, 0.0])])
+    tracks = frame(
+        spark, "tracks", [play(n, valence=v) for n, v in enumerate([0.9, 0.9, 0.6, 0.6, 0.0])]
+    )
     assert values(artists.summarize_artist_sessions(tracks), "dominant_mood") == ["Positive"]
 
 

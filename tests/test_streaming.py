@@ -156,7 +156,9 @@ def test_a_session_closes_by_the_time_of_the_log_not_by_a_clock_that_runs_ahead(
 
 def test_late_messages_of_the_mood_windows_are_kept_apart(spark, log, home):
     job = reports.LiveMoodWindows(spark, home)
-    job.catch_up(log.deliver([message(1, delay=3600, valence=1), message(2, delay=3601, valence=0)]))
+    job.catch_up(
+        log.deliver([message(1, delay=3600, valence=1), message(2, delay=3601, valence=0)])
+    )
     assert values(job.result(), "plays", "late_plays", "avg_valence") == [(1, 1, 1.0)] * 4
     assert values(job.late.read(), "message_id") == [2]
 
@@ -231,7 +233,10 @@ def test_the_live_producer_pairs_polls_that_come_in_any_order(spark, rough_dir,
     published = FolderLog(spark, str(tmp_path / "log"))
     saved = read_table(spark, rough_dir, "poller_state")
     scores = newest_scores(read_table(spark, rough_dir, "mood_answers"))
-    jobs = (LiveProducer(spark, home, saved, scores, published, wait) for wait in [ENDLESS, ENDLESS, NO_WAITING])
+    jobs = (
+        LiveProducer(spark, home, saved, scores, published, wait)
+        for wait in [ENDLESS, ENDLESS, NO_WAITING]
+    )
     feeds = [Feed(spark, tmp_path, table) for table in POLL_TABLES]
     batches = zip(*(in_any_order(stored_rows(rough_dir, table)) for table in POLL_TABLES))
     run_through_a_crash(lambda: next(jobs), home, feeds, batches)
@@ -248,10 +253,14 @@ def test_track_changes_are_emitted_once_through_a_crash(spark, rough_dir, tmp_pa
 
 def test_the_live_producer_waits_for_the_other_snapshot_but_not_forever(spark, tmp_path, home):
     published = FolderLog(spark, str(tmp_path / "log"))
-    job = LiveProducer(spark, home, frame(spark, "poller_state", []), frame(spark, "song_features", []), published)
+    job = LiveProducer(
+        spark, home, frame(spark, "poller_state", []), frame(spark, "song_features", []), published
+    )
     player, history = (Feed(spark, tmp_path, table) for table in POLL_TABLES)
     job.catch_up(player.stream(), history.deliver([history_poll(30, (0, track("past")))]))
-    job.catch_up(player.deliver([player_poll(30, track("now")), player_poll(90, None)]), history.stream())
+    job.catch_up(
+        player.deliver([player_poll(30, track("now")), player_poll(90, None)]), history.stream()
+    )
     job.catch_up(player.deliver([player_poll(0, track("missed"))]), history.stream())
     assert values(published_plays(published), "track_id") == ["now"]
     assert values(job.overdue.read(), "track_id") == ["missed"]
@@ -267,17 +276,23 @@ def test_batches_add_session_starts_but_change_nothing_else(spark, request, fold
     assert true_starts <= set(values(consumed, "message_id", "session_id"))
 
 
-def test_the_consumer_reports_each_batch_and_writes_no_empty_one(spark, log, home, tmp_path, caplog):
+def test_the_consumer_reports_each_batch_and_writes_no_empty_one(
+    spark, log, home, tmp_path, caplog
+):
     caplog.set_level(logging.INFO, "tunelens")
     table = consumer.PlaysTable(spark, str(tmp_path / "plays"))
     for rows in ([message(1, 0), message(2, 60)], [], [message(3, 120)]):
         table.consumer(home).catch_up(log.deliver(rows))
-    assert caplog.messages == [f"Consumer: batch {n} has {rows} rows" for n, rows in enumerate([2, 0, 1])]
+    assert caplog.messages == [
+        f"Consumer: batch {n} has {rows} rows" for n, rows in enumerate([2, 0, 1])
+    ]
     assert sorted(path.name for path in tmp_path.glob("plays/*/*")) == ["batch=0", "batch=2"]
     assert values(table.read().dropna(subset="session_id"), "message_id") == [1, 3]
 
 
-def test_after_a_lost_checkpoint_a_replay_doubles_nothing_and_the_consumer_goes_on(spark, log, tmp_path):
+def test_after_a_lost_checkpoint_a_replay_doubles_nothing_and_the_consumer_goes_on(
+    spark, log, tmp_path
+):
     table = consumer.PlaysTable(spark, str(tmp_path / "plays"))
     lost, new = str(tmp_path / "lost"), str(tmp_path / "new")
     for number in (1, 2):
@@ -286,7 +301,10 @@ def test_after_a_lost_checkpoint_a_replay_doubles_nothing_and_the_consumer_goes_
         table.consumer(new)
     for _ in range(2):
         table.replay(log.stream(), new)
-        assert values(table.read(), "message_id", "session_id") == [(1, "2026-04-08 00:00:01"), (2, None)]
+        assert values(table.read(), "message_id", "session_id") == [
+            (1, "2026-04-08 00:00:01"),
+            (2, None),
+        ]
     table.consumer(new).catch_up(log.deliver([message(3, 3)]))
     assert values(table.read(), "message_id") == [1, 2, 3]
 

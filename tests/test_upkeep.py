@@ -64,7 +64,9 @@ def test_the_archive_holds_every_row_unchanged(spark, rough_dir, tmp_path):
 
 def test_an_archived_day_is_replaced_and_read_on_its_own(spark, tmp_path):
     archive = DayArchive(spark, str(tmp_path))
-    archive.write(frame(spark, "tracks", [play(1, DAY - 1), play(2, DAY), play(3, 2 * DAY), play(4, None)]))
+    archive.write(
+        frame(spark, "tracks", [play(1, DAY - 1), play(2, DAY), play(3, 2 * DAY), play(4, None)])
+    )
     archive.write(frame(spark, "tracks", [play(5, DAY + 1)]))
     assert values(archive.read(), "id") == [1, 3, 4, 5]
     assert values(archive.read(date(2026, 4, 9), date(2026, 4, 9)), "id") == [5]

@@ -21,7 +21,7 @@ OPTIONS = {
     "poller-state": {"help": "the track ids to start from on the very first run", "default": None},
     "state": {"help": "the folder in which the producer keeps its state"},
     "log": {"help": "the play log: a folder or kafka://host:port/topic"},
-    "plays": {"help": "the plays table: a folder, a JDBC URL, or jdbc: for the configured database"},
+    "plays": {"help": "the plays: a folder, a JDBC URL, or 'jdbc:' for the configured database"},
     "checkpoint": {"help": "a durable folder for the consumer's progress"},
     "output": {"help": "the folder that holds the job's results and state"},
     "save-to": {"help": "write the whole result to this new Parquet folder", "default": None},

@@ -42,7 +42,7 @@ def summarize_days(tracks: DataFrame) -> DataFrame:
 def unique_counts_by_period(summaries: DataFrame) -> DataFrame:
     """Plays and estimated distinct counts per day, per week and overall, from daily summaries."""
     starts = {"day": F.col("day"), "week": monday_of("day"), "all": F.lit(None).cast("date")}
-    periods = F.create_map(*(part for name, start in starts.items() for part in (F.lit(name), start)))
+    periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in DISTINCT_COLUMNS)
     return (
         summaries.select("*", F.explode(periods).alias("period", "start"))

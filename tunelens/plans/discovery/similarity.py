@@ -20,7 +20,8 @@ LEAST_SHARED_ARTISTS = 6
 
 def songs_of_like_mood(song_features: DataFrame, count: int = SIMILAR_SONGS) -> DataFrame:
     """For each fully scored song, others whose four scores are nearly the same."""
-    songs = materialize(song_points(song_features).withColumn("id", F.monotonically_increasing_id()))
+    points = song_points(song_features)
+    songs = materialize(points.withColumn("id", F.monotonically_increasing_id()))
     names = songs.select("id", *SONG)
     similar = names.toDF("neighbour", "similar_track_name", "similar_artist")
     named = lookup(nearest_neighbours(songs, count).join(names, "id"), similar, ["neighbour"])
@@ -36,10 +37,11 @@ def listeners_of_like_taste(
     listeners meet exactly if they qualify, so an artist whom everybody loves causes no extra work.
     """
     favourites = favourite_artists(tracks.dropna(subset="artist"), panel_size)
-    panels = favourites.groupBy("listener").agg(F.sort_array(F.collect_list("artist")).alias("panel"))
-    panels = materialize(panels.where(F.size("panel") == panel_size))
+    panel = F.sort_array(F.collect_list("artist")).alias("panel")
+    is_full = F.size("panel") == panel_size
+    panels = materialize(favourites.groupBy("listener").agg(panel).where(is_full))
 
-    hashed = panels.select("listener", F.transform("panel", lambda a: F.xxhash64(a)).alias("hashes"))
+    hashed = panels.withColumn("hashes", F.transform("panel", lambda artist: F.xxhash64(artist)))
     subsets = F.lit([list(places) for places in combinations(range(panel_size), least_shared)])
     artists = (F.col("hashes")[F.col("places")[index]] for index in range(least_shared))
     sign_ups = hashed.withColumn("places", F.explode(subsets)).select(

@@ -59,7 +59,7 @@ def _mean_volume() -> Column:
 
 
 def _weekday_volumes(history: DataFrame) -> DataFrame:
-    """Days weigh by their plays, so that outages and stray timestamps do not drag the level down."""
+    """Days weigh by their plays, so that outages and stray timestamps do not lower the level."""
     days = history.groupBy("weekday", "day").agg(F.sum("plays").alias("plays"))
     weight = _recency_weight() * F.col("plays")
     volume = F.try_divide(F.sum(weight * F.col("plays")), F.sum(weight))

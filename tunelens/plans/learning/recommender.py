@@ -32,7 +32,8 @@ def training_plays(tracks: DataFrame) -> DataFrame:
 def suggest_artists(plays: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
     """For each listener, the ``count`` best scored artists that are new to them."""
     pairs = plays.dropna(subset=["listener", "artist"]).groupBy("listener", "artist")
-    heard = materialize(pairs.agg(F.count("*").alias("plays")).withColumn("liking", F.log1p("plays")))
+    times = F.count("*")
+    heard = materialize(pairs.agg(times.alias("plays"), F.log1p(times).alias("liking")))
     everybody = max(heard.agg(F.count_distinct("listener")).first()[0], 1)
     artists = heard.groupBy("artist").agg(
         F.log(everybody / F.count("*")).alias("rarity"),

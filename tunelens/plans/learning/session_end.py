@@ -54,8 +54,8 @@ def predict_session_ends(tracks: DataFrame) -> DataFrame:
     examples = lookup(plays, habits, ["listener"]).withColumn(
         "features", _features(is_training, overall_rate)
     )
-    model = LogisticRegression(maxIter=FITTING_STEPS, regParam=1e-4).fit(examples.where(is_training))
-    predicted = model.transform(examples.where(~is_training))
+    regression = LogisticRegression(maxIter=FITTING_STEPS, regParam=1e-4)
+    predicted = regression.fit(examples.where(is_training)).transform(examples.where(~is_training))
     return predicted.select(*_RESULT, vector_to_array("probability")[1].alias("probability"))
 
 

@@ -19,7 +19,8 @@ def mark_session_starts(plays: DataFrame, *batch_keys: str) -> DataFrame:
     """Give ``session_id`` to the plays that open an artist session among the plays at hand."""
     openers = session_openers(plays, [*batch_keys, "artist"], "message_id")
     session_id = F.when(F.col("_opens"), utc_text("played_at"))
-    return flag_openers(plays, openers, "_opens").withColumn("session_id", session_id).drop("_opens")
+    flagged = flag_openers(plays, openers, "_opens")
+    return flagged.withColumn("session_id", session_id).drop("_opens")
 
 
 def to_stored_plays(plays: DataFrame) -> DataFrame:
@@ -39,13 +40,17 @@ def message_status() -> Column:
     )
 
 
-def session_starts_by_trigger(plays: DataFrame, interval: timedelta = TRIGGER_INTERVAL) -> DataFrame:
+def session_starts_by_trigger(
+    plays: DataFrame, interval: timedelta = TRIGGER_INTERVAL
+) -> DataFrame:
     """The session starts that a consumer firing every ``interval`` marks, beside the true ones.
 
     That consumer sees one batch at a time, so each artist's first play in a batch looks like a
     start. ``true_start`` tells whether it is one when the whole log is considered.
     """
     batch_start = period_start("appended_at", interval).alias("batch_start")
-    dated = plays.dropna(subset="played_at").select("message_id", batch_start, "artist", "played_at")
+    dated = plays.dropna(subset="played_at").select(
+        "message_id", batch_start, "artist", "played_at"
+    )
     true_openers = session_openers(dated, ["artist"], "message_id")
     return flag_openers(mark_session_starts(dated, "batch_start"), true_openers, "true_start")

@@ -34,7 +34,9 @@ def true_play_history(
         evaluate_once(entries, "played_at", parse_service_time("time_text"))
         .dropna(subset=["played_at", "track_id"])
         .groupBy("listener", "played_at", "track_id")
-        .agg(F.count_distinct("poll_ts").alias("snapshots"), F.min("poll_ts").alias("first_seen_at"))
+        .agg(
+            F.count_distinct("poll_ts").alias("snapshots"), F.min("poll_ts").alias("first_seen_at")
+        )
     )
     nearby = lookup(
         plays.withColumn("cell", period_index("played_at", reach)),
@@ -70,12 +72,14 @@ def polled_tracks(player_polls: DataFrame, history_polls: DataFrame) -> DataFram
     shown = player_polls.select("listener", F.col("item").alias("track"))
     listed = history_polls.select("listener", F.explode("items.track").alias("track"))
     return shown.union(listed).select(
-        "listener", F.col("track.id").alias("track_id"), F.col("track.artists.name").alias("artists")
+        "listener", F.col("track.id").alias("track_id"), F.col(
+            "track.artists.name"
+        ).alias("artists")
     )
 
 
 def credit_counts(tracks: DataFrame) -> DataFrame:
-    """For every credited artist of the polled tracks: tracks as lead and as guest, and listeners."""
+    """For every artist credited on a polled track: tracks as lead and as guest, and listeners."""
     credits = tracks.dropna(subset="track_id").select(
         "listener", "track_id", F.posexplode("artists").alias("place", "artist")
     )

@@ -134,7 +134,8 @@ class OnDemandScores:
         """The ``known`` scores, one row per song, and those of the other songs in ``plays``."""
         missing = materialize(played_songs(plays).join(known, list(SONG), "left_anti"))
         unasked = missing.join(self.table.read(), list(SONG), "left_anti")
-        answered = score_songs(unasked, self._scorer, MODEL_CALLS_PER_TASK).where("NOT used_default")
+        scored = score_songs(unasked, self._scorer, MODEL_CALLS_PER_TASK)
+        answered = scored.where(~F.col("used_default"))
         if not answered.isEmpty():
             self.table.append(answered.withColumn("scored_at", F.current_timestamp()))
         asked = self.table.read().join(missing, list(SONG), "left_semi")

@@ -50,5 +50,6 @@ class FeatureTable:
         stored = self.read().select(*SONG_FEATURES.names, F.lit(True).alias("stored"))
         both = stored.union(offered.select(*SONG_FEATURES.names, F.lit(False)))
         winners = last_per_key(both, SONG, ["scored_at", "stored"], F.max("stored").alias("known"))
-        action = F.when(F.col("stored"), "kept").when(F.col("known"), "updated").otherwise("inserted")
+        change = F.when(F.col("known"), "updated").otherwise("inserted")
+        action = F.when(F.col("stored"), "kept").otherwise(change)
         self._table.replace(winners.withColumn("action", action))

@@ -7,11 +7,11 @@ travel there with the task and the workers need no installation of the package.
 import json
 import re
 import time
-import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from statistics import fmean
+from urllib.error import HTTPError
 
 Scorer = Callable[[str, str], str]
 
@@ -35,7 +35,7 @@ MOOD_WORDS = {
     (0.85, 0.80): "bright carnival dance dancing festival golden happy joy laughing party summer",
     (0.75, 0.25): "dream garden gentle honey love lullaby meadow morning sweet tender velvet warm",
     (0.30, 0.85): "avalanche burning engine fire fury rage riot scream storm thunder war wild",
-    (0.15, 0.20): "alone ashen broken cold empty farewell grey hollow lonely lost rain tears winter",
+    (0.15, 0.20): "alone broken cold empty farewell grey hollow lonely lost rain tears winter",
 }
 
 
@@ -81,7 +81,7 @@ class ChatModelScorer:
             try:
                 return self._ask(prompt)
             except OSError as error:
-                if isinstance(error, urllib.error.HTTPError) and error.code not in TRANSIENT_STATUSES:
+                if isinstance(error, HTTPError) and error.code not in TRANSIENT_STATUSES:
                     raise
                 time.sleep(self.first_pause_seconds * 2**attempt)
         return self._ask(prompt)

@@ -13,7 +13,7 @@ ARCHIVED_TRACK = record(TRACKS, play_date=DATE)
 
 
 class DayArchive:
-    """Parquet folders ``location/play_date=...``. Undated plays have the folder of the null date."""
+    """Parquet folders ``location/play_date=...``. Undated plays lie under the null date."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark

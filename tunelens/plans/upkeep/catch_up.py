@@ -32,7 +32,8 @@ class TracksTable:
     def insert(self, plays: DataFrame, batch: int | None = None) -> None:
         """Append decoded messages, numbered on from the highest id."""
         numbered = number_rows(plays, ["message_id"], "id")
-        self._table.append(numbered.withColumn("id", F.col("id") + self._table.highest("id")), batch)
+        new_id = F.col("id") + self._table.highest("id")
+        self._table.append(numbered.withColumn("id", new_id), batch)
 
     def read(self) -> DataFrame:
         """The loaded and the inserted plays."""

@@ -18,7 +18,8 @@ def without_copies(tracks: DataFrame) -> DataFrame:
     """
     alone = F.when(F.col("played_at").isNull(), F.col("id")).alias("undated_id")
     keyed = tracks.select(*TRACKS.names, alone)
-    kept = first_per_key(keyed, [*PLAY_IDENTITY, "undated_id"], ["id"], F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    kept = first_per_key(keyed, [*PLAY_IDENTITY, "undated_id"], ["id"], copies)
     return kept.select(*COUNTED_TRACK.names)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tunelens.functions.times import interval_text
 from tunelens.plans.messages.intake import TRIGGER_INTERVAL
-from tunelens.session import cached
+from tunelens.session import cached, is_local
 from tunelens.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -26,6 +26,7 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ANY_NUMBER = 2**31 - 1
 
 
@@ -98,9 +99,13 @@ class StreamJob(ABC):
         return stream.writeStream.outputMode(mode).foreachBatch(process)
 
     def _query_settings(self) -> dict[str, str]:
-        unset = (name for name in self.settings if self.spark.conf.get(name, None) is None)
-        settings = {name: self.settings[name] for name in unset}
-        return settings | ({"spark.sql.shuffle.partitions": "1"} if self.has_few_keys else {})
+        wishes = dict(self.settings)
+        if is_local(self.spark):
+            # Nothing merges the partitions of a state, and 200 are too many for one machine.
+            wishes[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+        unset = (name for name in wishes if self.spark.conf.get(name, None) is None)
+        settings = {name: wishes[name] for name in unset}
+        return settings | ({_PARTITIONS: "1"} if self.has_few_keys else {})
 
 
 class TableJob(StreamJob):

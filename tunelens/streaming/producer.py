@@ -30,7 +30,7 @@ class TrackFollower(StreamJob):
     What has been emitted cannot be taken back, so an event is ``held`` until a batch brings one
     that is ``patience`` newer. Until then an earlier poll, or the other snapshot of the same poll,
     can still take its place. An event that comes after a later one of its listener was decided
-    goes to ``overdue``. The state is kept in tables, so that a hot listener is split like any other.
+    goes to ``overdue``. The state is kept in tables, so that a hot listener can be split.
     """
 
     def __init__(
@@ -44,7 +44,8 @@ class TrackFollower(StreamJob):
         self.last_events = SnapshotTable(spark, f"{self.home}/last_events", LAST_EVENT)
         self.held = SnapshotTable(spark, f"{self.home}/held", POLL_EVENT)
         self.overdue = AppendTable(spark, f"{self.home}/overdue", POLL_EVENT)
-        self._saved = events.saved_tracks(poller_state).withColumn("poll_ts", F.lit(None).cast(TIME))
+        no_time = F.lit(None).cast(TIME)
+        self._saved = events.saved_tracks(poller_state).withColumn("poll_ts", no_time)
         self._patience = patience
 
     @abstractmethod

@@ -90,7 +90,9 @@ class LiveTotals(TableJob):
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        schema = record(total_tracks=LONG, unique_artists=LONG, avg_valence=DOUBLE, avg_energy=DOUBLE)
+        schema = record(
+            total_tracks=LONG, unique_artists=LONG, avg_valence=DOUBLE, avg_energy=DOUBLE
+        )
         self.table = SnapshotTable(spark, f"{self.home}/overall_stats", schema)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
@@ -163,7 +165,9 @@ class LiveMoodWindows(TableJob):
         schema = record(
             window_start=TIME, plays=LONG, late_plays=LONG, avg_valence=DOUBLE, avg_energy=DOUBLE
         )
-        self.table = PartitionedTable(spark, f"{self.home}/windows", schema, utc_date("window_start"))
+        self.table = PartitionedTable(
+            spark, f"{self.home}/windows", schema, utc_date("window_start")
+        )
         self.late = AppendTable(spark, f"{self.home}/late", LATE_MESSAGE)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:

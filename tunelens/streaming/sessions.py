@@ -59,7 +59,8 @@ class LiveSessionTable(StreamJob):
             F.sum(finite("valence")).alias("valence_sum"),
         )
         first_day = plays.agg(utc_date(F.min("played_at") - SESSION_GAP).cast("string")).first()[0]
-        stored = self.table.read([day for day in self.table.partition_versions() if day >= first_day])
+        days_in_reach = [day for day in self.table.partition_versions() if day >= first_day]
+        stored = self.table.read(days_in_reach)
         spans = merge_spans(new_spans.unionByName(stored, allowMissingColumns=True), ["artist"])
         with cached(spans):
             # Only new spans have a cell.
@@ -82,7 +83,9 @@ class LiveSessionIds(StreamJob):
 
     PLAY = record(message_id=LONG, artist=TEXT, played_at=TIME)
 
-    def __init__(self, spark: SparkSession, home: str, patience: timedelta = DEFAULT_PATIENCE) -> None:
+    def __init__(
+        self, spark: SparkSession, home: str, patience: timedelta = DEFAULT_PATIENCE
+    ) -> None:
         super().__init__(spark, home)
         assigned = record(self.PLAY, session_id=TEXT)
         self.settled = AppendTable(spark, f"{self.home}/settled", assigned)
@@ -134,7 +137,9 @@ class ClosedSessionAnnouncer(StreamJob):
     The state has one row per open session and artist, which keeps the count of artists exact.
     """
 
-    def __init__(self, spark: SparkSession, home: str, patience: timedelta = DEFAULT_PATIENCE) -> None:
+    def __init__(
+        self, spark: SparkSession, home: str, patience: timedelta = DEFAULT_PATIENCE
+    ) -> None:
         super().__init__(spark, home)
         session = record(
             listener=LONG, session_start=TIME, session_end=TIME, plays=LONG, unique_artists=LONG
