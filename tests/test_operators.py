@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from tunelens.operators.pairs import matching_members
 from tunelens.operators.segments import TimeSegments
 from tunelens.operators.sessions import session_openers, sessionize
 from tunelens.operators.sliced_window import SlicedWindow, number_rows
+from tunelens.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tunelens.schemas import LONG, TEXT, record
 
 
@@ -53,16 +55,11 @@ def test_a_sliced_window_equals_the_plain_one(skewed, small_slices, keys):
     assert_same_rows(sliced.rows, expected)
 
 
-def test_no_slice_holds_much_of_a_hot_key_or_of_a_heap_of_copies(skewed, small_slices):
-    sizes = values(SlicedWindow.over(skewed, ["key"], ["at", "id"]).slice_sizes(), "count")
-    assert sum(sizes) == 6000
-    assert max(sizes) < 6000 / 8
-
-
-def test_no_task_gets_several_slices_of_hot_keys(skewed, small_slices):
+def test_no_task_gets_much_of_a_hot_key_or_of_a_heap_of_copies(skewed, small_slices):
     numbered = SlicedWindow.over(skewed, ["key"], ["at", "id"]).row_number("n").rows
     loads = Counter(values(numbered.withColumn("task", F.spark_partition_id()), "task"))
-    assert max(loads.values()) < 6000 / 7
+    assert loads.total() == 6000
+    assert max(loads.values()) < 6000 / 8
 
 
 def test_misplaced_cuts_do_not_change_the_result(skewed, small_slices):
@@ -111,21 +108,31 @@ def test_an_as_of_join_takes_the_last_version_that_is_not_later(spark, small_sli
     assert values(joined, "id", "detail") == [(id, newest_detail(*row)) for *row, id in rows]
 
 
-def test_both_ways_to_find_sessions_agree(spark):
+@pytest.mark.parametrize("least_slice_rows", [4, 1000])
+def test_both_ways_to_find_sessions_agree_with_a_plain_walk(spark, configure, least_slice_rows):
+    configure(MIN_SLICE_ROWS_SETTING, least_slice_rows)
     dice = random.Random(0)
-    plays = [
-        play(
-            n,
-            dice.randrange(200) * 600 + dice.choice([0, 0, 1]),
-            artist=dice.choice(["a", "b", None]),
-        )
-        for n in range(300)
-    ]
-    tracks = frame(spark, "tracks", plays)
-    walked = sessionize(SlicedWindow.over(tracks, ["artist"], ["played_at", "id"])).rows
-    assert values(session_openers(tracks, ["artist"], "id"), "id") == values(
-        walked.where("opens"), "id"
-    )
+    times = [dice.randrange(200) * 600 + dice.choice([0, 0, 1]) for _ in range(300)] + [6000] * 200
+    plays = sorted((dice.choice("aaabc"), time, id) for id, time in enumerate(times))
+    expected = []
+    for _, of_artist in groupby(plays, key=itemgetter(0)):
+        sessions = []
+        for _, time, id in of_artist:
+            if not sessions or time - sessions[-1][-1][0] > 1800:
+                sessions.append([])
+            sessions[-1].append((time, id))
+        expected += [
+            (id, at(session[0][0]), session_no, play_no, play_no == len(session))
+            for session_no, session in enumerate(sessions, start=1)
+            for play_no, (_, id) in enumerate(session, start=1)
+        ]
+
+    tracks = frame(spark, "tracks", [play(id, time, artist=artist) for artist, time, id in plays])
+    walked = as_dicts(sessionize(tracks, ["artist"]))
+    found = values(walked, "id", "session_start", "session_no", "play_no", "closes")
+    assert found == sorted(expected)
+    openers = [row for row in walked if row["opens"]]
+    assert values(session_openers(tracks, ["artist"], "id"), "id") == values(openers, "id")
 
 
 def test_time_segments_are_ordered_and_end_with_the_newest_row(spark):

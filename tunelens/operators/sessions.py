@@ -8,15 +8,23 @@ suits jobs that need only the sessions' edges or that add new plays to stored se
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import ColumnOrName, is_true
+from tunelens.functions.columns import ColumnOrName, is_true, or_zero
 from tunelens.functions.times import gap_exceeds, period_index
-from tunelens.operators.sliced_window import SlicedWindow
+from tunelens.operators.joins import lookup
+from tunelens.operators.slicing import SLICE, Slicing
+from tunelens.schemas import LONG, TIME, record
 
 # A longer gap opens a new session. A gap of exactly this length does not.
 SESSION_GAP = timedelta(minutes=30)
+PLAY_ORDER = ("played_at", "id")
+
+# What a slice has to know about the last play before it and the first play after it.
+_BORDERS = record(
+    _last_at=TIME, _last_session_no=LONG, _last_start=TIME, _last_play_no=LONG, _next_at=TIME
+)
 
 
 def opens_session(
@@ -26,23 +34,27 @@ def opens_session(
     return F.coalesce(gap_exceeds(previous_at, played_at, gap), F.lit(True))
 
 
-def sessionize(plays: SlicedWindow, gap: timedelta = SESSION_GAP) -> SlicedWindow:
-    """Add ``row_no``, ``opens``, ``session_no`` and ``session_start`` to ordered, dated plays."""
-    return (
-        plays.lag(previous_at="played_at")
-        .with_columns(opens=opens_session("previous_at", "played_at", gap))
-        .running(
-            sums={"session_no": F.col("opens").cast("int"), "row_no": F.lit(1)},
-            maxima={"session_start": F.when(F.col("opens"), F.col("played_at"))},
-        )
-    )
-
+def sessionize(plays: DataFrame, keys: Sequence[str], gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Tell each dated play, in order of ``played_at`` and ``id``, its session within its key.
 
-def number_within_sessions(sessionized: SlicedWindow) -> SlicedWindow:
-    """Add ``play_no``, which counts the plays of each session from 1."""
-    row_no = F.col("row_no")
-    with_opener = sessionized.running(maxima={"_opener_no": F.when(F.col("opens"), row_no)})
-    return with_opener.with_columns(play_no=row_no - F.col("_opener_no") + 1)
+    This adds ``session_start``, the counts ``session_no`` and ``play_no``, both from 1, and whether
+    the play ``opens`` or ``closes`` its session. The plays are shuffled and sorted once. A hot key
+    is sliced, and each slice takes up the walk from where the slice before it ends.
+    """
+    slicing = Slicing.of(plays, keys, PLAY_ORDER)
+    if slicing:
+        sliced = slicing.assign(plays)
+        borders = _slice_borders(sliced.where(slicing.is_hot()), keys, gap)
+        keys = [*keys, SLICE]
+        # One row per slice of a hot key, which ``MAX_SLICES`` bounds.
+        rows = lookup(slicing.shuffle(sliced), F.broadcast(borders), keys)
+    else:
+        rows = _without_borders(plays)
+    in_order = Window.partitionBy(*keys).orderBy(*PLAY_ORDER)
+    next_at = F.coalesce(F.lead("played_at").over(in_order), "_next_at")
+    ended = rows.withColumn("closes", opens_session("played_at", next_at, gap))
+    walked = _walk(ended, in_order, "played_at", "played_at", F.lit(1), gap)
+    return walked.drop(SLICE, *_BORDERS.names)
 
 
 def session_cell(played_at: ColumnOrName = "played_at", gap: timedelta = SESSION_GAP) -> Column:
@@ -86,3 +98,42 @@ def flag_openers(plays: DataFrame, openers: DataFrame, name: str) -> DataFrame:
     """Add a flag for the plays that :func:`session_openers` found. Ids are never hot keys."""
     flagged = plays.join(openers.withColumn(name, F.lit(True)), openers.columns, "left")
     return flagged.withColumn(name, is_true(name))
+
+
+def _walk(
+    rows: DataFrame, in_order: WindowSpec, start: str, end: str, plays: Column, gap: timedelta
+) -> DataFrame:
+    """Number the sessions of ordered rows, each of which stands for that many ``plays``."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous_end = F.coalesce(F.lag(end).over(in_order), "_last_at")
+    marked = rows.withColumns(
+        {"opens": opens_session(previous_end, start, gap), "_count": F.sum(plays).over(so_far)}
+    )
+    opens, count = F.col("opens"), F.col("_count")
+    opened_at = F.max(F.when(opens, F.col(start))).over(so_far)
+    count_at_opening = F.max(F.when(opens, count - plays)).over(so_far)
+    numbers = {
+        "session_no": F.sum(opens.cast("int")).over(so_far) + or_zero("_last_session_no"),
+        "session_start": F.coalesce(opened_at, "_last_start"),
+        "play_no": count - F.coalesce(count_at_opening, -F.col("_last_play_no")),
+    }
+    return marked.withColumns(numbers).drop("_count")
+
+
+def _slice_borders(hot_plays: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Walk the hot keys' spans, which are few, to learn where the walk stands between slices."""
+    spans = play_spans(hot_plays, [*keys, SLICE], F.count("*").alias("plays"), gap=gap)
+    in_order = Window.partitionBy(*keys).orderBy(SLICE, "cell")
+    walked = _walk(_without_borders(spans), in_order, "span_start", "span_end", F.col("plays"), gap)
+    across = Window.partitionBy(*keys).orderBy(SLICE)
+    return walked.groupBy(*keys, SLICE).agg(
+        F.lag(F.max("span_end")).over(across).alias("_last_at"),
+        F.lag(F.max("session_no")).over(across).alias("_last_session_no"),
+        F.lag(F.max("session_start")).over(across).alias("_last_start"),
+        F.lag(F.max_by("play_no", "cell")).over(across).alias("_last_play_no"),
+        F.lead(F.min("span_start")).over(across).alias("_next_at"),
+    )
+
+
+def _without_borders(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _BORDERS})

@@ -62,14 +62,6 @@ class SlicedWindow:
         """The rows with all columns that the chain has added."""
         return self._frame.drop(SLICE)
 
-    def slice_sizes(self) -> DataFrame:
-        """The ``count`` of each group of rows that one task has to sort, to inspect the balance."""
-        return self._frame.groupBy(*self._slice_key()).count()
-
-    def with_columns(self, **columns: Column) -> Self:
-        """Add ordinary columns for a later step of the chain to use."""
-        return replace(self, _frame=self._frame.withColumns(columns))
-
     def lag(self, **values: ColumnOrName) -> Self:
         """Add, under the given names, values of the key's previous row."""
         return self._with_neighbour(values, F.lag, F.max_by)
@@ -123,9 +115,8 @@ class SlicedWindow:
         return replace(self, _frame=frame.drop(_NEIGHBOUR, _CARRY), _is_shuffled=True)
 
     def _shuffled(self) -> DataFrame:
-        """Each slice gets the partition of its number. Hashing would heap several on one task."""
         if self._slicing and not self._is_shuffled:
-            return self._frame.repartitionById(self._slicing.count, SLICE)
+            return self._slicing.shuffle(self._frame)
         return self._frame
 
     def _slice_key(self) -> Sequence[str]:

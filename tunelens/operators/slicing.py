@@ -78,6 +78,10 @@ class Slicing:
         own_slice = F.when(self.is_hot(), F.col(SLICE)).otherwise(hashed)
         return self._count_cuts_before(rows).withColumn(SLICE, own_slice)
 
+    def shuffle(self, assigned: DataFrame) -> DataFrame:
+        """Give each slice the partition of its number. Hashing would heap several on one task."""
+        return assigned.repartitionById(self.count, SLICE)
+
     def _count_cuts_before(self, rows: DataFrame) -> DataFrame:
         """A binary search among the cuts, which finds one bit of the count in each step."""
         rows = rows.select("*", _place(rows, self.keys, self.order), F.lit(0).alias(SLICE))

@@ -12,9 +12,8 @@ from tunelens.functions.columns import or_zero
 from tunelens.operators.joins import lookup
 from tunelens.operators.pairs import matching_members
 from tunelens.operators.ranking import most_first, top_k
-from tunelens.operators.sessions import sessionize
 from tunelens.plans.dashboard.panels import CHART_ARTISTS
-from tunelens.plans.sessions.listening import listener_timelines
+from tunelens.plans.sessions.listening import plays_in_sessions
 from tunelens.session import materialize
 
 LEAST_SHARED_SESSIONS = 2
@@ -49,7 +48,7 @@ def artists_heard_together(tracks: DataFrame, count: int = CHART_ARTISTS) -> Dat
 
 def _appearances(tracks: DataFrame) -> DataFrame:
     """One row for each ``session`` and ``artist`` in it. ``marathon`` is its bit, if it has one."""
-    plays = sessionize(listener_timelines(tracks)).rows.dropna(subset="artist")
+    plays = plays_in_sessions(tracks).dropna(subset="artist")
     heard = plays.select("listener", "session_no", "artist").distinct()
     heard = materialize(heard.select(F.struct("listener", "session_no").alias("session"), "artist"))
     longest = top_k(heard.groupBy("session").count(), MARATHONS, most_first("count", "session"))

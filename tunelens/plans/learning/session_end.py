@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 from tunelens.functions.columns import or_zero
 from tunelens.functions.times import local_hour
 from tunelens.operators.joins import lookup
-from tunelens.operators.sessions import (
-    SESSION_GAP,
-    number_within_sessions,
-    opens_session,
-    sessionize,
-)
+from tunelens.operators.sessions import SESSION_GAP
 from tunelens.plans.learning.holdout import Recency
 from tunelens.plans.polls.events import RECENTLY_PLAYED
-from tunelens.plans.sessions.listening import listener_timelines
+from tunelens.plans.sessions.listening import plays_in_sessions
 from tunelens.session import materialize
 
 HELD_OUT_PERIOD = timedelta(days=7)
@@ -60,11 +55,9 @@ def predict_session_ends(tracks: DataFrame) -> DataFrame:
 
 
 def _labelled_plays(tracks: DataFrame) -> DataFrame:
-    timelines = number_within_sessions(sessionize(listener_timelines(tracks)))
-    plays = timelines.lead(next_at="played_at").rows
-    ended = plays.withColumn("ends_session", opens_session("played_at", "next_at"))
+    plays = plays_in_sessions(tracks).withColumnRenamed("closes", "ends_session")
     label = F.col("ends_session").cast("double").alias("label")
-    return ended.select(*_RESULT, "play_no", "source", label)
+    return plays.select(*_RESULT, "play_no", "source", label)
 
 
 def _features(is_training: Column, overall_rate: float) -> Column:

@@ -1,22 +1,20 @@
-"""Artist sessions: stretches of time in which somebody or other keeps playing an artist."""
+"""Artist sessions: stretches of time in which somebody or other keeps playing an artist.
+
+Null counts as one artist.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.mood import LOWEST_MOOD, MOOD_THRESHOLDS, mood_label
 from tunelens.functions.times import MINUTE, utc_text
-from tunelens.operators.sessions import SESSION_GAP, number_within_sessions, sessionize
+from tunelens.operators.sessions import PLAY_ORDER, SESSION_GAP, sessionize
 from tunelens.operators.sliced_window import SlicedWindow
 
 
-def artist_timelines(tracks: DataFrame) -> SlicedWindow:
-    """Each artist's plays in time order, undated ones first. Null counts as one artist."""
-    return SlicedWindow.over(tracks, ["artist"], ["played_at", "id"])
-
-
 def flag_session_starts(tracks: DataFrame) -> DataFrame:
     """Each play's gap to its artist's previous one. Only a play that opens a session has an id."""
-    plays = artist_timelines(tracks).lag(prev_played_at="played_at").rows
+    plays = SlicedWindow.over(tracks, ["artist"], PLAY_ORDER).lag(prev_played_at="played_at").rows
     gap = (F.unix_seconds("played_at") - F.unix_seconds("prev_played_at")) / MINUTE.total_seconds()
     opens = F.coalesce(gap > SESSION_GAP / MINUTE, F.lit(True))
     return plays.select(
@@ -33,8 +31,7 @@ def flag_session_starts(tracks: DataFrame) -> DataFrame:
 def assign_session_ids(tracks: DataFrame) -> DataFrame:
     """Give every dated play the id and number of its session, and its own number within it."""
     plays = tracks.select("id", "artist", "played_at")
-    sessions = sessionize(artist_timelines(plays.dropna(subset="played_at")))
-    numbered = number_within_sessions(sessions).rows.select(
+    numbered = sessionize(plays.dropna(subset="played_at"), ["artist"]).select(
         *plays.columns, utc_text("session_start").alias("session_id"), "session_no", "play_no"
     )
     undated = plays.where(F.col("played_at").isNull())
@@ -43,7 +40,7 @@ def assign_session_ids(tracks: DataFrame) -> DataFrame:
 
 def summarize_artist_sessions(tracks: DataFrame) -> DataFrame:
     """One row per artist session: its span, plays, listeners, mean valence and commonest mood."""
-    plays = sessionize(artist_timelines(tracks.dropna(subset="played_at"))).rows
+    plays = sessionize(tracks.dropna(subset="played_at"), ["artist"])
     sessions = plays.withColumn("mood_label", mood_label()).groupBy("artist", "session_start")
     return sessions.agg(
         F.max("played_at").alias("session_end"),

@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.columns import ColumnOrName, as_column, differs
 from tunelens.functions.mood import mood_label, mood_zone
-from tunelens.operators.sessions import opens_session, sessionize
+from tunelens.operators.sessions import PLAY_ORDER, opens_session, sessionize
 from tunelens.operators.sliced_window import SlicedWindow
 
 
 def listener_timelines(tracks: DataFrame) -> SlicedWindow:
     """Each listener's dated plays in time order."""
     plays = tracks.dropna(subset=["listener", "played_at"])
-    return SlicedWindow.over(plays, ["listener"], ["played_at", "id"])
+    return SlicedWindow.over(plays, ["listener"], PLAY_ORDER)
+
+
+def plays_in_sessions(tracks: DataFrame) -> DataFrame:
+    """The dated plays of known listeners, each with its listening session."""
+    return sessionize(tracks.dropna(subset=["listener", "played_at"]), ["listener"])
 
 
 def count_steps(tracks: DataFrame, value: ColumnOrName, changes_only: bool = False) -> DataFrame:
@@ -30,8 +35,8 @@ def count_steps(tracks: DataFrame, value: ColumnOrName, changes_only: bool = Fal
 
 def summarize_listener_sessions(tracks: DataFrame) -> DataFrame:
     """One row per listening session, with the valence at its start, at its end and on average."""
-    scored = F.when(F.col("valence").isNotNull(), F.col("row_no"))
-    sessions = sessionize(listener_timelines(tracks)).rows.groupBy("listener", "session_no")
+    scored = F.when(F.col("valence").isNotNull(), F.col("play_no"))
+    sessions = plays_in_sessions(tracks).groupBy("listener", "session_no")
     return sessions.agg(
         F.min("played_at").alias("session_start"),
         F.max("played_at").alias("session_end"),
