@@ -154,8 +154,10 @@ def test_training_plays_with_one_outcome_still_give_a_probability(spark):
     assert values(session_end.predict_session_ends(tracks), "id", "probability") == [(2, 1.0)]
 
 
-def test_the_forecast_beats_last_week_despite_stray_timestamps(spark, sample_dir):
+@pytest.mark.parametrize("replayed_rows", [0, 10_000])
+def test_the_forecast_beats_last_week_despite_stray_plays(spark, sample_dir, replayed_rows):
     plays = stored_rows(sample_dir, "tracks") + [play(-1, -56 * 365 * DAY), play(-2, -50 * DAY)]
+    plays += [play(-3 - n, -20 * DAY) for n in range(replayed_rows)]
     counts = Counter(
         row["played_at"].replace(minute=0, second=0) for row in plays if row["played_at"]
     )
@@ -172,6 +174,5 @@ def test_the_forecast_beats_last_week_despite_stray_timestamps(spark, sample_dir
 
 def test_the_forecast_knows_nothing_of_the_week_that_it_forecasts(spark):
     week = [play(n, n * 3600) for n in range(168)]
-    assert values(
-        forecast.forecast_last_week(frame(spark, "tracks", week)), "forecast"
-    ) == [0.0] * 168
+    result = forecast.forecast_last_week(frame(spark, "tracks", week))
+    assert values(result, "forecast") == [0.0] * 168

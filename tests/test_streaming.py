@@ -44,14 +44,18 @@ ENDLESS = timedelta(days=10_000)
 class Feed:
     """A folder in which a test lets rows of an input table land."""
 
-    def __init__(self, spark, folder: Path, table: str = "play_messages"):
-        self._spark, self._table, self._folder = spark, table, folder / table
+    def __init__(self, spark, folder: Path, table: str = "play_messages", name: str | None = None):
+        self._spark, self._table, self._folder = spark, table, folder / (name or table)
         self._folder.mkdir()
 
-    def deliver(self, rows):
-        """Land the rows as one more file, and return the stream of the folder."""
+    def land(self, rows):
+        """Write the rows as one more file."""
         number = len(list(self._folder.iterdir()))
         pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
+
+    def deliver(self, rows):
+        """Land the rows, and return the stream of the folder."""
+        self.land(rows)
         return self.stream()
 
     def stream(self):
@@ -154,6 +158,16 @@ def test_a_session_closes_by_the_time_of_the_log_not_by_a_clock_that_runs_ahead(
     assert values(job.result(), "listener", "session_end") == [(1, at(0))]
 
 
+def test_the_session_table_joins_across_days_and_rewrites_only_days_in_reach(spark, log, home):
+    job, day = sessions.LiveSessionTable(spark, home), 86_400
+    three_days = [message(n, n * 1800) for n in range(145)]
+    missing_links = [three_days.pop(120), three_days.pop(47)]
+    job.catch_up(log.deliver([*three_days, message(200, 10 * day), message(201, 20 * day - 1)]))
+    job.catch_up(log.deliver([*missing_links, message(202, 20 * day), message(203, -9000 * day)]))
+    assert values(job.result(), "plays") == [1, 1, 2, 145]
+    assert job.table.partition_versions()["2026-04-18"] == 0
+
+
 def test_late_messages_of_the_mood_windows_are_kept_apart(spark, log, home):
     job = reports.LiveMoodWindows(spark, home)
     job.catch_up(
@@ -266,11 +280,31 @@ def test_the_live_producer_waits_for_the_other_snapshot_but_not_forever(spark, t
     assert values(job.overdue.read(), "track_id") == ["missed"]
 
 
-@pytest.mark.parametrize("folder", ["rough_dir", "sample_dir"])
-def test_batches_add_session_starts_but_change_nothing_else(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    consumed = queries.consume_plays(spark, data_dir)
-    replayed = expected_rows("replay_play_log", data_dir)
+@pytest.fixture
+def many_files_dir(spark, rough_dir, tmp_path):
+    """A data folder whose log has enough files for three micro-batches."""
+    log = Feed(spark, tmp_path, name="play_messages.parquet")
+    files = 3 * queries.BATCH_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    for rows in in_any_order(stored_rows(rough_dir, "play_messages"), files):
+        log.land(rows)
+    return str(tmp_path)
+
+
+def test_a_log_of_many_files_is_streamed_in_several_batches(
+    spark, rough_dir, many_files_dir, caplog
+):
+    caplog.set_level(logging.INFO, "tunelens")
+    chart = queries.stream_top_artists(spark, many_files_dir)
+    assert len(caplog.messages) == 3
+    assert_same_rows(chart, expected_rows("stream_top_artists", rough_dir))
+
+
+@pytest.mark.parametrize(
+    "folder, whole", [("many_files_dir", "rough_dir"), ("sample_dir", "sample_dir")]
+)
+def test_batches_add_session_starts_but_change_nothing_else(spark, request, folder, whole):
+    consumed = queries.consume_plays(spark, request.getfixturevalue(folder))
+    replayed = expected_rows("replay_play_log", request.getfixturevalue(whole))
     assert_same_rows(consumed.drop("session_id"), replayed.drop_columns("session_id"))
     true_starts = {row for row in values(replayed, "message_id", "session_id") if row[1]}
     assert true_starts <= set(values(consumed, "message_id", "session_id"))

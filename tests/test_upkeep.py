@@ -71,6 +71,8 @@ def test_an_archived_day_is_replaced_and_read_on_its_own(spark, tmp_path):
     assert values(archive.read(), "id") == [1, 3, 4, 5]
     assert values(archive.read(date(2026, 4, 9), date(2026, 4, 9)), "id") == [5]
     assert values(archive.read(first=date(2026, 4, 9)), "id") == [3, 5]
+    (file,) = archive.read(last=date(2026, 4, 8)).inputFiles()
+    assert "/play_date=2026-04-08/" in file
 
 
 def test_an_increment_counts_once_and_rewrites_only_its_days(spark, tmp_path):

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import or_zero
 from tunelens.operators.joins import lookup
 from tunelens.session import materialize
 
 # Scores, at 16 bytes each, are broadcast for graphs up to this size and shuffled for larger ones.
 MAX_BROADCAST_NODES = 2_000_000
+ITERATIONS_PER_CHECKPOINT = 4
+
+_POOL = -1
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -55,19 +57,25 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     ``edges`` has ``origin``, ``target`` and ``weight``. Scores start out equal and sum to 1. What
     does not travel along an edge, by damping or for want of one, is shared out evenly.
+
+    An extra node, the pool, always holds the sum of the dead ends' scores and links to all nodes.
+    With it, an iteration is one join and one aggregation.
     """
     edges = materialize(edges)
     nodes = materialize(_weighted_degrees(edges).withColumn("id", F.monotonically_increasing_id()))
-    node_count = max(nodes.count(), 1)
-    links = materialize(_numbered_links(edges, nodes, damping))
-
-    scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
+    node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
+    links = materialize(_numbered_links(edges, nodes, max(node_count, 1)))
+
+    even_score = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / max(node_count, 1)
+    scores = links.select(F.col("target_id").alias("id")).distinct().withColumn("score", even_score)
+    received = F.sum(F.col("score") * F.col("share")).alias("received")
+    new_score = (damping * F.col("received") + (1 - damping) * even_score).alias("score")
+    for done in range(1, iterations + 1):
         sent = F.broadcast(scores) if node_count <= MAX_BROADCAST_NODES else scores
         flows = lookup(links, sent, ["id"], "inner").groupBy(F.col("target_id").alias("id"))
-        received = materialize(flows.agg(F.sum(F.col("score") * F.col("share")).alias("score")))
-        even_share = (1 - received.agg(or_zero(F.sum("score"))).first()[0]) / node_count
-        scores = received.withColumn("score", F.col("score") + even_share)
+        scores = flows.agg(received).select("id", new_score)
+        if done % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
     return nodes.join(scores, "id").select("node", "score", "weight_in", "weight_out")
 
 
@@ -79,12 +87,14 @@ def _weighted_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its score that node ``id`` passes to node ``target_id``."""
+def _numbered_links(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
+    """The ``share`` of what node ``id`` passes on that goes to node ``target_id``."""
     origins = nodes.select(F.col("node").alias("origin"), "id", "weight_out")
-    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
-    share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    links = lookup(lookup(edges, origins, ["origin"]), targets, ["target"])
-    # An empty loop keeps a node that nothing leads to among the receivers.
-    loops = nodes.where(F.col("weight_in") == 0).select("id", "id", F.lit(0.0))
-    return links.select("id", "target_id", share).union(loops)
+    # Whatever a dead end receives, the pool receives as well.
+    receivers = F.array_compact(F.array("id", F.when(F.col("weight_out") == 0, _POOL)))
+    targets = nodes.select(F.col("node").alias("target"), receivers.alias("receivers"))
+    from_nodes = lookup(lookup(edges, origins, ["origin"]), targets, ["target"]).select(
+        "id", "receivers", (F.col("weight") / F.col("weight_out")).alias("share")
+    )
+    links = from_nodes.union(targets.select(F.lit(_POOL), "receivers", F.lit(1 / node_count)))
+    return links.select("id", F.explode("receivers").alias("target_id"), "share")

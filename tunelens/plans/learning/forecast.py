@@ -11,6 +11,8 @@ DAY_HOURS = 24
 WEEK_HOURS = 168
 # A day counts half as much as one that is this many days newer, so the level follows a trend.
 HALF_LIFE_DAYS = 42
+# An hour with more than this many times the plays that are usual at its time of day is a spike.
+SPIKE_FACTOR = 3
 
 
 def forecast_last_week(tracks: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def forecast_last_week(tracks: DataFrame) -> DataFrame:
     by_step = counts.select((F.col("hour") - first_hour).alias("step"), "plays")
     day = F.floor(step / DAY_HOURS)
     calendar = {"day": day, "weekday": F.pmod(day, 7), "time_of_day": F.pmod(step, DAY_HOURS)}
-    history = by_step.where(step < 0).withColumns(calendar)
+    history = _level_spikes(by_step.where(step < 0).withColumns(calendar))
     week_before = by_step.select((step + WEEK_HOURS).alias("step"), F.col("plays").alias("earlier"))
 
     week = tracks.sparkSession.range(0 if last_hour is None else WEEK_HOURS).toDF("step")
@@ -49,6 +51,13 @@ def forecast_last_week(tracks: DataFrame) -> DataFrame:
     )
 
 
+def _level_spikes(history: DataFrame) -> DataFrame:
+    """A one-off, such as a heap of replayed rows, must not be learned as part of the rhythm."""
+    recent_plays = F.when(F.col("day") >= -HALF_LIFE_DAYS, F.col("plays"))
+    usual = F.median(recent_plays).over(Window.partitionBy("time_of_day"))
+    return history.withColumn("plays", F.least("plays", SPIKE_FACTOR * usual))
+
+
 def _recency_weight() -> Column:
     return F.pow(2.0, F.col("day") / HALF_LIFE_DAYS)
 

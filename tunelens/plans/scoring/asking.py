@@ -136,7 +136,6 @@ class OnDemandScores:
         unasked = missing.join(self.table.read(), list(SONG), "left_anti")
         scored = score_songs(unasked, self._scorer, MODEL_CALLS_PER_TASK)
         answered = scored.where(~F.col("used_default"))
-        if not answered.isEmpty():
-            self.table.append(answered.withColumn("scored_at", F.current_timestamp()))
+        self.table.append_if_any(answered.withColumn("scored_at", F.current_timestamp()))
         asked = self.table.read().join(missing, list(SONG), "left_semi")
         return known.select(*SONG, *SCORES).union(asked.select(*SONG, *SCORES))

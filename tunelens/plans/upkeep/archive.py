@@ -7,33 +7,30 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.columns import or_zero
 from tunelens.functions.times import utc_date
-from tunelens.schemas import DATE, TRACKS, record
+from tunelens.schemas import TRACKS
+from tunelens.sources.tables import PartitionedTable
 
-ARCHIVED_TRACK = record(TRACKS, play_date=DATE)
+UNDATED = "undated"
 
 
 class DayArchive:
-    """Parquet folders ``location/play_date=...``. Undated plays lie under the null date."""
+    """Parquet folders ``play_date=2026-04-08`` and so on, and one for the undated plays."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
-        self._location = location
+        folder = F.coalesce(utc_date("played_at").cast("string"), F.lit(UNDATED))
+        self._table = PartitionedTable(spark, location, TRACKS, folder, "play_date")
 
     def write(self, tracks: DataFrame) -> None:
-        """Replace the days that occur in ``tracks``. All other days stay as they are."""
-        dated = tracks.select(*TRACKS.names, utc_date("played_at").alias("play_date"))
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        writer = dated.hint("rebalance", "play_date").write.partitionBy("play_date")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._location, "overwrite")
+        """Replace, in one step, the days that occur in ``tracks``. All others stay as they are."""
+        self._table.replace(tracks)
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The plays from ``first`` to ``last``, both included. Without limits, all plays."""
-        plays = self._spark.read.schema(ARCHIVED_TRACK).parquet(self._location)
-        if first:
-            plays = plays.where(F.col("play_date") >= first)
-        if last:
-            plays = plays.where(F.col("play_date") <= last)
-        return plays
+        days = None
+        if first or last:
+            stored = (day for day in self._table.partition_versions() if day != UNDATED)
+            days = [day for day in stored if str(first or date.min) <= day <= str(last or date.max)]
+        return self._table.read(days).withColumn("play_date", utc_date("played_at"))
 
     def contents(self) -> DataFrame:
         """What each day's folder holds."""

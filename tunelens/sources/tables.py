@@ -88,6 +88,11 @@ class AppendTable:
 
         self.batches.commit(write, batch)
 
+    def append_if_any(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Like :meth:`append`, but no rows leave no folder. This suits rarely used side outputs."""
+        if not rows.isEmpty():
+            self.append(rows, batch)
+
     def ends_with(self, mark: str) -> bool:
         """Whether the newest batch was appended with that mark."""
         newest = self.batches.newest()
@@ -140,19 +145,24 @@ class SnapshotTable:
 class PartitionedTable:
     """A table of which each version rewrites only the partitions that change, all in one step.
 
-    ``partition`` computes a row's partition, a date or a number that is never null. Its values
-    name folders, so their count must not grow with the number of rows.
+    ``partition`` computes a row's partition: a date, a number or a plain word, never null. Its
+    values name the folders ``root/version=N/label=value``, so their count must not grow with the
+    number of rows.
     """
 
-    _PART = "part"
-
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition: Column
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        partition: Column,
+        label: str = "part",
     ) -> None:
         self.versions = NumberedFolders(spark, root, "version")
         self._spark = spark
         self._schema = schema
-        self._partition = partition.cast("string").alias(self._PART)
+        self._label = label
+        self._partition = partition.cast("string").alias(label)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong."""
@@ -163,13 +173,13 @@ class PartitionedTable:
         return {
             part: version
             for version in self.versions.numbers()
-            for part in self.versions.files.labels(self.versions.path(version), self._PART)
+            for part in self.versions.files.labels(self.versions.path(version), self._label)
         }
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the whole table or of some partitions."""
         folders = [
-            f"{self.versions.path(version)}/{self._PART}={part}"
+            f"{self.versions.path(version)}/{self._label}={part}"
             for part, version in self.partition_versions().items()
             if partitions is None or part in partitions
         ]
@@ -178,18 +188,18 @@ class PartitionedTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str], version: int | None = None
+        self, rows: DataFrame, partitions: Collection[str] = (), version: int | None = None
     ) -> None:
-        """Give the named partitions their share of ``rows``, which may be nothing."""
+        """Replace the partitions into which ``rows`` fall, and empty the other named ones."""
         placed = conform(rows, self._schema).select("*", self._partition)
-        placed = placed.where(F.col(self._PART).isin(list(partitions)))
 
         def write(draft: str) -> None:
-            placed.hint("rebalance", self._PART).write.partitionBy(self._PART).parquet(draft)
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed.hint("rebalance", self._label).write.partitionBy(self._label).parquet(draft)
             for part in partitions:
-                self.versions.files.make_folder(f"{draft}/{self._PART}={part}")
+                self.versions.files.make_folder(f"{draft}/{self._label}={part}")
 
-        if partitions and not self.versions.reached(version):
+        if not self.versions.reached(version):
             self.versions.commit(write, version)
             self.versions.prune(in_use=set(self.partition_versions().values()))
 

@@ -32,12 +32,20 @@ class LogClock:
     """
 
     def __init__(self, spark: SparkSession, location: str, patience: timedelta) -> None:
+        self._spark = spark
         self._table = SnapshotTable(spark, location, record(appended_at=TIME))
         self._patience = patience
 
-    def horizon(self, messages: DataFrame, batch_id: int) -> Column:
-        """Advance over a batch, and return the earliest play time that can still come on time."""
+    def reading(self, messages: DataFrame, batch_id: int) -> int:
+        """What the clock shows after a batch of one or more messages, in epoch microseconds."""
         times = messages.select("appended_at").union(self._table.read(before=batch_id))
-        self._table.replace(times.agg(F.max("appended_at").alias("appended_at")), batch_id)
-        now = self._table.read(before=batch_id + 1).select(F.unix_micros("appended_at")).first()[0]
-        return F.timestamp_micros(F.lit(now - micros(self._patience + ALLOWED_DELAY)))
+        return times.agg(F.max(F.unix_micros("appended_at"))).first()[0]
+
+    def horizon(self, reading: int) -> Column:
+        """The earliest play time that can still come on time."""
+        return F.timestamp_micros(F.lit(reading - micros(self._patience + ALLOWED_DELAY)))
+
+    def save(self, reading: int, batch_id: int) -> None:
+        """Keep a batch's reading for the next one."""
+        time = F.timestamp_micros(F.lit(reading)).alias("appended_at")
+        self._table.replace(self._spark.range(1, numPartitions=1).select(time), batch_id)

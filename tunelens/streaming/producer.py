@@ -80,7 +80,7 @@ class TrackFollower(StreamJob):
                 lambda: self.emit(new_plays, batch_id),
                 lambda: self.last_events.replace(newest, batch_id),
                 lambda: self.held.replace(held, batch_id),
-                lambda: self.overdue.append(overdue, batch_id),
+                lambda: self.overdue.append_if_any(overdue, batch_id),
             )
 
 

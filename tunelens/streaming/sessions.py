@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunelens.functions.scores import finite
-from tunelens.functions.times import gap_exceeds, utc_date, utc_text
+from tunelens.functions.times import DAY, gap_exceeds, utc_date, utc_text
 from tunelens.operators.joins import lookup
 from tunelens.operators.sessions import SESSION_GAP, merge_spans, play_spans, session_cell
 from tunelens.plans.messages.codec import decode_messages
@@ -29,16 +29,21 @@ _AS_SESSION = {"span_start": "session_start", "span_end": "session_end"}
 class LiveSessionTable(StreamJob):
     """Keeps one row per artist session, extending and joining sessions however late a play comes.
 
-    The table is partitioned by the day on which a session ends. A batch reads only the days that
-    it could touch, and rewrites only those that it did.
+    The table is partitioned by the day on which a session ends, except for the few sessions that
+    last longer than a day. A batch merges its plays into those, and into the days next to them. So
+    one stray timestamp from 1970 does not make it read everything since.
     """
 
     TOTALS = record(plays=LONG, scored_plays=LONG, valence_sum=DOUBLE)
+    LONG_SESSIONS = "long"
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
         schema = record(record(artist=TEXT), SPAN, self.TOTALS)
-        self.table = PartitionedTable(spark, f"{self.home}/sessions", schema, utc_date("span_end"))
+        is_long = gap_exceeds("span_start", "span_end", DAY)
+        last_day = utc_date("span_end").cast("string")
+        partition = F.when(is_long, self.LONG_SESSIONS).otherwise(last_day)
+        self.table = PartitionedTable(spark, f"{self.home}/sessions", schema, partition)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         plays = decode_messages(messages, only=["artist", "valence"]).dropna(subset="played_at")
@@ -58,19 +63,18 @@ class LiveSessionTable(StreamJob):
             F.count(finite("valence")).alias("scored_plays"),
             F.sum(finite("valence")).alias("valence_sum"),
         )
-        first_day = plays.agg(utc_date(F.min("played_at") - SESSION_GAP).cast("string")).first()[0]
-        days_in_reach = [day for day in self.table.partition_versions() if day >= first_day]
-        stored = self.table.read(days_in_reach)
-        spans = merge_spans(new_spans.unionByName(stored, allowMissingColumns=True), ["artist"])
-        with cached(spans):
-            # Only new spans have a cell.
-            new_parts = F.count("cell").over(Window.partitionBy("artist", "session_start"))
-            changed_days = self.table.partitions_of(spans.withColumn("n", new_parts).where("n > 0"))
-            sessions = spans.groupBy("artist", F.col("session_start").alias("span_start")).agg(
+        in_reach = _days_in_reach(plays) | {self.LONG_SESSIONS}
+        touched = in_reach & self.table.partition_versions().keys()
+        spans = new_spans.drop("cell").unionByName(self.table.read(touched))
+        sessions = (
+            merge_spans(spans, ["artist"])
+            .groupBy("artist", F.col("session_start").alias("span_start"))
+            .agg(
                 F.max("span_end").alias("span_end"),
                 *(F.sum(name).alias(name) for name in self.TOTALS.names),
             )
-            self.table.replace(sessions, changed_days, batch_id)
+        )
+        self.table.replace(sessions, touched, batch_id)
 
 
 class LiveSessionIds(StreamJob):
@@ -107,7 +111,8 @@ class LiveSessionIds(StreamJob):
         return plays.select(*self.PLAY.names, was_late, "session_id")
 
     def _assign(self, messages: DataFrame, batch_id: int) -> None:
-        horizon = self._clock.horizon(messages, batch_id)
+        now = self._clock.reading(messages, batch_id)
+        horizon = self._clock.horizon(now)
         unsettled = self.provisional.read(before=batch_id)
         plays = messages.where(~is_late())[self.PLAY.names].union(unsettled[self.PLAY.names])
         spans = play_spans(plays, ["artist"]).unionByName(
@@ -126,8 +131,9 @@ class LiveSessionIds(StreamJob):
                 self.spark,
                 lambda: self.settled.append(assigned.where(is_final), batch_id),
                 lambda: self.provisional.replace(assigned.where(~is_final), batch_id),
-                lambda: self.late.append(messages.where(is_late()), batch_id),
+                lambda: self.late.append_if_any(messages.where(is_late()), batch_id),
                 lambda: self.open.replace(still_open, batch_id),
+                lambda: self._clock.save(now, batch_id),
             )
 
 
@@ -159,7 +165,8 @@ class ClosedSessionAnnouncer(StreamJob):
         return self.closed.read()
 
     def _advance(self, messages: DataFrame, batch_id: int) -> None:
-        is_closed = gap_exceeds("span_end", self._clock.horizon(messages, batch_id), SESSION_GAP)
+        now = self._clock.reading(messages, batch_id)
+        is_closed = gap_exceeds("span_end", self._clock.horizon(now), SESSION_GAP)
         new_parts = messages.where(F.col("listener").isNotNull() & ~is_late()).select(
             "listener",
             *(F.col("played_at").alias(end) for end in SPAN.names),
@@ -176,9 +183,18 @@ class ClosedSessionAnnouncer(StreamJob):
                 self.spark,
                 lambda: self.closed.append(closed.withColumnsRenamed(_AS_SESSION), batch_id),
                 lambda: self.open.replace(parts.where(~is_closed), batch_id),
+                lambda: self._clock.save(now, batch_id),
             )
 
 
+def _days_in_reach(plays: DataFrame) -> set[str]:
+    """The days on which a session of at most a day can end if one of the plays is to join it."""
+    played_at = F.col("played_at")
+    first, last = utc_date(played_at - SESSION_GAP), utc_date(played_at + SESSION_GAP) + 1
+    days = plays.select(F.explode(F.array(first, first + 1, last)).alias("day")).distinct()
+    return {row[0] for row in days.select(F.col("day").cast("string")).collect()}
+
+
 def _regroup(parts: DataFrame) -> DataFrame:
     """One row per listening session and artist, each with the span of the whole session."""
     parts = parts.withColumn("cell", session_cell("span_start"))
