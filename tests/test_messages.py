@@ -129,7 +129,7 @@ def test_a_folder_log_keeps_time_order_and_counts_on_across_batches(spark, tmp_p
         (2, range(100, 130)),
     ]:
         tracks = frame(spark, "tracks", [play(n, n, listener=n % 2) for n in times])
-        log.publish(codec.export_messages(tracks), f"delivery-{batch}", tie_breakers=["id"])
+        log.publish(tracks, codec.encode_play(), f"delivery-{batch}", tie_breakers=["id"])
     in_files = [
         row
         for path in sorted(tmp_path.rglob("*.parquet"))
@@ -171,5 +171,6 @@ def test_kafka_records_map_to_messages_and_back(spark):
     ]
     assert len(set(values(messages, "message_id"))) == 3
     assert values(messages, "listener") == [None, 7000000001, 7000000001]
-    sent = to_kafka_records(messages.dropna().withColumnRenamed("appended_at", "played_at"))
+    plays = messages.dropna().withColumnRenamed("appended_at", "played_at")
+    sent = to_kafka_records(plays, plays["value"])
     assert sent.collect() == [("7000000001", "first"), ("7000000001", "é")]

@@ -9,8 +9,8 @@ from tests.support import assert_same_rows, at, frame, history_poll, player_poll
 from tunelens.plans.polls import activity, events, history
 from tunelens.plans.polls.producer import PollerState, Producer, published_plays
 from tunelens.plans.scoring.asking import OnDemandScores
-from tunelens.schemas import INPUT_TABLES, PLAY_EVENT
-from tunelens.sources.inputs import read_files, read_table
+from tunelens.schemas import PLAY_EVENT
+from tunelens.sources.inputs import read_table
 from tunelens.sources.log import FolderLog
 
 
@@ -73,10 +73,11 @@ def test_history_is_fresh_for_exactly_ten_minutes(spark):
 )
 def test_landed_json_gives_the_same_events_as_the_table(spark, rough_dir, tmp_path, table, flatten):
     polls = read_table(spark, rough_dir, table)
-    polls.write.json(str(tmp_path / "landed"), timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    folder = tmp_path / f"{table}.json"
+    polls.write.json(str(folder), timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     # A cut-off line, made up for the test.
-    (tmp_path / "landed" / "torn.json").write_text('{"listener": 1, "poll_ts": "2026-04-')
-    landed = read_files(spark, str(tmp_path / "landed"), INPUT_TABLES[table], "json")
+    (folder / "torn.json").write_text('{"listener": 1, "poll_ts": "2026-04-')
+    landed = read_table(spark, str(tmp_path), table)
     assert_same_rows(flatten(landed), flatten(polls))
 
 

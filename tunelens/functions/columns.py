@@ -1,5 +1,8 @@
 """Small helpers for working with columns."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def not_null(*names: str) -> Column:
+    """Whether all the named columns have a value. Unlike ``dropna``, this reaches the scan."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Inequality under which null equals null and differs from everything else."""
     return ~as_column(left).eqNullSafe(as_column(right))

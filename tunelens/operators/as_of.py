@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.operators.sliced_window import SlicedWindow
 
 
@@ -31,7 +32,7 @@ def join_as_of(
         F.struct(*version_order, *details).alias("_version"),
     )
     # A version has no row id, so it sorts before the rows of its own instant.
-    timeline = rows.unionByName(changes.dropna(subset=row_time), allowMissingColumns=True)
+    timeline = rows.unionByName(changes.where(not_null(row_time)), allowMissingColumns=True)
     window = SlicedWindow.over(timeline, keys, [row_time, row_id])
     carried = window.running(maxima={"_newest": "_version"}).rows
-    return carried.dropna(subset=row_id).select(*rows.columns, "_newest.*")
+    return carried.where(not_null(row_id)).select(*rows.columns, "_newest.*")

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import ColumnOrName, is_true, or_zero
+from tunelens.functions.columns import ColumnOrName, is_true, not_null, or_zero
 from tunelens.functions.times import gap_exceeds, period_index
 from tunelens.operators.joins import lookup
 from tunelens.operators.slicing import SLICE, Slicing
@@ -89,7 +89,7 @@ def session_openers(
 ) -> DataFrame:
     """The ids of the plays that open a session. Among plays of one instant it is the lowest."""
     first_id = F.min_by(id_column, F.struct("played_at", id_column)).alias(id_column)
-    spans = play_spans(plays.dropna(subset="played_at"), keys, first_id, gap=gap)
+    spans = play_spans(plays.where(not_null("played_at")), keys, first_id, gap=gap)
     opening = merge_spans(spans, keys, gap).where(F.col("span_start") == F.col("session_start"))
     return opening.select(id_column)
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import or_zero
+from tunelens.functions.columns import not_null, or_zero
 from tunelens.functions.scores import SCORE_RANGES, has_default_scores
 from tunelens.functions.times import utc_date, wall_clock
 from tunelens.operators.ranking import most_first, top_k
@@ -30,7 +30,7 @@ def surging_artists(tracks: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
     a trend. ``surge`` measures the rise against the chance variation of such a count, which lets
     small and large artists compete. In the table's first week, everybody starts from nothing.
     """
-    plays = tracks.dropna(subset=["listener", "artist", "played_at"])
+    plays = tracks.where(not_null("listener", "artist", "played_at"))
     days = plays.groupBy("artist", utc_date("played_at").alias("day"))
     audiences = days.agg(F.count_distinct("listener").alias("listeners"))
     earlier = or_zero(F.sum("listeners").over(_days_before(["artist"], TREND_DAYS)))
@@ -48,9 +48,8 @@ def mood_shifts(tracks: DataFrame, least_shift: float = LEAST_SHIFT) -> DataFram
 
     Default scores and scores out of range are left out, so that a failing scorer shifts no mood.
     """
-    scored = tracks.dropna(subset=["listener", "played_at"]).where(
-        F.col("valence").between(*SCORE_RANGES["valence"]) & ~has_default_scores()
-    )
+    in_range = F.col("valence").between(*SCORE_RANGES["valence"])
+    scored = tracks.where(not_null("listener", "played_at") & in_range & ~has_default_scores())
     days = scored.groupBy("listener", wall_clock("played_at").cast("date").alias("day"))
     totals = days.agg(F.count("*").alias("plays"), F.sum("valence").alias("valence_sum"))
     before = _days_before(["listener"], MOOD_DAYS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.times import utc_date
 from tunelens.operators.sessions import merge_spans, play_spans
 from tunelens.operators.sliced_window import SlicedWindow
@@ -29,7 +30,7 @@ def daily_peaks(tracks: DataFrame) -> DataFrame:
 
 def _session_edges(tracks: DataFrame) -> DataFrame:
     """How many sessions have their ``starts`` and ``ends`` at each ``moment``."""
-    plays = tracks.dropna(subset=["listener", "played_at"])
+    plays = tracks.where(not_null("listener", "played_at"))
     spans = merge_spans(play_spans(plays, ["listener"]), ["listener"])
     sessions = spans.groupBy("listener", "session_start").agg(F.max("span_end").alias("end"))
     edges = sessions.select(F.posexplode(F.array("session_start", "end")).alias("is_end", "moment"))

@@ -6,7 +6,7 @@ Plays are counted per week first, so the calendar bounds every window here.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import or_zero
+from tunelens.functions.columns import not_null, or_zero
 from tunelens.functions.times import utc_week
 
 WEEK_DAYS = 7
@@ -14,7 +14,7 @@ WEEK_DAYS = 7
 
 def retention_by_cohort(tracks: DataFrame) -> DataFrame:
     """Of the listeners whose first play was in one UTC week, how many played in each later one."""
-    plays = tracks.dropna(subset=["listener", "played_at"])
+    plays = tracks.where(not_null("listener", "played_at"))
     active = plays.select("listener", utc_week("played_at").alias("week")).distinct()
     joined = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("listener")))
     weeks_later = (F.datediff("week", "cohort_week") / WEEK_DAYS).cast("int").alias("weeks_later")
@@ -25,7 +25,7 @@ def retention_by_cohort(tracks: DataFrame) -> DataFrame:
 
 def weekly_discovery(tracks: DataFrame) -> DataFrame:
     """Per listener and UTC week, the artists heard for the first time and their share of plays."""
-    plays = tracks.dropna(subset=["listener", "artist", "played_at"])
+    plays = tracks.where(not_null("listener", "artist", "played_at"))
     heard = plays.groupBy("listener", "artist", utc_week("played_at").alias("week_start")).count()
     first_week = F.min("week_start").over(Window.partitionBy("listener", "artist"))
     marked = heard.withColumn("is_new", F.col("week_start") == first_week)

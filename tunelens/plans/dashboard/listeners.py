@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.mood import mood_label
 from tunelens.functions.times import local_hour
 from tunelens.operators.ranking import most_first, top_k
@@ -15,7 +16,7 @@ ALL_MOODS = "All"
 
 def listener_headlines(tracks: DataFrame) -> DataFrame:
     """Each listener's totals, busiest local hour and last play."""
-    plays = tracks.dropna(subset="listener")
+    plays = tracks.where(not_null("listener"))
     as_last_play = F.when(F.col("played_at").isNotNull(), F.struct("played_at", "id", "track_name"))
     totals = plays.groupBy("listener").agg(
         F.count("*").alias("plays"),
@@ -42,7 +43,7 @@ def listener_headlines(tracks: DataFrame) -> DataFrame:
 
 def favourite_artists(tracks: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
     """Each listener's most played artists, with ``plays`` and ``position``."""
-    pairs = tracks.dropna(subset="listener").groupBy("listener", "artist")
+    pairs = tracks.where(not_null("listener")).groupBy("listener", "artist")
     counted = pairs.agg(F.count("*").alias("plays"))
     return top_k(counted, count, most_first("plays", "artist"), per=["listener"])
 
@@ -57,7 +58,7 @@ def listener_artist_charts(tracks: DataFrame, count: int = CHART_ARTISTS) -> Dat
 
 def listener_newest_plays(tracks: DataFrame, count: int = RECENT_PLAYS) -> DataFrame:
     """Each listener's newest dated plays."""
-    plays = tracks.dropna(subset=["listener", "played_at"])
+    plays = tracks.where(not_null("listener", "played_at"))
     return top_k(plays, count, [F.desc("played_at"), F.desc("id")], per=["listener"]).select(
         "listener",
         "position",
@@ -73,7 +74,7 @@ def listener_newest_plays(tracks: DataFrame, count: int = RECENT_PLAYS) -> DataF
 
 def hour_mood_grid(tracks: DataFrame) -> DataFrame:
     """Each listener's plays by local hour and mood, with subtotals for both and a total."""
-    plays = tracks.dropna(subset=["listener", "played_at"]).withColumns(
+    plays = tracks.where(not_null("listener", "played_at")).withColumns(
         {"hour": local_hour("played_at"), "mood_label": mood_label()}
     )
     levels = [["hour", "mood_label"], ["hour"], ["mood_label"], []]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.scores import finite
 from tunelens.functions.times import monday_of, utc_date
 from tunelens.schemas import DATE, LONG, SCORES, record
@@ -34,7 +35,7 @@ def distinct_sketch(column: str) -> Column:
 
 def summarize_days(tracks: DataFrame) -> DataFrame:
     """One small summary per UTC day, from which any longer period's counts can be had."""
-    days = tracks.dropna(subset="played_at").groupBy(utc_date("played_at").alias("day"))
+    days = tracks.where(not_null("played_at")).groupBy(utc_date("played_at").alias("day"))
     sketches = (distinct_sketch(column).alias(name) for name, column in DISTINCT_COLUMNS.items())
     return days.agg(F.count("*").alias("plays"), *sketches)
 
@@ -69,7 +70,7 @@ def daily_score_quantiles(tracks: DataFrame, percents: Sequence[int] = PERCENTS)
     ]
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
-        tracks.dropna(subset="played_at")
+        tracks.where(not_null("played_at"))
         .groupBy(utc_date("played_at").alias("day"))
         .agg(F.array(*distributions).alias("distributions"))
         .select("day", F.inline("distributions"))
@@ -85,7 +86,7 @@ def heavy_tracks(tracks: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     counters = F.lit(COUNTERS_PER_HEAVY_TRACK * one_in)
     partial = (
-        tracks.dropna(subset="track_id")
+        tracks.where(not_null("track_id"))
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(

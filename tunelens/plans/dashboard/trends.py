@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import or_zero
+from tunelens.functions.columns import not_null, or_zero
 from tunelens.functions.scores import finite
 from tunelens.functions.times import HOUR, micros, period_index, period_start, utc_week
 from tunelens.operators.joins import lookup
@@ -23,7 +23,7 @@ def smooth_curves(tracks: DataFrame, width: timedelta = HOUR) -> DataFrame:
     time is cut into blocks of ``width``. A play's window is then the start of its own block plus
     the end of the block before: two running sums, neither of which leaves its pair of blocks.
     """
-    plays = tracks.dropna(subset=["listener", "played_at"])
+    plays = tracks.where(not_null("listener", "played_at"))
     totals = {
         "plays": F.count("*"),
         "valence_sum": F.sum("valence"),
@@ -66,7 +66,7 @@ def downsample_curve(tracks: DataFrame, bucket: timedelta = CURVE_BUCKET) -> Dat
     valence = finite("valence")
     point = F.when(valence.isNotNull(), F.struct("played_at", "id", "valence"))
     buckets = (
-        tracks.dropna(subset="played_at")
+        tracks.where(not_null("played_at"))
         .groupBy(period_start("played_at", bucket).alias("bucket_start"))
         .agg(
             F.count("*").alias("plays"),
@@ -91,7 +91,7 @@ def weekly_charts(tracks: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
     were level with it or ahead, which is a plain count.
     """
     weekly = materialize(
-        tracks.dropna(subset=["played_at", "artist"])
+        tracks.where(not_null("played_at", "artist"))
         .groupBy(utc_week("played_at").alias("week_start"), "artist")
         .agg(F.count("*").alias("plays"))
     )

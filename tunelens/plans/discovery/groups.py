@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import or_zero
+from tunelens.functions.columns import not_null, or_zero
 from tunelens.operators.graph import connected_components
 from tunelens.operators.joins import lookup
 from tunelens.schemas import SONG
@@ -57,9 +57,10 @@ def _count_partners(credits: DataFrame) -> DataFrame:
 
 def group_releases(tracks: DataFrame) -> DataFrame:
     """Group the track ids that are linked by a shared title and artist, and count their plays."""
-    namings = tracks.dropna(subset="track_id").groupBy("track_id", *SONG)
+    namings = tracks.where(not_null("track_id")).groupBy("track_id", *SONG)
     namings = materialize(namings.agg(F.count("*").alias("plays")))
-    first_ids = namings.dropna(subset=SONG).groupBy(*SONG).agg(F.min("track_id").alias("first_id"))
+    songs = namings.where(not_null(*SONG)).groupBy(*SONG)
+    first_ids = songs.agg(F.min("track_id").alias("first_id"))
     links = lookup(namings, first_ids, SONG, "inner").select("track_id", "first_id")
 
     ids = namings.groupBy("track_id").agg(F.sum("plays").alias("plays"))

@@ -8,7 +8,7 @@ marathons, are never paired up. Each artist carries them as a set of bits instea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import or_zero
+from tunelens.functions.columns import not_null, or_zero
 from tunelens.operators.joins import lookup
 from tunelens.operators.pairs import matching_members
 from tunelens.operators.ranking import most_first, top_k
@@ -48,7 +48,7 @@ def artists_heard_together(tracks: DataFrame, count: int = CHART_ARTISTS) -> Dat
 
 def _appearances(tracks: DataFrame) -> DataFrame:
     """One row for each ``session`` and ``artist`` in it. ``marathon`` is its bit, if it has one."""
-    plays = plays_in_sessions(tracks).dropna(subset="artist")
+    plays = plays_in_sessions(tracks).where(not_null("artist"))
     heard = plays.select("listener", "session_no", "artist").distinct()
     heard = materialize(heard.select(F.struct("listener", "session_no").alias("session"), "artist"))
     longest = top_k(heard.groupBy("session").count(), MARATHONS, most_first("count", "session"))

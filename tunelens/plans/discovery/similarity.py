@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.operators.joins import lookup
 from tunelens.operators.neighbours import nearest_neighbours
 from tunelens.operators.pairs import matching_members
@@ -36,7 +37,7 @@ def listeners_of_like_taste(
     Each listener signs up under every subset of that size of their panel, 28 by default. Two
     listeners meet exactly if they qualify, so an artist whom everybody loves causes no extra work.
     """
-    favourites = favourite_artists(tracks.dropna(subset="artist"), panel_size)
+    favourites = favourite_artists(tracks.where(not_null("artist")), panel_size)
     panel = F.sort_array(F.collect_list("artist")).alias("panel")
     is_full = F.size("panel") == panel_size
     panels = materialize(favourites.groupBy("listener").agg(panel).where(is_full))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import or_zero
+from tunelens.functions.columns import not_null, or_zero
 from tunelens.functions.times import HOUR, SECOND, period_index
 from tunelens.session import materialize
 
@@ -22,7 +22,8 @@ def forecast_last_week(tracks: DataFrame) -> DataFrame:
     hour of the day. Every hour's share is thus learned from seven times as many days as a
     forecast by hour of the week could use.
     """
-    hours = tracks.dropna(subset="played_at").groupBy(period_index("played_at", HOUR).alias("hour"))
+    dated = tracks.where(not_null("played_at"))
+    hours = dated.groupBy(period_index("played_at", HOUR).alias("hour"))
     counts = materialize(hours.agg(F.count("*").alias("plays")))
     last_hour = counts.agg(F.max("hour")).first()[0]
     first_hour = (last_hour or 0) - WEEK_HOURS + 1

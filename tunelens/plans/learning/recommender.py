@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.operators.joins import lookup
 from tunelens.operators.ranking import most_first, top_k
 from tunelens.operators.sliced_window import SlicedWindow
@@ -31,7 +32,7 @@ def training_plays(tracks: DataFrame) -> DataFrame:
 
 def suggest_artists(plays: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
     """For each listener, the ``count`` best scored artists that are new to them."""
-    pairs = plays.dropna(subset=["listener", "artist"]).groupBy("listener", "artist")
+    pairs = plays.where(not_null("listener", "artist")).groupBy("listener", "artist")
     times = F.count("*")
     heard = materialize(pairs.agg(times.alias("plays"), F.log1p(times).alias("liking")))
     everybody = max(heard.agg(F.count_distinct("listener")).first()[0], 1)

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.times import DAY, HOUR, micros, micros_between, utc_date
 from tunelens.operators.sessions import SESSION_GAP
 from tunelens.operators.sliced_window import SlicedWindow
@@ -67,7 +68,7 @@ def reconcile(messages: DataFrame, tracks: DataFrame) -> DataFrame:
     plays = (
         logged.select(*PLAY_IDENTITY, "from_log")
         .union(stored.select(*PLAY_IDENTITY, "from_log"))
-        .dropna(subset="played_at")
+        .where(not_null("played_at"))
         .groupBy(*PLAY_IDENTITY)
         .agg(F.count_if("from_log").alias("messages"), F.count_if(~F.col("from_log")).alias("rows"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql.types import DecimalType, StructType
 
 from tunelens.functions.columns import evaluate_once, is_true
 from tunelens.functions.json_text import STRICT_JSON, has_wrong_type, leading_object, number_at
-from tunelens.functions.scores import finite
 from tunelens.functions.times import SECOND, from_epoch_seconds, micros, to_epoch_seconds
 from tunelens.schemas import DOUBLE_SCORES, FLAT_TRACK, PLAY_EVENT, SCORES, TEXT, record
 
@@ -34,12 +33,6 @@ def encode_play() -> Column:
     return F.when(_finite_or_null(SCORES), text).otherwise(unquoted)
 
 
-def export_messages(tracks: DataFrame) -> DataFrame:
-    """Stored plays as messages in standard JSON, where scores that are not finite become null."""
-    plays = tracks.withColumns({name: finite(name) for name in SCORES})
-    return plays.select("id", "listener", "played_at", encode_play().alias("value"))
-
-
 def decode_exactly(messages: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Undo :func:`encode_play` for sound messages, neither rounding scores nor cutting times."""
     event = F.from_json("value", _narrowed(LOSSLESS_EVENT, only), STRICT_JSON)

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.mood import mood_label
 from tunelens.functions.text import strip
 from tunelens.functions.times import period_start, utc_text
@@ -49,7 +50,7 @@ def session_starts_by_trigger(
     start. ``true_start`` tells whether it is one when the whole log is considered.
     """
     batch_start = period_start("appended_at", interval).alias("batch_start")
-    dated = plays.dropna(subset="played_at").select(
+    dated = plays.where(not_null("played_at")).select(
         "message_id", batch_start, "artist", "played_at"
     )
     true_openers = session_openers(dated, ["artist"], "message_id")

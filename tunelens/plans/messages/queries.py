@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelens.plans.messages import audit, codec, intake
+from tunelens.plans.messages import audit, codec, export, intake
 from tunelens.schemas import FLAT_TRACK, LONG, PLAY_MESSAGES, SCORES, SONG, record
 from tunelens.session import materialize, new_workspace
 from tunelens.sources.inputs import read_for_parsing, read_table
@@ -20,7 +20,7 @@ def parse_play_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_plays_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a log from the stored plays, in time order, and return what it then holds."""
     log = FolderLog(spark, new_workspace(spark, "refilled-log"), record(PLAY_MESSAGES, id=LONG))
-    log.publish(codec.export_messages(read_table(spark, data_dir, "tracks")), tie_breakers=["id"])
+    export.export_plays(read_table(spark, data_dir, "tracks"), log)
     published = codec.decode_exactly(log.read(), only=[*SONG, "valence"])
     return published.select("id", "listener", "value", *SONG, "played_at", "valence")
 

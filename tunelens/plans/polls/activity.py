@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import is_true
+from tunelens.functions.columns import is_true, not_null
 from tunelens.functions.times import SECOND, gap_exceeds, micros, micros_between
 from tunelens.operators.sliced_window import SlicedWindow
 from tunelens.plans.polls.events import POLL
@@ -30,14 +30,14 @@ def skips_by_artist(player_polls: DataFrame) -> DataFrame:
     A span is judged only if its track's length is known and the poller saw what came next. It is a
     skip if less than half was heard and another track followed. A pause is no skip.
     """
-    timelines = _span_timelines(player_polls).lead(next_ts="poll_ts", next_track_id="track_id")
+    timelines = _span_timelines(player_polls, F.get("item.artists.name", 0).alias("artist"))
     spans = _spans(
-        timelines.rows,
+        timelines.lead(next_ts="poll_ts", next_track_id="track_id").rows,
         F.min_by("artist", "poll_ts").alias("artist"),
         F.max_by("next_ts", "poll_ts").alias("next_ts"),
         F.max_by(F.isnotnull("next_track_id"), "poll_ts").alias("moved_on"),
     )
-    judged = spans.dropna(subset=["artist", "completion"]).where(
+    judged = spans.where(not_null("artist", "completion")).where(
         ~gap_exceeds("ended_at", "next_ts", LONGEST_SILENCE)
     )
     skips = F.count_if(F.col("moved_on") & (F.col("completion") < SKIP_COMPLETION))
@@ -67,19 +67,18 @@ def silences(player_polls: DataFrame, history_polls: DataFrame) -> DataFrame:
     )
 
 
-def _span_timelines(player_polls: DataFrame) -> SlicedWindow:
+def _span_timelines(player_polls: DataFrame, *details: Column) -> SlicedWindow:
     """Each listener's distinct polls in order, with the time at which their span ``started_at``."""
     observed = player_polls.select(
         *POLL,
         F.when(F.col("is_playing"), F.col("item.id")).alias("track_id"),
-        F.get("item.artists.name", 0).alias("artist"),
         "item.duration_ms",
+        *details,
     )
-    polls = observed.dropDuplicates(list(POLL))
     same_track = F.col("track_id") == F.col("previous_track_id")
     carries_on = is_true(same_track & ~gap_exceeds("previous_ts", "poll_ts", LONGEST_SILENCE))
     return (
-        SlicedWindow.over(polls, ["listener"], ["poll_ts"], spread_like=observed)
+        SlicedWindow.over(observed.distinct(), ["listener"], ["poll_ts"], spread_like=observed)
         .lag(previous_ts="poll_ts", previous_track_id="track_id")
         .running(maxima={"started_at": F.when(~carries_on, F.col("poll_ts"))})
     )
@@ -87,7 +86,7 @@ def _span_timelines(player_polls: DataFrame) -> SlicedWindow:
 
 def _spans(polls: DataFrame, *details: Column) -> DataFrame:
     """One row per span, with the time heard and any further aggregates over its polls."""
-    playing = polls.dropna(subset="track_id").groupBy("listener", "started_at", "track_id")
+    playing = polls.where(not_null("track_id")).groupBy("listener", "started_at", "track_id")
     spans = playing.agg(
         F.max("poll_ts").alias("ended_at"),
         F.count("*").alias("polls"),

@@ -4,12 +4,13 @@ A poll asks what is playing and, failing that, what was played last. It yields a
 An event is a new play if its track differs from that of the listener's previous event.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import differs, evaluate_once
+from tunelens.functions.columns import differs, evaluate_once, not_null
 from tunelens.functions.text import strip
 from tunelens.functions.times import MINUTE, gap_exceeds, micros, micros_between, parse_service_time
 from tunelens.operators.ranking import first_per_key
@@ -35,14 +36,15 @@ def player_findings(player_polls: DataFrame) -> DataFrame:
     """Every player snapshot, flattened, with what it shows in ``source``."""
     item = F.col("item")
     finding = F.when(F.col("is_playing") & _is_usable(item), CURRENTLY_PLAYING).otherwise(NOTHING)
-    return player_polls.dropna(subset=POLL).select(*POLL, *_flatten(item), finding.alias("source"))
+    snapshots = player_polls.where(not_null(*POLL))
+    return snapshots.select(*POLL, *_flatten(item), finding.alias("source"))
 
 
 def history_findings(history_polls: DataFrame, limit: timedelta = FRESHNESS_LIMIT) -> DataFrame:
     """The newest entry of every history snapshot, flattened, with what it shows in ``source``."""
     newest = F.get("items", 0)
     timed = evaluate_once(
-        history_polls.dropna(subset=POLL).select(*POLL, newest.alias("entry")),
+        history_polls.where(not_null(*POLL)).select(*POLL, newest.alias("entry")),
         "true_played_at",
         parse_service_time("entry.played_at"),
     )
@@ -66,9 +68,15 @@ def is_event() -> Column:
     return F.col("source").isin(*SOURCES)
 
 
-def current_events(player_polls: DataFrame) -> DataFrame:
-    """One event for each poll that found a usable track playing."""
-    return player_findings(player_polls).where(is_event()).distinct()
+def all_events(player_polls: DataFrame, history_polls: DataFrame) -> DataFrame:
+    """The findings of both feeds that are events. A poll may still have several."""
+    return all_findings(player_polls.where("is_playing"), history_polls).where(is_event())
+
+
+def current_events(player_polls: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """One event, or some of its columns, for each poll that found a usable track playing."""
+    findings = player_findings(player_polls.where("is_playing"))
+    return findings.where(is_event()).select(*columns).distinct()
 
 
 def recent_events(history_polls: DataFrame, limit: timedelta = FRESHNESS_LIMIT) -> DataFrame:
@@ -78,9 +86,14 @@ def recent_events(history_polls: DataFrame, limit: timedelta = FRESHNESS_LIMIT)
     return events.withColumn("minutes_ago", age / micros(MINUTE))
 
 
+def precedence() -> Column:
+    """The place of a finding among those of its poll. The lowest counts."""
+    return F.array_position(F.lit(list(FINDINGS)), F.col("source"))
+
+
 def best_per_poll(findings: DataFrame) -> DataFrame:
     """The finding that counts for each poll. Copies of a snapshot vanish in the same step."""
-    return first_per_key(findings, POLL, [F.array_position(F.lit(list(FINDINGS)), F.col("source"))])
+    return first_per_key(findings, POLL, [precedence()])
 
 
 def saved_tracks(poller_state: DataFrame, *further: str) -> DataFrame:
@@ -99,7 +112,7 @@ def with_previous_track(
         last_tracks.select("listener", "track_id"), allowMissingColumns=True
     )
     window = SlicedWindow.over(timeline, ["listener"], ["poll_ts"], spread_like)
-    return window.lag(previous_track_id="track_id").rows.dropna(subset="poll_ts")
+    return window.lag(previous_track_id="track_id").rows.where(not_null("poll_ts"))
 
 
 def is_new_play() -> Column:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import evaluate_once, is_true
+from tunelens.functions.columns import evaluate_once, is_true, not_null
 from tunelens.functions.times import gap_exceeds, parse_service_time, period_index
 from tunelens.operators.joins import lookup
 from tunelens.plans.polls.events import FRESHNESS_LIMIT, POLL
@@ -32,7 +32,7 @@ def true_play_history(
     )
     plays = (
         evaluate_once(entries, "played_at", parse_service_time("time_text"))
-        .dropna(subset=["played_at", "track_id"])
+        .where(not_null("played_at", "track_id"))
         .groupBy("listener", "played_at", "track_id")
         .agg(
             F.count_distinct("poll_ts").alias("snapshots"), F.min("poll_ts").alias("first_seen_at")
@@ -57,7 +57,7 @@ def _sightings_around(player_polls: DataFrame, reach: timedelta) -> DataFrame:
     playing = player_polls.where("is_playing").select(*POLL, F.col("item.id").alias("track_id"))
     shift = F.col("shift")
     return (
-        playing.dropna(subset="track_id")
+        playing.where(not_null("track_id"))
         .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
         .groupBy("listener", "track_id", (period_index("poll_ts", reach) + shift).alias("cell"))
         .agg(
@@ -80,12 +80,12 @@ def polled_tracks(player_polls: DataFrame, history_polls: DataFrame) -> DataFram
 
 def credit_counts(tracks: DataFrame) -> DataFrame:
     """For every artist credited on a polled track: tracks as lead and as guest, and listeners."""
-    credits = tracks.dropna(subset="track_id").select(
+    credits = tracks.where(not_null("track_id")).select(
         "listener", "track_id", F.posexplode("artists").alias("place", "artist")
     )
     leads = F.col("place") == 0
     return (
-        credits.dropna(subset="artist")
+        credits.where(not_null("artist"))
         .groupBy("artist")
         .agg(
             F.count_distinct(F.when(leads, F.col("track_id"))).alias("lead_tracks"),

@@ -50,7 +50,7 @@ class PollerState:
     def advance(self, poll_events: DataFrame) -> None:
         """Save the track of each listener's newest event. Other listeners keep theirs."""
         newest = poll_events.groupBy("listener").agg(
-            F.max_by("track_id", "poll_ts").alias("track_id"),
+            F.max_by("track_id", F.struct("poll_ts", -events.precedence())).alias("track_id"),
             F.max("poll_ts").alias("last_event_at"),
         )
         saved = events.saved_tracks(self.read(), "handled_until")
@@ -74,9 +74,9 @@ def publish_plays(
     """Score new plays and send them to the log. A play's time is that of its poll."""
     if on_demand:
         scores = on_demand.complete(scores, new_plays)
-    plays = with_scores(new_plays, scores).withColumnRenamed("poll_ts", "played_at")
-    with cached(plays.select("listener", "played_at", encode_play().alias("value"))) as messages:
-        log.publish(messages, delivery)
+    scored = with_scores(new_plays.select(*events.POLL_EVENT.names), scores)
+    with cached(scored.withColumnRenamed("poll_ts", "played_at")) as plays:
+        log.publish(plays, encode_play(), delivery)
 
 
 def published_plays(log: PlayLog) -> DataFrame:
@@ -98,7 +98,7 @@ class Producer:
 
     def run(self, player_polls: DataFrame, history_polls: DataFrame, answers: DataFrame) -> None:
         """Publish first and save afterwards: a crash in between repeats plays but loses none."""
-        found = events.all_findings(player_polls, history_polls).where(events.is_event())
+        found = events.all_events(player_polls, history_polls)
         last_tracks = events.saved_tracks(self.state.read())
         with cached(events.best_per_poll(self.state.unhandled(found))) as poll_events:
             plays = events.with_previous_track(poll_events, last_tracks).where(events.is_new_play())

@@ -40,9 +40,7 @@ def update_poller_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each listener's last track after the polls, and show what changed."""
     initial = read_table(spark, data_dir, "poller_state")
     state = PollerState(spark, new_workspace(spark, "poller-state"), initial)
-    findings = events.all_findings(*read_tables(spark, data_dir, *POLL_TABLES))
-    found = findings.where(events.is_event()).select(*events.POLL, "source", "track_id")
-    state.advance(events.best_per_poll(found))
+    state.advance(events.all_events(*read_tables(spark, data_dir, *POLL_TABLES)))
     return state.read().select(
         "listener",
         "previous_track_id",

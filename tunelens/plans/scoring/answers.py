@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import evaluate_once, is_true
+from tunelens.functions.columns import evaluate_once, is_true, not_null
 from tunelens.functions.json_text import has_key, number_at, sole_object
 from tunelens.functions.scores import lacks_a_score, out_of_range, scores_or_defaults
 from tunelens.functions.times import utc_date
@@ -33,13 +33,13 @@ def read_answers(answers: DataFrame) -> DataFrame:
 
 def newest_scores(answers: DataFrame) -> DataFrame:
     """Each song's scores by its newest answer, which gives the defaults if it is rejected."""
-    newest = last_per_key(answers.dropna(subset=SONG), SONG, ANSWER_ORDER)
+    newest = last_per_key(answers.where(not_null(*SONG)), SONG, ANSWER_ORDER)
     return read_answers(newest).select(*SONG, *SCORES)
 
 
 def newest_accepted_scores(answers: DataFrame) -> DataFrame:
     """Each song's scores by its newest accepted answer, as rows for the feature table."""
-    accepted = read_answers(answers.dropna(subset=SONG)).where("accepted")
+    accepted = read_answers(answers.where(not_null(*SONG))).where("accepted")
     newest = last_per_key(accepted.select(*SONG, *SCORES, *ANSWER_ORDER), SONG, ANSWER_ORDER)
     return newest.select(*SONG, *SCORES, F.col("answered_at").alias("scored_at"))
 

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import is_true, or_zero
+from tunelens.functions.columns import is_true, not_null, or_zero
 from tunelens.functions.times import utc_date
 from tunelens.plans.scoring import scorers
 from tunelens.plans.scoring.answers import read_answers
@@ -35,7 +35,7 @@ def configured_model() -> ChatModelScorer | None:
 
 def played_songs(tracks: DataFrame) -> DataFrame:
     """Each song that has both names, with its ``plays``."""
-    return tracks.dropna(subset=SONG).groupBy(*SONG).agg(F.count("*").alias("plays"))
+    return tracks.where(not_null(*SONG)).groupBy(*SONG).agg(F.count("*").alias("plays"))
 
 
 def daily_demand(tracks: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def daily_demand(tracks: DataFrame) -> DataFrame:
     Only a new song needs a model call. ``saved_share`` is the part of the calls that this spares,
     compared with asking at every play.
     """
-    plays = tracks.dropna(subset=[*SONG, "played_at"])
+    plays = tracks.where(not_null(*SONG, "played_at"))
     song_days = plays.groupBy(*SONG, utc_date("played_at").alias("day")).count()
     # The calendar bounds a song's rows in this window.
     is_new = F.col("day") == F.min("day").over(Window.partitionBy(*SONG))

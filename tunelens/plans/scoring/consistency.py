@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.mood import mood_label
 from tunelens.functions.scores import finite, has_default_scores
 from tunelens.operators.as_of import join_as_of
@@ -20,7 +21,7 @@ def valence_spread(tracks: DataFrame) -> DataFrame:
     The median is exact, yet no song's values are gathered: plays are counted per distinct value,
     and a running count finds the one or two values in the middle.
     """
-    scored = tracks.dropna(subset=SONG).where(finite("valence").isNotNull() & ~has_default_scores())
+    scored = tracks.where(not_null(*SONG) & finite("valence").isNotNull() & ~has_default_scores())
     values = materialize(scored.groupBy(*SONG, "valence").agg(F.count("*").alias("times")))
     songs = values.groupBy(*SONG).agg(F.sum("times").alias("plays")).where(F.col("plays") >= 2)
     counted = SlicedWindow.over(values, SONG, ["valence"]).running(sums={"up_to": "times"}).rows
@@ -45,9 +46,9 @@ def with_answer_of_the_time(tracks: DataFrame, answers: DataFrame) -> DataFrame:
     ``drift`` is the stored valence less the answer's. Later answers are never used, so this shows
     what the producer could have known, for instance when it fell back on the defaults.
     """
-    accepted = read_answers(answers.dropna(subset=SONG)).where("accepted")
+    accepted = read_answers(answers.where(not_null(*SONG))).where("accepted")
     offered = accepted.select(*SONG, *ANSWER_ORDER, F.col("valence").alias("answer_valence"))
     versions = materialize(last_per_key(offered, [*SONG, "answered_at"], ["answer_id"]))
-    plays = tracks.dropna(subset=[*SONG, "played_at"]).select("id", "played_at", *SONG, "valence")
+    plays = tracks.where(not_null(*SONG, "played_at")).select("id", "played_at", *SONG, "valence")
     joined = join_as_of(plays, versions, SONG, "played_at", "id", ANSWER_ORDER)
     return joined.withColumn("drift", finite("valence") - finite("answer_valence"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import is_true
+from tunelens.functions.columns import is_true, not_null
 from tunelens.functions.scores import lacks_a_score, mood_point, out_of_range, scores_or_defaults
 from tunelens.operators.joins import lookup
 from tunelens.operators.ranking import last_per_key
@@ -16,7 +16,7 @@ FEATURE_ROW = record(SONG_FEATURES, action=TEXT)
 
 def with_scores(plays: DataFrame, scores: DataFrame) -> DataFrame:
     """Add ``matched`` and the song's scores, or the defaults. ``scores`` has one row per song."""
-    known = scores.dropna(subset=SONG).select(*SONG, F.lit(True).alias("matched"), *SCORES)
+    known = scores.where(not_null(*SONG)).select(*SONG, F.lit(True).alias("matched"), *SCORES)
     joined = lookup(plays, known, SONG).withColumn("matched", is_true("matched"))
     return joined.withColumns(scores_or_defaults(F.col("matched")))
 

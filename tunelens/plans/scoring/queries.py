@@ -70,8 +70,8 @@ def build_scoring_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_with_song_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every playing poll with its song's stored scores, or the defaults, and its mood."""
-    findings = events.player_findings(read_table(spark, data_dir, "player_polls"))
-    playing = findings.where(events.is_event()).select(*events.POLL, *SONG).distinct()
+    polls = read_table(spark, data_dir, "player_polls")
+    playing = events.current_events(polls, [*events.POLL, *SONG])
     scored = with_scores(playing, read_table(spark, data_dir, "song_features"))
     return scored.withColumn("mood_label", mood_label())
 

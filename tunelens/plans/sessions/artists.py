@@ -6,6 +6,7 @@ Null counts as one artist.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.mood import LOWEST_MOOD, MOOD_THRESHOLDS, mood_label
 from tunelens.functions.times import MINUTE, utc_text
 from tunelens.operators.sessions import PLAY_ORDER, SESSION_GAP, sessionize
@@ -31,7 +32,7 @@ def flag_session_starts(tracks: DataFrame) -> DataFrame:
 def assign_session_ids(tracks: DataFrame) -> DataFrame:
     """Give every dated play the id and number of its session, and its own number within it."""
     plays = tracks.select("id", "artist", "played_at")
-    numbered = sessionize(plays.dropna(subset="played_at"), ["artist"]).select(
+    numbered = sessionize(plays.where(not_null("played_at")), ["artist"]).select(
         *plays.columns, utc_text("session_start").alias("session_id"), "session_no", "play_no"
     )
     undated = plays.where(F.col("played_at").isNull())
@@ -40,7 +41,7 @@ def assign_session_ids(tracks: DataFrame) -> DataFrame:
 
 def summarize_artist_sessions(tracks: DataFrame) -> DataFrame:
     """One row per artist session: its span, plays, listeners, mean valence and commonest mood."""
-    plays = sessionize(tracks.dropna(subset="played_at"), ["artist"])
+    plays = sessionize(tracks.where(not_null("played_at")), ["artist"])
     sessions = plays.withColumn("mood_label", mood_label()).groupBy("artist", "session_start")
     return sessions.agg(
         F.max("played_at").alias("session_end"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import ColumnOrName, as_column, differs
+from tunelens.functions.columns import ColumnOrName, as_column, differs, not_null
 from tunelens.functions.mood import mood_label, mood_zone
 from tunelens.operators.sessions import PLAY_ORDER, opens_session, sessionize
 from tunelens.operators.sliced_window import SlicedWindow
@@ -11,13 +11,13 @@ from tunelens.operators.sliced_window import SlicedWindow
 
 def listener_timelines(tracks: DataFrame) -> SlicedWindow:
     """Each listener's dated plays in time order."""
-    plays = tracks.dropna(subset=["listener", "played_at"])
+    plays = tracks.where(not_null("listener", "played_at"))
     return SlicedWindow.over(plays, ["listener"], PLAY_ORDER)
 
 
 def plays_in_sessions(tracks: DataFrame) -> DataFrame:
     """The dated plays of known listeners, each with its listening session."""
-    return sessionize(tracks.dropna(subset=["listener", "played_at"]), ["listener"])
+    return sessionize(tracks.where(not_null("listener", "played_at")), ["listener"])
 
 
 def count_steps(tracks: DataFrame, value: ColumnOrName, changes_only: bool = False) -> DataFrame:
@@ -74,7 +74,7 @@ def zone_streaks(tracks: DataFrame) -> DataFrame:
     )
     longest_then_earliest = F.struct("streak.longest", -F.col("streak_no"))
     return (
-        plays.dropna(subset="zone")
+        plays.where(not_null("zone"))
         .groupBy("listener", "zone", "streak_no")
         .agg(streak.alias("streak"))
         .groupBy("listener", "zone")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.times import utc_date
 from tunelens.operators.ranking import first_per_key
 from tunelens.operators.sliced_window import number_rows
@@ -58,9 +59,9 @@ def missing_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     One aggregation both removes resent messages and finds the stored plays: a stored row has no
     message id, so it comes first among the copies of its play.
     """
-    logged = plays.dropna(subset="played_at")
+    logged = plays.where(not_null("played_at"))
     # The calendar bounds this broadcast. It keeps the rest of the history out of the shuffle.
     logged_days = F.broadcast(logged.select(utc_date("played_at").alias("day")).distinct())
     stored = tracks.join(logged_days, utc_date("played_at") == F.col("day"), "left_semi")
     both = logged.unionByName(stored.select(*PLAY_IDENTITY), allowMissingColumns=True)
-    return first_per_key(both, PLAY_IDENTITY, ["message_id"]).dropna(subset="message_id")
+    return first_per_key(both, PLAY_IDENTITY, ["message_id"]).where(not_null("message_id"))

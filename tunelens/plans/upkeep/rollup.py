@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.mood import mood_label
 from tunelens.functions.scores import finite
 from tunelens.functions.times import utc_date
@@ -22,7 +23,7 @@ LEAST_INCREMENTS = 3
 
 def roll_up(plays: DataFrame) -> DataFrame:
     """The totals of the dated plays in each group."""
-    groups = plays.dropna(subset="played_at").groupBy(
+    groups = plays.where(not_null("played_at")).groupBy(
         utc_date("played_at").alias("day"), "artist", mood_label().alias("mood_label")
     )
     return groups.agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.text import strip
 from tunelens.operators.joins import lookup
 
@@ -16,7 +17,7 @@ def artist_variants(tracks: DataFrame) -> DataFrame:
     Spellings of a name differ in case, in Unicode form or in white space at the ends. The usual
     one has the most plays, and among equals it is the least by code point.
     """
-    spellings = tracks.dropna(subset="artist").groupBy("artist").agg(F.count("*").alias("plays"))
+    spellings = tracks.where(not_null("artist")).groupBy("artist").agg(F.count("*").alias("plays"))
     named = spellings.withColumn("name", F.collate(strip("artist"), SAME_NAME))
     usual = named.groupBy("name").agg(
         F.min_by("artist", F.struct(-F.col("plays"), "artist")).alias("usual_artist"),

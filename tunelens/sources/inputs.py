@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelens.schemas import INPUT_TABLES
+from tunelens.functions.columns import not_null
+from tunelens.schemas import INPUT_TABLES, POLL_TABLES
 from tunelens.sources.files import FileSystem
 
 # Landed files may lie in subfolders of any name, which add no columns.
@@ -14,14 +15,18 @@ _FILE_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC"}
 ROW_GROUP_BYTES = 128 * 2**20
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder. It may be one Parquet file or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    """Where a table lies in a data folder. It may be one file or a folder of them."""
+    return f"{data_dir.rstrip('/')}/{name}.{file_format}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables of a data folder."""
-    return read_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    """One of the input tables of a data folder. Polls may instead lie there as ``NAME.json``."""
+    location, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    if name in POLL_TABLES and not FileSystem(spark, location).exists(location):
+        landed = read_files(spark, table_path(data_dir, name, "json"), schema, "json")
+        return landed.where(not_null("listener", "poll_ts"))
+    return read_files(spark, location, schema)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,14 +1,14 @@
 """The play log, to which the producer publishes and from which the consumers read.
 
 A log is a Kafka topic or a folder of Parquet files. Both show their messages in the layout of
-``schemas.PLAY_MESSAGES``, and both take messages as ``listener``, ``played_at`` and ``value``.
+``schemas.PLAY_MESSAGES``.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,9 +32,13 @@ class PlayLog(Protocol):
         """The messages from the earliest on, in batches of at most that many files or offsets."""
 
     def publish(
-        self, messages: DataFrame, delivery: str | None = None, tie_breakers: Sequence[str] = ()
+        self,
+        plays: DataFrame,
+        value: Column,
+        delivery: str | None = None,
+        tie_breakers: Sequence[str] = (),
     ) -> None:
-        """Append messages, keyed by listener and in order of ``played_at`` for each.
+        """Append each play's ``value``, keyed by ``listener`` and in order of ``played_at``.
 
         ``delivery`` is a unique name by which a log may recognise a retry of the last call.
         """
@@ -74,12 +78,16 @@ class FolderLog:
         return spread_if_small(stream, batches.root)
 
     def publish(
-        self, messages: DataFrame, delivery: str | None = None, tie_breakers: Sequence[str] = ()
+        self,
+        plays: DataFrame,
+        value: Column,
+        delivery: str | None = None,
+        tie_breakers: Sequence[str] = (),
     ) -> None:
         """Append the messages in time order, numbered on from the highest offset."""
         if delivery and self._table.ends_with(delivery):
             return
-        numbered = number_rows(messages, ["played_at", "listener", *tie_breakers], "_number")
+        numbered = number_rows(plays, ["played_at", "listener", *tie_breakers], "_number")
         offset = F.col("_number") + self._table.highest("log_offset")
         placed = numbered.withColumns(
             {
@@ -87,6 +95,7 @@ class FolderLog:
                 "log_partition": F.lit(0),
                 "log_offset": offset,
                 "appended_at": F.coalesce("played_at", F.current_timestamp()),
+                "value": value,
             }
         )
         self._table.append(placed, mark=delivery)
@@ -121,11 +130,15 @@ class KafkaLog:
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
     def publish(
-        self, messages: DataFrame, delivery: str | None = None, tie_breakers: Sequence[str] = ()
+        self,
+        plays: DataFrame,
+        value: Column,
+        delivery: str | None = None,
+        tie_breakers: Sequence[str] = (),
     ) -> None:
         """Send the messages. Kafka cannot recognise a retried delivery."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
-        to_kafka_records(messages, tie_breakers).write.save(format="kafka", **options)
+        to_kafka_records(plays, value, tie_breakers).write.save(format="kafka", **options)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -141,7 +154,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+def to_kafka_records(
+    plays: DataFrame, value: Column, tie_breakers: Sequence[str] = ()
+) -> DataFrame:
     """Rows for Spark's Kafka sink. Kafka keeps a key's order only if one sender has that key."""
-    ordered = messages.repartition("listener").sortWithinPartitions("played_at", *tie_breakers)
-    return ordered.select(F.col("listener").cast("string").alias("key"), "value")
+    ordered = plays.repartition("listener").sortWithinPartitions("played_at", *tie_breakers)
+    return ordered.select(F.col("listener").cast("string").alias("key"), value.alias("value"))

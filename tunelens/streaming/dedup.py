@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.times import interval_text
 from tunelens.operators.ranking import first_per_key
 from tunelens.plans.messages.codec import decode_messages
@@ -41,7 +42,7 @@ class Deduplicator(TableJob):
         self._memory = memory
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        plays = decode_messages(messages, only=UNIQUE_PLAY.names).dropna(subset="played_at")
+        plays = decode_messages(messages, only=UNIQUE_PLAY.names).where(not_null("played_at"))
         if self._memory is None:
             return {"plays": self.each_batch(_first_sightings(plays), self.table.append, "update")}
         recent = plays.withWatermark("appended_at", interval_text(self._memory))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.mood import mood_label
 from tunelens.functions.scores import finite
 from tunelens.functions.times import HOUR, interval_text, utc_date
@@ -139,7 +140,7 @@ class LiveLatestPlays(TableJob):
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         plays = decode_messages(messages, only=[*SONG, "valence"])
         cards = plays.withColumn("mood_label", mood_label()).select(*self.CARD.names)
-        usable = cards.dropna(subset=["listener", "played_at"])
+        usable = cards.where(not_null("listener", "played_at"))
         return {"cards": self.each_batch(usable, self._upsert)}
 
     def _upsert(self, cards: DataFrame, batch_id: int) -> None:
@@ -171,7 +172,7 @@ class LiveMoodWindows(TableJob):
         self.late = AppendTable(spark, f"{self.home}/late", LATE_MESSAGE)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        plays = decode_messages(messages, only=["valence", "energy"]).dropna(subset="played_at")
+        plays = decode_messages(messages, only=["valence", "energy"]).where(not_null("played_at"))
         window = F.window("played_at", interval_text(self.WIDTH), interval_text(self.STEP))
         windows = plays.groupBy(window).agg(
             F.count_if(~is_late()).alias("plays"),

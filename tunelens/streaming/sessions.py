@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunelens.functions.columns import not_null
 from tunelens.functions.scores import finite
 from tunelens.functions.times import DAY, gap_exceeds, utc_date, utc_text
 from tunelens.operators.joins import lookup
@@ -46,7 +47,7 @@ class LiveSessionTable(StreamJob):
         self.table = PartitionedTable(spark, f"{self.home}/sessions", schema, partition)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        plays = decode_messages(messages, only=["artist", "valence"]).dropna(subset="played_at")
+        plays = decode_messages(messages, only=["artist", "valence"]).where(not_null("played_at"))
         return {"sessions": self.each_batch(plays["artist", "played_at", "valence"], self._extend)}
 
     def result(self) -> DataFrame:

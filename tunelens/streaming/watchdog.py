@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tunelens.functions.columns import is_true
+from tunelens.functions.columns import is_true, not_null
 from tunelens.functions.times import interval_text
 from tunelens.plans.polls.activity import LONGEST_SILENCE
 from tunelens.plans.polls.events import POLL
@@ -38,7 +38,7 @@ class PollerWatchdog(TableJob):
         self._patience = patience
 
     def writers(self, player_polls: DataFrame) -> dict[str, DataStreamWriter]:
-        polls = player_polls.dropna(subset=POLL).select(*POLL, "is_playing")
+        polls = player_polls.where(not_null(*POLL)).select(*POLL, "is_playing")
         runs = polls.withWatermark("poll_ts", interval_text(self._patience)).groupBy(
             "listener", F.session_window("poll_ts", interval_text(LONGEST_SILENCE))
         )
