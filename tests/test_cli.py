@@ -65,8 +65,11 @@ def test_the_dashboard_reads_plain_parquet_too(spark, rough_dir, tmp_path):
     assert_same_rows(overview, expected_rows("refresh_dashboard", rough_dir))
 
 
-def test_the_published_panels_are_shown_with_their_headings(rough_dir, capsys):
-    main(["dashboard", "--plays", table_path(rough_dir, "tracks")])
+@pytest.mark.parametrize("command", [["dashboard"], ["live", "dashboard", "--once"]])
+def test_the_published_panels_are_shown_with_headings(rough_dir, capsys, monkeypatch, command):
+    monkeypatch.setenv("TUNELENS_PLAYS", table_path(rough_dir, "tracks"))
+    monkeypatch.setenv("TUNELENS_LOG", table_path(rough_dir, "play_messages"))
+    main(command)
     main(["show"])
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("Last played", "Time (IST)", "Mean energy"))

@@ -75,6 +75,13 @@ def test_mood_clusters_are_tight_and_numbered_by_valence(spark, request, folder,
     assert sum(distances**2) <= most_left * ((places - places.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("levels, clusters", [([0.5], [1]), ([0.9, 0.1, 0.9], [2, 1, 2])])
+def test_with_few_distinct_songs_each_is_a_cluster(spark, levels, clusters):
+    songs = [song(str(n), level) for n, level in enumerate(levels)]
+    found = mood_clusters.cluster_songs(frame(spark, "song_features", songs))
+    assert [cluster for _, cluster in values(found, "track_name", "cluster")] == clusters
+
+
 @pytest.mark.parametrize("rare_levels", [[], [0.75], [0.51, 0.52, 0.53, 1.0]])
 def test_no_cluster_stays_empty_beside_a_heap_of_equal_songs(spark, rare_levels):
     songs = [song(str(n), level) for n, level in enumerate([0.5] * 200 + rare_levels)]

@@ -23,13 +23,8 @@ def test_only_a_gap_above_thirty_minutes_opens_a_session(spark):
 def test_all_dated_plays_of_a_session_are_numbered(spark):
     tracks = frame(spark, "tracks", [play(n, time) for n, time in enumerate(TIMES)])
     numbers = values(artists.assign_session_ids(tracks), "id", "session_no", "play_no")
-    assert [row[1:] for row in numbers] == [(None, None)] * 2 + [
-        (1, 1),
-        (1, 2),
-        (1, 3),
-        (1, 4),
-        (2, 1),
-    ]
+    assert numbers[:2] == [(0, None, None), (1, None, None)]
+    assert numbers[2:] == [(2, 1, 1), (3, 1, 2), (4, 1, 3), (5, 1, 4), (6, 2, 1)]
 
 
 def test_of_equally_common_moods_the_alphabetically_last_dominates(spark):
@@ -44,3 +39,10 @@ def test_a_streak_outlasts_a_pause_and_the_earliest_longest_one_is_reported(spar
     tracks = frame(spark, "tracks", [play(n, n * 9000, valence=v) for n, v in enumerate(valences)])
     streaks = values(listening.zone_streaks(tracks), "zone", "streaks", "longest", "ended_at")
     assert streaks == [("happy", 2, 2, at(9000)), ("sad", 1, 1, at(45_000))]
+
+
+def test_sessions_can_follow_the_listener_instead_of_the_artist(spark):
+    tracks = frame(spark, "tracks", [play(1, 0, artist="One"), play(2, 60, artist="Other")])
+    assert values(artists.flag_session_starts(tracks), "new_session") == [1, 1]
+    assert values(artists.flag_session_starts(tracks, "listener"), "new_session") == [0, 1]
+    assert values(artists.assign_session_ids(tracks, "listener"), "play_no") == [1, 2]

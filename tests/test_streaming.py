@@ -33,6 +33,7 @@ from tunelens.sources.sql_table import Database, SqlPlaysTable, in_process_url
 from tunelens.sources.tables import AppendTable
 from tunelens.sql_specs import sql_spec
 from tunelens.streaming import consumer, queries, reports, sessions
+from tunelens.streaming.dashboard import LiveDashboard
 from tunelens.streaming.dedup import UNIQUE_PLAY, Deduplicator
 from tunelens.streaming.producer import LiveProducer, RepeatDropper
 from tunelens.streaming.watchdog import PollerWatchdog
@@ -108,6 +109,7 @@ def in_time_order(rows, column, count=3):
         (reports.LivePeakHours, "stream_peak_hours"),
         (reports.LiveLatestPlays, "stream_latest_plays"),
         (reports.LiveMoodWindows, "stream_mood_windows"),
+        (LiveDashboard, "stream_dashboard"),
         (sessions.LiveSessionTable, "stream_session_summary"),
         (consumer.ValidatingConsumer, "consume_plays_validated"),
     ],

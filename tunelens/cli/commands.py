@@ -24,6 +24,7 @@ from tunelens.sources.log import open_log
 from tunelens.sources.sql_table import SqlPlaysTable
 from tunelens.streaming import reports, sessions
 from tunelens.streaming.consumer import PlaysTable, SqlConsumer, ValidatingConsumer
+from tunelens.streaming.dashboard import LiveDashboard
 from tunelens.streaming.dedup import Deduplicator
 from tunelens.streaming.end_to_end import run_all_stages
 from tunelens.streaming.job import StreamJob
@@ -38,6 +39,7 @@ JDBC_SCHEME = "jdbc:"
 LIVE_JOBS: dict[str, Callable[[SparkSession, str], StreamJob]] = {
     "validate": ValidatingConsumer,
     "dedup": Deduplicator,
+    "dashboard": LiveDashboard,
     "top-artists": reports.LiveTopArtists,
     "mood-distribution": reports.LiveMoodDistribution,
     "peak-hours": reports.LivePeakHours,

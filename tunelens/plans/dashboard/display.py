@@ -69,11 +69,12 @@ LAYOUTS = {
 
 
 def titled_panels(dashboard: Dashboard) -> dict[str, DataFrame]:
-    """All panels of the newest refresh by their titles, each ready to print."""
+    """The panels of the newest version by their titles, each ready to print."""
     version = dashboard.version()
     return {
         layout.title: _laid_out(dashboard.panel(name, version), layout)
         for name, layout in LAYOUTS.items()
+        if dashboard.has_panel(name, version)
     }
 
 

@@ -121,6 +121,11 @@ def headline_totals(tracks: DataFrame) -> DataFrame:
         F.avg("valence").alias("avg_valence"),
         F.avg("energy").alias("avg_energy"),
     )
+    return with_mean_texts(totals)
+
+
+def with_mean_texts(totals: DataFrame) -> DataFrame:
+    """Add the two means of the totals as the dashboard shows them."""
     return totals.withColumns(
         {"valence_text": two_decimals("avg_valence"), "energy_text": two_decimals("avg_energy")}
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.plans.dashboard import listeners, panels, sketches, trends
-from tunelens.plans.dashboard.refresh import OVERVIEW, Dashboard
+from tunelens.plans.dashboard.refresh import Dashboard
+from tunelens.plans.dashboard.summary import OVERVIEW
 from tunelens.session import new_workspace
 from tunelens.sources.inputs import read_table
 from tunelens.sources.tables import SnapshotTable

@@ -1,102 +1,54 @@
 """Publishing all panels together, so that a reader never mixes two states of the plays table."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tunelens.functions.columns import ColumnOrName, as_column
-from tunelens.plans.dashboard import panels
-from tunelens.session import cached, run_together
+from tunelens.plans.dashboard.panels import curve_points
+from tunelens.plans.dashboard.summary import Summary
+from tunelens.session import run_together
 from tunelens.sources.tables import NumberedFolders
 
-# Published beside the panels: one line for each thing that they show, with the plays behind it.
-OVERVIEW = "overview"
-
 
 class Dashboard:
     """The published panels, as Parquet folders ``location/version=N/<panel>``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self.versions = NumberedFolders(spark, location, "version")
         self._spark = spark
-        self._versions = NumberedFolders(spark, location, "version")
 
     def refresh(self, tracks: DataFrame) -> None:
-        """Compute every panel and replace the previous ones in a single step.
+        """Compute all seven panels and publish them.
 
         ``tracks`` has to give the same rows each time that it is read. A frame over files does,
         because it keeps the list of files that it found when it was made.
         """
-        with (
-            cached(panels.newest_plays(tracks, panels.RECENT_PLAYS)) as newest,
-            cached(panels.leading_artists(panels.plays_by_artist(tracks))) as artists,
-            cached(panels.plays_by_mood(tracks)) as moods,
-            cached(panels.plays_by_hour(tracks)) as hours,
-            cached(panels.headline_totals(tracks)) as totals,
-        ):
-            outputs = {
-                "mood_curve": panels.curve_points(tracks),
-                "latest_play": panels.last_played_card(newest),
-                "top_artists": panels.artist_chart(artists),
-                "mood_distribution": panels.mood_chart(moods),
-                "peak_hours": hours.orderBy(F.asc_nulls_last("hour")),
-                "recent_tracks": panels.recent_plays_table(newest),
-                "overall_stats": totals,
-                OVERVIEW: _overview(newest, artists, moods, hours, totals),
-            }
-            self._versions.commit(partial(self._write, outputs))
-        self._versions.prune()
+        with Summary.of(tracks).cached() as summary:
+            self.publish(summary.panels(curve_points(tracks)))
+
+    def publish(self, panels: Mapping[str, DataFrame], version: int | None = None) -> None:
+        """Replace the previous panels in a single step. A given version is published only once."""
+
+        def write(draft: str) -> None:
+            writes = (partial(panels[name].write.parquet, f"{draft}/{name}") for name in panels)
+            run_together(self._spark, *writes)
+
+        self.versions.commit(write, version)
+        self.versions.prune()
 
     def version(self) -> int:
-        """The number of the newest refresh."""
-        version = self._versions.newest()
+        """The number of the newest version."""
+        version = self.versions.newest()
         if version is None:
-            raise FileNotFoundError(f"no dashboard has been published at {self._versions.root}")
+            raise FileNotFoundError(f"no dashboard has been published at {self.versions.root}")
         return version
 
+    def has_panel(self, name: str, version: int) -> bool:
+        """Whether that version was published with that panel."""
+        return self.versions.files.exists(f"{self.versions.path(version)}/{name}")
+
     def panel(self, name: str, version: int | None = None) -> DataFrame:
-        """A panel, or the overview, of the given refresh; by default of the newest."""
-        folder = self._versions.path(self.version() if version is None else version)
+        """A panel, or the overview, of the given version; by default of the newest."""
+        folder = self.versions.path(self.version() if version is None else version)
         return self._spark.read.parquet(f"{folder}/{name}")
-
-    def _write(self, outputs: Mapping[str, DataFrame], folder: str) -> None:
-        writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in outputs.items())
-        run_together(self._spark, *writes)
-
-
-def _overview(
-    newest: DataFrame, artists: DataFrame, moods: DataFrame, hours: DataFrame, totals: DataFrame
-) -> DataFrame:
-    one, unnamed = F.lit(1), F.lit(None)
-    hour_position = F.row_number().over(Window.orderBy(F.asc_nulls_last("hour")))
-    latest = newest.where(F.col("position") == 1)
-    lines = [
-        _lines("latest_play", latest, "position", "track_name", one, "valence"),
-        _lines("mood_curve", totals, one, unnamed, "total_tracks", "avg_valence"),
-        _lines("top_artists", artists, "position", "artist", "plays", "avg_valence"),
-        _lines(
-            "mood_distribution", moods, panels.mood_position(), "mood_label", "plays", "avg_valence"
-        ),
-        _lines("peak_hours", hours, hour_position, "hour", "plays", "avg_mood"),
-        _lines("recent_tracks", newest, "position", "track_name", one, "valence"),
-        _lines("overall_stats", totals, one, unnamed, "total_tracks", "avg_valence"),
-    ]
-    return reduce(DataFrame.unionByName, lines)
-
-
-def _lines(
-    panel: str,
-    rows: DataFrame,
-    position: ColumnOrName,
-    label: ColumnOrName,
-    plays: ColumnOrName,
-    avg_valence: str,
-) -> DataFrame:
-    return rows.select(
-        F.lit(panel).alias("panel"),
-        as_column(position).alias("position"),
-        as_column(label).cast("string").alias("label"),
-        as_column(plays).cast("bigint").alias("plays"),
-        F.col(avg_valence).alias("avg_valence"),
-    )

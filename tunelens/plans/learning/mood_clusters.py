@@ -40,7 +40,8 @@ def _fit(points: DataFrame, groups: int) -> tuple[list[Point], dict[int, Point]]
     if points.isEmpty():
         return [[0.0] * len(SCORES)], {}
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=groups, seed=0, tol=1e-3).fit(vectors)
+    # Spark's block solver fails if there are fewer distinct points than groups.
+    model = KMeans(k=groups, seed=0, tol=1e-3, solver="row").fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     means = _member_means(points, centres)
     while len(means) < groups:

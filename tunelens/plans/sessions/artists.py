@@ -1,6 +1,7 @@
 """Artist sessions: stretches of time in which somebody or other keeps playing an artist.
 
-Null counts as one artist.
+Null counts as one artist. Where a function takes a ``key``, another column, such as the listener,
+can stand in for the artist.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +14,14 @@ from tunelens.operators.sessions import PLAY_ORDER, SESSION_GAP, sessionize
 from tunelens.operators.sliced_window import SlicedWindow
 
 
-def flag_session_starts(tracks: DataFrame) -> DataFrame:
+def flag_session_starts(tracks: DataFrame, key: str = "artist") -> DataFrame:
     """Each play's gap to its artist's previous one. Only a play that opens a session has an id."""
-    plays = SlicedWindow.over(tracks, ["artist"], PLAY_ORDER).lag(prev_played_at="played_at").rows
+    plays = SlicedWindow.over(tracks, [key], PLAY_ORDER).lag(prev_played_at="played_at").rows
     gap = (F.unix_seconds("played_at") - F.unix_seconds("prev_played_at")) / MINUTE.total_seconds()
     opens = F.coalesce(gap > SESSION_GAP / MINUTE, F.lit(True))
     return plays.select(
         "id",
-        "artist",
+        key,
         "played_at",
         "prev_played_at",
         gap.alias("gap_minutes"),
@@ -29,10 +30,10 @@ def flag_session_starts(tracks: DataFrame) -> DataFrame:
     )
 
 
-def assign_session_ids(tracks: DataFrame) -> DataFrame:
+def assign_session_ids(tracks: DataFrame, key: str = "artist") -> DataFrame:
     """Give every dated play the id and number of its session, and its own number within it."""
-    plays = tracks.select("id", "artist", "played_at")
-    numbered = sessionize(plays.where(not_null("played_at")), ["artist"]).select(
+    plays = tracks.select("id", key, "played_at")
+    numbered = sessionize(plays.where(not_null("played_at")), [key]).select(
         *plays.columns, utc_text("session_start").alias("session_id"), "session_no", "play_no"
     )
     undated = plays.where(F.col("played_at").isNull())

@@ -94,6 +94,7 @@ class FolderLog:
                 "message_id": offset,
                 "log_partition": F.lit(0),
                 "log_offset": offset,
+                # With the time of its play, a backfilled message does not count as late.
                 "appended_at": F.coalesce("played_at", F.current_timestamp()),
                 "value": value,
             }

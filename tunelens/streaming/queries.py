@@ -25,6 +25,7 @@ from tunelens.sources.sql_table import SqlPlaysTable
 from tunelens.sources.tables import AppendTable
 from tunelens.streaming import consumer, reports, sessions
 from tunelens.streaming.backfill import Backfill
+from tunelens.streaming.dashboard import LiveDashboard
 from tunelens.streaming.dedup import Deduplicator
 from tunelens.streaming.end_to_end import run_all_stages
 from tunelens.streaming.job import StreamJob
@@ -146,6 +147,11 @@ def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(job, data_dir).result()
 
 
+def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview of the live dashboard, which adds each batch to what it has already summed."""
+    return _over_log(LiveDashboard(spark, new_workspace(spark, "dashboard")), data_dir).result()
+
+
 def stream_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top eight artists at the end of the log."""
     job = reports.LiveTopArtists(spark, new_workspace(spark, "top-artists"))
