@@ -345,6 +345,20 @@ def test_after_a_lost_checkpoint_a_replay_doubles_nothing_and_the_consumer_goes_
     assert values(table.read(), "message_id") == [1, 2, 3]
 
 
+def test_a_job_does_not_start_on_tables_that_have_no_checkpoint(spark, log, home):
+    job = reports.LivePeakHours(spark, home)
+    job.table.replace(job.result())
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        job.catch_up(log.deliver([message(1)]))
+
+
+@pytest.mark.parametrize("job", [reports.LivePeakHours, reports.LiveTopArtists])
+def test_a_job_leaves_the_session_settings_as_they_were(spark, log, home, job):
+    before = spark.conf.getAll
+    job(spark, home).catch_up(log.stream())
+    assert spark.conf.getAll == before
+
+
 def test_the_recovery_drill_really_repeats_a_stored_batch(spark, log, home):
     table = AppendTable(spark, f"{home}/plays", consumer.LOGGED_PLAY)
     drill = consumer.RecoveryDrill(spark, home, table.append)

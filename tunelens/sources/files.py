@@ -16,6 +16,10 @@ class FileSystem:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._path(location))
 
+    def any_matches(self, pattern: str) -> bool:
+        """Whether any file or folder matches a pattern with wildcards."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def is_file(self, location: str) -> bool:
         """Whether there is a file, not a folder, of that name."""
         return self._system.isFile(self._path(location))

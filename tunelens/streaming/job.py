@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tunelens.functions.times import interval_text
 from tunelens.plans.messages.intake import TRIGGER_INTERVAL
 from tunelens.session import cached, is_local
+from tunelens.sources.files import FileSystem
 from tunelens.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ STATE_ON_DISK = {
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_NUMBERED_FOLDERS = ("version=*", "*/version=*", "*/batch=*")
 _ANY_NUMBER = 2**31 - 1
 
 
@@ -53,6 +55,7 @@ class StreamJob(ABC):
         self, *streams: DataFrame, every: timedelta | None = TRIGGER_INTERVAL
     ) -> list[StreamingQuery]:
         """Start the job. With ``every=None`` it takes what has arrived so far and then ends."""
+        self._refuse_orphaned_tables()
         trigger = (
             {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
         )
@@ -98,6 +101,14 @@ class StreamJob(ABC):
 
         return stream.writeStream.outputMode(mode).foreachBatch(process)
 
+    def _refuse_orphaned_tables(self) -> None:
+        """A new checkpoint counts from 0 again, so its batches would pass for stored ones."""
+        files = FileSystem(self.spark, self.home)
+        if files.exists(f"{self.home}/checkpoints"):
+            return
+        if any(files.any_matches(f"{self.home}/{folders}") for folders in _NUMBERED_FOLDERS):
+            raise FileExistsError(f"{self.home} has tables but no checkpoint; use a new folder")
+
     def _query_settings(self) -> dict[str, str]:
         wishes = dict(self.settings)
         if is_local(self.spark):
