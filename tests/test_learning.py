@@ -12,6 +12,7 @@ from tests.support import (
     as_dicts,
     assert_same_rows,
     at,
+    expected_rows,
     frame,
     mood_points,
     play,
@@ -48,6 +49,16 @@ def test_the_name_scorer_beats_the_mean_and_can_be_loaded_again(spark, sample_di
     assert_same_rows(reloaded.predict(predicted.select(*SONG, "valence", "energy")), predicted)
 
 
+def test_estimates_for_unscored_songs_are_nearer_their_plays_than_the_defaults(spark, sample_dir):
+    estimates = as_dicts(queries.estimate_unscored_songs(spark, sample_dir))
+    unscored = expected_rows("songs_without_features", sample_dir)
+    assert values(estimates, *SONG, "plays") == values(unscored, *SONG, "plays")
+    plays = pd.DataFrame(stored_rows(sample_dir, "tracks")).merge(pd.DataFrame(estimates))
+    plays = plays[plays["valence"].between(0, 1)]
+    error = (plays["valence"] - plays["predicted_valence"]).abs().mean()
+    assert error < 0.75 * (plays["valence"] - 0.5).abs().mean()
+
+
 def test_the_name_scorer_copes_with_one_example_and_unseen_words(spark, tmp_path):
     songs = [
         song("sun", 0.25),

@@ -25,23 +25,34 @@ def matching_members(
         .groupBy(key, "blocks", F.pmod(F.xxhash64(member), F.col("blocks")).alias("block"))
         .agg(F.collect_list(member).alias("members"))
     )
-    last_block = F.col("blocks") - 1
-    as_rows = blocks.where(last_block > 0).select(
+    whole = blocks.where(F.col("blocks") == 1).select("members", "members", F.lit(True))
+    first, second = F.col("first"), F.col("second")
+    return (
+        _tiles(blocks.where(F.col("blocks") > 1), key)
+        .union(whole)
+        .select(F.explode("firsts").alias("first"), "seconds", "same_block")
+        .select("first", F.explode("seconds").alias("second"), "same_block")
+        .where(~F.col("same_block") | (first < second))
+        .select(F.least(first, second).alias("first"), F.greatest(first, second).alias("second"))
+    )
+
+
+def _tiles(blocks: DataFrame, key: str) -> DataFrame:
+    """Each block of a key with itself and with every later one, as ``firsts`` and ``seconds``."""
+    as_rows = blocks.select(
         key,
         F.col("block").alias("row"),
-        F.explode(F.sequence(F.lit(0), last_block)).alias("column"),
+        F.explode(F.sequence("block", F.col("blocks") - 1)).alias("column"),
         F.col("members").alias("firsts"),
     )
-    as_columns = as_rows.toDF(key, "column", "row", "seconds")
+    as_columns = blocks.select(
+        key,
+        F.explode(F.sequence(F.lit(0), "block")).alias("row"),
+        F.col("block").alias("column"),
+        F.col("members").alias("seconds"),
+    )
     tile = [key, "row", "column"]
     # Tiles are small but yield many rows, so Spark must not merge their partitions by size.
-    partitions = shuffle_partitions(members.sparkSession)
-    split_tiles = as_rows.repartition(partitions, *tile).join(as_columns.hint("merge"), tile)
-    whole_tiles = blocks.where(last_block == 0).select("members", "members")
-    return (
-        split_tiles.select("firsts", "seconds")
-        .union(whole_tiles)
-        .select(F.explode("firsts").alias("first"), "seconds")
-        .select("first", F.explode("seconds").alias("second"))
-        .where(F.col("first") < F.col("second"))
-    )
+    spread = as_rows.repartition(shuffle_partitions(blocks.sparkSession), *tile)
+    same_block = (F.col("row") == F.col("column")).alias("same_block")
+    return spread.join(as_columns.hint("merge"), tile).select("firsts", "seconds", same_block)

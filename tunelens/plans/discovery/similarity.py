@@ -42,13 +42,11 @@ def listeners_of_like_taste(
     is_full = F.size("panel") == panel_size
     panels = materialize(favourites.groupBy("listener").agg(panel).where(is_full))
 
-    hashed = panels.withColumn("hashes", F.transform("panel", lambda artist: F.xxhash64(artist)))
-    subsets = F.lit([list(places) for places in combinations(range(panel_size), least_shared)])
-    artists = (F.col("hashes")[F.col("places")[index]] for index in range(least_shared))
-    sign_ups = hashed.withColumn("places", F.explode(subsets)).select(
-        F.xxhash64(*artists).alias("subset"), "listener"
+    meetings = matching_members(_sign_ups(panels, panel_size, least_shared), "subset", "member")
+    # Two listeners with more in common meet under several subsets. Only the earliest counts.
+    pairs = meetings.where(~F.arrays_overlap("first.passed", "second.passed")).select(
+        F.col("first.listener").alias("first"), F.col("second.listener").alias("second")
     )
-    pairs = matching_members(sign_ups, "subset", "listener").distinct()
     for side in ("first", "second"):
         pairs = lookup(pairs, panels.toDF(side, f"{side}_panel"), [side])
     # Comparing the names themselves also rules out a collision of hashes.
@@ -57,3 +55,15 @@ def listeners_of_like_taste(
         F.col("second").alias("listener_b"),
         F.size(F.array_intersect("first_panel", "second_panel")).alias("shared_artists"),
     ).where(F.col("shared_artists") >= least_shared)
+
+
+def _sign_ups(panels: DataFrame, panel_size: int, subset_size: int) -> DataFrame:
+    """Each ``subset`` of each sorted panel, with the artists that were ``passed`` to choose it."""
+    choices = F.lit([list(places) for places in combinations(range(panel_size), subset_size)])
+    hashed = panels.withColumn("hashes", F.transform("panel", lambda artist: F.xxhash64(artist)))
+    places, hashes = F.col("places"), F.col("hashes")
+    chosen = F.array(*(hashes[places[index]] for index in range(subset_size)))
+    passed = F.array_except(F.slice(hashes, 1, F.array_max(places) + 1), chosen).alias("passed")
+    return hashed.withColumn("places", F.explode(choices)).select(
+        F.xxhash64(chosen).alias("subset"), F.struct("listener", passed).alias("member")
+    )

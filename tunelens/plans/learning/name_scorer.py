@@ -11,6 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import not_null
+from tunelens.functions.scores import DEFAULT_SCORES, out_of_range
 from tunelens.functions.text import strip
 from tunelens.plans.learning.holdout import Recency
 from tunelens.schemas import SONG
@@ -75,7 +77,7 @@ class NameScorer:
 def train_and_try(song_features: DataFrame, model_location: str) -> DataFrame:
     """Train on all but the newest songs, save the scorer, and predict those newest songs."""
     is_training = Recency(song_features, "scored_at").at_least(HELD_OUT_PERIOD)
-    labelled = song_features.where(F.col("valence").between(0, 1) & F.col("energy").between(0, 1))
+    labelled = _labelled(song_features)
     training = labelled.where(is_training)
     held_out = labelled.where(~is_training).select(*SONG, *TARGETS)
     if training.isEmpty():
@@ -85,6 +87,20 @@ def train_and_try(song_features: DataFrame, model_location: str) -> DataFrame:
     return scorer.predict(held_out)
 
 
+def estimate_scores(songs: DataFrame, song_features: DataFrame) -> DataFrame:
+    """Learn from all scored songs and predict the others. With none, the defaults have to do."""
+    unscored = songs.join(song_features, list(SONG), "left_anti")
+    labelled = _labelled(song_features)
+    if labelled.isEmpty():
+        defaults = (F.lit(DEFAULT_SCORES[target]) for target in TARGETS)
+        return unscored.withColumns(dict(zip(PREDICTIONS, defaults)))
+    return NameScorer.train(labelled).predict(unscored)
+
+
+def _labelled(song_features: DataFrame) -> DataFrame:
+    return song_features.where(not_null(*TARGETS) & ~out_of_range(*TARGETS))
+
+
 def _with_terms(songs: DataFrame) -> DataFrame:
     """Add the title's words and the artist, whose spelling is evened out, as ``terms``."""
     title = F.lower(F.coalesce("track_name", F.lit("")))

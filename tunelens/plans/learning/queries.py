@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.plans.learning import forecast, mood_clusters, name_scorer, recommender, session_end
+from tunelens.plans.scoring.asking import played_songs
 from tunelens.session import new_workspace
-from tunelens.sources.inputs import read_table
+from tunelens.sources.inputs import read_table, read_tables
 
 
 def learn_mood_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +14,12 @@ def learn_mood_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_scorer.train_and_try(features, new_workspace(spark, "name-scorer"))
 
 
+def estimate_unscored_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valence and energy for the played songs without features, guessed from their names."""
+    tracks, features = read_tables(spark, data_dir, "tracks", "song_features")
+    return name_scorer.estimate_scores(played_songs(tracks), features)
+
+
 def cluster_songs_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the songs into five mood groups learned from all four scores."""
     return mood_clusters.cluster_songs(read_table(spark, data_dir, "song_features"))
