@@ -17,8 +17,7 @@ from tests.support import (
     track,
     write_tables,
 )
-from tunelens.plans.discovery import queries
-from tunelens.plans.discovery.related import MARATHONS
+from tunelens.plans.discovery import marathons, queries
 
 
 @pytest.mark.parametrize("folder", ["rough_dir", "sample_dir"])
@@ -72,10 +71,11 @@ def one_listener_each(folder, artist_lists):
     return write_tables(folder, tracks=plays)
 
 
-@pytest.mark.parametrize("marathons", [2, MARATHONS, MARATHONS + 3])
-def test_related_artists_count_marathon_sessions_in_full(spark, tmp_path, marathons):
+@pytest.mark.parametrize("count", [1, 2, 9, marathons.MARATHON_BITS + 3])
+def test_related_artists_count_marathon_sessions_in_full(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(marathons, "BLOCK_CARDS", 150)
     dice = random.Random(0)
-    lengths = [dice.randrange(300, 500) for _ in range(marathons)] + [4] * 300
+    lengths = [dice.randrange(300, 500) for _ in range(count)] + [4] * 300
     data_dir = one_listener_each(tmp_path, [dice.sample(range(620), length) for length in lengths])
     expected = expected_rows("related_artists", data_dir)
     assert_same_rows(queries.related_artists(spark, data_dir), expected)

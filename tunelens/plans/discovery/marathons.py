@@ -1,0 +1,93 @@
+"""Relating the artists of very long sessions without listing their pairs.
+
+An account that hardly stops playing has sessions, called marathons, with nearly every artist in
+them. Each artist's ``card`` holds their marathons as a set of bits, beside their ``number`` and
+their count of ``sessions``. Two cards then tell how many marathons two artists share.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tunelens.operators.ranking import most_first, top_k
+from tunelens.schemas import LONG, record
+from tunelens.session import materialize
+from tunelens.sources.inputs import no_rows
+
+# A session with more artists than this is a marathon, as long as a 64-bit number has a bit left
+# for it. These limits shift work between two exact methods and never change a result.
+MARATHON_ARTISTS = 256
+MARATHON_BITS = 63
+# A task compares about this many cards with as many others at a time.
+BLOCK_CARDS = 2_000
+
+CARD = record(number=LONG, sessions=LONG, marathons=LONG)
+_CANDIDATE = record(first=CARD, second=CARD)
+
+
+def with_marathon_bits(appearances: DataFrame) -> DataFrame:
+    """Add ``marathon``, the session's bit or null, to rows of one ``session`` and artist each."""
+    long = appearances.groupBy("session").count().where(F.col("count") > MARATHON_ARTISTS)
+    longest = top_k(long, MARATHON_BITS, most_first("count", "session"))
+    bits = longest.select("session", F.expr("shiftleft(1L, position - 1)").alias("marathon"))
+    return appearances.join(F.broadcast(materialize(bits)), "session", "left")
+
+
+def marathon_candidates(cards: DataFrame, count: int, least_shared: int) -> DataFrame:
+    """The pairs that can make an artist's list of ``count`` although they meet in marathons only.
+
+    Among artists with the same marathons, those with the fewest sessions are the most similar to
+    anybody. So each set of marathons offers only its rarest members, and with few marathons there
+    are few offers. Tasks compare blocks of artists with blocks of offers and emit only the best.
+    """
+    askers = cards.select("card.*").where(F.bit_count("marathons") >= least_shared)
+    rows = math.ceil(askers.count() / BLOCK_CARDS)
+    if not rows:
+        return no_rows(cards.sparkSession, _CANDIDATE)
+    # One more than wanted, since the artist who asks may be among them.
+    offers = materialize(top_k(askers, count + 1, ["sessions", "number"], per=["marathons"]))
+    columns = math.ceil(offers.count() / BLOCK_CARDS)
+    asker_tiles = askers.select(*CARD.names, _own_block(rows, "row"), _each(columns, "column"))
+    offer_tiles = offers.select(*CARD.names, _each(rows, "row"), _own_block(columns, "column"))
+    tiles = asker_tiles.groupBy("row", "column").cogroup(offer_tiles.groupBy("row", "column"))
+    best = tiles.applyInArrow(_best_offers(count, least_shared), _CANDIDATE)
+    return best.select(F.least(*best.columns), F.greatest(*best.columns)).toDF(*best.columns)
+
+
+def _own_block(blocks: int, name: str) -> Column:
+    return F.pmod(F.hash("number"), F.lit(blocks)).alias(name)
+
+
+def _each(blocks: int, name: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
+
+
+def _best_offers(count: int, least_shared: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    fields = CARD.names
+
+    def choose(askers: pa.Table, offers: pa.Table) -> pa.Table:
+        # Of equal values, argmax takes the first, which is then the lowest number.
+        offers = offers.sort_by("number")
+        own = {name: askers[name].to_numpy() for name in fields}
+        other = {name: offers[name].to_numpy() for name in fields}
+        shared = np.bitwise_count(own["marathons"][:, None] & other["marathons"])
+        similarity = shared / (own["sessions"][:, None] + other["sessions"] - shared)
+        similarity[(shared < least_shared) | (own["number"][:, None] == other["number"])] = 0
+
+        every_asker = np.arange(len(askers))
+        chosen = np.zeros(similarity.shape, dtype=bool)
+        for _ in range(min(count, len(offers))):
+            best = every_asker, similarity.argmax(axis=1)
+            chosen[best] |= similarity[best] > 0
+            similarity[best] = 0
+        sides = [
+            pa.StructArray.from_arrays([side[name][index] for name in fields], fields)
+            for side, index in zip((own, other), chosen.nonzero())
+        ]
+        return pa.table(sides, names=["first", "second"])
+
+    return choose

@@ -1,8 +1,7 @@
 """Artists that are heard in the same listening sessions.
 
-Similarity is the Jaccard index of two artists' sets of sessions, and it is exact. An account that
-never stops playing has a session with nearly every artist in it, so the longest sessions, called
-marathons, are never paired up. Each artist carries them as a set of bits instead.
+Similarity is the Jaccard index of two artists' sets of sessions, and it is exact. Meetings in
+ordinary sessions are counted pair by pair. The ``marathons`` module takes care of the longest.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +12,13 @@ from tunelens.operators.joins import lookup
 from tunelens.operators.pairs import matching_members
 from tunelens.operators.ranking import most_first, top_k
 from tunelens.plans.dashboard.panels import CHART_ARTISTS
+from tunelens.plans.discovery.marathons import CARD, marathon_candidates, with_marathon_bits
 from tunelens.plans.sessions.listening import plays_in_sessions
 from tunelens.session import materialize
 
 LEAST_SHARED_SESSIONS = 2
-# How many sessions are marathons. This shifts work between two exact methods, not the result.
-MARATHONS = 6
 
-# What a pair has to know about each of its artists. Numbers rise in the order of the names.
-_CARD = ("number", "sessions", "marathons")
-_PAIR = tuple(f"{side}_{name}" for side in ("first", "second") for name in _CARD)
+_PAIR = tuple(f"{side}_{name}" for side in ("first", "second") for name in CARD.names)
 
 
 def artists_heard_together(tracks: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
@@ -31,9 +27,10 @@ def artists_heard_together(tracks: DataFrame, count: int = CHART_ARTISTS) -> Dat
     artists = _artist_cards(appearances)
     ordinary = lookup(appearances.where(F.col("marathon").isNull()), artists, ["artist"], "inner")
     meetings = matching_members(ordinary.select("session", "card"), "session", "card")
+    candidates = marathon_candidates(artists, count, LEAST_SHARED_SESSIONS)
     pairs = (
         meetings.withColumn("meetings", F.lit(1))
-        .unionByName(_marathon_candidates(artists, count).withColumn("meetings", F.lit(0)))
+        .unionByName(candidates.withColumn("meetings", F.lit(0)))
         .select("first.*", "second.*", "meetings")
         .toDF(*_PAIR, "meetings")
         .groupBy(*_PAIR)
@@ -51,36 +48,17 @@ def _appearances(tracks: DataFrame) -> DataFrame:
     plays = plays_in_sessions(tracks).where(not_null("artist"))
     heard = plays.select("listener", "session_no", "artist").distinct()
     heard = materialize(heard.select(F.struct("listener", "session_no").alias("session"), "artist"))
-    longest = top_k(heard.groupBy("session").count(), MARATHONS, most_first("count", "session"))
-    bit = F.expr("shiftleft(1, position - 1)").alias("marathon")
-    return heard.join(F.broadcast(materialize(longest.select("session", bit))), "session", "left")
+    return with_marathon_bits(heard)
 
 
 def _artist_cards(appearances: DataFrame) -> DataFrame:
-    """The ``card`` of each ``artist`` who has enough sessions to be related to anybody."""
+    """The ``card`` of each ``artist`` with enough sessions. Numbers rise with the names."""
     artists = appearances.groupBy("artist").agg(
         F.count("*").alias("sessions"), or_zero(F.bit_or("marathon")).alias("marathons")
     )
     by_name = artists.where(F.col("sessions") >= LEAST_SHARED_SESSIONS).orderBy("artist")
     numbered = by_name.withColumn("number", F.monotonically_increasing_id())
-    return materialize(numbered.select("artist", F.struct(*_CARD).alias("card")))
-
-
-def _marathon_candidates(artists: DataFrame, count: int) -> DataFrame:
-    """The pairs that can make an artist's list although they meet in marathons only.
-
-    Of the artists who share just a given set of marathons with somebody, those with the fewest
-    sessions are the most similar. So each set needs to offer only its ``count`` rarest members,
-    and one more in case the artist who asks is among them.
-    """
-    sets = [bits for bits in range(2**MARATHONS) if bits.bit_count() >= LEAST_SHARED_SESSIONS]
-    members = artists.select("card", F.explode(F.lit(sets)).alias("bits"))
-    members = members.where(F.col("card.marathons").bitwiseAND(F.col("bits")) == F.col("bits"))
-    rarest = top_k(members, count + 1, ["card.sessions", "card.number"], per=["bits"])
-    offers = members.join(F.broadcast(rarest.select("bits", F.col("card").alias("offer"))), "bits")
-    return offers.where(F.col("card") != F.col("offer")).select(
-        F.least("card", "offer").alias("first"), F.greatest("card", "offer").alias("second")
-    )
+    return materialize(numbered.select("artist", F.struct(*CARD.names).alias("card")))
 
 
 def _scored_both_ways(pairs: DataFrame) -> DataFrame:
