@@ -126,9 +126,8 @@ def test_suggestions_are_new_complete_and_better_than_the_charts(spark, request,
     chart = sorted(audience, key=lambda artist: (-audience[artist], artist))
     for listener, artists in known.items():
         unheard = [artist for artist in chart if artist not in artists]
-        assert len(
-            suggested[listener].keys() & unheard
-        ) == len(suggested[listener]) == len(unheard[:8])
+        offered = suggested[listener].keys()
+        assert len(offered & unheard) == len(offered) == len(unheard[:8])
         hits += len(later[listener].intersection(suggested[listener]))
         chart_hits += len(later[listener].intersection(unheard[:8]))
     assert len(known) < 500 or hits > 2 * chart_hits

@@ -27,12 +27,11 @@ from tunelens.schemas import LONG, TEXT, record
 def skewed(spark):
     """A third of the rows are copies at one instant, and another third share their key."""
     kind = F.col("id") % 3
+    seconds = F.when(kind == 0, 500).otherwise(F.nullifzero(F.hash("id") % 999))
     return spark.range(6000).select(
         "id",
         F.when(kind == 2, (F.col("id") % 101).cast("string")).alias("key"),
-        F.timestamp_seconds(
-            F.when(kind == 0, 500).otherwise(F.nullifzero(F.hash("id") % 999))
-        ).alias("at"),
+        F.timestamp_seconds(seconds).alias("at"),
         F.nullifzero(F.hash("id", F.lit(1)) % 7).alias("value"),
     )
 
@@ -178,9 +177,8 @@ def test_page_rank_with_a_source_and_a_dead_end(spark, monkeypatch, broadcast_li
     ranks = graph.page_rank(
         frame(spark, schema, (dict(zip(schema.names, link)) for link in links)), 7
     )
-    assert [
-        score for _, score in values(ranks, "node", "score")
-    ] == pytest.approx(expected, rel=1e-12)
+    scores = [score for _, score in values(ranks, "node", "score")]
+    assert scores == pytest.approx(expected, rel=1e-12)
     assert values(ranks, "node", "weight_in", "weight_out") == [
         (0, 0, 3),
         (1, 5, 1),
@@ -201,9 +199,8 @@ def test_nearest_neighbours_among_even_dense_and_equal_points(spark, small_slice
     found = as_dicts(nearest_neighbours(point_frame(spark, points), 5))
     fifth = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points]
     assert set(Counter(row["id"] for row in found).items()) == {(n, 5) for n in range(len(points))}
-    assert len(
-        {(row["id"], row["neighbour"]) for row in found if row["id"] != row["neighbour"]}
-    ) == len(found)
+    pairs = {(row["id"], row["neighbour"]) for row in found if row["id"] != row["neighbour"]}
+    assert len(pairs) == len(found)
     spread_out = [row for row in found if row["id"] < 5000]
     assert np.mean([row["distance"] <= fifth[row["id"]] + 1e-12 for row in spread_out]) > 0.95
     assert all(row["distance"] == 0 for row in found if row["id"] >= 5000)

@@ -27,9 +27,8 @@ def test_a_batch_is_appended_once_and_a_failed_one_not_at_all(spark, tmp_path, r
         table.append(rows({2: "broken"}).withColumn("text", F.raise_error(F.col("text"))), 1)
     table.append(rows({2: "b"}), 1)
     assert values(table.read(), "text") == ["a", "b"]
-    assert values(
-        spark.read.parquet(str(tmp_path / "table")), "batch", "text"
-    ) == [(0, "a"), (1, "b")]
+    plain_parquet = spark.read.parquet(str(tmp_path / "table"))
+    assert values(plain_parquet, "batch", "text") == [(0, "a"), (1, "b")]
 
 
 def test_a_snapshot_table_shows_the_state_before_a_version(spark, tmp_path, rows):

@@ -72,9 +72,9 @@ def polled_tracks(player_polls: DataFrame, history_polls: DataFrame) -> DataFram
     shown = player_polls.select("listener", F.col("item").alias("track"))
     listed = history_polls.select("listener", F.explode("items.track").alias("track"))
     return shown.union(listed).select(
-        "listener", F.col("track.id").alias("track_id"), F.col(
-            "track.artists.name"
-        ).alias("artists")
+        "listener",
+        F.col("track.id").alias("track_id"),
+        F.col("track.artists.name").alias("artists"),
     )
 
 

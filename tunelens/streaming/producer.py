@@ -59,7 +59,7 @@ class TrackFollower(StreamJob):
     def _advance(self, findings: DataFrame, batch_id: int) -> None:
         poll_micros = F.unix_micros("poll_ts")
         release_until = findings.agg(F.max(poll_micros)).first()[0] - micros(self._patience)
-        last = self.last_events.read(before=batch_id, initial=self._saved)[LAST_EVENT.names]
+        last = self.last_events.read(before=batch_id, initial=self._saved)
         waiting = findings.where(events.is_event()).unionByName(self.held.read(before=batch_id))
         decided_until = last.select("listener", F.col("poll_ts").alias("decided_until"))
         fate = (
@@ -70,11 +70,12 @@ class TrackFollower(StreamJob):
         pool = lookup(events.best_per_poll(waiting), decided_until, ["listener"])
         with cached(pool.withColumn("fate", fate)) as sorted_out:
             due, held, overdue = (
-                sorted_out.where(F.col("fate") == name)[POLL_EVENT.names]
+                sorted_out.where(F.col("fate") == name).select(*POLL_EVENT.names)
                 for name in ("due", "held", "overdue")
             )
             new_plays = events.with_previous_track(due, last).where(events.is_new_play())
-            newest = last_per_key(last.union(due[LAST_EVENT.names]), ["listener"], ["poll_ts"])
+            decided = last.unionByName(due.select(*LAST_EVENT.names))
+            newest = last_per_key(decided, ["listener"], ["poll_ts"])
             run_together(
                 self.spark,
                 lambda: self.emit(new_plays, batch_id),

@@ -48,7 +48,8 @@ class LiveSessionTable(StreamJob):
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         plays = decode_messages(messages, only=["artist", "valence"]).where(not_null("played_at"))
-        return {"sessions": self.each_batch(plays["artist", "played_at", "valence"], self._extend)}
+        needed = plays.select("artist", "played_at", "valence")
+        return {"sessions": self.each_batch(needed, self._extend)}
 
     def result(self) -> DataFrame:
         """All sessions so far, the open ones included."""
@@ -107,15 +108,15 @@ class LiveSessionIds(StreamJob):
     def result(self) -> DataFrame:
         """Every dated message so far, with the id that its session has now."""
         assigned = self.settled.read().union(self.provisional.read())
-        plays = assigned.unionByName(self.late.read()[self.PLAY.names], allowMissingColumns=True)
+        plays = assigned.unionByName(self.late.read(), allowMissingColumns=True)
         was_late = F.col("session_id").isNull().alias("is_late")
         return plays.select(*self.PLAY.names, was_late, "session_id")
 
     def _assign(self, messages: DataFrame, batch_id: int) -> None:
         now = self._clock.reading(messages, batch_id)
         horizon = self._clock.horizon(now)
-        unsettled = self.provisional.read(before=batch_id)
-        plays = messages.where(~is_late())[self.PLAY.names].union(unsettled[self.PLAY.names])
+        unsettled = self.provisional.read(before=batch_id).drop("session_id")
+        plays = messages.where(~is_late()).select(*self.PLAY.names).unionByName(unsettled)
         spans = play_spans(plays, ["artist"]).unionByName(
             self.open.read(before=batch_id), allowMissingColumns=True
         )
