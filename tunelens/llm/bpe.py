@@ -157,7 +157,8 @@ class _MergeReplay:
         self.waiting = np.full(len(self.tokens), _NONE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.agenda: list[int] = []
-        self._index_pairs(positions[:-1])
+        if len(words):
+            self._index_pairs(positions[:-1])
 
     def run(self) -> pa.ListArray:
         """Apply the merges, lowest rank first, and return each word's tokens."""
