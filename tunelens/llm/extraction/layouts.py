@@ -23,6 +23,8 @@ PARTS = {
 }
 # Parts that no element of their own sets apart, so that even tidy sites name them.
 _NEED_NAMES = {"notice", "advert", "comments"}
+# Parts that careless sites put on the page without any element around them.
+_MAY_BE_BARE = {"article", "menu", "footer"}
 
 
 def compose_page(words: Sequence[str], seed: str) -> tuple[str, str]:
@@ -50,14 +52,20 @@ class _Page:
         column = self.part("main", column + after) if self.chance(0.4) else column + after
         columns = [column, self.maybe(0.5, self.sidebar)]
         self.random.shuffle(columns)
-        middle = self.wrapped("".join(columns))
         top = self.maybe(0.6, self.header) + self.maybe(0.7, self.menu) + self.clutter(0.25)
         bottom = self.clutter(0.1) + self.maybe(0.85, self.footer) + self.maybe(0.15, self.notice)
-        body = self.maybe(0.15, self.notice) + self.wrapped(top + middle + bottom)
+        body = self.maybe(0.15, self.notice) + self.wrapped(self.grid(top, columns, bottom))
         if self.chance(0.04):
             return article
         return f"<form>{body}</form>" if self.chance(0.02) else body
 
+    def grid(self, top: str, columns: Sequence[str], bottom: str) -> str:
+        """Old sites arrange their parts in a table."""
+        if self.chance(0.9):
+            return top + self.wrapped("".join(columns)) + bottom
+        rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+        return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
+
     def article(self) -> str:
         tag = self.random.choice(["h1"] * 8 + ["h2"])
         title = self.maybe(0.9, lambda: f"<{tag}>{self.kept(7)}</{tag}>")
@@ -145,6 +153,8 @@ class _Page:
         is_plain = tag in ("div", "section")
         needs_name = is_plain and (marked or name in _NEED_NAMES and self.chance(0.7))
         label = f' class="{names}"' if needs_name or self.chance(self.uses_names) else ""
+        if is_plain and not label and name in _MAY_BE_BARE and self.chance(0.25):
+            return f"{content}<br>"
         return f"<{tag}{label}>{content}</{tag}>"
 
     def wrapped(self, content: str) -> str:
