@@ -45,7 +45,7 @@ def search_vectors(
     index: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    relaxation: float = 5.0,
+    relaxation: float = 4.0,
     block_values: int = 2**17,
 ) -> DataFrame:
     """The ``k`` nearest indexed rows of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -106,9 +106,8 @@ def _divide(embeddings: DataFrame, part: str, max_values: int) -> DataFrame:
 
 def _send_to_each(rows: DataFrame, others: DataFrame, part: str) -> GroupedData:
     """Copy each row to its meeting with every ``part`` of the other side."""
-    parts = others.select(F.col("dimensions").alias("length"), F.col(part).alias(part)).distinct()
-    copies = rows.join(broadcast_if_small(parts), F.col("dimensions") == F.col("length"))
-    copies = copies.toDF(*copies.columns).drop("length")
+    parts = broadcast_if_small(others.select("dimensions", part).distinct())
+    copies = rows.join(parts, "dimensions")
     return copies.repartition(shuffle_partitions(rows.sparkSession), *_MEETING).groupBy(*_MEETING)
 
 
