@@ -99,13 +99,14 @@ def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    pooling: float = 0.1,
-    shrinkage: float = 0.1,
+    pooling: float = 0.7,
+    shrinkage: float = 0.04,
 ) -> QualityModel:
     """Fit on at most ``max_examples`` labelled documents; label 1 is good.
 
     ``labels`` has ``doc_id`` and ``label``. Each class's covariance moves by ``pooling`` towards
-    the common one and by ``shrinkage`` towards a diagonal one. Only two small matrices of sums are
+    the common one and by ``shrinkage`` towards a diagonal one. Junk varies far more than prose, so
+    with little pooling any unusual text would pass for junk. Only two small matrices of sums are
     collected. Without examples of both classes, the model rejects no text that has words.
     """
     width = len(STATISTICS) + 1
