@@ -1,5 +1,6 @@
 """Training pages for the extractor, derived from a crawl that nobody has marked by hand."""
 
+import random
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -31,7 +32,8 @@ def annotate_pages(pages: DataFrame, max_pages: int = 200, layouts: int = 1_800)
         for html in (html for batch in batches for html in batch["html"].to_pylist()):
             nodes = parse_pages([html])
             if words := " ".join(node.text for node in nodes).replace("©", "").split():
-                pairs = [compose_page(words, f"{variant}{html}") for variant in range(variants)]
+                generator = random.Random(html)
+                pairs = [compose_page(words, generator) for _ in range(variants)]
                 if article := _plain_article(nodes):
                     pairs.append((html, article))
                 yield pa.record_batch(list(map(pa.array, zip(*pairs))), ["html", "text"])

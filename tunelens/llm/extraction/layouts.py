@@ -27,9 +27,9 @@ _NEED_NAMES = {"notice", "advert", "comments"}
 _MAY_BE_BARE = {"article", "menu", "footer"}
 
 
-def compose_page(words: Sequence[str], seed: str) -> tuple[str, str]:
+def compose_page(words: Sequence[str], generator: random.Random) -> tuple[str, str]:
     """A page made of ``words``, and its main text."""
-    page = _Page(words, random.Random(seed))
+    page = _Page(words, generator)
     return page.html(), "\n".join(page.main_text)
 
 

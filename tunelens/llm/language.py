@@ -51,8 +51,9 @@ def fit_language_model(
     last_start = F.greatest(F.octet_length("text") - WINDOW_BYTES, F.lit(0))
     starts = [F.pmod(F.hash("text", F.lit(k)), last_start + 1) for k in range(_WINDOWS_PER_DOCUMENT)]
     cut = [F.substring(F.col("text").cast("binary"), start + 1, WINDOW_BYTES) for start in starts]
-    sample = bounded_sample(usable, max_documents, "doc_id", "text").select("lang", F.array(*cut))
-    examples = sorted({(lang, bytes(window)) for lang, cut in sample.collect() for window in cut})
+    excerpts = usable.select(F.xxhash64("doc_id", "text").alias("key"), "lang", F.array(*cut))
+    sample = bounded_sample(excerpts, max_documents, "key").collect()
+    examples = sorted({(lang, bytes(window)) for _, lang, windows in sample for window in windows})
 
     generator = np.random.default_rng(seed)
     if not examples:
