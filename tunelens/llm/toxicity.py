@@ -174,7 +174,11 @@ def fit_lexicon(
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that mostly toxic examples use, by falling likelihood ratio."""
+    """The words and stems that mostly toxic examples use, by falling likelihood ratio.
+
+    A stem counts only where several such words part ways. One word alone gives no reason to
+    suspect everything else that starts like it.
+    """
 
     def distinct_words(texts: pa.Array) -> Fields:
         words = [list(set(folded.split())) for folded in fold_texts(texts.to_pylist())]
@@ -198,12 +202,20 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     def surprise(seen: Column, share: float) -> Column:
         return seen * F.log(F.greatest(seen, F.lit(1)) / (uses * share))
 
+    leans_toxic = toxic / uses >= (1 + 2 * usual) / 3
+    next_letter = F.when(leans_toxic, F.substr("word", F.length("term"), F.lit(1)))
+    letter_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(next_letter) % 64)
     telling = (
         by_word.select("*", F.explode(F.array("word", *stems)).alias("term"))
         .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses"))
-        .where((toxic >= 3) & (toxic / uses >= (1 + 2 * usual) / 3))
+        .agg(
+            F.sum(toxic).alias("toxic"),
+            F.sum(uses).alias("uses"),
+            F.bit_count(F.bit_or(letter_bit)).alias("branches"),
+        )
+        .where((toxic >= 3) & leans_toxic)
+        .where(~F.col("term").endswith("*") | (F.col("branches") >= 3))
         .orderBy(-surprise(toxic, usual) - surprise(uses - toxic, 1 - usual), "term")
         .limit(max_terms)
     )
@@ -216,24 +228,25 @@ def _fit_weights(
     loads: np.ndarray,
     labels: np.ndarray,
     floors: np.ndarray,
-    penalty: float = 0.1,
+    lasso: float = 0.01,
+    ridge: float = 0.01,
     steps: int = 2_000,
 ) -> tuple[np.ndarray, float]:
-    """Logistic regression with an L1 penalty, by accelerated projected gradient descent.
+    """Logistic regression with an elastic net, by accelerated projected gradient descent.
 
     The last parameter is the bias. It stays negative, so a text without any match is never toxic.
     """
     rows = np.concatenate([rows, np.arange(len(labels))])
     terms = np.concatenate([terms, np.full(len(labels), len(floors))])
     loads = np.concatenate([loads, np.ones(len(labels))])
-    curvature = np.bincount(terms, loads * np.bincount(rows, loads)[rows]) / 4 + 1e-9
-    penalties = np.append(np.full(len(floors), penalty), 0)
+    curvature = np.bincount(terms, loads * np.bincount(rows, loads)[rows]) / 4 + ridge
+    is_weight = np.arange(len(floors) + 1) < len(floors)
     least, most = np.append(floors, -np.inf), np.append(np.full(len(floors), np.inf), -1)
 
     fitted = ahead = np.clip(0, least, most)
     for step in range(steps):
         errors = sigmoid(np.bincount(rows, loads * ahead[terms])) - labels
-        gradient = np.bincount(terms, loads * errors[rows]) + penalties
+        gradient = np.bincount(terms, loads * errors[rows]) + is_weight * (lasso + ridge * ahead)
         previous, fitted = fitted, np.clip(ahead - gradient / curvature, least, most)
         ahead = fitted + step / (step + 3) * (fitted - previous)
     return fitted[:-1], float(fitted[-1])
