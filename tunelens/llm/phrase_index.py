@@ -9,8 +9,10 @@ from tunelens.functions.columns import ColumnOrName, or_zero
 from tunelens.llm.columns import ascii_lower, scratch_name, text_or_empty, with_fields
 from tunelens.llm.tables import broadcast_if_small, store
 
-# Digits, letters and everything beyond ASCII, before and after A to Z are lower-cased.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of digits, letters and anything beyond ASCII. Java looks listed characters up in
+# a table, which is much faster than the same class written as ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def words_of(text: ColumnOrName) -> Column:
