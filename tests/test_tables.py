@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, values
 from tunelens.schemas import LONG, TEXT, record
 from tunelens.session import new_workspace, shared_folder
+from tunelens.sources.keyed_table import KeyedTable
 from tunelens.sources.tables import KEPT_VERSIONS, AppendTable, PartitionedTable, SnapshotTable
 
 SCHEMA = record(key=LONG, text=TEXT)
@@ -56,10 +57,23 @@ def test_a_partitioned_table_rewrites_only_what_changes(spark, tmp_path, rows):
     for _ in range(KEPT_VERSIONS + 1):
         table.upsert(rows({2: "new"}), ["key"])
     assert values(table.read(), "text") == ["beside", "kept", "new"]
-    assert table.partition_versions() == {"0": 0, "1": 1, "2": KEPT_VERSIONS + 2}
+    assert table.partition_versions() == {"0": 0, "2": KEPT_VERSIONS + 2}
     assert 2 not in table.versions.numbers()
 
 
+def test_a_keyed_table_follows_a_dict_in_a_bounded_number_of_folders(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], changes_per_full_copy=2)
+    states = [{}]
+    for version in range(10):
+        changes = {version % 3: f"v{version}", version % 4 + 3: None if version % 3 else "back"}
+        table.upsert(rows(changes), version, deleted=F.isnull("text"))
+        table.upsert(rows({0: "repeated"}), version)
+        states.append({key: text for key, text in (states[-1] | changes).items() if text})
+        assert dict(values(table.read(), "key", "text")) == states[-1]
+    assert dict(values(table.read(before=9), "key", "text")) == states[-2]
+    assert len(table.versions.numbers()) == KEPT_VERSIONS
+
+
 def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert new_workspace(spark, "job").startswith(named)

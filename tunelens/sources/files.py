@@ -1,5 +1,7 @@
 """The few folder operations that the tables need, on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +26,15 @@ class FileSystem:
         """Whether there is a file, not a folder, of that name."""
         return self._system.isFile(self._path(location))
 
-    def size(self, location: str) -> int:
-        """The length of a file in bytes."""
-        return self._system.getFileStatus(self._path(location)).getLen()
+    def read_text(self, location: str) -> str:
+        """The contents of a small file."""
+        with closing(self._system.open(self._path(location))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, location: str, text: str) -> None:
+        """Create a small file that does not exist yet."""
+        with closing(self._system.create(self._path(location), False)) as stream:
+            stream.write(text.encode())
 
     def make_folder(self, location: str) -> None:
         """Create a folder and its parents, unless they exist."""

@@ -7,6 +7,8 @@ micro-batch id as that number, a streaming job stores everything exactly once.
 Like Spark's streaming checkpoints, this needs atomic renames and one writer per table.
 """
 
+import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -22,23 +24,28 @@ from tunelens.sources.inputs import no_rows, read_files
 # How many of its own newest versions a run leaves in place for readers that are still busy.
 KEPT_VERSIONS = 5
 
+_MANIFEST = "_manifest.json"
+
 
 class NumberedFolders:
     """The folders ``root/label=0``, ``root/label=1`` and so on, each written once."""
 
-    def __init__(self, spark: SparkSession, root: str, label: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, label: str, prefix: str = "") -> None:
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
         self._label = label
+        self._prefix = prefix
         self._made_here: list[int] = []
 
     def path(self, number: int) -> str:
         """Where the folder of that number lies, or will lie."""
-        return f"{self.root}/{self._label}={number}"
+        return f"{self.root}/{self._label}={self._prefix}{number}"
 
     def numbers(self) -> list[int]:
         """The numbers of the committed folders, ascending."""
-        return sorted(map(int, self.files.labels(self.root, self._label)))
+        labels = self.files.labels(self.root, self._label)
+        matches = (re.fullmatch(rf"{self._prefix}(-?\d+)", label) for label in labels)
+        return sorted(int(match[1]) for match in matches if match)
 
     def newest(self, before: int | None = None) -> int | None:
         """The highest committed number, or the highest below ``before``."""
@@ -54,17 +61,42 @@ class NumberedFolders:
             number = max(self.numbers(), default=-1) + 1
         elif self.files.exists(self.path(number)):
             return
-        draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
+        draft = self._hidden("draft")
         write(draft)
-        self.files.rename(draft, self.path(number))
-        self._made_here.append(number)
+        self._adopt(draft, number)
+
+    def commit_each(self, rows: DataFrame) -> None:
+        """Commit one new folder for each number in the column that is named like the label."""
+        draft = self._hidden("draft")
+        rows.write.partitionBy(self._label).parquet(draft)
+        for number in sorted(map(int, self.files.labels(draft, self._label))):
+            self._adopt(f"{draft}/{self._label}={number}", number)
+        self.files.remove(draft)
 
     def prune(self, in_use: Collection[int] = ()) -> None:
         """Remove superseded folders that this object committed. All others stay."""
         for number in self._made_here[:-KEPT_VERSIONS]:
             if number not in in_use:
-                self.files.remove(self.path(number))
-                self._made_here.remove(number)
+                self.retire(number)
+
+    def retire(self, number: int) -> None:
+        """Take a replaced folder out of every reader's sight.
+
+        A folder that this object committed is removed. The library deletes no other data, so any
+        other is kept as ``_retired-...``, a name that Parquet readers pass over.
+        """
+        if number in self._made_here:
+            self.files.remove(self.path(number))
+            self._made_here.remove(number)
+        else:
+            self.files.rename(self.path(number), self._hidden(f"retired-{self._label}-{number}"))
+
+    def _hidden(self, kind: str) -> str:
+        return f"{self.root}/_{kind}-{uuid.uuid4().hex}"
+
+    def _adopt(self, draft: str, number: int) -> None:
+        self.files.rename(draft, self.path(number))
+        self._made_here.append(number)
 
 
 class AppendTable:
@@ -75,37 +107,28 @@ class AppendTable:
         self._spark = spark
         self._schema = schema
 
-    def append(self, rows: DataFrame, batch: int | None = None, mark: str | None = None) -> None:
-        """Add ``rows`` as the given batch, by default the next. A batch is added only once.
-
-        A writer that does not choose the numbers can leave a ``mark`` to know its batch again.
-        """
-
-        def write(draft: str) -> None:
-            conform(rows, self._schema).write.parquet(draft)
-            if mark:
-                self.batches.files.make_folder(f"{draft}/_mark-{mark}")
-
-        self.batches.commit(write, batch)
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add ``rows`` as the given batch, by default the next. A batch is added only once."""
+        self.batches.commit(conform(rows, self._schema).write.parquet, batch)
 
     def append_if_any(self, rows: DataFrame, batch: int | None = None) -> None:
         """Like :meth:`append`, but no rows leave no folder. This suits rarely used side outputs."""
         if not rows.isEmpty():
             self.append(rows, batch)
 
-    def ends_with(self, mark: str) -> bool:
-        """Whether the newest batch was appended with that mark."""
-        newest = self.batches.newest()
-        if newest is None:
-            return False
-        return self.batches.files.exists(f"{self.batches.path(newest)}/_mark-{mark}")
-
     def read(self) -> DataFrame:
         """The rows of all batches."""
         if not self.batches.files.exists(self.batches.root):
             return no_rows(self._spark, self._schema)
         return read_files(self._spark, self.batches.root, self._schema)
 
+    def read_batches(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of those of the given batches that exist."""
+        folders = [self.batches.path(n) for n in self.batches.numbers() if n in numbers]
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
     def highest(self, counter: str) -> int:
         """The greatest value of a column that rises from batch to batch; 0 if there are no rows."""
         for batch in reversed(self.batches.numbers()):
@@ -147,7 +170,7 @@ class PartitionedTable:
 
     ``partition`` computes a row's partition: a date, a number or a plain word, never null. Its
     values name the folders ``root/version=N/label=value``, so their count must not grow with the
-    number of rows.
+    number of rows. Each version's manifest names the current folder of every partition.
     """
 
     def __init__(
@@ -169,12 +192,11 @@ class PartitionedTable:
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
     def partition_versions(self) -> dict[str, int]:
-        """For each stored partition, the version that wrote it last."""
-        return {
-            part: version
-            for version in self.versions.numbers()
-            for part in self.versions.files.labels(self.versions.path(version), self._label)
-        }
+        """For each stored partition, the version that wrote it last, by the newest manifest."""
+        newest = self.versions.newest()
+        if newest is None:
+            return {}
+        return json.loads(self.versions.files.read_text(f"{self.versions.path(newest)}/{_MANIFEST}"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the whole table or of some partitions."""
@@ -191,17 +213,21 @@ class PartitionedTable:
         self, rows: DataFrame, partitions: Collection[str] = (), version: int | None = None
     ) -> None:
         """Replace the partitions into which ``rows`` fall, and empty the other named ones."""
+        if self.versions.reached(version):
+            return
+        number = max(self.versions.numbers(), default=-1) + 1 if version is None else version
         placed = conform(rows, self._schema).select("*", self._partition)
+        stored = self.partition_versions()
+        manifest = {part: stored[part] for part in stored.keys() - set(partitions)}
 
         def write(draft: str) -> None:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             placed.hint("rebalance", self._label).write.partitionBy(self._label).parquet(draft)
-            for part in partitions:
-                self.versions.files.make_folder(f"{draft}/{self._label}={part}")
+            manifest.update(dict.fromkeys(self.versions.files.labels(draft, self._label), number))
+            self.versions.files.write_text(f"{draft}/{_MANIFEST}", json.dumps(manifest))
 
-        if not self.versions.reached(version):
-            self.versions.commit(write, version)
-            self.versions.prune(in_use=set(self.partition_versions().values()))
+        self.versions.commit(write, number)
+        self.versions.prune(in_use=set(manifest.values()))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Insert ``changes`` in place of the rows with their keys, which fix the partition."""
