@@ -33,13 +33,13 @@ def environment(clean_environment, monkeypatch, configure, rough_dir, tmp_path):
         configure(name, value)
 
 
-@pytest.mark.parametrize(
-    "command", [["produce"], ["produce-live", "--once", "--patience-seconds=0"]]
-)
+@pytest.mark.parametrize("command", [["produce"], ["produce-live", "--once"]])
 def test_both_producers_publish_the_same_plays(spark, rough_dir, tmp_path, command):
     main(command)
     published = published_plays(FolderLog(spark, str(tmp_path / "log")))
     assert_same_rows(published, expected_rows("ingest_polls", rough_dir))
+    main(["reconcile", "--save-to", str(tmp_path / "corrections")])
+    assert spark.read.parquet(str(tmp_path / "corrections")).isEmpty()
 
 
 def plays_on_dashboard(spark, tmp_path, *options):
@@ -73,6 +73,7 @@ def test_the_published_panels_are_shown_with_headings(rough_dir, capsys, monkeyp
     main(["show"])
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("Last played", "Time (IST)", "Mean energy"))
+    assert all(text in shown for text in ("Last refreshed", "Mood curve"))
 
 
 @pytest.fixture
@@ -110,6 +111,7 @@ def test_pollers_are_watched(spark, rough_dir, tmp_path, monkeypatch):
 
 def test_a_replay_ends_with_the_log(spark, rough_dir, tmp_path):
     main(["replay", "--log", table_path(rough_dir, "play_messages")])
+    main(["compact"])
     expected = expected_rows("replay_play_log", rough_dir)
     assert_same_rows(
         PlaysTable(spark, str(tmp_path / "plays")).read()[expected.column_names], expected

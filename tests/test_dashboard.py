@@ -17,7 +17,7 @@ from tests.support import (
     stored_rows,
     values,
 )
-from tunelens.plans.dashboard import queries, sketches
+from tunelens.plans.dashboard import display, panels, queries, sketches
 from tunelens.plans.dashboard.refresh import Dashboard
 from tunelens.schemas import SCORES
 from tunelens.sources.inputs import read_table
@@ -51,6 +51,13 @@ def test_the_files_of_the_mood_curve_are_in_time_order(spark, rough_dir, tmp_pat
     assert positions == list(range(1, len(stored_rows(rough_dir, "tracks")) + 1))
 
 
+def test_the_printed_curve_spans_all_plays(spark):
+    tracks = frame(spark, "tracks", [play(n, n, valence=float(n)) for n in range(100)])
+    lines = display.condensed_curve(panels.curve_points(tracks))
+    expected = [(line + 1, 4, 4 * line + 1.5) for line in range(25)]
+    assert values(lines, "position", "plays", "valence") == expected
+
+
 def test_plays_that_land_during_a_refresh_show_in_no_panel(spark, tmp_path):
     folder = str(tmp_path / "tracks.parquet")
     frame(spark, "tracks", [play(1)]).write.parquet(folder)

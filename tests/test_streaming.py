@@ -1,8 +1,10 @@
 """Streaming jobs give the batch result whatever the cuts, and through crashes and restarts."""
 
 import logging
+import os
 import random
-from datetime import timedelta
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,9 +40,6 @@ from tunelens.streaming.dedup import UNIQUE_PLAY, Deduplicator
 from tunelens.streaming.producer import LiveProducer, RepeatDropper
 from tunelens.streaming.watchdog import PollerWatchdog
 
-NO_WAITING = timedelta(0)
-ENDLESS = timedelta(days=10_000)
-
 
 class Feed:
     """A folder in which a test lets rows of an input table land."""
@@ -52,15 +51,26 @@ class Feed:
     def land(self, rows):
         """Write the rows as one more file."""
         number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
+        path = self._folder / f"{number}.parquet"
+        pq.write_table(arrow_table(self._table, rows), hidden := path.with_name("_landing"))
+        # A stream takes files by their times, which would otherwise tie.
+        os.utime(hidden, (number + 1, number + 1))
+        hidden.rename(path)
 
     def deliver(self, rows):
         """Land the rows, and return the stream of the folder."""
         self.land(rows)
         return self.stream()
 
-    def stream(self):
-        return stream_files(self._spark, str(self._folder), INPUT_TABLES[self._table])
+    def stream(self, files_per_batch=None):
+        schema = INPUT_TABLES[self._table]
+        return stream_files(self._spark, str(self._folder), schema, "parquet", files_per_batch)
+
+    def backlog(self, batches):
+        """Land all the batches, and return a stream that takes them one by one."""
+        for rows in batches:
+            self.land(rows)
+        return self.stream(files_per_batch=1)
 
 
 @pytest.fixture
@@ -96,9 +106,35 @@ def in_any_order(rows, count=3):
     return [shuffled[start::count] for start in range(count)]
 
 
+def in_row_order(rows, count=4):
+    return [rows[n * len(rows) // count : (n + 1) * len(rows) // count] for n in range(count)]
+
+
 def in_time_order(rows, column, count=3):
-    ordered = sorted(rows, key=lambda row: row[column])
-    return [ordered[n * len(rows) // count : (n + 1) * len(rows) // count] for n in range(count)]
+    return in_row_order(sorted(rows, key=lambda row: row[column]), count)
+
+
+def by_partition(rows):
+    return in_row_order(sorted(rows, key=lambda row: row.get("log_partition", row["listener"])))
+
+
+def alternately(rows):
+    return [rows[::2], rows[1::2]]
+
+
+@contextmanager
+def running(job, *feeds):
+    """Keep the job running, and yield a function that has it take rows from one of its feeds."""
+    (query,) = job.start(*(feed.stream() for feed in feeds), every=timedelta(seconds=0.1))
+
+    def send(rows, feed=feeds[0]):
+        feed.land(rows)
+        query.processAllAvailable()
+
+    try:
+        yield send
+    finally:
+        query.stop()
 
 
 @pytest.mark.parametrize(
@@ -111,6 +147,7 @@ def in_time_order(rows, column, count=3):
         (reports.LiveMoodWindows, "stream_mood_windows"),
         (LiveDashboard, "stream_dashboard"),
         (sessions.LiveSessionTable, "stream_session_summary"),
+        (sessions.LiveSessionIds, "stream_session_ids"),
         (consumer.ValidatingConsumer, "consume_plays_validated"),
     ],
 )
@@ -120,54 +157,133 @@ def test_messages_in_any_order_through_a_crash(spark, rough_dir, log, home, job,
     assert_same_rows(job(spark, home).result(), expected_rows(name, rough_dir))
 
 
-CLOCKED_JOBS = [
-    (sessions.LiveSessionIds, "stream_session_ids"),
-    (sessions.ClosedSessionAnnouncer, "stream_closed_sessions"),
-]
+BACKLOGS = [(in_row_order, "sample_dir"), (by_partition, "rough_dir"), (alternately, "rough_dir")]
+
+
+@pytest.mark.parametrize("cut, folder", BACKLOGS)
+@pytest.mark.parametrize(
+    "make_job, name",
+    [
+        (sessions.LiveSessionIds, "stream_session_ids"),
+        (sessions.ClosedSessionAnnouncer, "stream_closed_sessions"),
+    ],
+)
+def test_sessions_of_an_unsorted_backlog(spark, request, log, home, make_job, name, cut, folder):
+    data_dir, job = request.getfixturevalue(folder), make_job(spark, home)
+    job.catch_up(log.backlog(cut(stored_rows(data_dir, "play_messages"))))
+    assert_same_rows(job.result(), expected_rows(name, data_dir))
+
+
+@pytest.mark.parametrize("cut, folder", BACKLOGS)
+def test_plays_of_an_unsorted_backlog(spark, request, tmp_path, home, cut, folder):
+    data_dir, published = request.getfixturevalue(folder), FolderLog(spark, str(tmp_path / "log"))
+    saved, answers = (read_table(spark, data_dir, name) for name in ("poller_state", "mood_answers"))
+    player, history = (
+        Feed(spark, tmp_path, name).backlog(cut(stored_rows(data_dir, name))) for name in POLL_TABLES
+    )
+    producer = LiveProducer(spark, f"{home}/producer", saved, newest_scores(answers), published)
+    producer.catch_up(player, history)
+    assert_same_rows(published_plays(published), expected_rows("ingest_polls", data_dir))
+    dropper = RepeatDropper(spark, f"{home}/dropper", saved)
+    dropper.catch_up(player)
+    assert_same_rows(dropper.changes.read(), expected_rows("stream_drop_repeats", data_dir))
+    assert producer.held.read().isEmpty() and dropper.held.read().isEmpty()
 
 
-@pytest.mark.parametrize("job, name", CLOCKED_JOBS)
-def test_sessions_in_log_order_through_a_crash(spark, rough_dir, log, home, job, name):
+def test_closed_sessions_in_log_order_through_a_crash(spark, rough_dir, log, home):
+    job = sessions.ClosedSessionAnnouncer
     batches = in_time_order(stored_rows(rough_dir, "play_messages"), "appended_at", count=5)
-    run_through_a_crash(lambda: job(spark, home, NO_WAITING), home, [log], zip(batches))
+    run_through_a_crash(lambda: job(spark, home), home, [log], zip(batches))
     finished = job(spark, home)
-    assert_same_rows(finished.result(), expected_rows(name, rough_dir))
+    assert_same_rows(finished.result(), expected_rows("stream_closed_sessions", rough_dir))
     assert finished.open.read().count() < 30
 
 
-@pytest.mark.parametrize("job, name", CLOCKED_JOBS)
-def test_with_enough_patience_sessions_take_any_order(spark, rough_dir, log, home, job, name):
-    batches = in_any_order(stored_rows(rough_dir, "play_messages"))
-    for rows, patience in zip(batches, [ENDLESS, ENDLESS, NO_WAITING]):
-        job(spark, home, patience).catch_up(log.deliver(rows))
-    assert_same_rows(job(spark, home).result(), expected_rows(name, rough_dir))
-
-
 def test_a_delayed_message_joins_two_sessions_and_a_late_one_is_set_aside(spark, log, home):
-    job = sessions.LiveSessionIds(spark, home, NO_WAITING)
+    job = sessions.LiveSessionIds(spark, home)
     job.catch_up(log.deliver([message(1, 0), message(2, 3600)]))
-    assert values(job.result(), "session_id") == ["2026-04-08 00:00:00", "2026-04-08 01:00:00"]
+    first, second = values(job.result(), "session_id")
+    assert (first, second) == ("2026-04-08 00:00:00", "2026-04-08 01:00:00")
     job.catch_up(log.deliver([message(3, 1800, delay=3600), message(4, -60, delay=5460)]))
-    assert values(job.settled.read(), "session_id") == ["2026-04-08 00:00:00"] * 3
+    assert values(job.result(), "session_id") == [None, first, first, first]
+    assert values(job.renamed.read(), "session_id", "new_session_id") == [(second, first)]
     assert values(job.late.read(), "message_id") == [4]
 
 
+def test_a_straggler_of_an_announced_session_is_counted_but_not_announced(spark, log, home):
+    job = sessions.ClosedSessionAnnouncer(spark, home)
+    job.catch_up(log.deliver([message(1, 0), raw_message(90_000, None)]))
+    job.catch_up(log.deliver([message(2, 1800), message(3, 3000), message(4, 0, listener=2)]))
+    assert values(job.result(), "listener", "plays") == [(1, 1), (2, 1)]
+    assert values(job.fragments.read(), "listener", "session_start", "plays") == [(1, at(1800), 2)]
+
+
+def test_a_lagging_log_partition_holds_the_clock_back_until_it_is_idle(spark, log, home):
+    job = sessions.ClosedSessionAnnouncer(spark, home)
+    with running(job, log) as send:
+        send([message(1, 0), raw_message(90_000, None) | {"log_partition": 1}])
+        assert job.result().isEmpty()
+        send([raw_message(90_001, None) | {"log_partition": 1}])
+        assert values(job.result(), "plays") == [1]
+
+
 def test_a_session_closes_by_the_time_of_the_log_not_by_a_clock_that_runs_ahead(spark, log, home):
-    job = sessions.ClosedSessionAnnouncer(spark, home, NO_WAITING)
+    job = sessions.ClosedSessionAnnouncer(spark, home)
     job.catch_up(log.deliver([message(1, 0), message(2, 90_000, delay=-84_600, listener=2)]))
     assert job.result().isEmpty()
     job.catch_up(log.deliver([raw_message(5401, None)]))
     assert values(job.result(), "listener", "session_end") == [(1, at(0))]
 
 
-def test_the_session_table_joins_across_days_and_rewrites_only_days_in_reach(spark, log, home):
+def test_the_session_table_joins_across_days_and_writes_only_what_changes(spark, log, home):
     job, day = sessions.LiveSessionTable(spark, home), 86_400
     three_days = [message(n, n * 1800) for n in range(145)]
     missing_links = [three_days.pop(120), three_days.pop(47)]
     job.catch_up(log.deliver([*three_days, message(200, 10 * day), message(201, 20 * day - 1)]))
     job.catch_up(log.deliver([*missing_links, message(202, 20 * day), message(203, -9000 * day)]))
     assert values(job.result(), "plays") == [1, 1, 2, 145]
-    assert job.table.partition_versions()["2026-04-18"] == 0
+    assert values(job.sessions.table.changes(1), "plays") == [1, 2, 145]
+
+
+def rows_written(folder):
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")}
+
+
+@pytest.mark.parametrize(
+    "make_job, most_rows",
+    [
+        (reports.LiveLatestPlays, 10),
+        (reports.LiveMoodWindows, 10),
+        (sessions.LiveSessionTable, 10),
+        (sessions.LiveSessionIds, 20),
+        # The panels themselves have about a hundred rows, and the curve sixty.
+        (LiveDashboard, 250),
+    ],
+)
+def test_ten_messages_write_few_rows_whatever_the_state(spark, log, home, make_job, most_rows):
+    crowd = [message(n, 10 * n, listener=n, artist=f"a{n}") for n in range(5_000)]
+    make_job(spark, home).catch_up(log.deliver(crowd))
+    before = rows_written(home)
+    make_job(spark, home).catch_up(log.deliver([row | {"message_id": -1} for row in crowd[:10]]))
+    assert sum(rows for path, rows in rows_written(home).items() if path not in before) <= most_rows
+
+
+def test_ten_polls_write_few_rows_whatever_the_state(spark, tmp_path, home):
+    job = RepeatDropper(spark, home, frame(spark, "poller_state", []))
+    polls = Feed(spark, tmp_path, "player_polls")
+    job.catch_up(polls.deliver([player_poll(0, track("a"), listener=n) for n in range(5_000)]))
+    before = rows_written(home)
+    job.catch_up(polls.deliver([player_poll(30, track("b"), listener=n) for n in range(10)]))
+    assert max(rows for path, rows in rows_written(home).items() if path not in before) <= 10
+
+
+def test_the_live_dashboard_has_a_curve_over_all_time_and_says_when_it_ran(spark, log, home):
+    job, started = LiveDashboard(spark, home), datetime.now(UTC)
+    job.catch_up(log.deliver([message(n, 900 * n, valence=n) for n in range(1_000)]))
+    curve = values(job.dashboard.panel("mood_curve"), "position", "plays", "valence")
+    assert curve == [(point + 1, 4, 4 * point + 1.5) for point in range(250)]
+    (refreshed_at,) = values(job.dashboard.panel("refreshed"), "refreshed_at")
+    assert started <= refreshed_at <= datetime.now(UTC)
 
 
 def test_late_messages_of_the_mood_windows_are_kept_apart(spark, log, home):
@@ -229,6 +345,14 @@ def test_a_silent_poller_is_announced_once_and_only_after_the_wait(spark, tmp_pa
     job.catch_up(polls.deliver([player_poll(270, None, listener=2)]))
     silences = values(job.result(), "listener", "running_since", "last_poll_at", "was_playing")
     assert silences == [(1, at(0), at(90), True)]
+    job.catch_up(polls.deliver([player_poll(120, None)]))
+    assert values(job.overdue.read(), "poll_ts") == [at(120)]
+
+
+def test_silences_in_an_unsorted_backlog(spark, rough_dir, tmp_path, home):
+    job, polls = PollerWatchdog(spark, home), Feed(spark, tmp_path, "player_polls")
+    job.catch_up(polls.backlog(alternately(stored_rows(rough_dir, "player_polls"))))
+    assert_same_rows(job.result(), expected_rows("stream_silent_pollers", rough_dir))
 
 
 def test_a_live_producer_adds_to_a_used_log_and_repeats_nothing_after_a_crash(spark, tmp_path):
@@ -238,29 +362,38 @@ def test_a_live_producer_adds_to_a_used_log_and_repeats_nothing_after_a_crash(sp
         home = tmp_path / name
         home.mkdir()
         player, history = (Feed(spark, home, table) for table in POLL_TABLES)
-        job = LiveProducer(spark, str(home), saved, scores, published, NO_WAITING)
+        job = LiveProducer(spark, str(home), saved, scores, published)
         job.catch_up(player.deliver([player_poll(0, track(name))]), history.stream())
         lose_last_commit(home)
         job.catch_up(player.stream(), history.stream())
     assert values(published_plays(published), "track_id") == ["first", "second"]
 
 
-def test_the_live_producer_pairs_polls_that_come_in_any_order(spark, rough_dir, tmp_path, home):
+def test_the_live_producer_stops_with_input_left_and_in_mid_step(spark, rough_dir, tmp_path, home):
     published = FolderLog(spark, str(tmp_path / "log"))
     saved = read_table(spark, rough_dir, "poller_state")
     scores = newest_scores(read_table(spark, rough_dir, "mood_answers"))
-    jobs = (
-        LiveProducer(spark, home, saved, scores, published, wait)
-        for wait in [ENDLESS, ENDLESS, NO_WAITING]
-    )
-    feeds = [Feed(spark, tmp_path, table) for table in POLL_TABLES]
-    batches = zip(*(in_any_order(stored_rows(rough_dir, table)) for table in POLL_TABLES))
-    run_through_a_crash(lambda: next(jobs), home, feeds, batches)
+    streams = [
+        Feed(spark, tmp_path, table).backlog(in_any_order(stored_rows(rough_dir, table)))
+        for table in POLL_TABLES
+    ]
+    first, second, third = (LiveProducer(spark, home, saved, scores, published) for _ in range(3))
+
+    def stop(*arguments):
+        raise InterruptedError("stopped")
+
+    file_batch = first.inbox.append
+    first.inbox.append = lambda rows, batch: stop() if batch else file_batch(rows, batch)
+    second.held.replace = stop
+    for job in (first, second):
+        with pytest.raises(Exception, match="stopped"):
+            job.catch_up(*streams)
+    third.catch_up(*streams)
     assert_same_rows(published_plays(published), expected_rows("ingest_polls", rough_dir))
 
 
 def test_track_changes_are_emitted_once_through_a_crash(spark, rough_dir, tmp_path, home):
-    job = RepeatDropper(spark, home, read_table(spark, rough_dir, "poller_state"), NO_WAITING)
+    job = RepeatDropper(spark, home, read_table(spark, rough_dir, "poller_state"))
     batches = in_time_order(stored_rows(rough_dir, "player_polls"), "poll_ts")
     batches[2] += batches[0]
     run_through_a_crash(lambda: job, home, [Feed(spark, tmp_path, "player_polls")], zip(batches))
@@ -273,13 +406,12 @@ def test_the_live_producer_waits_for_the_other_snapshot_but_not_forever(spark, t
         spark, home, frame(spark, "poller_state", []), frame(spark, "song_features", []), published
     )
     player, history = (Feed(spark, tmp_path, table) for table in POLL_TABLES)
-    job.catch_up(player.stream(), history.deliver([history_poll(30, (0, track("past")))]))
-    job.catch_up(
-        player.deliver([player_poll(30, track("now")), player_poll(90, None)]), history.stream()
-    )
-    job.catch_up(player.deliver([player_poll(0, track("missed"))]), history.stream())
+    with running(job, player, history) as send:
+        send([history_poll(30, (0, track("past")))], history)
+        send([player_poll(30, track("now")), player_poll(90, None)])
+        send([player_poll(0, track("missed")), player_poll(30, track("now"))])
     assert values(published_plays(published), "track_id") == ["now"]
-    assert values(job.overdue.read(), "track_id") == ["missed"]
+    assert values(job.ledger.overdue.read(), "track_id") == ["missed"]
 
 
 @pytest.fixture
@@ -341,6 +473,8 @@ def test_after_a_lost_checkpoint_a_replay_doubles_nothing_and_the_consumer_goes_
             (1, "2026-04-08 00:00:01"),
             (2, None),
         ]
+        assert values(spark.read.parquet(str(tmp_path / "plays")), "message_id") == [1, 2]
+    table.compact()
     table.consumer(new).catch_up(log.deliver([message(3, 3)]))
     assert values(table.read(), "message_id") == [1, 2, 3]
 

@@ -44,8 +44,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(commands.produce, *_PRODUCER)
     add(commands.produce_live, *_PRODUCER, *_TRIGGER, "patience-seconds")
+    add(commands.reconcile, "state", "save-to")
     add(commands.consume, "log", "plays", "checkpoint", *_TRIGGER, "batch-limit")
     add(commands.replay, "log", "plays", "checkpoint")
+    add(commands.compact, "plays")
     add(commands.dashboard, "plays", "output")
     add(commands.show, "output")
     live = add(commands.live, "log", "output", *_TRIGGER, "batch-limit")

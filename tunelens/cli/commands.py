@@ -11,6 +11,7 @@ from tunelens import catalog
 from tunelens.functions.columns import conform
 from tunelens.plans.dashboard import display
 from tunelens.plans.dashboard.refresh import Dashboard
+from tunelens.plans.polls.ledger import PollLedger
 from tunelens.plans.polls.producer import PollerState, Producer
 from tunelens.plans.scoring import asking
 from tunelens.plans.scoring.answers import newest_scores
@@ -59,7 +60,7 @@ def produce(spark: SparkSession, options: Options) -> None:
         for name in POLL_TABLES
     )
     initial = _optional_table(spark, options, "poller_state")
-    state = PollerState(spark, f"{options.state}/last_tracks", initial)
+    state = PollerState(spark, options.state, initial)
     producer = Producer(open_log(spark, options.log), state, _on_demand(spark, options))
     producer.run(*polls, _optional_table(spark, options, "mood_answers"))
 
@@ -95,6 +96,19 @@ def replay(spark: SparkSession, options: Options) -> None:
     PlaysTable(spark, options.plays).replay(messages, options.checkpoint)
 
 
+def compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small batches of the plays table in files, and report its files and rows."""
+    table = PlaysTable(spark, options.plays)
+    if not table.exists():
+        raise SystemExit(f"no consumer has stored plays at {options.plays}")
+    print(table.compact())
+
+
+def reconcile(spark: SparkSession, options: Options) -> None:
+    """List the plays that a producer missed or wrongly published because polls came too late."""
+    _print_or_save(PollLedger(spark, options.state).corrections(), options)
+
+
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Compute and publish the seven panels."""
     Dashboard(spark, options.output).refresh(_read_plays(spark, options.plays))
@@ -143,7 +157,10 @@ def end_to_end(spark: SparkSession, options: Options) -> None:
 
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a data folder."""
-    result = catalog.QUERIES[options.name](spark, options.data)
+    _print_or_save(catalog.QUERIES[options.name](spark, options.data), options)
+
+
+def _print_or_save(result: DataFrame, options: Options) -> None:
     if options.save_to:
         result.write.parquet(options.save_to)
     else:

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.scores import finite
 from tunelens.functions.times import LOCAL_ZONE_LABEL
 from tunelens.plans.dashboard.refresh import Dashboard
 
-# Enough for the whole of every panel but the mood curve: the hours of a day, and the null hour.
+# The hours of a day and the null hour. The mood curve is condensed to as many lines.
 MOST_LINES = 25
 
 
@@ -24,13 +25,14 @@ class Layout(NamedTuple):
 _TIME = f"Time ({LOCAL_ZONE_LABEL})"
 
 LAYOUTS = {
+    "refreshed": Layout("Last refreshed", {"local_time": _TIME}),
     "latest_play": Layout(
         "Last played",
         {"track": "Track", "artist": "Artist", "mood": "Mood", "valence_text": "Valence"},
     ),
     "mood_curve": Layout(
         "Mood curve",
-        {"local_time": _TIME, "valence": "Valence", "energy": "Energy", "track_name": "Track"},
+        {"local_time": _TIME, "plays": "Plays", "valence": "Valence", "energy": "Energy"},
         "position",
     ),
     "top_artists": Layout("Top artists", {"artist": "Artist", "plays": "Plays"}, "position"),
@@ -71,11 +73,30 @@ LAYOUTS = {
 def titled_panels(dashboard: Dashboard) -> dict[str, DataFrame]:
     """The panels of the newest version by their titles, each ready to print."""
     version = dashboard.version()
-    return {
-        layout.title: _laid_out(dashboard.panel(name, version), layout)
-        for name, layout in LAYOUTS.items()
-        if dashboard.has_panel(name, version)
-    }
+    published = (name for name in LAYOUTS if dashboard.has_panel(name, version))
+    panels = {name: dashboard.panel(name, version) for name in published}
+    panels["mood_curve"] = condensed_curve(panels["mood_curve"])
+    return {LAYOUTS[name].title: _laid_out(panel, LAYOUTS[name]) for name, panel in panels.items()}
+
+
+def condensed_curve(curve: DataFrame, lines: int = MOST_LINES) -> DataFrame:
+    """The whole curve in at most that many stretches, each with its start, plays and means.
+
+    A point stands for one play, or for several if the curve has a column ``plays``.
+    """
+    plays = F.col("plays") if "plays" in curve.columns else F.lit(1)
+    line = F.floor((F.col("position") - 1) * lines / max(curve.count(), 1))
+
+    def mean(score: str) -> Column:
+        scored_plays = F.when(finite(score).isNotNull(), plays)
+        return F.bround(F.sum(finite(score) * plays) / F.sum(scored_plays), 2).alias(score)
+
+    return curve.groupBy((line + 1).alias("position")).agg(
+        F.min("local_time").alias("local_time"),
+        F.sum(plays).alias("plays"),
+        mean("valence"),
+        mean("energy"),
+    )
 
 
 def _laid_out(panel: DataFrame, layout: Layout) -> DataFrame:

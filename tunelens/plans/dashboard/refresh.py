@@ -4,7 +4,9 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tunelens.functions.times import wall_clock
 from tunelens.plans.dashboard.panels import curve_points
 from tunelens.plans.dashboard.summary import Summary
 from tunelens.session import run_together
@@ -28,7 +30,13 @@ class Dashboard:
             self.publish(summary.panels(curve_points(tracks)))
 
     def publish(self, panels: Mapping[str, DataFrame], version: int | None = None) -> None:
-        """Replace the previous panels in a single step. A given version is published only once."""
+        """Replace the previous panels in a single step. A given version is published only once.
+
+        The panel ``refreshed`` is added, so that a reader can tell a stalled job from a live one.
+        """
+        now = F.current_timestamp()
+        times = now.alias("refreshed_at"), wall_clock(now).alias("local_time")
+        panels = {**panels, "refreshed": self._spark.range(1, numPartitions=1).select(*times)}
 
         def write(draft: str) -> None:
             writes = (partial(panels[name].write.parquet, f"{draft}/{name}") for name in panels)

@@ -8,10 +8,11 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import ColumnOrName, as_column, or_zero
+from tunelens.functions.columns import ColumnOrName, as_column, not_null, or_zero
 from tunelens.functions.mood import mood_label
 from tunelens.functions.scores import finite
 from tunelens.functions.times import local_hour
+from tunelens.operators.ranking import last_per_key
 from tunelens.plans.dashboard import panels
 from tunelens.schemas import SONG
 from tunelens.session import cached
@@ -21,34 +22,48 @@ OVERVIEW = "overview"
 
 
 class Summary(NamedTuple):
-    """The ``newest`` plays, and sums ``by_artist`` and ``by_hour_and_mood``.
+    """The ``newest`` plays, sums ``by_artist`` and ``by_hour_and_mood``, and the ``artist_count``.
 
-    Only the sums by artist grow with the data. The other two parts have at most 20 and 125 rows.
+    The sums by artist need to cover only the leaders. The other parts have at most 125 rows.
     """
 
     newest: DataFrame
     by_artist: DataFrame
     by_hour_and_mood: DataFrame
+    artist_count: DataFrame
 
     @classmethod
-    def of(cls, tracks: DataFrame, finite_means: bool = False) -> Self:
-        """Summarize stored plays. With ``finite_means``, NaN and infinity count for no mean."""
+    def of(cls, tracks: DataFrame, lasting: bool = False) -> Self:
+        """Summarize stored plays.
+
+        A ``lasting`` summary is added to for ever, so no broken row may spoil it for good: NaN and
+        infinity count for no mean, and undated plays are not among the newest.
+        """
         rows = tracks.withColumns({"hour": local_hour("played_at"), "mood_label": mood_label()})
-        if finite_means:
+        if lasting:
             rows = rows.withColumns({"valence": finite("valence"), "energy": finite("energy")})
         plays = F.count("*").alias("plays")
+        by_artist = rows.groupBy("artist").agg(plays, *sum_and_count("valence"))
         return cls(
-            _newest(tracks),
-            rows.groupBy("artist").agg(plays, *_sum_and_count("valence")),
-            rows.groupBy("hour", "mood_label").agg(plays, *_sum_and_count("valence", "energy")),
+            _newest(tracks.where(not_null("played_at")) if lasting else tracks),
+            by_artist,
+            rows.groupBy("hour", "mood_label").agg(plays, *sum_and_count("valence", "energy")),
+            by_artist.select(F.count("artist").alias("artists")),
         )
 
-    def plus(self, other: Self) -> Self:
-        """The summary of both summaries' plays together."""
+    def plus(self, earlier: Self) -> Self:
+        """This summary together with that of the plays before it.
+
+        This one's sums by artist must already include the earlier plays, and its count of artists
+        must leave out the earlier artists.
+        """
+        by_hour_and_mood = self.by_hour_and_mood.union(earlier.by_hour_and_mood)
+        by_artist = last_per_key(self.by_artist.union(earlier.by_artist), ["artist"], ["plays"])
         return type(self)(
-            _newest(self.newest.unionByName(other.newest)),
-            _add_up(self.by_artist.unionByName(other.by_artist), "artist"),
-            _add_up(self.by_hour_and_mood.union(other.by_hour_and_mood), "hour", "mood_label"),
+            _newest(self.newest.unionByName(earlier.newest)),
+            panels.leading_artists(by_artist).drop("position"),
+            _add_up(by_hour_and_mood, "hour", "mood_label"),
+            _add_up(self.artist_count.union(earlier.artist_count)),
         )
 
     @contextmanager
@@ -57,16 +72,14 @@ class Summary(NamedTuple):
         with ExitStack() as stack:
             yield type(self)(*(stack.enter_context(cached(part)) for part in self))
 
-    def panels(self, mood_curve: DataFrame | None = None) -> dict[str, DataFrame]:
+    def panels(self, mood_curve: DataFrame) -> dict[str, DataFrame]:
         """The panels and their overview. The mood curve needs every play, so it must be given."""
-        plays, valence = F.sum("plays").alias("plays"), _mean("valence")
+        plays, valence = F.sum("plays").alias("plays"), mean_of_sums("valence")
         artists = panels.leading_artists(self.by_artist)
         moods = self.by_hour_and_mood.groupBy("mood_label").agg(plays, valence)
         hours = self.by_hour_and_mood.groupBy("hour").agg(plays, valence.alias("avg_mood"))
         totals = self._totals()
-        over_all_plays = {"overall_stats": totals}
-        if mood_curve is not None:
-            over_all_plays["mood_curve"] = mood_curve
+        over_all_plays = {"overall_stats": totals, "mood_curve": mood_curve}
         return {
             "latest_play": panels.last_played_card(self.newest),
             "top_artists": panels.artist_chart(self.by_artist),
@@ -78,12 +91,12 @@ class Summary(NamedTuple):
         }
 
     def _totals(self) -> DataFrame:
-        names = self.by_artist.select("artist")
-        totals = self.by_hour_and_mood.unionByName(names, allowMissingColumns=True).agg(
+        parts = self.by_hour_and_mood.unionByName(self.artist_count, allowMissingColumns=True)
+        totals = parts.agg(
             or_zero(F.sum("plays")).alias("total_tracks"),
-            F.count("artist").alias("unique_artists"),
-            _mean("valence"),
-            _mean("energy"),
+            F.sum("artists").alias("unique_artists"),
+            mean_of_sums("valence"),
+            mean_of_sums("energy"),
         )
         return panels.with_mean_texts(totals)
 
@@ -93,13 +106,15 @@ def _newest(plays: DataFrame) -> DataFrame:
     return panels.newest_plays(shown, panels.RECENT_PLAYS)
 
 
-def _sum_and_count(*scores: str) -> Iterator[Column]:
+def sum_and_count(*scores: str) -> Iterator[Column]:
+    """For each score its sum and its count, which unlike a mean can be added up later."""
     for score in scores:
         yield F.sum(score).alias(f"{score}_sum")
         yield F.count(score).alias(f"{score}_count")
 
 
-def _mean(score: str) -> Column:
+def mean_of_sums(score: str) -> Column:
+    """The mean of a score over rows that each hold a sum and a count of it."""
     return F.try_divide(F.sum(f"{score}_sum"), F.sum(f"{score}_count")).alias(f"avg_{score}")
 
 

@@ -1,5 +1,6 @@
 """The producer as a batch job: polls in, scored play messages out, last tracks saved."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from tunelens.functions.columns import conform, is_true
 from tunelens.operators.joins import lookup
 from tunelens.plans.messages.codec import decode_exactly, encode_play
 from tunelens.plans.polls import events
+from tunelens.plans.polls.ledger import PollLedger
 from tunelens.plans.scoring.answers import newest_scores
 from tunelens.plans.scoring.asking import OnDemandScores
 from tunelens.plans.scoring.features import with_scores
 from tunelens.schemas import FLOAT_SCORES, POLLER_STATE, TEXT, TIME, record
-from tunelens.session import cached
+from tunelens.session import cached, run_together
 from tunelens.sources.log import PlayLog
 from tunelens.sources.tables import SnapshotTable
 
@@ -21,6 +23,9 @@ from tunelens.sources.tables import SnapshotTable
 # and the time of the newest event of any run.
 SAVED_STATE = record(POLLER_STATE, previous_track_id=TEXT, last_event_at=TIME, handled_until=TIME)
 
+# Takes new plays and returns them with the four scores.
+Scoring = Callable[[DataFrame], DataFrame]
+
 
 class PollerState:
     """Each listener's last published track. A save that breaks off leaves the old state intact.
@@ -31,6 +36,7 @@ class PollerState:
     def __init__(
         self, spark: SparkSession, location: str, initial: DataFrame | None = None
     ) -> None:
+        self.ledger = PollLedger(spark, location)
         self._table = SnapshotTable(spark, location, SAVED_STATE)
         never = F.lit(None).cast(TIME)
         self._initial = None if initial is None else initial.withColumn("handled_until", never)
@@ -39,13 +45,17 @@ class PollerState:
         """The state as it was last saved."""
         return self._table.read(initial=self._initial)
 
-    def unhandled(self, poll_events: DataFrame) -> DataFrame:
-        """The events that are newer than all that earlier runs saw of their listener."""
+    def admit(self, poll_events: DataFrame) -> DataFrame:
+        """The events that are newer than all that earlier runs saw of their listener.
+
+        Of the others, the ``ledger`` keeps those that no earlier run has seen, as overdue.
+        """
         if self._table.versions.newest() is None:
             return poll_events
         marked = lookup(poll_events, self.read().select("listener", "handled_until"), ["listener"])
-        handled = is_true(F.col("poll_ts") <= F.col("handled_until"))
-        return marked.where(~handled).drop("handled_until")
+        is_behind = is_true(F.col("poll_ts") <= F.col("handled_until"))
+        self.ledger.set_aside(marked.where(is_behind))
+        return marked.where(~is_behind).drop("handled_until")
 
     def advance(self, poll_events: DataFrame) -> None:
         """Save the track of each listener's newest event. Other listeners keep theirs."""
@@ -64,17 +74,20 @@ class PollerState:
         self._table.replace(both.withColumns(updates))
 
 
+def stored_scores(scores: DataFrame, on_demand: OnDemandScores | None = None) -> Scoring:
+    """Score by a table with one row per song. Others are scored ``on_demand`` or get defaults."""
+
+    def add_scores(plays: DataFrame) -> DataFrame:
+        return with_scores(plays, on_demand.complete(scores, plays) if on_demand else scores)
+
+    return add_scores
+
+
 def publish_plays(
-    log: PlayLog,
-    new_plays: DataFrame,
-    scores: DataFrame,
-    on_demand: OnDemandScores | None = None,
-    delivery: str | None = None,
+    log: PlayLog, new_plays: DataFrame, add_scores: Scoring, delivery: str | None = None
 ) -> None:
     """Score new plays and send them to the log. A play's time is that of its poll."""
-    if on_demand:
-        scores = on_demand.complete(scores, new_plays)
-    scored = with_scores(new_plays.select(*events.POLL_EVENT.names), scores)
+    scored = add_scores(new_plays.select(*events.POLL_EVENT.names))
     with cached(scored.withColumnRenamed("poll_ts", "played_at")) as plays:
         log.publish(plays, encode_play(), delivery)
 
@@ -97,10 +110,20 @@ class Producer:
     on_demand: OnDemandScores | None = None
 
     def run(self, player_polls: DataFrame, history_polls: DataFrame, answers: DataFrame) -> None:
+        """Publish the new plays with the scores of their songs' newest ``answers``."""
+        scoring = stored_scores(newest_scores(answers), self.on_demand)
+        self.run_with(player_polls, history_polls, scoring)
+
+    def run_with(self, player: DataFrame, history: DataFrame, add_scores: Scoring) -> None:
         """Publish first and save afterwards: a crash in between repeats plays but loses none."""
-        found = events.all_events(player_polls, history_polls)
+        found = events.all_events(player, history)
         last_tracks = events.saved_tracks(self.state.read())
-        with cached(events.best_per_poll(self.state.unhandled(found))) as poll_events:
-            plays = events.with_previous_track(poll_events, last_tracks).where(events.is_new_play())
-            publish_plays(self.log, plays, newest_scores(answers), self.on_demand)
-            self.state.advance(poll_events)
+        poll_events = events.best_per_poll(self.state.admit(found))
+        polls = player.select(*events.POLL).union(history.select(*events.POLL))
+        with cached(events.with_previous_track(poll_events, last_tracks, polls)) as decided:
+            run_together(
+                player.sparkSession,
+                lambda: publish_plays(self.log, decided.where(events.is_new_play()), add_scores),
+                lambda: self.state.ledger.decided.append(decided),
+            )
+            self.state.advance(decided)

@@ -11,9 +11,6 @@ from tunelens.sources.files import FileSystem
 # Landed files may lie in subfolders of any name, which add no columns.
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC"}
 
-# A file below this size may well be a single Parquet row group, which only one task can read.
-ROW_GROUP_BYTES = 128 * 2**20
-
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a table lies in a data folder. It may be one file or a folder of them."""
@@ -34,23 +31,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose JSON is about to be parsed, with work for every core."""
-    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
-def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
-    """Share the rows of one small file among all cores, by the id in their first column.
-
-    Larger inputs split by themselves and are not shuffled.
-    """
-    spark = rows.sparkSession
-    files = FileSystem(spark, location)
-    if files.is_file(location) and files.size(location) < ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-    return rows
-
-
 def read_files(
     spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:

@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelens.operators.sliced_window import number_rows
-from tunelens.schemas import PLAY_MESSAGES
-from tunelens.sources.inputs import spread_if_small, stream_files
+from tunelens.functions.columns import conform, or_zero
+from tunelens.operators.sliced_window import SlicedWindow
+from tunelens.schemas import LOG_POSITION, PLAY_MESSAGES
+from tunelens.sources.inputs import no_rows, read_files, stream_files
 from tunelens.sources.tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
-# A Kafka message's id is its partition in the high bits and its offset in this many low bits.
+# A message's id is its partition in the high bits and its offset in this many low bits.
 OFFSET_BITS = 48
+FOLDER_LOG_PARTITIONS = 4096
 
 
 class PlayLog(Protocol):
@@ -57,6 +59,7 @@ def open_log(spark: SparkSession, location: str) -> PlayLog:
 class FolderLog:
     """A log kept in files, for one producer at a time. A retried delivery is stored once.
 
+    Like a topic, it hashes the listeners into log partitions, each with offsets of its own.
     ``schema`` may add columns to the log's own, which then travel beside the message.
     """
 
@@ -74,8 +77,7 @@ class FolderLog:
         batches = self._table.batches
         if not batches.files.exists(batches.root):
             batches.files.make_folder(batches.root)
-        stream = stream_files(self._spark, batches.root, self._schema, files_per_batch=batch_limit)
-        return spread_if_small(stream, batches.root)
+        return stream_files(self._spark, batches.root, self._schema, files_per_batch=batch_limit)
 
     def publish(
         self,
@@ -84,22 +86,45 @@ class FolderLog:
         delivery: str | None = None,
         tie_breakers: Sequence[str] = (),
     ) -> None:
-        """Append the messages in time order, numbered on from the highest offset."""
-        if delivery and self._table.ends_with(delivery):
+        """Append the messages, in time order within each log partition."""
+        batches = self._table.batches
+        last = batches.newest()
+        mark = f"_delivery-{delivery}"
+        if delivery and last is not None and batches.files.exists(f"{batches.path(last)}/{mark}"):
             return
-        numbered = number_rows(plays, ["played_at", "listener", *tie_breakers], "_number")
-        offset = F.col("_number") + self._table.highest("log_offset")
-        placed = numbered.withColumns(
-            {
-                "message_id": offset,
-                "log_partition": F.lit(0),
+        partition = F.pmod(_route(tie_breakers), F.lit(FOLDER_LOG_PARTITIONS))
+        routed = plays.withColumn("log_partition", partition)
+        order = ["played_at", "listener", *tie_breakers]
+        numbered = SlicedWindow.over(routed, ["log_partition"], order).row_number("_number").rows
+
+        def write(draft: str) -> None:
+            # One row for each log partition at most.
+            placed = numbered.join(F.broadcast(self._offsets(last, draft)), "log_partition", "left")
+            offset = F.col("_number") + or_zero("log_offset")
+            fields = {
+                "message_id": _message_id(F.col("log_partition"), offset),
                 "log_offset": offset,
                 # With the time of its play, a backfilled message does not count as late.
                 "appended_at": F.coalesce("played_at", F.current_timestamp()),
                 "value": value,
             }
-        )
-        self._table.append(placed, mark=delivery)
+            conform(placed.withColumns(fields), self._schema).write.parquet(draft, mode="append")
+            if delivery:
+                batches.files.make_folder(f"{draft}/{mark}")
+
+        batches.commit(write)
+
+    def _offsets(self, last_batch: int | None, draft: str) -> DataFrame:
+        """Each partition's highest offset so far. The next batch finds them in this one's folder."""
+        if last_batch is None:
+            return no_rows(self._spark, LOG_POSITION)
+        folder, name = self._table.batches.path(last_batch), "_before/offsets"
+        known = read_files(self._spark, folder, LOG_POSITION)
+        if self._table.batches.files.exists(f"{folder}/{name}"):
+            known = known.union(read_files(self._spark, f"{folder}/{name}", LOG_POSITION))
+        highest = known.groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
+        highest.write.parquet(f"{draft}/{name}")
+        return read_files(self._spark, f"{draft}/{name}", LOG_POSITION)
 
 
 @dataclass(frozen=True)
@@ -146,7 +171,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the layout of the log."""
     partition = F.col("partition").cast("bigint")
     return records.select(
-        (F.shiftleft(partition, OFFSET_BITS) + F.col("offset")).alias("message_id"),
+        _message_id(partition, F.col("offset")).alias("message_id"),
         partition.alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("appended_at"),
@@ -159,5 +184,15 @@ def to_kafka_records(
     plays: DataFrame, value: Column, tie_breakers: Sequence[str] = ()
 ) -> DataFrame:
     """Rows for Spark's Kafka sink. Kafka keeps a key's order only if one sender has that key."""
-    ordered = plays.repartition("listener").sortWithinPartitions("played_at", *tie_breakers)
+    routed = plays.repartition(_route(tie_breakers))
+    ordered = routed.sortWithinPartitions("played_at", *tie_breakers)
     return ordered.select(F.col("listener").cast("string").alias("key"), value.alias("value"))
+
+
+def _route(tie_breakers: Sequence[str]) -> Column:
+    """A hash of the listener. Messages without one need no order, and are spread out."""
+    return F.nvl2("listener", F.xxhash64("listener"), F.xxhash64("played_at", *tie_breakers))
+
+
+def _message_id(partition: Column, offset: Column) -> Column:
+    return F.shiftleft(partition, OFFSET_BITS) + offset

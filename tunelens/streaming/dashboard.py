@@ -1,27 +1,51 @@
-"""The dashboard, refreshed after every batch at a cost that does not grow with the history."""
+"""The dashboard, refreshed after every batch without reading any play a second time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tunelens.functions.columns import conform
+from tunelens.functions.columns import conform, not_null
+from tunelens.functions.scores import finite
+from tunelens.functions.times import period_start, wall_clock
+from tunelens.operators.joins import lookup
+from tunelens.plans.dashboard import panels
 from tunelens.plans.dashboard.refresh import Dashboard
-from tunelens.plans.dashboard.summary import OVERVIEW, Summary
+from tunelens.plans.dashboard.summary import OVERVIEW, Summary, mean_of_sums, sum_and_count
+from tunelens.plans.dashboard.trends import CURVE_BUCKET
 from tunelens.plans.messages.codec import decode_messages
-from tunelens.schemas import TRACKS
+from tunelens.schemas import DOUBLE, LONG, TEXT, TIME, TRACKS, record
+from tunelens.session import run_together
 from tunelens.sources.inputs import no_rows
+from tunelens.sources.keyed_table import KeyedTable
 from tunelens.streaming.job import StreamJob
 
+CURVE_POINTS = 250
+
+_ARTIST_SUMS = record(artist=TEXT, plays=LONG, valence_sum=DOUBLE, valence_count=LONG)
+_CURVE_SUMS = record(
+    bucket_start=TIME,
+    plays=LONG,
+    valence_sum=DOUBLE,
+    valence_count=LONG,
+    energy_sum=DOUBLE,
+    energy_count=LONG,
+)
+
 
 class LiveDashboard(StreamJob):
-    """Publishes all panels but the mood curve over the messages so far, in one step per batch.
+    """Publishes all seven panels over the messages so far, in one step per batch.
 
-    Each version holds its :class:`Summary` beside the panels. The next batch adds its own plays to
-    that, so no play is read twice.
+    The sums of all artists and of all quarter hours lie in keyed tables, to which a batch writes
+    only what it changes. Each version keeps a :class:`Summary` of fixed size beside the panels. The
+    mood curve spans all time in at most ``CURVE_POINTS`` points. The last and the recent plays are
+    dated ones, since a message without a time would head those panels for good.
     """
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
         self.dashboard = Dashboard(spark, self.home)
+        self._artists = KeyedTable(spark, f"{self.home}/artists", _ARTIST_SUMS, ["artist"])
+        self._buckets = KeyedTable(spark, f"{self.home}/buckets", _CURVE_SUMS, ["bucket_start"])
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         plays = decode_messages(messages).withColumnRenamed("message_id", "id")
@@ -30,16 +54,46 @@ class LiveDashboard(StreamJob):
     def result(self) -> DataFrame:
         """The overview of the newest panels."""
         if self.dashboard.versions.newest() is None:
-            return Summary.of(no_rows(self.spark, TRACKS)).panels()[OVERVIEW]
+            return Summary.of(no_rows(self.spark, TRACKS)).panels(self._curve())[OVERVIEW]
         return self.dashboard.panel(OVERVIEW)
 
     def _publish(self, plays: DataFrame, batch_id: int) -> None:
-        # One message with a NaN score must not spoil the running means for good.
-        summary = Summary.of(plays, finite_means=True)
+        buckets = (
+            plays.where(not_null("played_at"))
+            .withColumns({"valence": finite("valence"), "energy": finite("energy")})
+            .groupBy(period_start("played_at", CURVE_BUCKET).alias("bucket_start"))
+            .agg(F.count("*").alias("plays"), *sum_and_count("valence", "energy"))
+        )
+        with Summary.of(plays, lasting=True).cached() as batch:
+            run_together(
+                self.spark,
+                lambda: self._artists.add_sums(batch.by_artist, batch_id),
+                lambda: self._buckets.add_sums(buckets, batch_id),
+            )
+            with self._summary_so_far(batch, batch_id).cached() as summary:
+                state = {f"summary/{name}": part for name, part in summary._asdict().items()}
+                self.dashboard.publish(summary.panels(self._curve()) | state, batch_id)
+
+    def _summary_so_far(self, batch: Summary, batch_id: int) -> Summary:
+        """Counts never fall, so the leaders are among the last ones and the batch's artists."""
+        totals = self._artists.changes(batch_id)
+        newcomers = lookup(totals, batch.by_artist, ["artist", "plays"], "left_semi")
+        summary = batch._replace(
+            by_artist=panels.leading_artists(totals).drop("position"),
+            artist_count=newcomers.select(F.count("artist").alias("artists")),
+        )
         previous = self.dashboard.versions.newest(before=batch_id)
-        if previous is not None:
-            parts = (self.dashboard.panel(f"summary/{part}", previous) for part in Summary._fields)
-            summary = summary.plus(Summary(*parts))
-        with summary.cached():
-            state = {f"summary/{name}": part for name, part in summary._asdict().items()}
-            self.dashboard.publish(summary.panels() | state, batch_id)
+        if previous is None:
+            return summary
+        parts = (self.dashboard.panel(f"summary/{part}", previous) for part in Summary._fields)
+        return summary.plus(Summary(*parts))
+
+    def _curve(self) -> DataFrame:
+        # The calendar, not the number of plays, bounds the rows of this window.
+        position = F.ntile(CURVE_POINTS).over(Window.orderBy("bucket_start"))
+        points = self._buckets.read().withColumn("position", position).groupBy("position")
+        return points.agg(
+            wall_clock(F.min("bucket_start")).alias("local_time"),
+            F.sum("plays").alias("plays"),
+            *(mean_of_sums(score).alias(score) for score in ("valence", "energy")),
+        )

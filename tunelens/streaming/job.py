@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they start, stop, resume and see their micro-batches."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,7 +14,8 @@ from tunelens.functions.times import interval_text
 from tunelens.plans.messages.intake import TRIGGER_INTERVAL
 from tunelens.session import cached, is_local
 from tunelens.sources.files import FileSystem
-from tunelens.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from tunelens.sources.keyed_table import KeyedTable
+from tunelens.sources.tables import AppendTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
@@ -77,9 +79,12 @@ class StreamJob(ABC):
         """Where the query of that name keeps its progress and state."""
         return f"{self.home}/checkpoints/{name}"
 
-    def batch_name(self, batch_id: int) -> str:
-        """A name that the running batch keeps if it is repeated, and that no other batch has."""
-        return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+    def identity(self) -> str:
+        """A name that the job keeps across restarts, and that no job in another folder has."""
+        files = FileSystem(self.spark, self.home)
+        if not files.labels(self.home, "identity"):
+            files.make_folder(f"{self.home}/identity={uuid.uuid4().hex}")
+        return files.labels(self.home, "identity")[0]
 
     def each_batch(
         self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
@@ -122,7 +127,7 @@ class StreamJob(ABC):
 class TableJob(StreamJob):
     """A job whose outcome is one ``table``."""
 
-    table: AppendTable | SnapshotTable | PartitionedTable
+    table: AppendTable | SnapshotTable | KeyedTable
 
     def result(self) -> DataFrame:
         """The table as the last batch left it."""

@@ -1,4 +1,4 @@
-"""When a message is late, and how far a stream of messages has come.
+"""When a message is late, and how far a stream has come.
 
 Spark's watermarks follow the greatest event time, so one phone with a clock that runs ahead would
 make everybody else late. These rules go by the time at which the log received a message instead.
@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.functions.times import HOUR, gap_exceeds, micros
-from tunelens.schemas import PLAY_MESSAGES, TIME, record
+from tunelens.schemas import LONG, PLAY_MESSAGES, TIME, record
 from tunelens.sources.tables import SnapshotTable
 
 ALLOWED_DELAY = HOUR
-# How far, by default, one part of a live feed may lag behind another without harm.
+# How long, by default, a running job waits for rows that land out of order.
 DEFAULT_PATIENCE = timedelta(minutes=1)
+# A log partition that brings nothing, and is this far behind the newest, holds no clock back.
+IDLE_AFTER = HOUR
 
 LATE_MESSAGE = record(PLAY_MESSAGES, played_at=TIME)
 
@@ -25,27 +27,42 @@ def is_late() -> Column:
     return gap_exceeds("played_at", "appended_at", ALLOWED_DELAY)
 
 
-class LogClock:
-    """The newest ``appended_at`` that a job has seen, kept across batches and restarts.
+class FeedClock:
+    """The time up to which a feed is taken to be complete. It is stored, and never goes back.
 
-    ``patience`` is how much older than that a message of a later batch may be.
+    Each partition of the feed has its own newest time. The clock stays ``patience`` behind the
+    least of these among the partitions that are not idle. At the end of the input nothing is left
+    to wait for, and it moves to the newest time of all.
     """
 
     def __init__(self, spark: SparkSession, location: str, patience: timedelta) -> None:
-        self._spark = spark
-        self._table = SnapshotTable(spark, location, record(appended_at=TIME))
+        self._table = SnapshotTable(spark, location, record(part=LONG, newest=LONG, reading=LONG))
         self._patience = patience
 
-    def reading(self, messages: DataFrame, batch_id: int) -> int:
-        """What the clock shows after a batch of one or more messages, in epoch microseconds."""
-        times = messages.select("appended_at").union(self._table.read(before=batch_id))
-        return times.agg(F.max(F.unix_micros("appended_at"))).first()[0]
+    def advance(
+        self, rows: DataFrame, time: str, partition: Column, step: int, is_final: bool
+    ) -> Column:
+        """Take in a step's rows, and return the clock's time after it."""
+        new = rows.select(partition.alias("part"), F.unix_micros(time).alias("newest"))
+        parts = (
+            new.unionByName(self._table.read(before=step), allowMissingColumns=True)
+            .groupBy("part")
+            .agg(F.max("newest"), F.max("reading"), F.bool_or(F.isnull("reading")))
+            .toDF("part", "newest", "reading", "has_news")
+            .collect()
+        )
+        newest = max(part.newest for part in parts)
+        awake = (p.newest for p in parts if p.has_news or newest - p.newest < micros(IDLE_AFTER))
+        reached = newest if is_final else min(awake) - micros(self._patience)
+        reading = max([reached, *(part.reading for part in parts if part.reading is not None)])
+        state = ",".join(f'{{"part":{part.part},"newest":{part.newest}}}' for part in parts)
+        saved = F.inline(F.from_json(F.lit(f"[{state}]"), "array<struct<part: long, newest: long>>"))
+        one_row = rows.sparkSession.range(1, numPartitions=1)
+        self._table.replace(one_row.select(saved, F.lit(reading).alias("reading")), step)
+        return F.timestamp_micros(F.lit(reading))
 
-    def horizon(self, reading: int) -> Column:
-        """The earliest play time that can still come on time."""
-        return F.timestamp_micros(F.lit(reading - micros(self._patience + ALLOWED_DELAY)))
-
-    def save(self, reading: int, batch_id: int) -> None:
-        """Keep a batch's reading for the next one."""
-        time = F.timestamp_micros(F.lit(reading)).alias("appended_at")
-        self._table.replace(self._spark.range(1, numPartitions=1).select(time), batch_id)
+    def time_before(self, step: int) -> Column:
+        """The clock's time before a step; null before the first."""
+        if self._table.versions.newest(before=step) is None:
+            return F.lit(None).cast(TIME)
+        return F.timestamp_micros(F.lit(self._table.read(before=step).first().reading))

@@ -5,32 +5,35 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tunelens.functions.times import micros
 from tunelens.operators.joins import lookup
 from tunelens.operators.ranking import last_per_key
 from tunelens.plans.polls import events
 from tunelens.plans.polls.events import POLL_EVENT
-from tunelens.plans.polls.producer import publish_plays
+from tunelens.plans.polls.ledger import PollLedger
+from tunelens.plans.polls.producer import publish_plays, stored_scores
 from tunelens.plans.scoring.asking import OnDemandScores
 from tunelens.schemas import LONG, TEXT, TIME, record
 from tunelens.session import cached, run_together
+from tunelens.sources.keyed_table import KeyedTable
 from tunelens.sources.log import PlayLog
 from tunelens.sources.tables import AppendTable, SnapshotTable
-from tunelens.streaming.job import StreamJob
-from tunelens.streaming.lateness import DEFAULT_PATIENCE
+from tunelens.streaming.lateness import DEFAULT_PATIENCE, FeedClock
+from tunelens.streaming.settling import SettlingJob
 
 LAST_EVENT = record(listener=LONG, poll_ts=TIME, track_id=TEXT)
 
 
-class TrackFollower(StreamJob):
+class TrackFollower(SettlingJob):
     """Follows each listener's poll events in time order and emits those that change the track.
 
-    What has been emitted cannot be taken back, so an event is ``held`` until a batch brings one
-    that is ``patience`` newer. Until then an earlier poll, or the other snapshot of the same poll,
-    can still take its place. An event that comes after a later one of its listener was decided
-    goes to ``overdue``. The state is kept in tables, so that a hot listener can be split.
+    While the job runs, an event is ``held`` until the feed has a poll that is ``patience`` newer.
+    Until then an earlier poll, or the other snapshot of the same poll, can still take its place.
+    A run that ends holds nothing back. An event that comes after a later one of its listener was
+    decided goes to the ``ledger`` as overdue, which tells what it would have changed.
+
+    The state is kept in tables, so that a hot listener can be split. A step writes only the
+    listeners for whom it decides something.
     """
 
     def __init__(
@@ -40,48 +43,51 @@ class TrackFollower(StreamJob):
         poller_state: DataFrame,
         patience: timedelta = DEFAULT_PATIENCE,
     ) -> None:
-        super().__init__(spark, home)
-        self.last_events = SnapshotTable(spark, f"{self.home}/last_events", LAST_EVENT)
+        super().__init__(spark, home, POLL_EVENT)
+        self.last_events = KeyedTable(spark, f"{self.home}/last_events", LAST_EVENT, ["listener"])
         self.held = SnapshotTable(spark, f"{self.home}/held", POLL_EVENT)
-        self.overdue = AppendTable(spark, f"{self.home}/overdue", POLL_EVENT)
-        no_time = F.lit(None).cast(TIME)
-        self._saved = events.saved_tracks(poller_state).withColumn("poll_ts", no_time)
-        self._patience = patience
+        self.ledger = PollLedger(spark, self.home)
+        self._clock = FeedClock(spark, f"{self.home}/clock", patience)
+        self._saved = events.saved_tracks(poller_state)
 
     @abstractmethod
-    def emit(self, new_plays: DataFrame, batch_id: int) -> None:
-        """Pass on the events of one batch whose track differs from ``previous_track_id``."""
-
-    def follow(self, findings: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's one query, over a stream of findings."""
-        return {"polls": self.each_batch(findings, self._advance)}
-
-    def _advance(self, findings: DataFrame, batch_id: int) -> None:
-        poll_micros = F.unix_micros("poll_ts")
-        release_until = findings.agg(F.max(poll_micros)).first()[0] - micros(self._patience)
-        last = self.last_events.read(before=batch_id, initial=self._saved)
-        waiting = findings.where(events.is_event()).unionByName(self.held.read(before=batch_id))
-        decided_until = last.select("listener", F.col("poll_ts").alias("decided_until"))
+    def emit(self, new_plays: DataFrame, step: int) -> None:
+        """Pass on the events of one step whose track differs from ``previous_track_id``."""
+
+    def settle(self, rows: DataFrame, step: int, is_final: bool) -> None:
+        complete_until = self._clock.advance(rows, "poll_ts", F.lit(0), step, is_final)
+        waiting = rows.where(events.is_event()).unionByName(self.held.read(before=step))
         fate = (
-            F.when(F.col("poll_ts") <= F.col("decided_until"), "overdue")
-            .when(poll_micros > release_until, "held")
+            F.when(F.col("poll_ts") <= F.col("decided_until"), "behind")
+            .when(F.col("poll_ts") > complete_until, "held")
             .otherwise("due")
         )
-        pool = lookup(events.best_per_poll(waiting), decided_until, ["listener"])
-        with cached(pool.withColumn("fate", fate)) as sorted_out:
-            due, held, overdue = (
-                sorted_out.where(F.col("fate") == name).select(*POLL_EVENT.names)
-                for name in ("due", "held", "overdue")
-            )
-            new_plays = events.with_previous_track(due, last).where(events.is_new_play())
-            decided = last.unionByName(due.select(*LAST_EVENT.names))
-            newest = last_per_key(decided, ["listener"], ["poll_ts"])
+        with cached(self._last_events_of(waiting.select("listener"), step)) as last:
+            decided_until = last.select("listener", F.col("poll_ts").alias("decided_until"))
+            pool = lookup(events.best_per_poll(waiting), decided_until, ["listener"])
+            with cached(pool.withColumn("fate", fate)) as sorted_out:
+                self._decide(sorted_out, last, step)
+
+    def _last_events_of(self, listeners: DataFrame, step: int) -> DataFrame:
+        saved = self._saved.join(listeners.distinct(), "listener", "left_semi")
+        stored = self.last_events.read(before=step, like=listeners)
+        both = stored.unionByName(saved, allowMissingColumns=True)
+        return last_per_key(both, ["listener"], ["poll_ts"])
+
+    def _decide(self, sorted_out: DataFrame, last: DataFrame, step: int) -> None:
+        due, held, behind = (
+            sorted_out.where(F.col("fate") == name).select(*POLL_EVENT.names)
+            for name in ("due", "held", "behind")
+        )
+        newest = last_per_key(due.select(*LAST_EVENT.names), ["listener"], ["poll_ts"])
+        self.ledger.set_aside(behind, step)
+        with cached(events.with_previous_track(due, last)) as decided:
             run_together(
                 self.spark,
-                lambda: self.emit(new_plays, batch_id),
-                lambda: self.last_events.replace(newest, batch_id),
-                lambda: self.held.replace(held, batch_id),
-                lambda: self.overdue.append_if_any(overdue, batch_id),
+                lambda: self.emit(decided.where(events.is_new_play()), step),
+                lambda: self.ledger.decided.append(decided, step),
+                lambda: self.last_events.upsert(newest, step),
+                lambda: self.held.replace(held, step),
             )
 
 
@@ -94,11 +100,11 @@ class RepeatDropper(TrackFollower):
         schema = record(LAST_EVENT, previous_track_id=TEXT)
         return AppendTable(self.spark, f"{self.home}/changes", schema)
 
-    def writers(self, player_polls: DataFrame) -> dict[str, DataStreamWriter]:
-        return self.follow(events.player_findings(player_polls))
+    def intake(self, player_polls: DataFrame) -> DataFrame:
+        return events.player_findings(player_polls)
 
-    def emit(self, new_plays: DataFrame, batch_id: int) -> None:
-        self.changes.append(new_plays, batch_id)
+    def emit(self, new_plays: DataFrame, step: int) -> None:
+        self.changes.append(new_plays, step)
 
 
 class LiveProducer(TrackFollower):
@@ -118,13 +124,11 @@ class LiveProducer(TrackFollower):
         on_demand: OnDemandScores | None = None,
     ) -> None:
         super().__init__(spark, home, poller_state, patience)
-        self._scores = scores
-        self._on_demand = on_demand
+        self._add_scores = stored_scores(scores, on_demand)
         self._log = log
 
-    def writers(self, player: DataFrame, history: DataFrame) -> dict[str, DataStreamWriter]:
-        return self.follow(events.all_findings(player, history))
+    def intake(self, player: DataFrame, history: DataFrame) -> DataFrame:
+        return events.all_findings(player, history)
 
-    def emit(self, new_plays: DataFrame, batch_id: int) -> None:
-        delivery = self.batch_name(batch_id)
-        publish_plays(self._log, new_plays, self._scores, self._on_demand, delivery)
+    def emit(self, new_plays: DataFrame, step: int) -> None:
+        publish_plays(self._log, new_plays, self._add_scores, f"{self.identity()}-{step}")

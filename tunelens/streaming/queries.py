@@ -1,13 +1,11 @@
 """The streaming jobs, run to the end of the tables in a data folder.
 
-Each query runs its job under a checkpoint and returns what the job has written. Most jobs take
-messages in any order and stream the log's files where they lie. The others are backfilled: they get
-the rows in several stretches of time, with a stop and a restart after each. A backfill delivers in
-strict time order, so no job has to wait for stragglers.
+Each query runs its job with its default settings under a checkpoint, and returns what the job has
+written. The tables' files are streamed where they lie, in whatever order they have. Only the two
+queries that rehearse a restart first cut the log into stretches.
 """
 
 import uuid
-from datetime import timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +14,15 @@ from pyspark.sql import functions as F
 from tunelens.functions.columns import or_zero
 from tunelens.plans.polls.producer import published_plays
 from tunelens.plans.scoring.answers import newest_scores
-from tunelens.schemas import CONSUMED_PLAY, POLL_TABLES
+from tunelens.schemas import CONSUMED_PLAY, INPUT_TABLES, POLL_TABLES
 from tunelens.session import materialize, new_workspace
 from tunelens.settings import database_from_environment
-from tunelens.sources.inputs import read_for_parsing, read_table, read_tables, table_path
+from tunelens.sources.inputs import read_table, read_tables, stream_files, table_path
 from tunelens.sources.log import FolderLog
 from tunelens.sources.sql_table import SqlPlaysTable
 from tunelens.sources.tables import AppendTable
 from tunelens.streaming import consumer, reports, sessions
-from tunelens.streaming.backfill import Backfill
+from tunelens.streaming.backfill import feed_in_stretches
 from tunelens.streaming.dashboard import LiveDashboard
 from tunelens.streaming.dedup import Deduplicator
 from tunelens.streaming.end_to_end import run_all_stages
@@ -32,7 +30,6 @@ from tunelens.streaming.job import StreamJob
 from tunelens.streaming.producer import LiveProducer, RepeatDropper
 from tunelens.streaming.watchdog import PollerWatchdog
 
-NO_WAITING = timedelta(0)
 # This bounds a micro-batch, and with it the work that a failure can undo.
 BATCH_FILES_PER_CORE = 2
 
@@ -44,24 +41,22 @@ def stream_ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     home = new_workspace(spark, "live-producer")
     log = FolderLog(spark, f"{home}/log")
     saved, answers = read_tables(spark, data_dir, "poller_state", "mood_answers")
-    job = LiveProducer(spark, home, saved, materialize(newest_scores(answers)), log, NO_WAITING)
-    Backfill("poll_ts", *read_tables(spark, data_dir, *POLL_TABLES)).feed(job)
+    job = LiveProducer(spark, home, saved, materialize(newest_scores(answers)), log)
+    _over_tables(job, data_dir, *POLL_TABLES)
     return published_plays(log)
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player polls at which a listener's track changed, found on the stream."""
-    saved, polls = read_tables(spark, data_dir, "poller_state", "player_polls")
-    job = RepeatDropper(spark, new_workspace(spark, "track-changes"), saved, NO_WAITING)
-    Backfill("poll_ts", polls).feed(job)
-    return job.changes.read()
+    saved = read_table(spark, data_dir, "poller_state")
+    job = RepeatDropper(spark, new_workspace(spark, "track-changes"), saved)
+    return _over_tables(job, data_dir, "player_polls").changes.read()
 
 
 def stream_silent_pollers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollers that were announced as silent, and whether they broke off in mid-play."""
     job = PollerWatchdog(spark, new_workspace(spark, "watchdog"))
-    Backfill("poll_ts", read_table(spark, data_dir, "player_polls").drop("item")).feed(job)
-    return job.result()
+    return _over_tables(job, data_dir, "player_polls").result()
 
 
 def consume_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +71,7 @@ def replay_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the plays table from the whole log at once, which finds the true session starts."""
     home = new_workspace(spark, "replay")
     table = consumer.PlaysTable(spark, f"{home}/plays")
-    table.replay(_log(spark, data_dir).stream(), home)
+    table.replay(_stream(spark, data_dir, "play_messages"), home)
     return table.read().select(*CONSUMED_PLAY.names)
 
 
@@ -84,7 +79,7 @@ def consume_plays_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the log through a crash and a restart, and count what is stored per partition."""
     home = new_workspace(spark, "recovery-drill")
     table = AppendTable(spark, f"{home}/plays", consumer.LOGGED_PLAY)
-    _backfill(consumer.RecoveryDrill(spark, home, table.append), data_dir, least_segments=3)
+    _with_restarts(consumer.RecoveryDrill(spark, home, table.append), data_dir, stretches=3)
     partitions = table.read().groupBy("log_partition")
     return partitions.agg(
         F.count("*").alias("stored_rows"),
@@ -109,7 +104,8 @@ def append_to_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     database = database_from_environment(default_table=f"tracks_{uuid.uuid4().hex}")
     table = SqlPlaysTable(spark, database)
-    _backfill(consumer.SqlConsumer(spark, new_workspace(spark, "sql-consumer"), table), data_dir)
+    job = consumer.SqlConsumer(spark, new_workspace(spark, "sql-consumer"), table)
+    _with_restarts(job, data_dir, stretches=2)
     moods = table.read().groupBy("mood_label")
     return moods.agg(
         F.count("*").alias("plays"),
@@ -131,8 +127,8 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist session of every streamed play, found across batches."""
-    job = sessions.LiveSessionIds(spark, new_workspace(spark, "session-ids"), NO_WAITING)
-    return _backfill(job, data_dir).result()
+    job = sessions.LiveSessionIds(spark, new_workspace(spark, "session-ids"))
+    return _over_log(job, data_dir).result()
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +139,8 @@ def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listening sessions that were announced as over by the end of the log."""
-    job = sessions.ClosedSessionAnnouncer(spark, new_workspace(spark, "closed"), NO_WAITING)
-    return _backfill(job, data_dir).result()
+    job = sessions.ClosedSessionAnnouncer(spark, new_workspace(spark, "closed"))
+    return _over_log(job, data_dir).result()
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,17 +184,23 @@ def stream_mood_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_log(job, data_dir).result()
 
 
-def _log(spark: SparkSession, data_dir: str) -> FolderLog:
-    return FolderLog(spark, table_path(data_dir, "play_messages"))
+def _stream(
+    spark: SparkSession, data_dir: str, name: str, batch_files: int | None = None
+) -> DataFrame:
+    location = table_path(data_dir, name)
+    return stream_files(spark, location, INPUT_TABLES[name], files_per_batch=batch_files)
 
 
-def _over_log(job: Job, data_dir: str) -> Job:
+def _over_tables(job: Job, data_dir: str, *names: str) -> Job:
     batch_files = BATCH_FILES_PER_CORE * job.spark.sparkContext.defaultParallelism
-    job.catch_up(_log(job.spark, data_dir).stream(batch_files))
+    job.catch_up(*(_stream(job.spark, data_dir, name, batch_files) for name in names))
     return job
 
 
-def _backfill(job: Job, data_dir: str, least_segments: int = 2) -> Job:
-    messages = read_for_parsing(job.spark, data_dir, "play_messages")
-    Backfill("appended_at", messages, least_segments=least_segments).feed(job)
-    return job
+def _over_log(job: Job, data_dir: str) -> Job:
+    return _over_tables(job, data_dir, "play_messages")
+
+
+def _with_restarts(job: StreamJob, data_dir: str, stretches: int) -> None:
+    messages = read_table(job.spark, data_dir, "play_messages")
+    feed_in_stretches(job, messages, "appended_at", at_least=stretches)

@@ -13,17 +13,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from tunelens.functions.columns import not_null
 from tunelens.functions.mood import mood_label
 from tunelens.functions.scores import finite
-from tunelens.functions.times import HOUR, interval_text, utc_date
+from tunelens.functions.times import HOUR, interval_text
 from tunelens.operators.ranking import last_per_key
 from tunelens.plans.dashboard import panels
 from tunelens.plans.dashboard.sketches import distinct_sketch
+from tunelens.plans.dashboard.summary import sum_and_count
 from tunelens.plans.messages.codec import decode_messages
 from tunelens.schemas import DOUBLE, FLOAT, INT, LONG, PLAY_MESSAGES, SONG, TEXT, TIME, record
+from tunelens.session import run_together
 from tunelens.sources.inputs import no_rows
-from tunelens.sources.tables import AppendTable, PartitionedTable, SnapshotTable
-from tunelens.streaming.job import STATE_ON_DISK, TableJob
+from tunelens.sources.keyed_table import KeyedTable
+from tunelens.sources.tables import AppendTable, SnapshotTable
+from tunelens.streaming.job import STATE_ON_DISK, StreamJob, TableJob
 from tunelens.streaming.lateness import LATE_MESSAGE, is_late
 
+_MOOD = ("valence", "energy")
+
 
 class LiveTopArtists(TableJob):
     """Publishes the top artists after each batch. All artists are counted, so any can rise.
@@ -118,10 +123,11 @@ class LiveTotals(TableJob):
 class LiveLatestPlays(TableJob):
     """Keeps each listener's last play by play time, so a late message never replaces a newer one.
 
-    The table is the only state. Listeners are hashed into ``buckets``, and a batch rewrites only
-    the buckets that it touches. The number must stay the same for the life of the table.
+    Spark's state holds each listener's card, and a batch writes only those of its own listeners.
     """
 
+    settings = STATE_ON_DISK
+
     CARD = record(
         listener=LONG,
         message_id=LONG,
@@ -132,59 +138,66 @@ class LiveLatestPlays(TableJob):
         mood_label=TEXT,
     )
 
-    def __init__(self, spark: SparkSession, home: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        bucket = F.pmod(F.xxhash64("listener"), F.lit(buckets))
-        self.table = PartitionedTable(spark, f"{self.home}/latest_plays", self.CARD, bucket)
+        self.table = KeyedTable(spark, f"{self.home}/latest_plays", self.CARD, ["listener"])
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         plays = decode_messages(messages, only=[*SONG, "valence"])
         cards = plays.withColumn("mood_label", mood_label()).select(*self.CARD.names)
         usable = cards.where(not_null("listener", "played_at"))
-        return {"cards": self.each_batch(usable, self._upsert)}
+        latest = last_per_key(usable, ["listener"], ["played_at", "message_id"])
+        return {"cards": self.each_batch(latest, self.table.upsert, "update")}
 
-    def _upsert(self, cards: DataFrame, batch_id: int) -> None:
-        touched = self.table.partitions_of(cards)
-        contenders = cards.unionByName(self.table.read(touched))
-        latest = last_per_key(contenders, ["listener"], ["played_at", "message_id"])
-        self.table.replace(latest, touched, batch_id)
 
-
-class LiveMoodWindows(TableJob):
+class LiveMoodWindows(StreamJob):
     """Keeps the mood of sliding windows of play time. Late messages are counted and kept apart.
 
-    No watermark closes a window, since a late message counts in it however late it is. The state
-    grows by one small row per ``STEP`` of time, not with the number of messages.
+    No watermark closes a window, since a late message counts in it however late it is. So the sums
+    lie in a table, to which a batch adds only in its own windows, and Spark holds no state.
     """
 
-    has_few_keys = True
     WIDTH = HOUR
     STEP = timedelta(minutes=15)
+    SUMS = record(
+        window_start=TIME,
+        plays=LONG,
+        late_plays=LONG,
+        valence_sum=DOUBLE,
+        valence_count=LONG,
+        energy_sum=DOUBLE,
+        energy_count=LONG,
+    )
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        schema = record(
-            window_start=TIME, plays=LONG, late_plays=LONG, avg_valence=DOUBLE, avg_energy=DOUBLE
-        )
-        self.table = PartitionedTable(
-            spark, f"{self.home}/windows", schema, utc_date("window_start")
-        )
+        self.table = KeyedTable(spark, f"{self.home}/windows", self.SUMS, ["window_start"])
         self.late = AppendTable(spark, f"{self.home}/late", LATE_MESSAGE)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        plays = decode_messages(messages, only=["valence", "energy"]).where(not_null("played_at"))
+        plays = decode_messages(messages, only=_MOOD).where(not_null("played_at"))
+        plays = plays.withColumn("value", F.when(is_late(), F.col("value")))
+        return {"windows": self.each_batch(plays, self._add)}
+
+    def result(self) -> DataFrame:
+        """Every window so far, with its counts and means."""
+        means = (F.try_divide(f"{name}_sum", f"{name}_count").alias(f"avg_{name}") for name in _MOOD)
+        return self.table.read().select("window_start", "plays", "late_plays", *means)
+
+    def _add(self, plays: DataFrame, batch_id: int) -> None:
         window = F.window("played_at", interval_text(self.WIDTH), interval_text(self.STEP))
-        windows = plays.groupBy(window).agg(
-            F.count_if(~is_late()).alias("plays"),
-            F.count_if(is_late()).alias("late_plays"),
-            F.avg(F.when(~is_late(), finite("valence"))).alias("avg_valence"),
-            F.avg(F.when(~is_late(), finite("energy"))).alias("avg_energy"),
+        punctual_scores = {name: F.when(~is_late(), finite(name)) for name in _MOOD}
+        sums = (
+            plays.withColumns(punctual_scores)
+            .groupBy(window["start"].alias("window_start"))
+            .agg(
+                F.count_if(~is_late()).alias("plays"),
+                F.count_if(is_late()).alias("late_plays"),
+                *sum_and_count(*_MOOD),
+            )
+        )
+        run_together(
+            self.spark,
+            lambda: self.table.add_sums(sums, batch_id),
+            lambda: self.late.append_if_any(plays.where(is_late()), batch_id),
         )
-        windows = windows.withColumn("window_start", F.col("window.start"))
-        return {
-            "windows": self.each_batch(windows, self._upsert, "update"),
-            "late": self.each_batch(plays.where(is_late()), self.late.append),
-        }
-
-    def _upsert(self, windows: DataFrame, batch_id: int) -> None:
-        self.table.upsert(windows, ["window_start"], batch_id)

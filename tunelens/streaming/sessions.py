@@ -1,50 +1,95 @@
 """Sessions that carry on across micro-batches.
 
 Keyed state would take all of a batch's plays of a hot artist or listener through one task. These
-jobs keep their open sessions in small versioned tables instead. Each batch is shrunk to spans of
-time, merged with the state that the batch before it left, and committed under its own id.
+jobs keep their sessions in tables instead. Each batch is shrunk to spans of time, merged with the
+state that the batch before it left, and committed under its own number.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DataType
 
-from tunelens.functions.columns import not_null
+from tunelens.functions.columns import is_true, not_null
 from tunelens.functions.scores import finite
-from tunelens.functions.times import DAY, gap_exceeds, utc_date, utc_text
+from tunelens.functions.times import DAY, SECOND, gap_exceeds, period_index, utc_text
 from tunelens.operators.joins import lookup
 from tunelens.operators.sessions import SESSION_GAP, merge_spans, play_spans, session_cell
 from tunelens.plans.messages.codec import decode_messages
-from tunelens.schemas import DOUBLE, LONG, TEXT, TIME, record
+from tunelens.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, record
 from tunelens.session import cached, run_together
-from tunelens.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from tunelens.sources.keyed_table import KeyedTable
+from tunelens.sources.tables import AppendTable, SnapshotTable
 from tunelens.streaming.job import StreamJob
-from tunelens.streaming.lateness import DEFAULT_PATIENCE, LATE_MESSAGE, LogClock, is_late
+from tunelens.streaming.lateness import (
+    ALLOWED_DELAY,
+    DEFAULT_PATIENCE,
+    LATE_MESSAGE,
+    FeedClock,
+    is_late,
+)
+from tunelens.streaming.settling import SettlingJob
 
 SPAN = record(span_start=TIME, span_end=TIME)
 _AS_SESSION = {"span_start": "session_start", "span_end": "session_end"}
+_MOST_SCANNED_RANGES = 16
 
 
-class LiveSessionTable(StreamJob):
-    """Keeps one row per artist session, extending and joining sessions however late a play comes.
+class ArtistSessions:
+    """A stored row for each artist session, with sums over its plays.
 
-    The table is partitioned by the day on which a session ends, except for the few sessions that
-    last longer than a day. A batch merges its plays into those, and into the days next to them. So
-    one stray timestamp from 1970 does not make it read everything since.
+    A batch reads the sessions of its own artists around its own days, and writes only those that
+    it starts, extends or joins. A play may come however late.
     """
 
-    TOTALS = record(plays=LONG, scored_plays=LONG, valence_sum=DOUBLE)
-    LONG_SESSIONS = "long"
+    def __init__(self, spark: SparkSession, location: str, **totals: DataType) -> None:
+        schema = record(record(artist=TEXT), SPAN, **totals)
+        self.table = KeyedTable(spark, location, schema, ["artist", "span_start"])
+        self._totals = list(totals)
+
+    @contextmanager
+    def merged_with(self, new_spans: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """New spans and the stored sessions near them, which have no ``cell``, by their session."""
+        with cached(new_spans):
+            stored = self.table.read(before=batch_id)
+            if self.table.versions.newest(before=batch_id) is not None:
+                stored = self.table.read(batch_id, _in_reach(new_spans), new_spans.select("artist"))
+            spans = new_spans.unionByName(stored, allowMissingColumns=True)
+            with cached(merge_spans(spans, ["artist"])) as merged:
+                yield merged
+
+    def save(self, merged: DataFrame, batch_id: int) -> None:
+        """Store the sessions that have new spans, and delete those that went into another."""
+        sessions = merged.groupBy("artist", F.col("session_start").alias("span_start")).agg(
+            F.max("span_end").alias("span_end"),
+            F.max("cell").alias("cell"),
+            *(F.sum(name).alias(name) for name in self._totals),
+        )
+        changed = sessions.where(not_null("cell"))
+        changes = changed.union(self.absorbed(merged).select(*changed.columns))
+        self.table.upsert(changes, batch_id, deleted=F.isnull("cell"))
+
+    @staticmethod
+    def absorbed(merged: DataFrame) -> DataFrame:
+        """The stored sessions that now belong to one with an earlier ``session_start``."""
+        return merged.where(F.isnull("cell") & (F.col("span_start") > F.col("session_start")))
+
+
+class LiveSessionTable(StreamJob):
+    """Keeps one row per artist session, extending and joining sessions however late a play comes."""
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        schema = record(record(artist=TEXT), SPAN, self.TOTALS)
-        is_long = gap_exceeds("span_start", "span_end", DAY)
-        last_day = utc_date("span_end").cast("string")
-        partition = F.when(is_long, self.LONG_SESSIONS).otherwise(last_day)
-        self.table = PartitionedTable(spark, f"{self.home}/sessions", schema, partition)
+        self.sessions = ArtistSessions(
+            spark, f"{self.home}/sessions", plays=LONG, scored_plays=LONG, valence_sum=DOUBLE
+        )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         plays = decode_messages(messages, only=["artist", "valence"]).where(not_null("played_at"))
@@ -54,7 +99,7 @@ class LiveSessionTable(StreamJob):
     def result(self) -> DataFrame:
         """All sessions so far, the open ones included."""
         avg_valence = F.try_divide("valence_sum", "scored_plays").alias("avg_valence")
-        sessions = self.table.read().select("artist", *SPAN.names, "plays", avg_valence)
+        sessions = self.sessions.table.read().select("artist", *SPAN.names, "plays", avg_valence)
         return sessions.withColumnsRenamed(_AS_SESSION)
 
     def _extend(self, plays: DataFrame, batch_id: int) -> None:
@@ -65,136 +110,152 @@ class LiveSessionTable(StreamJob):
             F.count(finite("valence")).alias("scored_plays"),
             F.sum(finite("valence")).alias("valence_sum"),
         )
-        in_reach = _days_in_reach(plays) | {self.LONG_SESSIONS}
-        touched = in_reach & self.table.partition_versions().keys()
-        spans = new_spans.drop("cell").unionByName(self.table.read(touched))
-        sessions = (
-            merge_spans(spans, ["artist"])
-            .groupBy("artist", F.col("session_start").alias("span_start"))
-            .agg(
-                F.max("span_end").alias("span_end"),
-                *(F.sum(name).alias(name) for name in self.TOTALS.names),
-            )
-        )
-        self.table.replace(sessions, touched, batch_id)
+        with self.sessions.merged_with(new_spans, batch_id) as merged:
+            self.sessions.save(merged, batch_id)
 
 
 class LiveSessionIds(StreamJob):
     """Writes every play with the id of its artist session, and sets late messages aside.
 
-    A delayed message can still move a young session's start, and with it the id. Plays of such
-    sessions stay in ``provisional``, which each batch replaces. Once no punctual message can come
-    before the start, they are appended to ``settled`` for good.
+    A message that comes in a later batch can move a session's start, and with it the id. The
+    ``plays`` stay as they were written, and ``renamed`` gets a row with the old and the new id. So
+    messages may come in any order, and no clock is needed.
     """
 
     PLAY = record(message_id=LONG, artist=TEXT, played_at=TIME)
 
-    def __init__(
-        self, spark: SparkSession, home: str, patience: timedelta = DEFAULT_PATIENCE
-    ) -> None:
+    def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        assigned = record(self.PLAY, session_id=TEXT)
-        self.settled = AppendTable(spark, f"{self.home}/settled", assigned)
-        self.provisional = SnapshotTable(spark, f"{self.home}/provisional", assigned)
+        renaming = record(record(artist=TEXT), SPAN, session_id=TEXT, new_session_id=TEXT)
+        self.plays = AppendTable(spark, f"{self.home}/plays", record(self.PLAY, session_id=TEXT))
+        self.renamed = AppendTable(spark, f"{self.home}/renamed", renaming)
         self.late = AppendTable(spark, f"{self.home}/late", record(LATE_MESSAGE, artist=TEXT))
-        self.open = SnapshotTable(spark, f"{self.home}/open", record(SPAN, artist=TEXT))
-        self._clock = LogClock(spark, f"{self.home}/clock", patience)
+        self.sessions = ArtistSessions(spark, f"{self.home}/sessions")
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        plays = decode_messages(messages, only=["artist"])
+        plays = decode_messages(messages, only=["artist"]).where(not_null("played_at"))
         plays = plays.withColumn("value", F.when(is_late(), F.col("value")))
         return {"plays": self.each_batch(plays, self._assign)}
 
     def result(self) -> DataFrame:
         """Every dated message so far, with the id that its session has now."""
-        assigned = self.settled.read().union(self.provisional.read())
+        assigned = self.plays.read()
+        if self.renamed.batches.newest() is not None:
+            spans = self.renamed.read().unionByName(self.sessions.table.read(), True)
+            former = merge_spans(spans, ["artist"]).where(not_null("session_id"))
+            current = former.select("artist", "session_id", utc_text("session_start").alias("now"))
+            assigned = lookup(assigned, current, ["artist", "session_id"])
+            assigned = assigned.withColumn("session_id", F.coalesce("now", "session_id"))
         plays = assigned.unionByName(self.late.read(), allowMissingColumns=True)
         was_late = F.col("session_id").isNull().alias("is_late")
         return plays.select(*self.PLAY.names, was_late, "session_id")
 
     def _assign(self, messages: DataFrame, batch_id: int) -> None:
-        now = self._clock.reading(messages, batch_id)
-        horizon = self._clock.horizon(now)
-        unsettled = self.provisional.read(before=batch_id).drop("session_id")
-        plays = messages.where(~is_late()).select(*self.PLAY.names).unionByName(unsettled)
-        spans = play_spans(plays, ["artist"]).unionByName(
-            self.open.read(before=batch_id), allowMissingColumns=True
-        )
-        with cached(merge_spans(spans, ["artist"])) as merged:
-            assigned = lookup(plays.withColumn("cell", session_cell()), merged, ["artist", "cell"])
-            assigned = assigned.withColumn("session_id", utc_text("session_start"))
-            is_final = F.col("session_start") <= horizon
-            still_open = (
-                merged.groupBy("artist", F.col("session_start").alias("span_start"))
-                .agg(F.max("span_end").alias("span_end"))
-                .where(~gap_exceeds("span_end", horizon, SESSION_GAP))
-            )
+        plays = messages.where(~is_late()).select(*self.PLAY.names, session_cell().alias("cell"))
+        with self.sessions.merged_with(play_spans(plays, ["artist"]), batch_id) as merged:
+            new_id, old_id = utc_text("session_start"), utc_text("span_start")
+            assigned = lookup(plays, merged, ["artist", "cell"]).withColumn("session_id", new_id)
+            ids = {"session_id": old_id, "new_session_id": new_id}
+            renamed = self.sessions.absorbed(merged).withColumns(ids)
             run_together(
                 self.spark,
-                lambda: self.settled.append(assigned.where(is_final), batch_id),
-                lambda: self.provisional.replace(assigned.where(~is_final), batch_id),
+                lambda: self.plays.append(assigned, batch_id),
+                lambda: self.renamed.append_if_any(renamed, batch_id),
                 lambda: self.late.append_if_any(messages.where(is_late()), batch_id),
-                lambda: self.open.replace(still_open, batch_id),
-                lambda: self._clock.save(now, batch_id),
+                lambda: self.sessions.save(merged, batch_id),
             )
 
 
-class ClosedSessionAnnouncer(StreamJob):
+class ClosedSessionAnnouncer(SettlingJob):
     """Appends each listening session once, as soon as no punctual message can change it.
 
     The state has one row per open session and artist, which keeps the count of artists exact.
+    Messages that land behind the clock still make sessions. But one that belongs to a session
+    which is already out is no session of its own: it is counted in ``fragments`` instead.
     """
 
+    MESSAGE = record(
+        listener=LONG, artist=TEXT, played_at=TIME, appended_at=TIME, log_partition=LONG
+    )
+
     def __init__(
         self, spark: SparkSession, home: str, patience: timedelta = DEFAULT_PATIENCE
     ) -> None:
-        super().__init__(spark, home)
+        super().__init__(spark, home, self.MESSAGE)
         session = record(
             listener=LONG, session_start=TIME, session_end=TIME, plays=LONG, unique_artists=LONG
         )
-        part = record(record(listener=LONG), SPAN, artist=TEXT, plays=LONG)
+        part = record(record(listener=LONG), SPAN, artist=TEXT, plays=LONG, straggles=BOOLEAN)
         self.closed = AppendTable(spark, f"{self.home}/closed", session)
+        self.fragments = AppendTable(spark, f"{self.home}/fragments", session)
         self.open = SnapshotTable(spark, f"{self.home}/open", part)
-        self._clock = LogClock(spark, f"{self.home}/clock", patience)
+        self._clock = FeedClock(spark, f"{self.home}/clock", patience)
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        plays = decode_messages(messages, only=["artist"])
-        plays = plays.select("listener", "artist", "played_at", "appended_at")
-        return {"sessions": self.each_batch(plays, self._advance)}
+    def intake(self, messages: DataFrame) -> DataFrame:
+        return decode_messages(messages, only=["artist"]).select(*self.MESSAGE.names)
 
     def result(self) -> DataFrame:
         """The sessions that have been announced."""
         return self.closed.read()
 
-    def _advance(self, messages: DataFrame, batch_id: int) -> None:
-        now = self._clock.reading(messages, batch_id)
-        is_closed = gap_exceeds("span_end", self._clock.horizon(now), SESSION_GAP)
-        new_parts = messages.where(F.col("listener").isNotNull() & ~is_late()).select(
+    def settle(self, rows: DataFrame, step: int, is_final: bool) -> None:
+        straggles = gap_exceeds("played_at", self._clock.time_before(step), ALLOWED_DELAY)
+        now = self._clock.advance(rows, "appended_at", F.col("log_partition"), step, is_final)
+        is_closed = gap_exceeds("span_end", now, ALLOWED_DELAY + SESSION_GAP)
+        new_parts = rows.where(F.col("listener").isNotNull() & ~is_late()).select(
             "listener",
             *(F.col("played_at").alias(end) for end in SPAN.names),
             "artist",
             F.lit(1).alias("plays"),
+            is_true(straggles).alias("straggles"),
         )
-        with cached(_regroup(new_parts.unionByName(self.open.read(before=batch_id)))) as parts:
-            closed = (
-                parts.where(is_closed)
-                .groupBy("listener", *SPAN.names)
-                .agg(F.sum("plays").alias("plays"), F.count("artist").alias("unique_artists"))
-            )
+        with cached(_regroup(new_parts.unionByName(self.open.read(before=step)))) as parts:
             run_together(
                 self.spark,
-                lambda: self.closed.append(closed.withColumnsRenamed(_AS_SESSION), batch_id),
-                lambda: self.open.replace(parts.where(~is_closed), batch_id),
-                lambda: self._clock.save(now, batch_id),
+                lambda: self._announce(parts.where(is_closed), step),
+                lambda: self.open.replace(parts.where(~is_closed), step),
             )
 
+    def _announce(self, parts: DataFrame, step: int) -> None:
+        sessions = parts.groupBy("listener", *SPAN.names).agg(
+            F.sum("plays").alias("plays"), F.count("artist").alias("unique_artists")
+        )
+        stragglers = parts.where("straggles")
+        if self.closed.batches.newest(before=step) is not None and not stragglers.isEmpty():
+            earlier = self.closed.read_batches(range(step)).toDF(*sessions.columns)
+            near = earlier.where(_in_reach(stragglers)).select("listener", *SPAN.names)
+            merged = merge_spans(sessions.unionByName(near, True), ["listener"])
+            pieces = F.count("*").over(Window.partitionBy("listener", "session_start"))
+            judged = merged.withColumn("pieces", pieces).where(not_null("plays"))
+            fragments, sessions = (
+                judged.where(condition).select(*sessions.columns)
+                for condition in ("pieces > 1", "pieces = 1")
+            )
+            self.fragments.append_if_any(fragments.withColumnsRenamed(_AS_SESSION), step)
+        self.closed.append(sessions.withColumnsRenamed(_AS_SESSION), step)
+
+
+def _in_reach(spans: DataFrame) -> Column:
+    """A condition for the scan that keeps all sessions within the gap of the spans' days.
 
-def _days_in_reach(plays: DataFrame) -> set[str]:
-    """The days on which a session of at most a day can end if one of the plays is to join it."""
-    played_at = F.col("played_at")
-    first, last = utc_date(played_at - SESSION_GAP), utc_date(played_at + SESSION_GAP) + 1
-    days = plays.select(F.explode(F.array(first, first + 1, last)).alias("day")).distinct()
-    return {row[0] for row in days.select(F.col("day").cast("string")).collect()}
+    The days are split into ranges where they lie farthest apart, so one stray timestamp from 1970
+    does not make a batch read everything since. The calendar bounds what is collected.
+    """
+    ends = spans.select(*(period_index(end, DAY) for end in SPAN.names)).distinct().collect()
+    days = sorted({day for first, last in ends for day in range(first, last + 1)})
+    breaks = [place for place in range(1, len(days)) if days[place] - days[place - 1] > 1]
+    breaks.sort(key=lambda place: days[place - 1] - days[place])
+    cuts = sorted({0, *breaks[: _MOST_SCANNED_RANGES - 1], len(days)})
+
+    def moment(day: int, shift: timedelta) -> Column:
+        return F.timestamp_seconds(F.lit((day * DAY + shift) // SECOND))
+
+    ranges = (
+        (F.col("span_end") >= moment(days[start], -SESSION_GAP))
+        & (F.col("span_start") <= moment(days[stop - 1] + 1, SESSION_GAP))
+        for start, stop in pairwise(cuts)
+    )
+    return reduce(or_, ranges, F.lit(False))
 
 
 def _regroup(parts: DataFrame) -> DataFrame:
@@ -210,4 +271,6 @@ def _regroup(parts: DataFrame) -> DataFrame:
         F.max("span_end").over(Window.partitionBy("listener", "session_start")).alias("span_end"),
     )
     placed = lookup(parts.drop(*SPAN.names), sessions, ["listener", "cell"])
-    return placed.groupBy("listener", *SPAN.names, "artist").agg(F.sum("plays").alias("plays"))
+    return placed.groupBy("listener", *SPAN.names, "artist").agg(
+        F.sum("plays").alias("plays"), F.bool_or("straggles").alias("straggles")
+    )

@@ -10,6 +10,6 @@ WITH polls AS (
 SELECT listener, min(poll_ts) AS running_since, max(poll_ts) AS last_poll_at,
     last(is_playing IS TRUE ORDER BY poll_ts) AS was_playing
 FROM numbered GROUP BY listener, run
--- The watermark is a minute behind the newest poll, in whole milliseconds.
+-- The job waits until a minute after the end of the silence.
 HAVING epoch_us(last_poll_at) + 90000000
-    <= (SELECT (max(epoch_us(poll_ts)) // 1000 - 60000) * 1000 FROM player_polls)
+    <= (SELECT max(epoch_us(poll_ts)) - 60000000 FROM player_polls)

@@ -4,47 +4,65 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tunelens.functions.columns import is_true, not_null
-from tunelens.functions.times import interval_text
+from tunelens.operators.sessions import merge_spans, play_spans
 from tunelens.plans.polls.activity import LONGEST_SILENCE
 from tunelens.plans.polls.events import POLL
 from tunelens.schemas import BOOLEAN, LONG, TIME, record
-from tunelens.sources.tables import AppendTable
-from tunelens.streaming.job import STATE_ON_DISK, TableJob
-from tunelens.streaming.lateness import DEFAULT_PATIENCE
+from tunelens.session import cached, run_together
+from tunelens.sources.tables import AppendTable, SnapshotTable
+from tunelens.streaming.lateness import DEFAULT_PATIENCE, FeedClock
+from tunelens.streaming.settling import SettlingJob
 
+SIGN_OF_LIFE = record(listener=LONG, poll_ts=TIME, is_playing=BOOLEAN)
 SILENCE = record(listener=LONG, running_since=TIME, last_poll_at=TIME, was_playing=BOOLEAN)
 
+_SPAN = ("listener", "span_start", "span_end", "was_playing")
 
-class PollerWatchdog(TableJob):
+
+class PollerWatchdog(SettlingJob):
     """Appends a row whenever a listener's player polls stop for more than a minute and a half.
 
-    One that stops in mid-play has probably crashed. Polls carry the pollers' own clock, which can
-    be trusted, so a watermark ``patience`` behind the newest poll decides when a silence is real.
+    One that stops in mid-play has probably crashed. A silence counts as real once the feed has a
+    poll that is ``patience`` newer than its end. A poll that lands later still might refute an
+    alert that is already out, and goes to ``overdue``.
     """
 
-    settings = STATE_ON_DISK | {
-        # Merging each task's polls into runs before the shuffle keeps a hot listener small.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-    }
-
     def __init__(
         self, spark: SparkSession, home: str, patience: timedelta = DEFAULT_PATIENCE
     ) -> None:
-        super().__init__(spark, home)
-        self.table = AppendTable(spark, f"{self.home}/silences", SILENCE)
-        self._patience = patience
-
-    def writers(self, player_polls: DataFrame) -> dict[str, DataStreamWriter]:
-        polls = player_polls.where(not_null(*POLL)).select(*POLL, "is_playing")
-        runs = polls.withWatermark("poll_ts", interval_text(self._patience)).groupBy(
-            "listener", F.session_window("poll_ts", interval_text(LONGEST_SILENCE))
-        )
-        ended = runs.agg(
-            F.min("poll_ts").alias("running_since"),
-            F.max("poll_ts").alias("last_poll_at"),
-            F.max_by(is_true("is_playing"), "poll_ts").alias("was_playing"),
+        super().__init__(spark, home, SIGN_OF_LIFE)
+        self.silences = AppendTable(spark, f"{self.home}/silences", SILENCE)
+        self.running = SnapshotTable(spark, f"{self.home}/running", SILENCE)
+        self.overdue = AppendTable(spark, f"{self.home}/overdue", SIGN_OF_LIFE)
+        self._clock = FeedClock(spark, f"{self.home}/clock", patience)
+
+    def result(self) -> DataFrame:
+        """The silences that have been announced."""
+        return self.silences.read()
+
+    def intake(self, player_polls: DataFrame) -> DataFrame:
+        return player_polls.where(not_null(*POLL)).select(*SIGN_OF_LIFE.names)
+
+    def settle(self, rows: DataFrame, step: int, is_final: bool) -> None:
+        is_overdue = is_true(F.col("poll_ts") <= self._clock.time_before(step))
+        # The end of the input proves no silence, so the clock waits even then.
+        complete_until = self._clock.advance(rows, "poll_ts", F.lit(0), step, is_final=False)
+        polls = rows.where(~is_overdue).withColumnRenamed("poll_ts", "played_at")
+        was_playing = F.max_by(is_true("is_playing"), "played_at").alias("was_playing")
+        new = play_spans(polls, ["listener"], was_playing, gap=LONGEST_SILENCE).select(*_SPAN)
+        runs = (
+            merge_spans(new.union(self.running.read(before=step)), ["listener"], LONGEST_SILENCE)
+            .groupBy("listener", "session_start")
+            .agg(F.max("span_end"), F.max_by("was_playing", "span_end"))
+            .toDF(*SILENCE.names)
         )
-        return {"silences": self.each_batch(ended, self.table.append)}
+        has_ended = F.col("last_poll_at") + LONGEST_SILENCE <= complete_until
+        with cached(runs):
+            run_together(
+                self.spark,
+                lambda: self.silences.append_if_any(runs.where(has_ended), step),
+                lambda: self.running.replace(runs.where(~has_ended), step),
+                lambda: self.overdue.append_if_any(rows.where(is_overdue), step),
+            )
