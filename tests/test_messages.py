@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import defaultdict
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from tests.support import (
     stored_rows,
     values,
 )
-from tunelens.plans.messages import codec, intake
+from tunelens.plans.messages import codec, drift, intake
 from tunelens.plans.messages.queries import publish_plays_as_json
 from tunelens.schemas import INT, LONG, PLAY_EVENT, PLAY_MESSAGES, SCORES, TIME, record
 from tunelens.sources.log import FolderLog, KafkaLog, from_kafka_records, open_log, to_kafka_records
@@ -43,6 +44,9 @@ CASES = [
     ('{"track_id": 7, "album": {"a": [1]}}', "no_time", {"track_id": "7", "album": '{"a":[1]}'}),
     ('{"artist": "\\u00e9\\"\\n\\ud83d\\ude00 "}', "no_time", {"artist": 'é"\n😀 '}),
     ('{"tempo": 1, "tempo": 2, "album": "a", "album": null}', "no_time", {"tempo": 2.0}),
+    ('{"track_name": NaN, "album": 1e400}', "no_time", {"track_name": "NaN", "album": "1e400"}),
+    ('{"album": 0.12345678901234567890}', "no_time", {"album": "0.12345678901234567890"}),
+    ('{"album": "1.50", "source": "\\"NaN\\""}', "no_time", {"album": "1.50", "source": '"NaN"'}),
     ('{"tempo": "x", "tempo": 2}', "no_time", {"tempo": 2.0}),
     ('{"timestamp": NaN, "valence": NaN, "energy": null}', "no_time", {"valence": NAN}),
     ('{"timestamp": 1775644200987}', "no_time", {}),
@@ -120,25 +124,52 @@ def test_published_plays_come_back_unchanged(spark, request, small_slices, folde
         assert row == {name: stored[name] for name in row}
 
 
-def test_a_folder_log_keeps_time_order_and_counts_on_across_batches(spark, tmp_path, small_slices):
+def test_a_folder_log_keeps_each_listeners_order_in_many_partitions(spark, tmp_path, small_slices):
     log = FolderLog(spark, str(tmp_path))
-    for batch, times in [
-        (0, range(99, -1, -1)),
-        (1, []),
-        (2, range(100, 130)),
-        (2, range(100, 130)),
-    ]:
-        tracks = frame(spark, "tracks", [play(n, n, listener=n % 2) for n in times])
+    batches = [range(99, -1, -1), [], [100], range(101, 130)]
+    for batch in (0, 1, 2, 3, 3):
+        tracks = frame(spark, "tracks", [play(n, n, listener=min(n % 9, 5)) for n in batches[batch]])
         log.publish(tracks, codec.encode_play(), f"delivery-{batch}", tie_breakers=["id"])
-    in_files = [
-        row
-        for path in sorted(tmp_path.rglob("*.parquet"))
-        for row in pq.ParquetFile(path).read().to_pylist()
-    ]
-    assert [row["log_offset"] for row in in_files] == list(range(1, 131))
-    assert [json.loads(row["value"])["timestamp"] for row in in_files] == [
-        at(n).timestamp() for n in range(130)
-    ]
+    partitions = defaultdict(list)
+    for path in sorted(tmp_path.glob("batch=*/*.parquet")):
+        for row in pq.ParquetFile(path).read().to_pylist():
+            partitions[row["log_partition"]].append(row)
+    assert len(partitions) == 6
+    assert len(set(values(log.read(), "message_id"))) == log.read().count() == 130
+    for rows in partitions.values():
+        assert [row["log_offset"] for row in rows] == list(range(1, len(rows) + 1))
+        times = [at(n).timestamp() for n in range(130) if min(n % 9, 5) == rows[0]["listener"]]
+        assert [json.loads(row["value"])["timestamp"] for row in rows] == times
+
+
+def drift_by_hand(messages):
+    kinds = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+    groups = defaultdict(list)
+    for row in messages:
+        try:
+            fields = json.JSONDecoder().raw_decode((row["value"] or "").lstrip())[0]
+        except json.JSONDecodeError:
+            continue
+        for name in {*fields, *PLAY_EVENT.names} if isinstance(fields, dict) else ():
+            value, is_declared = fields.get(name), name in PLAY_EVENT.names
+            kind = kinds.get(type(value), "number") if name in fields else "absent"
+            fits = is_declared and (kind == "number" or name not in (*SCORES, "timestamp"))
+            if name == "duration_ms":
+                fits = type(value) is int and -(2**63) <= value < 2**63
+            group = (row["appended_at"].date(), name, kind, is_declared)
+            groups[group].append((value is not None and not fits, row["message_id"]))
+    for group, rows in groups.items():
+        lost, ids = zip(*rows)
+        yield *group, len(rows), sum(lost), min(ids)
+
+
+@pytest.mark.parametrize("folder", ["rough_dir", "sample_dir"])
+def test_schema_drift_equals_a_count_with_pythons_parser(spark, request, folder):
+    rows = stored_rows(request.getfixturevalue(folder), "play_messages")
+    rows += [raw_message(-n, case[0]) for n, case in enumerate(CASES)]
+    rows += [raw_message(-99, '{"": true, "t\\u0065mpo": "true", "s": "[", "album": -Infinity}')]
+    found = drift.schema_drift(frame(spark, "play_messages", rows))
+    assert values(found, *found.columns) == sorted(drift_by_hand(rows))
 
 
 def test_a_kafka_log_starts_at_the_earliest_message_and_passes_lost_ones(spark):

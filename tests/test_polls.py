@@ -5,8 +5,18 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, history_poll, player_poll, track, values
-from tunelens.plans.polls import activity, events, history
+from tests.support import (
+    assert_same_rows,
+    at,
+    expected_rows,
+    frame,
+    history_poll,
+    player_poll,
+    track,
+    values,
+    write_tables,
+)
+from tunelens.plans.polls import activity, events, history, queries
 from tunelens.plans.polls.producer import PollerState, Producer, published_plays
 from tunelens.plans.scoring.asking import OnDemandScores
 from tunelens.schemas import PLAY_EVENT
@@ -108,6 +118,51 @@ def test_polls_that_are_read_again_are_not_published_again(spark, tmp_path):
     assert values(published_plays(log), "track_id") == ["A", "B", "C"]
 
 
+def test_a_poll_behind_an_earlier_run_is_kept_once_and_reconciled(spark, tmp_path):
+    polls = [player_poll(30 * n, track(id)) for n, id in enumerate("ABACC")]
+    for landed in (polls[::2], polls, polls):
+        log = run_producer(spark, tmp_path, landed)
+    assert values(published_plays(log), "poll_ts", "track_id") == [(at(0), "A"), (at(120), "C")]
+    ledger = PollerState(spark, f"{tmp_path}/state").ledger
+    assert values(ledger.overdue.read(), "poll_ts") == [at(30), at(90)]
+    assert values(ledger.corrections(), "poll_ts", "track_id", "correction") == [
+        (at(30), "B", "missed"),
+        (at(60), "A", "missed"),
+        (at(90), "C", "missed"),
+        (at(120), "C", "spurious"),
+    ]
+
+
+def test_the_scorer_in_the_loop_hears_of_no_repeat_and_stops_no_play(spark, tmp_path):
+    calls = tmp_path / "calls"
+    # The replies are made up for the test.
+    replies = {"Song A": '{"valence": 0.25, "energy": NaN}', None: "Who?"}
+
+    def scorer(track_name, artist):
+        with calls.open("a") as log:
+            log.write(f"{track_name}\n")
+        return replies[track_name]
+
+    items = [track("A"), track("A", name="Repeat"), track("B"), track("C", name=None), track("A")]
+    polls = [player_poll(n, item) for n, item in enumerate(items)]
+    found = queries.score_while_publishing(spark, write_tables(tmp_path, player_polls=polls), scorer)
+    assert values(found, "poll_ts", "reply", "used_default", "valence", "tempo") == [
+        (at(0), replies["Song A"], False, 0.25, None),
+        (at(2), None, True, 0.5, 100),
+        (at(3), "Who?", True, 0.5, 100),
+        (at(4), replies["Song A"], False, 0.25, None),
+    ]
+    assert sorted(calls.read_text().splitlines()) == ["None", "Song A", "Song B"]
+
+
+def test_a_rehearsal_publishes_the_same_plays_and_shows_every_outcome(spark, sample_dir):
+    found = queries.score_while_publishing(spark, sample_dir)
+    shared = found.columns[:6]
+    assert_same_rows(found.select(shared), expected_rows("ingest_polls", sample_dir).select(shared))
+    outcomes = found.select(F.isnull("reply"), "used_default").distinct().collect()
+    assert sorted(outcomes) == [(False, False), (False, True), (True, True)]
+
+
 def test_the_producer_asks_once_about_a_song_but_again_after_a_failure(spark, tmp_path):
     calls = tmp_path / "calls"
 

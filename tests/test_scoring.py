@@ -5,7 +5,16 @@ import urllib.error
 
 import pytest
 
-from tests.support import NAN, as_dicts, assert_same_rows, expected_rows, frame, play, values
+from tests.support import (
+    NAN,
+    as_dicts,
+    assert_same_rows,
+    expected_rows,
+    frame,
+    play,
+    values,
+    write_tables,
+)
 from tunelens.plans.scoring import answers, asking, queries
 from tunelens.plans.scoring.features import FeatureTable
 from tunelens.plans.scoring.scorers import ChatModelScorer
@@ -150,13 +159,12 @@ def test_the_configured_model_scores_every_played_song(spark, rough_dir, monkeyp
     assert set(values(scored, "scored_by", "used_default", "tempo")) == {("some-model", False, 90)}
 
 
-def test_without_a_model_the_result_says_that_keywords_were_used(spark, sample_dir):
-    scored = queries.score_songs_with_language_model(spark, sample_dir)
-    assert set(values(scored, "scored_by", "used_default")) == {
-        ("keywords", False),
-        ("keywords", True),
-    }
-    assert set(values(scored.where("used_default"), *SCORES)) == {DEFAULTS}
+def test_without_a_model_every_song_gets_the_defaults_and_the_reason(spark, tmp_path):
+    data_dir = write_tables(tmp_path, tracks=[play(1, track_name="Happy summer party")])
+    scored = queries.score_songs_with_language_model(spark, data_dir)
+    assert values(scored, *SCORES, "used_default", "failure", "scored_by") == [
+        (*DEFAULTS, True, "no model: TUNELENS_MODEL_URL is not set", None)
+    ]
 
 
 def test_the_model_is_configured_by_the_environment(monkeypatch):

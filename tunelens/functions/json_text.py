@@ -17,6 +17,8 @@ STRICT_JSON = {"allowSingleQuotes": "false"}
 
 _TAG = "s"
 _QUOTED_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_OR_NUMBER = r'(?s)"((?:[^"\\]++|\\.)*+)"|([-+]?(?:\d[\d.eE+-]*+|NaN|Infinity|INF))'
+_SPARKS_NUMBER = r'\A(?:-?\d[\d.E-]*+|"(?:NaN|-?Infinity)")\z'
 _LITERALS = "map<string,string>"
 # No text can forge this key, because it lacks the tag.
 _END_KEY = "end"
@@ -61,6 +63,43 @@ def has_wrong_type(literals: str, numbers: Iterable[StructField]) -> Column:
     return F.expr(" OR ".join(faults))
 
 
+def members(literals: str) -> Column:
+    """Each ``key`` of an object with its ``literal``. Where a key is repeated, the last one wins."""
+    keys, entries = F.map_keys(literals), F.map_entries(literals)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+    def untagged(entry: Column) -> Column:
+        key = F.substr(entry["key"], F.lit(len(_TAG) + 1))
+        return F.struct(key.alias("key"), entry["value"].alias("literal"))
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), untagged)
+
+
+def json_type(literal: Column) -> Column:
+    """'string', 'number', 'boolean', 'array', 'object' or 'null'."""
+    kinds = {_TAG: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+    cases = (F.when(literal.startswith(start), kind) for start, kind in kinds.items())
+    return F.coalesce(*cases, F.nvl2(literal, F.lit("number"), F.lit("null")))
+
+
+def as_number(literal: Column, kind: DataType) -> Column:
+    """The literal as a number; null if it is quoted or is no ``kind``."""
+    return F.btrim(literal, F.lit('"')).try_cast(kind)
+
+
+def may_be_respelled(parsed_text: Column) -> Column:
+    """Whether a parsed text may be a bare number, which Spark spells in its own way."""
+    return parsed_text.rlike(_SPARKS_NUMBER)
+
+
+def quote_numbers(text: ColumnOrName) -> Column:
+    """JSON with every bare number in quotes, so that it is parsed as it was written."""
+    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+
+
 def _number_sql(literals: str, key: str, kind: DataType) -> str:
     # Spark hands bare NaN and Infinity back in quotes. True strings still fail by their tag.
     return f"""try_cast(btrim({_literal_sql(literals, key)}, '"') AS {kind.simpleString()})"""

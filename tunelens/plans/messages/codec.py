@@ -5,10 +5,17 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tunelens.functions.columns import evaluate_once, is_true
-from tunelens.functions.json_text import STRICT_JSON, has_wrong_type, leading_object, number_at
+from tunelens.functions.json_text import (
+    STRICT_JSON,
+    has_wrong_type,
+    leading_object,
+    may_be_respelled,
+    number_at,
+    quote_numbers,
+)
 from tunelens.functions.times import SECOND, from_epoch_seconds, micros, to_epoch_seconds
 from tunelens.schemas import DOUBLE_SCORES, FLAT_TRACK, PLAY_EVENT, SCORES, TEXT, record
 
@@ -50,7 +57,8 @@ def decode_messages(messages: DataFrame, only: Collection[str] | None = None) ->
     ``played_at``, so that the parser can skip the rest.
 
     Nearly all messages are parsed once, straight into their types. A second, closer look is taken
-    only if the parser complains, or yields a NaN that may have been in quotes.
+    only if the parser complains, yields a NaN that may have been in quotes, or yields a text that
+    may have been a bare number.
     """
     wanted = _narrowed(PLAY_EVENT, only)
     numbers = [field for field in wanted if field.dataType != TEXT]
@@ -71,7 +79,7 @@ def decode_messages(messages: DataFrame, only: Collection[str] | None = None) ->
             checked = number_at("_literals", field.name, field.dataType)
             values[field.name] = F.when(plain, typed).otherwise(checked)
         else:
-            values[field.name] = F.when(readable, typed)
+            values[field.name] = F.when(readable, _as_written(typed, field))
     played_at = from_epoch_seconds(values.pop("timestamp"))
     return parsed.select(
         *messages.columns,
@@ -82,6 +90,11 @@ def decode_messages(messages: DataFrame, only: Collection[str] | None = None) ->
     )
 
 
+def _as_written(parsed_text: Column, field: StructField) -> Column:
+    verbatim = F.from_json(quote_numbers("value"), StructType([field]), STRICT_JSON)[field.name]
+    return F.when(may_be_respelled(parsed_text), verbatim).otherwise(parsed_text)
+
+
 def _narrowed(event: StructType, only: Collection[str] | None) -> StructType:
     if only is None:
         return event

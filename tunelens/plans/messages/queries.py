@@ -2,23 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelens.plans.messages import audit, codec, export, intake
+from tunelens.plans.messages import audit, codec, drift, export, intake
 from tunelens.schemas import FLAT_TRACK, LONG, PLAY_MESSAGES, SCORES, SONG, record
 from tunelens.session import materialize, new_workspace
-from tunelens.sources.inputs import read_for_parsing, read_table
+from tunelens.sources.inputs import read_table
 from tunelens.sources.log import FolderLog
 
 
 def parse_play_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the log as a typed play, however broken it is."""
-    plays = codec.decode_messages(read_for_parsing(spark, data_dir, "play_messages"))
+    plays = codec.decode_messages(read_table(spark, data_dir, "play_messages"))
     return plays.select(
         "message_id", "listener", "readable", *FLAT_TRACK.names, "played_at", "source", *SCORES
     )
 
 
 def publish_plays_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a log from the stored plays, in time order, and return what it then holds."""
+    """Refill a log from the stored plays, each listener's in order, and return what it then holds."""
     log = FolderLog(spark, new_workspace(spark, "refilled-log"), record(PLAY_MESSAGES, id=LONG))
     export.export_plays(read_table(spark, data_dir, "tracks"), log)
     published = codec.decode_exactly(log.read(), only=[*SONG, "valence"])
@@ -27,7 +27,7 @@ def publish_plays_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_starts_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which session starts a live consumer marks, and which of them are real."""
-    messages = read_for_parsing(spark, data_dir, "play_messages")
+    messages = read_table(spark, data_dir, "play_messages")
     plays = codec.decode_messages(messages, only=["artist"])
     return intake.session_starts_by_trigger(
         materialize(plays.select("message_id", "appended_at", "artist", "played_at"))
@@ -44,7 +44,12 @@ def message_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.delay_profile(read_table(spark, data_dir, "play_messages"))
 
 
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and types that the log carries each day, and the values that decoding loses."""
+    return drift.schema_drift(read_table(spark, data_dir, "play_messages"))
+
+
 def reconcile_log_with_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the logged plays that are stored, missing or stored twice."""
-    messages = read_for_parsing(spark, data_dir, "play_messages")
+    messages = read_table(spark, data_dir, "play_messages")
     return audit.reconcile(messages, read_table(spark, data_dir, "tracks"))

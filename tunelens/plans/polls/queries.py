@@ -1,11 +1,15 @@
 """The producer and the reports on polls, bound to the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelens.functions.columns import differs
+from tunelens.plans.messages.codec import decode_exactly
 from tunelens.plans.polls import activity, events, history
 from tunelens.plans.polls.producer import PollerState, Producer, published_plays
-from tunelens.schemas import POLL_TABLES
+from tunelens.plans.scoring import asking
+from tunelens.plans.scoring.scorers import Scorer, rehearsal_scorer
+from tunelens.schemas import BOOLEAN, PLAY_MESSAGES, POLL_TABLES, SCORES, SONG, TEXT, record
 from tunelens.session import new_workspace
 from tunelens.sources.inputs import read_table, read_tables
 from tunelens.sources.log import FolderLog
@@ -20,6 +24,26 @@ def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_plays(log)
 
 
+def score_while_publishing(
+    spark: SparkSession, data_dir: str, scorer: Scorer | None = None
+) -> DataFrame:
+    """Run the producer with the scorer in the loop, and return its plays with the replies.
+
+    The scorer defaults to the configured model, and without one to the rehearsal scorer.
+    """
+    home = new_workspace(spark, "scoring-producer")
+    log = FolderLog(spark, f"{home}/log", record(PLAY_MESSAGES, reply=TEXT, used_default=BOOLEAN))
+    state = PollerState(spark, f"{home}/state", read_table(spark, data_dir, "poller_state"))
+    chosen = scorer or asking.configured_model() or rehearsal_scorer
+    polls = read_tables(spark, data_dir, *POLL_TABLES)
+    Producer(log, state).run_with(*polls, lambda plays: asking.with_replies(plays, chosen))
+    published = decode_exactly(log.read()).withColumnRenamed("played_at", "poll_ts")
+    scores = (F.col(name).cast("float") for name in SCORES)
+    return published.select(
+        *events.POLL, "track_id", *SONG, "source", "reply", "used_default", *scores
+    )
+
+
 def current_poll_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player snapshots that show a usable track playing, as flat events."""
     return events.current_events(read_table(spark, data_dir, "player_polls"))

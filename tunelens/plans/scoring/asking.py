@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions.columns import is_true, not_null, or_zero
+from tunelens.functions.scores import DEFAULT_SCORES
 from tunelens.functions.times import utc_date
+from tunelens.operators.joins import lookup
 from tunelens.plans.scoring import scorers
 from tunelens.plans.scoring.answers import read_answers
 from tunelens.plans.scoring.features import FeatureTable
@@ -109,6 +111,25 @@ def score_songs(songs: DataFrame, scorer: Scorer, calls_per_task: int = 1) -> Da
     )
 
 
+def without_model(songs: DataFrame) -> DataFrame:
+    """What :func:`score_songs` gives if there is no model to ask: the defaults, and the reason."""
+    defaults = {name: F.lit(value).cast("float") for name, value in DEFAULT_SCORES.items()}
+    reason = F.lit(f"no model: {variable_name('model_url')} is not set")
+    return songs.withColumns(defaults | {"used_default": F.lit(True), "failure": reason})
+
+
+def with_replies(plays: DataFrame, scorer: Scorer) -> DataFrame:
+    """Add the scorer's ``reply``, the scores in it and ``used_default`` to plays.
+
+    The scorer is asked once about each distinct pair of names, null ones included.
+    """
+    asked = ask_scorer(plays.select(*SONG).distinct(), scorer, MODEL_CALLS_PER_TASK)
+    replies = read_answers(asked).select(
+        *SONG, F.col("response").alias("reply"), (~F.col("accepted")).alias("used_default"), *SCORES
+    )
+    return lookup(plays, replies, SONG)
+
+
 def score_unknown_songs(
     tracks: DataFrame, features: FeatureTable, scorer: Scorer, calls_per_task: int = 1
 ) -> DataFrame:

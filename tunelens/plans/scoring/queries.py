@@ -13,7 +13,7 @@ from tunelens.plans.scoring.scorers import Scorer, keyword_scorer
 from tunelens.schemas import SCORES, SONG
 from tunelens.session import new_workspace
 from tunelens.settings import variable_name
-from tunelens.sources.inputs import read_files, read_for_parsing, read_table
+from tunelens.sources.inputs import read_files, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -48,13 +48,13 @@ def score_new_songs(
 def score_songs_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Have the configured language model score every played song.
 
-    If no model is configured, the keyword scorer stands in. ``scored_by`` tells which was used.
+    Having no model is a failure like any other: every song gets the defaults, with that reason.
     """
     songs = asking.played_songs(read_table(spark, data_dir, "tracks"))
     model = asking.configured_model()
     if model is None:
-        logger.warning("%s is not set; scoring by keywords instead", variable_name("model_url"))
-        return asking.score_songs(songs, keyword_scorer).withColumn("scored_by", F.lit("keywords"))
+        logger.warning("%s is not set; all songs get the defaults", variable_name("model_url"))
+        return asking.without_model(songs).withColumn("scored_by", F.lit(None).cast("string"))
     scored = asking.score_songs(songs, model, asking.MODEL_CALLS_PER_TASK)
     return scored.withColumn("scored_by", F.lit(model.model))
 
@@ -93,7 +93,7 @@ def scoring_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "mood_answers")
+    return read_table(spark, data_dir, "mood_answers")
 
 
 def _copy_of_features(spark: SparkSession, data_dir: str) -> FeatureTable:

@@ -4,6 +4,7 @@ They run in the executors' Python workers. This module uses only the standard li
 travel there with the task and the workers need no installation of the package.
 """
 
+import hashlib
 import json
 import re
 import time
@@ -55,6 +56,21 @@ def keyword_scorer(track_name: str, artist: str) -> str:
     return json.dumps({name: round(value, 3) for name, value in scores.items()})
 
 
+def rehearsal_scorer(track_name: str | None, artist: str | None) -> str:
+    """Stand in for a model in a dry run of the producer. Its scores mean nothing.
+
+    They come from a hash of the names. Like a real service, it fails for some songs and wraps its
+    answer in prose for others.
+    """
+    outcome, *levels = hashlib.sha256(json.dumps([track_name, artist]).encode()).digest()[:5]
+    if outcome < 32:
+        raise TimeoutError("rehearsed failure")
+    valence, energy, danceability, pace = (round(level / 255, 2) for level in levels)
+    scores = {"valence": valence, "energy": energy, "danceability": danceability}
+    answer = json.dumps(scores | {"tempo": round(60 + 120 * pace)})
+    return f"Here is my rating: {answer}" if outcome < 64 else answer
+
+
 def post_json(url: str, headers: Mapping[str, str], body: bytes, timeout: float) -> bytes:
     """Send one POST request and return the body of the reply."""
     request = urllib.request.Request(url, body, {"Content-Type": "application/json", **headers})

@@ -1,19 +1,27 @@
 """The upkeep jobs, bound to a data folder. They work on written copies, never on the input."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.functions.mood import mood_label
+from tunelens.operators.sliced_window import number_rows
 from tunelens.plans.upkeep import cleaning, quality, spellings
 from tunelens.plans.upkeep.archive import DayArchive
 from tunelens.plans.upkeep.catch_up import TracksTable
 from tunelens.plans.upkeep.repair import RepairableTracks
 from tunelens.plans.upkeep.rollup import DailyRollup, build_up
-from tunelens.schemas import PLAY_IDENTITY, PLAY_MESSAGES, SCORES, SONG
+from tunelens.schemas import PLAY_IDENTITY, PLAY_MESSAGES, SCORES, SONG, TRACKS
 from tunelens.session import new_workspace
-from tunelens.sources.inputs import read_for_parsing, read_table, read_tables
+from tunelens.sources.compaction import CompactableTable
+from tunelens.sources.inputs import read_table, read_tables
 from tunelens.sources.tables import SnapshotTable
 
+logger = logging.getLogger(__name__)
+
+SMALL_BATCHES = 50
+
 
 def merge_log_into_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up after an outage: insert the logged plays that are not stored yet."""
@@ -21,7 +29,7 @@ def merge_log_into_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     table = TracksTable(spark, f"{home}/tracks")
     table.load(read_table(spark, data_dir, "tracks"))
     undated = SnapshotTable(spark, f"{home}/undated", PLAY_MESSAGES)
-    table.merge(read_for_parsing(spark, data_dir, "play_messages"), undated)
+    table.merge(read_table(spark, data_dir, "play_messages"), undated)
     origin = F.when(F.col("message_id").isNull(), "table").otherwise("log").alias("origin")
     origin_id = F.coalesce("message_id", "id").alias("origin_id")
     return table.read().select(origin, origin_id, "*").drop("id", "message_id")
@@ -57,11 +65,20 @@ def archive_tracks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.contents()
 
 
+def compact_plays_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the plays in many small batches, merge these into few files, and read them back."""
+    table = CompactableTable(spark, new_workspace(spark, "compacted-plays"), TRACKS)
+    numbered = number_rows(read_table(spark, data_dir, "tracks"), ["id"], "batch")
+    table.batches.commit_each(numbered.withColumn("batch", F.col("batch") % SMALL_BATCHES))
+    logger.info("%s", table.compact())
+    return table.read_with_file_numbers()
+
+
 def update_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stored plays up by day, then add the log's new plays in order of arrival."""
     rollup = DailyRollup(spark, new_workspace(spark, "daily-rollup"))
     tracks = read_table(spark, data_dir, "tracks")
-    build_up(rollup, tracks, read_for_parsing(spark, data_dir, "play_messages"))
+    build_up(rollup, tracks, read_table(spark, data_dir, "play_messages"))
     return rollup.read()
 
 
