@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,7 +18,7 @@ from tests.support import (
     track,
     write_tables,
 )
-from tunelens.plans.discovery import marathons, queries
+from tunelens.plans.discovery import queries
 
 
 @pytest.mark.parametrize("folder", ["rough_dir", "sample_dir"])
@@ -71,14 +72,18 @@ def one_listener_each(folder, artist_lists):
     return write_tables(folder, tracks=plays)
 
 
-@pytest.mark.parametrize("count", [1, 2, 9, marathons.MARATHON_BITS + 3])
-def test_related_artists_count_marathon_sessions_in_full(spark, tmp_path, monkeypatch, count):
-    monkeypatch.setattr(marathons, "BLOCK_CARDS", 150)
+@pytest.mark.parametrize("count", [1, 2, 9, 300])
+def test_related_artists_count_long_sessions_in_full_and_shuffle_no_pairs(spark, tmp_path, count):
     dice = random.Random(0)
     lengths = [dice.randrange(300, 500) for _ in range(count)] + [4] * 300
     data_dir = one_listener_each(tmp_path, [dice.sample(range(620), length) for length in lengths])
-    expected = expected_rows("related_artists", data_dir)
-    assert_same_rows(queries.related_artists(spark, data_dir), expected)
+    related = queries.related_artists(spark, data_dir)
+    found = [row.asDict() for row in related.collect()]
+    assert_same_rows(found, expected_rows("related_artists", data_dir))
+
+    plan = spark._jvm.PythonSQLUtils.explainString(related._jdf.queryExecution(), "formatted")
+    shuffled = [float(rows) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)]
+    assert max(shuffled) <= max(sum(lengths), 620 * 8 * 8) < 620 * 619 / 2
 
 
 def test_similar_listeners_when_hundreds_have_the_same_panel(spark, tmp_path):

@@ -15,7 +15,8 @@ from tunelens.operators import graph
 from tunelens.operators.as_of import join_as_of
 from tunelens.operators.joins import lookup
 from tunelens.operators.neighbours import nearest_neighbours
-from tunelens.operators.pairs import matching_members
+from tunelens.operators.pairs import matching_members, members_across
+from tunelens.operators.runs import find_runs
 from tunelens.operators.segments import TimeSegments
 from tunelens.operators.sessions import session_openers, sessionize
 from tunelens.operators.sliced_window import SlicedWindow, number_rows
@@ -134,13 +135,34 @@ def test_both_ways_to_find_sessions_agree_with_a_plain_walk(spark, configure, le
     assert values(session_openers(tracks, ["artist"], "id"), "id") == values(openers, "id")
 
 
-def test_time_segments_are_ordered_and_end_with_the_newest_row(spark):
+def test_time_segments_are_ordered_and_even_despite_a_stray_time(spark):
     tracks = frame(
-        spark, "tracks", [play(n, seconds) for n, seconds in enumerate([-5, 0, 40, 99, 100])]
+        spark, "tracks", [play(n, seconds) for n, seconds in enumerate([-(10**9), 0, 40, 99, 100])]
     )
     segments = TimeSegments.covering("played_at", tracks, at_least=3)
     numbered = values(tracks.withColumn("segment", segments.number()), "played_at", "segment")
-    assert numbered == [(at(-5), 0), (at(0), 0), (at(40), 1), (at(99), 2), (at(100), 2)]
+    assert numbered == [(at(-(10**9)), 0), (at(0), 0), (at(40), 1), (at(99), 1), (at(100), 2)]
+
+
+def test_runs_are_joined_across_the_slices_of_a_hot_key(spark, small_slices):
+    dice = random.Random(0)
+    marks = [mark for _ in range(60) for mark in dice.choice("ab") * dice.choice([1, 1, 2, 5, 150])]
+    rows = [(dice.choice([0] * 8 + [1, 2]), id, mark) for id, mark in enumerate(marks)]
+    expected = []
+    for key, of_key in groupby(sorted(rows), itemgetter(0)):
+        runs = [[id for _, id, _ in run] for _, run in groupby(of_key, itemgetter(2))]
+        expected += [(key, r[0], r[-1], n[0], len(r)) for r, n in zip(runs, [*runs[1:], [None]])]
+    given = spark.createDataFrame(rows, "key int, id int, mark string")
+    found = find_runs(given, ["key"], ["id"], lambda one, other: one.mark == other.mark)
+    assert sorted(found.select("key", "first.id", "last.id", "next.id", "length").collect()) == expected
+
+
+def test_two_crowds_of_one_key_meet_in_many_tasks(spark):
+    crowd = spark.range(600).select(F.lit("key"), "id")
+    met = members_across(crowd, crowd, block_members=50).withColumn("task", F.spark_partition_id())
+    pairs = met.toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["first", "second"])) == 600 * 600
+    assert pairs.task.value_counts().max() < len(pairs) / 4
 
 
 def test_members_of_a_crowded_key_are_matched_once_each(spark):

@@ -53,7 +53,7 @@ def test_lists_per_listener_are_cut_before_the_shuffle(plan_of, name):
 
 
 def test_filters_on_decoded_fields_do_not_parse_a_message_again(plan_of):
-    assert plan_of("reconcile_log_with_tracks").count("from_json(StructField") == 1
+    assert plan_of("reconcile_log_with_tracks").count("columnNameOfCorruptRecord") == 1
 
 
 def test_sessions_take_one_shuffle_unless_a_key_is_hot(plan_of):
@@ -64,6 +64,12 @@ def test_sessions_of_hot_keys_take_one_more_scan(plan_of, small_slices):
     assert count_nodes(plan_of("listener_sessions"), "Scan") == 2
 
 
+@pytest.mark.parametrize("name", ["mood_zone_streaks", "listening_spans", "artist_skip_rates"])
+def test_runs_of_hot_keys_take_a_single_scan(plan_of, small_slices, name):
+    plan = plan_of(name)
+    assert "_slice" in plan and count_nodes(plan, "Scan") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [

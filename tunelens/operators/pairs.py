@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.operators.joins import lookup
-from tunelens.session import shuffle_partitions
+from tunelens.session import materialize, shuffle_partitions
 
 BLOCK_MEMBERS = 256
 
@@ -37,6 +37,31 @@ def matching_members(
     )
 
 
+def members_across(
+    firsts: DataFrame, seconds: DataFrame, block_members: int = BLOCK_MEMBERS
+) -> DataFrame:
+    """Join two frames of a key and a member each, as ``first`` and ``second``.
+
+    A plain join would make all rows of a key in one task, and adaptive execution, which sees only
+    the small inputs, would not split it. Here both sides are cut into blocks that meet in tiles.
+    """
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        members = side.toDF("key", "member")
+        counts = members.groupBy("key").agg(F.ceil(F.count("*") / block_members).alias("blocks"))
+        block = F.pmod(F.xxhash64("member"), F.col("blocks")).alias(f"{name}_block")
+        placed = lookup(members, counts, ["key"]).groupBy("key", block)
+        return materialize(placed.agg(F.collect_list("member").alias(name)))
+
+    left, right = blocks(firsts, "first"), blocks(seconds, "second")
+    tile = ["key", "first_block", "second_block"]
+    as_rows = lookup(left, right.drop("second"), ["key"], "inner")
+    as_columns = lookup(right, left.drop("first"), ["key"], "inner")
+    spread = as_rows.repartition(shuffle_partitions(firsts.sparkSession), *tile)
+    tiles = spread.join(as_columns.hint("merge"), tile).withColumn("first", F.explode("first"))
+    return tiles.select("first", F.explode("second").alias("second"))
+
+
 def _tiles(blocks: DataFrame, key: str) -> DataFrame:
     """Each block of a key with itself and with every later one, as ``firsts`` and ``seconds``."""
     as_rows = blocks.select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunelens.functions.columns import not_null, or_zero
 from tunelens.operators.graph import connected_components
 from tunelens.operators.joins import lookup
+from tunelens.operators.pairs import members_across
 from tunelens.schemas import SONG
 from tunelens.session import materialize
 
@@ -37,18 +38,18 @@ def _count_partners(credits: DataFrame) -> DataFrame:
     """The number of distinct ``partners`` of each artist.
 
     An artist's largest line-up counts by its size alone. Only the smaller ones are listed out, to
-    find the names that the largest lacks, so a choir of thousands is never paired up.
+    find the names that the largest lacks, and large ones are spread over many tasks.
     """
     largest = F.max(F.struct("members", "line_up")).alias("largest")
     artists = credits.groupBy("artist").agg(largest)
     members = credits.select("line_up", F.col("artist").alias("partner"))
-    met_elsewhere = (
+    guests = (
         lookup(credits, artists, ["artist"])
         .where(F.col("line_up") != F.col("largest.line_up"))
-        .join(members, "line_up")
-        .select("artist", "partner", "largest.line_up")
-        .distinct()
+        .select("line_up", F.struct("artist", "largest.line_up"))
     )
+    met = members_across(guests, members)
+    met_elsewhere = met.select("first.*", F.col("second").alias("partner")).distinct()
     further = lookup(met_elsewhere, members, ["line_up", "partner"], "left_anti")
     counted = artists.join(further.groupBy("artist").count(), "artist", "left")
     partners = F.col("largest.members") - 1 + or_zero("count")

@@ -1,77 +1,92 @@
 """Artists that are heard in the same listening sessions.
 
-Similarity is the Jaccard index of two artists' sets of sessions, and it is exact. Meetings in
-ordinary sessions are counted pair by pair. The ``marathons`` module takes care of the longest.
+Similarity is the Jaccard index of two artists' sets of sessions, and it is exact. Artists are hashed
+into blocks, and the matrix of shared sessions is computed in tiles of two blocks. A session sends a
+tile only its artists in those two blocks, as two lists, and equal lists merge on the way. Each tile
+counts its own pairs and passes on just each artist's best. So pairs are never shuffled, and a long
+session or a hot artist is spread over many tasks.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import not_null, or_zero
+from tunelens.functions.columns import not_null
 from tunelens.operators.joins import lookup
-from tunelens.operators.pairs import matching_members
 from tunelens.operators.ranking import most_first, top_k
 from tunelens.plans.dashboard.panels import CHART_ARTISTS
-from tunelens.plans.discovery.marathons import CARD, marathon_candidates, with_marathon_bits
 from tunelens.plans.sessions.listening import plays_in_sessions
-from tunelens.session import materialize
+from tunelens.session import materialize, shuffle_partitions
 
 LEAST_SHARED_SESSIONS = 2
+# About this many artists make a block at most, which bounds the counters of a tile.
+BLOCK_ARTISTS = 1_024
 
-_PAIR = tuple(f"{side}_{name}" for side in ("first", "second") for name in CARD.names)
+_TILE = ("row", "column")
 
 
 def artists_heard_together(tracks: DataFrame, count: int = CHART_ARTISTS) -> DataFrame:
     """For each artist, those with the most similar sessions among all who share two or more."""
-    appearances = _appearances(tracks)
-    artists = _artist_cards(appearances)
-    ordinary = lookup(appearances.where(F.col("marathon").isNull()), artists, ["artist"], "inner")
-    meetings = matching_members(ordinary.select("session", "card"), "session", "card")
-    candidates = marathon_candidates(artists, count, LEAST_SHARED_SESSIONS)
-    pairs = (
-        meetings.withColumn("meetings", F.lit(1))
-        .unionByName(candidates.withColumn("meetings", F.lit(0)))
-        .select("first.*", "second.*", "meetings")
-        .toDF(*_PAIR, "meetings")
-        .groupBy(*_PAIR)
-        .agg(F.sum("meetings").alias("meetings"))
-    )
-    best = top_k(_scored_both_ways(pairs), count, most_first("similarity", "other"), per=["own"])
-    names = artists.select("card.number", "artist")
+    plays = plays_in_sessions(tracks).where(not_null("artist"))
+    appearances = materialize(plays.select("listener", "session_no", "artist").distinct())
+    artists = _numbered_artists(appearances)
+    tasks = shuffle_partitions(tracks.sparkSession)
+    blocks = math.ceil(max(artists.count() / BLOCK_ARTISTS, math.sqrt(4 * tasks)))
+    tiles = _tiles(lookup(appearances, artists, ["artist"], "inner"), blocks)
+    pairs = _similarities(tiles.repartition(tasks, *_TILE))
+    best = top_k(pairs, count, most_first("similarity", "other"), per=["own"])
+    names = artists.select("number", "artist")
     named = lookup(best, names.toDF("own", "artist"), ["own"])
     named = lookup(named, names.toDF("other", "related_artist"), ["other"])
     return named.select("artist", "position", "related_artist", "shared_sessions", "similarity")
 
 
-def _appearances(tracks: DataFrame) -> DataFrame:
-    """One row for each ``session`` and ``artist`` in it. ``marathon`` is its bit, if it has one."""
-    plays = plays_in_sessions(tracks).where(not_null("artist"))
-    heard = plays.select("listener", "session_no", "artist").distinct()
-    heard = materialize(heard.select(F.struct("listener", "session_no").alias("session"), "artist"))
-    return with_marathon_bits(heard)
+def _numbered_artists(appearances: DataFrame) -> DataFrame:
+    """Each ``artist`` with enough ``sessions``, and a ``number`` that rises with the name."""
+    artists = appearances.groupBy("artist").agg(F.count("*").alias("sessions"))
+    by_name = artists.where(F.col("sessions") >= LEAST_SHARED_SESSIONS).orderBy("artist")
+    return materialize(by_name.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _artist_cards(appearances: DataFrame) -> DataFrame:
-    """The ``card`` of each ``artist`` with enough sessions. Numbers rise with the names."""
-    artists = appearances.groupBy("artist").agg(
-        F.count("*").alias("sessions"), or_zero(F.bit_or("marathon")).alias("marathons")
+def _tiles(appearances: DataFrame, blocks: int) -> DataFrame:
+    """For each tile, the ``firsts`` and ``seconds`` that sessions have in it, and how often."""
+    members = F.sort_array(F.collect_list(F.struct("number", "sessions"))).alias("members")
+    parts = (
+        appearances.withColumn("block", F.pmod(F.hash("number"), F.lit(blocks)))
+        .groupBy("listener", "session_no", "block")
+        .agg(members)
     )
-    by_name = artists.where(F.col("sessions") >= LEAST_SHARED_SESSIONS).orderBy("artist")
-    numbered = by_name.withColumn("number", F.monotonically_increasing_id())
-    return materialize(numbered.select("artist", F.struct(*CARD.names).alias("card")))
+    session = ["listener", "session_no"]
+    sides = parts.toDF(*session, "row", "firsts"), parts.toDF(*session, "column", "seconds")
+    met = lookup(*sides, session, "inner")
+    row, column = F.col("row"), F.col("column")
+    has_pairs = (row < column) | (row == column) & (F.size("firsts") > 1)
+    return met.where(has_pairs).groupBy(*_TILE, "firsts", "seconds").count()
 
 
-def _scored_both_ways(pairs: DataFrame) -> DataFrame:
+def _similarities(tiles: DataFrame) -> DataFrame:
     """The pairs that share enough sessions, once for each of the two as the ``own`` artist."""
-    shared_marathons = F.bit_count(F.col("first_marathons").bitwiseAND(F.col("second_marathons")))
-    shared = F.col("meetings") + shared_marathons
-    either = F.col("first_sessions") + F.col("second_sessions") - shared
-    return pairs.where(shared >= LEAST_SHARED_SESSIONS).select(
-        F.inline(F.array(_directed("first", "second"), _directed("second", "first"))),
-        shared.alias("shared_sessions"),
-        (shared / either).alias("similarity"),
+    first, second, shared = F.col("first"), F.col("second"), F.col("shared_sessions")
+    return (
+        tiles.withColumn("first", F.explode("firsts"))
+        .withColumn("second", F.explode("seconds"))
+        .where((F.col("row") < F.col("column")) | (first.number < second.number))
+        .groupBy(
+            *_TILE,
+            first.number.alias("first"),
+            second.number.alias("second"),
+            (first.sessions + second.sessions).alias("both"),
+        )
+        .agg(F.sum("count").alias("shared_sessions"))
+        .where(shared >= LEAST_SHARED_SESSIONS)
+        .select(
+            F.inline(F.array(_directed(first, second), _directed(second, first))),
+            shared,
+            (shared / (F.col("both") - shared)).alias("similarity"),
+        )
     )
 
 
-def _directed(own: str, other: str) -> Column:
-    return F.struct(F.col(f"{own}_number").alias("own"), F.col(f"{other}_number").alias("other"))
+def _directed(own: Column, other: Column) -> Column:
+    return F.struct(own.alias("own"), other.alias("other"))

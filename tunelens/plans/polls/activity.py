@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.columns import is_true, not_null
 from tunelens.functions.times import SECOND, gap_exceeds, micros, micros_between
+from tunelens.operators.runs import find_runs
 from tunelens.operators.sliced_window import SlicedWindow
 from tunelens.plans.polls.events import POLL
 
@@ -19,7 +20,7 @@ SKIP_COMPLETION = 0.5
 
 def heard_spans(player_polls: DataFrame) -> DataFrame:
     """Unbroken runs of polls that show one track playing, and how much of it they cover."""
-    return _spans(_span_timelines(player_polls).rows).select(
+    return _spans(player_polls).select(
         "listener", "started_at", "ended_at", "track_id", "polls", "heard_seconds", "completion"
     )
 
@@ -30,17 +31,11 @@ def skips_by_artist(player_polls: DataFrame) -> DataFrame:
     A span is judged only if its track's length is known and the poller saw what came next. It is a
     skip if less than half was heard and another track followed. A pause is no skip.
     """
-    timelines = _span_timelines(player_polls, F.get("item.artists.name", 0).alias("artist"))
-    spans = _spans(
-        timelines.lead(next_ts="poll_ts", next_track_id="track_id").rows,
-        F.min_by("artist", "poll_ts").alias("artist"),
-        F.max_by("next_ts", "poll_ts").alias("next_ts"),
-        F.max_by(F.isnotnull("next_track_id"), "poll_ts").alias("moved_on"),
-    )
+    spans = _spans(player_polls, F.get("item.artists.name", 0).alias("artist"))
     judged = spans.where(not_null("artist", "completion")).where(
-        ~gap_exceeds("ended_at", "next_ts", LONGEST_SILENCE)
+        ~gap_exceeds("ended_at", "next.poll_ts", LONGEST_SILENCE)
     )
-    skips = F.count_if(F.col("moved_on") & (F.col("completion") < SKIP_COMPLETION))
+    skips = F.count_if(F.isnotnull("next.track_id") & (F.col("completion") < SKIP_COMPLETION))
     return judged.groupBy("artist").agg(
         F.count("*").alias("spans"),
         skips.alias("skips"),
@@ -67,31 +62,24 @@ def silences(player_polls: DataFrame, history_polls: DataFrame) -> DataFrame:
     )
 
 
-def _span_timelines(player_polls: DataFrame, *details: Column) -> SlicedWindow:
-    """Each listener's distinct polls in order, with the time at which their span ``started_at``."""
+def _spans(player_polls: DataFrame, *details: Column) -> DataFrame:
+    """One row per span, with the time heard, its first poll's ``details`` and the ``next`` poll."""
     observed = player_polls.select(
         *POLL,
         F.when(F.col("is_playing"), F.col("item.id")).alias("track_id"),
         "item.duration_ms",
         *details,
     )
-    same_track = F.col("track_id") == F.col("previous_track_id")
-    carries_on = is_true(same_track & ~gap_exceeds("previous_ts", "poll_ts", LONGEST_SILENCE))
-    return (
-        SlicedWindow.over(observed.distinct(), ["listener"], ["poll_ts"], spread_like=observed)
-        .lag(previous_ts="poll_ts", previous_track_id="track_id")
-        .running(maxima={"started_at": F.when(~carries_on, F.col("poll_ts"))})
-    )
 
+    def carries_on(earlier: Column, later: Column) -> Column:
+        is_close = ~gap_exceeds(earlier.poll_ts, later.poll_ts, LONGEST_SILENCE)
+        return (earlier.track_id == later.track_id) & is_close
 
-def _spans(polls: DataFrame, *details: Column) -> DataFrame:
-    """One row per span, with the time heard and any further aggregates over its polls."""
-    playing = polls.where(not_null("track_id")).groupBy("listener", "started_at", "track_id")
-    spans = playing.agg(
-        F.max("poll_ts").alias("ended_at"),
-        F.count("*").alias("polls"),
-        F.min_by("duration_ms", "poll_ts").alias("duration_ms"),
-        *details,
+    spans = (
+        find_runs(observed.distinct(), ["listener"], ["poll_ts"], carries_on, spread_like=observed)
+        .select("listener", "first.*", F.col("last.poll_ts").alias("ended_at"), "length", "next")
+        .withColumnsRenamed({"poll_ts": "started_at", "length": "polls"})
+        .where(not_null("track_id"))
     )
     heard = (micros_between("started_at", "ended_at") + micros(POLL_INTERVAL)) / micros(SECOND)
     duration = F.col("duration_ms")

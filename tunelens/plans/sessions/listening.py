@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions.columns import ColumnOrName, as_column, differs, not_null
+from tunelens.functions.columns import ColumnOrName, as_column, not_null
 from tunelens.functions.mood import mood_label, mood_zone
+from tunelens.operators.runs import find_runs
 from tunelens.operators.sessions import PLAY_ORDER, opens_session, sessionize
 from tunelens.operators.sliced_window import SlicedWindow
 
@@ -61,27 +62,22 @@ def mood_transition_odds(tracks: DataFrame) -> DataFrame:
 
 def zone_streaks(tracks: DataFrame) -> DataFrame:
     """Per listener and mood zone, the unbroken runs of plays in it and the longest of them."""
-    plays = (
-        listener_timelines(tracks.withColumn("zone", mood_zone()))
-        .lag(previous_zone="zone")
-        .running(sums={"streak_no": differs("zone", "previous_zone").cast("int")})
-        .rows
-    )
+    plays = tracks.where(not_null("listener", "played_at"))
+    zones = plays.select("listener", *PLAY_ORDER, mood_zone().alias("zone"))
+    runs = find_runs(zones, ["listener"], PLAY_ORDER, lambda one, other: one.zone == other.zone)
     streak = F.struct(
-        F.count("*").alias("longest"),
-        F.min("played_at").alias("started_at"),
-        F.max("played_at").alias("ended_at"),
+        F.col("length").alias("longest"),
+        F.col("first.played_at").alias("started_at"),
+        F.col("last.played_at").alias("ended_at"),
     )
-    longest_then_earliest = F.struct("streak.longest", -F.col("streak_no"))
+    longest_then_earliest = F.struct(-F.col("length"), "first")
     return (
-        plays.where(not_null("zone"))
-        .groupBy("listener", "zone", "streak_no")
-        .agg(streak.alias("streak"))
-        .groupBy("listener", "zone")
+        runs.where(not_null("first.zone"))
+        .groupBy("listener", "first.zone")
         .agg(
             F.count("*").alias("streaks"),
-            F.sum("streak.longest").alias("plays"),
-            F.max_by("streak", longest_then_earliest).alias("best"),
+            F.sum("length").alias("plays"),
+            F.min_by(streak, longest_then_earliest).alias("best"),
         )
         .select("listener", "zone", "streaks", "plays", "best.*")
     )
