@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.columns import not_null
-from tunelens.functions.times import utc_date
+from tunelens.functions.times import DAY, SECOND, period_index, utc_date
 from tunelens.operators.sessions import merge_spans, play_spans
 from tunelens.operators.sliced_window import SlicedWindow
 from tunelens.session import materialize
@@ -14,7 +14,8 @@ def daily_peaks(tracks: DataFrame) -> DataFrame:
     """Per UTC day, the most listening sessions under way at once, and when that first happened.
 
     A session lasts from its first to its last play, both included. Only the moments at which one
-    starts or ends are looked at, and a running sum over them replaces a join of the intervals.
+    starts, ends or passes midnight are looked at, and a running sum over them replaces a join of
+    the intervals.
     """
     moments = materialize(_session_edges(tracks))
     change = F.col("starts") - F.col("ends")
@@ -33,7 +34,10 @@ def _session_edges(tracks: DataFrame) -> DataFrame:
     plays = tracks.where(not_null("listener", "played_at"))
     spans = merge_spans(play_spans(plays, ["listener"]), ["listener"])
     sessions = spans.groupBy("listener", "session_start").agg(F.max("span_end").alias("end"))
-    edges = sessions.select(F.posexplode(F.array("session_start", "end")).alias("is_end", "moment"))
+    days = F.sequence(period_index("session_start", DAY), period_index("end", DAY))
+    midnights = F.transform(days, lambda day: F.timestamp_seconds(day * (DAY // SECOND)))
+    moments = F.concat(F.array("session_start", "end"), F.slice(midnights, 2, F.size(days)))
+    edges = sessions.select(F.posexplode(moments).alias("kind", "moment"))
     return edges.groupBy("moment").agg(
-        F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends")
+        F.count_if(F.col("kind") == 0).alias("starts"), F.count_if(F.col("kind") == 1).alias("ends")
     )

@@ -3,6 +3,10 @@ WITH sessions AS (
     FROM (${listener_session_plays}) GROUP BY listener, session_no
 ), moments AS (
     SELECT first_play AS moment FROM sessions UNION SELECT last_play FROM sessions
+    UNION
+    SELECT to_timestamp(86400 * unnest(generate_series(
+        ceil(epoch(first_play) / 86400)::BIGINT, floor(epoch(last_play) / 86400)::BIGINT)))
+    FROM sessions
 ), counted AS (
     SELECT moment, count(*) AS under_way, count(*) FILTER (first_play = moment) AS starts
     FROM moments JOIN sessions ON moment BETWEEN first_play AND last_play GROUP BY moment
