@@ -24,9 +24,9 @@ HELD_OUT_PERIOD = timedelta(days=14)
 
 # A word's weight is pulled toward zero as if this many songs had shown it to have no effect.
 PRIOR_SONGS = 0.5
-# Words are hashed into this many slots per training song, up to a limit that bounds the model.
-SLOTS_PER_SONG = 8
-MOST_SLOTS = 2**22
+# Words and artists are hashed into this many weights, whatever the size of the data. For a
+# catalogue with more than a few ten thousand of them, pass several times their number instead.
+DEFAULT_SLOTS = 2**17
 FITTING_STEPS = 30
 
 
@@ -37,11 +37,10 @@ class NameScorer:
     model: PipelineModel
 
     @classmethod
-    def train(cls, songs: DataFrame) -> Self:
+    def train(cls, songs: DataFrame, slots: int = DEFAULT_SLOTS) -> Self:
         """Learn from one or more songs whose valence and energy are known."""
         with cached(_with_terms(songs).select("terms", *TARGETS)) as examples:
             count = examples.count()
-            slots = min(1 << (SLOTS_PER_SONG * count).bit_length(), MOST_SLOTS)
             hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
             regressions = [
                 LinearRegression(
@@ -74,7 +73,9 @@ class NameScorer:
         return predicted.select(*songs.columns, *clipped).toDF(*songs.columns, *PREDICTIONS)
 
 
-def train_and_try(song_features: DataFrame, model_location: str) -> DataFrame:
+def train_and_try(
+    song_features: DataFrame, model_location: str, slots: int = DEFAULT_SLOTS
+) -> DataFrame:
     """Train on all but the newest songs, save the scorer, and predict those newest songs."""
     is_training = Recency(song_features, "scored_at").at_least(HELD_OUT_PERIOD)
     labelled = _labelled(song_features)
@@ -82,19 +83,21 @@ def train_and_try(song_features: DataFrame, model_location: str) -> DataFrame:
     held_out = labelled.where(~is_training).select(*SONG, *TARGETS)
     if training.isEmpty():
         return held_out.limit(0).withColumns(dict.fromkeys(PREDICTIONS, F.lit(None).cast("double")))
-    scorer = NameScorer.train(training)
+    scorer = NameScorer.train(training, slots)
     scorer.save(model_location)
     return scorer.predict(held_out)
 
 
-def estimate_scores(songs: DataFrame, song_features: DataFrame) -> DataFrame:
+def estimate_scores(
+    songs: DataFrame, song_features: DataFrame, slots: int = DEFAULT_SLOTS
+) -> DataFrame:
     """Learn from all scored songs and predict the others. With none, the defaults have to do."""
     unscored = songs.join(song_features, list(SONG), "left_anti")
     labelled = _labelled(song_features)
     if labelled.isEmpty():
         defaults = (F.lit(DEFAULT_SCORES[target]) for target in TARGETS)
         return unscored.withColumns(dict(zip(PREDICTIONS, defaults)))
-    return NameScorer.train(labelled).predict(unscored)
+    return NameScorer.train(labelled, slots).predict(unscored)
 
 
 def _labelled(song_features: DataFrame) -> DataFrame:
