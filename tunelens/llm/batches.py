@@ -30,6 +30,8 @@ def map_texts(
         for texts in even_slices(batches, slice_bytes):
             fields = function(texts)
             yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            # Workers outlive their tasks, and Arrow would keep its peak memory for good.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, schema)(text_or_empty(text))
 

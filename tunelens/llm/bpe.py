@@ -6,6 +6,7 @@ positions in one step. Only the two pairs beside a merged one are indexed anew.
 """
 
 import base64
+import hashlib
 import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.batches import (
@@ -29,6 +30,7 @@ from tunelens.llm.batches import (
     offsets_of,
     ranges,
 )
+from tunelens.llm.columns import with_fields
 
 # Contractions, then letters, digits or other signs after an optional space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,6 +69,11 @@ class Vocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls.of({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each id, with null for the gaps and for one id beyond the last."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
+
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or -1."""
         keys = left.astype(np.int64) << 32 | right
@@ -97,23 +104,54 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     They are null if the list is null, or holds a null or an id that is no token.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    spellings = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
+    spellings = vocabulary.spellings()
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _TOKENS_DECODED_AT_ONCE)) + 1
-        parts = [slice(start, stop) for start, stop in pairwise([0, *cuts, len(lists)])]
-        return pa.concat_arrays([_spell(lists[part], lengths[part], spellings) for part in parts])
+        return decode_lists(lists, spellings)
 
     return encoded.withColumn("decoded", spell("token_ids"))
 
 
-def _spell(lists: pa.ListArray, lengths: np.ndarray, spellings: pa.Array) -> pa.Array:
-    ids, unknown = lists.flatten().fill_null(_NONE).to_numpy(), len(spellings) - 1
-    tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-    return pc.if_else(lists.is_null(), None, pc.binary_join(as_lists(tokens, lengths), b""))
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one Python worker, which takes less memory.
+
+    This also adds ``ids_sha256``, the checksum of the ids as little-endian 32-bit numbers.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    spellings = vocabulary.spellings()
+
+    def there_and_back(texts: pa.Array) -> Fields:
+        lists = encode_texts(texts, Vocabulary(**shared.value))
+        sums = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
+        decoded = decode_lists(lists, spellings)
+        return {"token_ids": lists, "ids_sha256": pa.array(sums), "decoded": decoded}
+
+    schema = "token_ids array<int>, ids_sha256 string, decoded binary"
+    return with_fields(documents, map_texts(there_and_back, "text", schema, shard_bytes))
+
+
+def digests() -> list[Column]:
+    """The number of tokens of a round trip, and the checksums of its ids and its decoded bytes."""
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.col("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def decode_lists(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The bytes of each list of ids, a bounded number of tokens at a time."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _TOKENS_DECODED_AT_ONCE)) + 1
+    unknown, parts = len(spellings) - 1, []
+    for start, stop in pairwise([0, *cuts, len(lists)]):
+        ids = lists[start:stop].flatten().fill_null(unknown).to_numpy()
+        tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        parts.append(pc.binary_join(as_lists(tokens, lengths[start:stop]), b""))
+    return pc.if_else(lists.is_null(), None, pa.concat_arrays(parts))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
