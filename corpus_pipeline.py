@@ -13,7 +13,6 @@ from tunelens.llm import bpe, recipes
 from tunelens.llm.decontamination import measure_contamination
 from tunelens.llm.jaccard import drop_near_duplicates
 from tunelens.llm.quality import score_quality
-from tunelens.llm.queries import token_digests
 from tunelens.llm.tables import read_corpus_table, store
 from tunelens.llm.toxicity import score_toxicity
 
@@ -45,9 +44,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and digests of them and of their decoding. Null text has none."""
-    vocabulary = recipes.vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", *token_digests(), "token_ids")
+    encoded = bpe.round_trip(docs, recipes.vocabulary())
+    return encoded.select("doc_id", *bpe.digests(), "token_ids")
 
 
 STAGES = [
