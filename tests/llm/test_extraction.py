@@ -21,7 +21,8 @@ from tunelens.llm.extraction.extractor import decode
 SITES = {
     "landmarks": """<header><a href=/>FEW</a><nav>LINKS</nav></header><main><article><h1>TITLE</h1>
         BODY</article><section id=comments><h2>FEW</h2><article><p>MANY</article><article><p>MANY
-        </article></section></main><aside><h3>FEW</h3><p>MANY</p></aside><footer><p>SOME</footer>""",
+        </article></section></main><aside><h3>FEW</h3><p>MANY</p></aside>
+        <footer><p>SOME</footer>""",
     "class names": """<div id=cookieBanner>SOME<button>OK</button></div><div class=top-menu>LINKS
         </div><div class="page has-sidebar"><div class=post-content><h1>TITLE</h1>BODY</div>
         <div class=sidebar><p>MANY</p>LINKS</div></div><div class=site-footer>SOME</div>""",
@@ -84,6 +85,9 @@ def test_odd_pages_give_their_whole_text_or_none(spark, model):
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->d', ["d"]),
         ('<p>a<span hidden><span>b</span>c</span>d<div style="display: none"><p>e</div>', ["ad"]),
         ('<![if x]><a title="a>b">c</a><![odd[ ]]><div><select><option>d</div>e', ["c", "e"]),
+        ('<p>cut off <a href="x', ["cut off"]),
+        ("<p>a<!-- never closed <p>b", ["a"]),
+        pytest.param(f"a&#{'9' * 5_000};b", ["a\ufffdb"], id="overlong reference"),
     ],
 )
 def test_broken_markup_is_read_as_a_browser_would(page, blocks):

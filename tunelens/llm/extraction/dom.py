@@ -51,6 +51,8 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_OPEN_MARKUP = re.compile(r"<[!/?a-zA-Z]")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -85,8 +87,7 @@ def parse_pages(pages: list[str]) -> list[Node]:
     nodes: list[Node] = []
     for html in pages:
         builder = _TreeBuilder(nodes)
-        # Browsers take a marked section for a comment, while Python's parser may refuse it.
-        builder.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+        builder.feed(_harmless(html))
         builder.close()
     return nodes
 
@@ -139,7 +140,9 @@ class _TreeBuilder(HTMLParser):
                 self.link_chars += len(data.strip())
 
     def close(self) -> None:
-        super().close()
+        # A tag or comment that the end of the page cuts off is no text.
+        if not _OPEN_MARKUP.match(self.rawdata):
+            super().close()
         while self.open:
             self._close_element()
 
@@ -166,6 +169,12 @@ class _TreeBuilder(HTMLParser):
         self.pieces, self.link_chars, self.inline_tags = [], 0, 0
 
 
+def _harmless(html: str) -> str:
+    """Respell the two things that browsers accept but Python's parser may refuse."""
+    html = html.removeprefix("\ufeff").replace("<![", "<! [")
+    return _OVERLONG_REFERENCE.sub("\ufffd", html)
+
+
 def _is_hidden(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     """Whether an element is not displayed. A hidden body is only waiting for a script."""
     for name, value in attributes:
