@@ -43,9 +43,9 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_come_back(spark, vocabulary):
     docs = documents(spark, TEXTS).withColumns(dict.fromkeys(["token_ids", "decoded"], F.lit(1)))
     found = bpe.decode(bpe.encode(docs, vocabulary, shard_bytes=1_000), vocabulary)
     encode = library_encoder(vocabulary)
-    assert values(found, "doc_id", "token_ids", "decoded") == [
-        (number, encode(text or ""), (text or "").encode()) for number, text in enumerate(TEXTS)
-    ]
+    expected = [(n, encode(text or ""), (text or "").encode()) for n, text in enumerate(TEXTS)]
+    assert values(found, "doc_id", "token_ids", "decoded") == expected
+    assert values(bpe.round_trip(docs, vocabulary), "doc_id", "token_ids", "decoded") == expected
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)

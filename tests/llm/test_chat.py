@@ -45,13 +45,14 @@ def test_windows_equal_a_plain_loop(spark, request, is_sliced):
     dice, rows, expected = random.Random(0), [], []
     for conv_id, length in enumerate([1, 1, 2, 15, 16, 16, 17, 17, 40, 300]):
         roles = ["system"] * (conv_id % 2) + dice.choices(["user", "assistant", "system"], k=length)
-        turns = [(role, "é😀x"[n % 3] * dice.choice([0, 3, 9, 20, 99])) for n, role in enumerate(roles)]
+        turns = [(role, dice.choice("é😀x") * dice.choice([0, 3, 9, 20, 99])) for role in roles]
         rows += [(conv_id, 10 * place, *turn) for place, turn in enumerate(turns)]
         for first_turn, repeated, new in plain_windows(turns, BUDGET):
-            text = "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in repeated + new)
-            tokens = sum(len(said) + 5 for _, said in repeated + new)
+            shown = repeated + new
+            text = "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in shown)
+            cost = sum(len(said) + 5 for _, said in shown)
             targets = [said for role, said in new if role == "assistant"]
-            expected.append((conv_id, first_turn, text, tokens, len(repeated), targets, tokens > 90))
+            expected.append((conv_id, first_turn, text, cost, len(repeated), targets, cost > 90))
 
     shuffled = table(spark, "conversations", dice.sample(rows, len(rows)))
     windows = as_dicts(format_conversations(shuffled, BUDGET, F.length))
@@ -76,8 +77,8 @@ def test_no_text_or_role_can_forge_a_marker(spark):
 
 def test_odd_rows_come_back_whole_without_any_python(spark, capsys):
     long = "many words " * 50_000
-    rows = [(1, 2, "user", "b"), (1, 2, "user", "a"), (1, None, None, "first"), (None, 0, "user", "x")]
-    rows += [(1, 3, "assistant", None), *[(1, 4, "assistant", long)] * 2]
+    rows = [(1, 2, "user", "b"), (1, 2, "user", "a"), (1, None, None, "first")]
+    rows += [(None, 0, "user", "x"), (1, 3, "assistant", None), *[(1, 4, "assistant", long)] * 2]
     clashing = dict.fromkeys(["tokens", "place", "turns", "system"], F.lit("mine"))
     turns = table(spark, "conversations", rows).withColumns(clashing)
     digests = conversation_digests(format_conversations(turns))

@@ -50,7 +50,7 @@ def test_hits_equal_a_scan_of_every_position(spark):
     texts += [f"{babble(60)} {dice.choice(items[-12:])[1]}" for _ in range(20)]
     rows = [*enumerate(texts), (None, passage), (None, "clean"), (8, "SOLO"), (8, "other text")]
 
-    clashing = dict.fromkeys(["matches", "n_hit", "term", "start", "document"], F.lit("mine"))
+    clashing = dict.fromkeys(["matches", "n_hit", "term", "_key", "_fields"], F.lit("mine"))
     given = table(spark, "documents", rows).withColumns(clashing)
     found = measure_contamination(given, table(spark, "benchmark", items).withColumns(clashing))
     expected = [row | {"term": "mine"} for row in brute_force(rows, items)]

@@ -38,7 +38,8 @@ def test_factor_one_is_exact_and_a_larger_one_prunes_more_within_its_bound():
 @pytest.mark.parametrize("rows", range(1, 12))
 def test_trees_of_any_size_hold_every_row(rows):
     points = np.random.default_rng(rows).normal(size=(rows, 3))
-    found, _ = VantageTree.build(np.arange(rows), points, 2).search(np.array([-1]), points[:1], 20, 9)
+    tree = VantageTree.build(np.arange(rows), points, leaf_rows=2)
+    found, _ = tree.search(np.array([-1]), points[:1], 20, 9)
     assert sorted(found.ids[found.scores > -np.inf]) == list(range(rows))
 
 

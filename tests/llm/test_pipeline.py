@@ -37,8 +37,8 @@ def corpus_dir(tmp_path_factory, tokenizer_dir):
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus_dir):
     original, passage = prose(DICE, 150), prose(DICE, 60)
-    clean = [(1, original), (2, f"{passage} {prose(DICE, 90)}"), (3, f"{prose(DICE, 90)} {passage}")]
-    clean += [(4, f"{prose(DICE, 700)} {QUESTION}"), (None, prose(DICE, 100))]
+    clean = [(2, f"{passage} {prose(DICE, 90)}"), (3, f"{prose(DICE, 90)} {passage}")]
+    clean += [(1, original), (4, f"{prose(DICE, 700)} {QUESTION}"), (None, prose(DICE, 100))]
     dropped = {
         "toxicity": [(10, insulting(40))],
         "quality": [(20, junk(100)), (21, None), (22, "")],

@@ -18,7 +18,7 @@ FOLDED = {
     "": " ",
     "You,  IDIOT!!": " you idiot ",
     "1d10t m0r0n 5tup!d $cum l0s3r": " idiot moron stupid scum loser ",
-    "іdіοt ｉｄｉｏｔ id​iot": " idiot idiot idiot ",
+    "іdіοt ｉｄｉｏｔ id\u200biot": " idiot idiot idiot ",
     "room 455, $5 or stupid$$$": " room 455 5 or stupid ",
     "\n": " ",
     "Réél réél": " réél réél ",

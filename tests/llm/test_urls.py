@@ -11,6 +11,7 @@ from tests.support import stored_rows, values
 from tunelens.llm import queries, recipes
 from tunelens.llm.urls import TokenRule, judge_urls, mine_token_rules
 
+LONG_PATH = "/a" * 50_000 + "/win"
 # A URL, and its host, path, rule and verdict.
 CASES = [
     (None, "", "", None, "allow"),
@@ -26,7 +27,7 @@ CASES = [
     ("http://a.net:80/fr/", "a.net:80", "/fr/", None, "allow"),
     ("http://bets.com/win", "bets.com", "/win", "com/", "allow"),
     ("http://bets.org/news", "bets.org", "/news", None, "allow"),
-    *[(f"http://bets.org/{'a/' * 50_000}win", "bets.org", f"/{'a/' * 50_000}win", None, "block")] * 2,
+    *[(f"http://bets.org{LONG_PATH}", "bets.org", LONG_PATH, None, "block")] * 2,
 ]
 
 
@@ -45,11 +46,12 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
         host, path = dice.choice(["bets", "news", "shop", "spam"]), dice.choice(["win", "a", "b"])
         is_bad = host == "spam" or (host, path) == ("bets", "win")
         tokens = {f"host:{host}", "host:org", f"path:{path}"}
-        examples.append((f"http://{host}.org/{path}/{number}", is_bad != (number % 25 == 0), tokens))
+        is_mislabelled = number % 25 == 0
+        examples.append((f"http://{host}.org/{path}/{number}", is_bad != is_mislabelled, tokens))
 
     candidates = []
-    subsets = {frozenset(c) for *_, all in examples for n in (1, 2, 3) for c in combinations(all, n)}
-    for subset in subsets:
+    subsets = (c for *_, tokens in examples for n in (1, 2, 3) for c in combinations(tokens, n))
+    for subset in set(map(frozenset, subsets)):
         labels = [unwanted for _, unwanted, tokens in examples if subset <= tokens]
         if sum(labels) >= max(5, 0.8 * len(labels)):
             candidates.append(TokenRule(subset, sum(labels) / len(labels), sum(labels)))

@@ -200,7 +200,8 @@ def _spans(budget: Budget) -> Column:
         earliest = before(first) - F.least(room - first.tokens, F.lit(budget.history_tokens))
         reach = F.least(new, F.lit(budget.history_turns))
         recent = F.slice(turns, new - reach + 1, reach)
-        history = new - F.size(F.filter(recent, lambda turn: (before(turn) >= earliest) & ~turn.pinned))
+        repeated = F.filter(recent, lambda turn: (before(turn) >= earliest) & ~turn.pinned)
+        history = new - F.size(repeated)
         fitting = F.filter(turns, lambda turn: turn.through <= before(turns[history]) + room)
         stop = F.greatest(F.size(fitting), new + 1)
         return F.struct(history.alias("history"), new.alias("new"), stop.alias("stop"))

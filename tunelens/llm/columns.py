@@ -1,7 +1,6 @@
 """Column helpers that the corpus operators share."""
 
 import string
-import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +18,16 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def scratch_name() -> str:
-    """A name for a temporary column that no input has."""
-    return f"_{uuid.uuid4().hex}"
+def scratch_name(rows: DataFrame, stem: str) -> str:
+    """A name for a temporary column that none of the columns of ``rows`` has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Compute a struct once per row and append its fields, in place of columns of those names."""
-    name = scratch_name()
+    name = scratch_name(rows, "fields")
     rows = evaluate_once(rows, name, fields)
     return rows.drop(*rows.schema[name].dataType.names).select("*", f"{name}.*").drop(name)

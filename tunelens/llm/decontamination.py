@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import evaluate_once
 from tunelens.llm.columns import with_fields
 from tunelens.llm.phrase_index import build_index, find_phrases, word_count, words_of
 from tunelens.llm.tables import store
@@ -15,7 +16,7 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
     An item of fewer words is one window, and one without words has none.
     """
-    items = with_fields(benchmark.select("item_id", "text"), F.struct(words_of("text").alias("all")))
+    items = evaluate_once(benchmark.select("item_id", "text"), "all", words_of("text"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1)))
     return (
         items.where(F.size("all") > 0)

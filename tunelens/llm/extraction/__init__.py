@@ -1,8 +1,8 @@
 """Extracting the main text of web pages with gradient-boosted trees over their DOM nodes.
 
-:mod:`.dom` parses pages into trees of blocks, :mod:`.features` describes each node, :mod:`.boosting`
-scores it, and :mod:`.extractor` picks the best set of nodes in which no kept node lies inside a
-dropped one. :mod:`.annotation` makes training pages where nobody has marked any by hand.
+:mod:`.dom` parses pages into trees of blocks, :mod:`.features` describes each node,
+:mod:`.boosting` scores it, and :mod:`.extractor` picks the best set of nodes in which no kept node
+lies inside a dropped one. :mod:`.annotation` makes training pages where nobody has marked any.
 """
 
 from tunelens.llm.extraction.annotation import annotate_pages

@@ -47,7 +47,7 @@ def _plain_article(nodes: Sequence[Node]) -> str | None:
     if len(articles) != 1:
         return None
     inside = nodes[articles[0] + 1 : nodes[articles[0]].end]
-    is_plain = not any(node.marks & ~_PROSE or 2 * node.link_chars > len(node.text) for node in inside)
-    if is_plain and any(node.marks & _HEADINGS for node in inside):
+    doubts = (node.marks & ~_PROSE or 2 * node.link_chars > len(node.text) for node in inside)
+    if not any(doubts) and any(node.marks & _HEADINGS for node in inside):
         return "\n".join(node.text for node in inside if node.text)
     return None

@@ -74,7 +74,7 @@ def fit_trees(
 def _grow(
     binned: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each inner node's feature and last bin to the left, level by level, and the leaves' values."""
+    """Each inner node's feature and last bin to the left, level by level, and the leaves."""
     nodes, rows = np.zeros(len(slopes), np.intp), np.arange(len(slopes))
     splits = []
     for level in range(depth):

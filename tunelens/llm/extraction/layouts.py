@@ -174,7 +174,8 @@ class _Page:
     def remark(self, length: int) -> str:
         if self.chance(0.4):
             return self.phrase(length)
-        return "".join(f"<p>{self.phrase(length)}</p>" for _ in range(self.random.choice([1, 1, 2])))
+        count = self.random.choice([1, 1, 2])
+        return "".join(f"<p>{self.phrase(length)}</p>" for _ in range(count))
 
     def kept(self, length: int) -> str:
         """A block of the main text, now and then with a link or emphasis in it."""

@@ -83,10 +83,11 @@ def drop_near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.
     """
     groups = jaccard_join(documents, n, threshold)
     redundant = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    place = scratch_name()
+    place = scratch_name(documents, "place")
+    same_id = Window.partitionBy("doc_id").orderBy(F.desc("text"))
     first_of_id = (
         documents.where(F.col("doc_id").isNotNull())
-        .withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
+        .withColumn(place, F.row_number().over(same_id))
         .where(F.col(place) == 1)
         .drop(place)
     )

@@ -49,5 +49,5 @@ def _assign_tiles(probes: DataFrame, tile_rows: int) -> DataFrame:
     )
     room = F.sum(F.greatest("size", F.lit(SHINGLES_PER_ROW))) / (tile_rows * SHINGLES_PER_ROW)
     crowds = anchored.groupBy("anchor").agg(F.ceil(room).alias("tiles"))
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("tiles")))
-    return lookup(anchored, crowds, ["anchor"]).select("doc_id", "size", "probes", tile.alias("tile"))
+    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("tiles"))).alias("tile")
+    return lookup(anchored, crowds, ["anchor"]).select("doc_id", "size", "probes", tile)

@@ -49,7 +49,8 @@ def fit_language_model(
         "doc_id", F.col("lang").cast("string"), text_or_empty("text").alias("text")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     last_start = F.greatest(F.octet_length("text") - WINDOW_BYTES, F.lit(0))
-    starts = [F.pmod(F.hash("text", F.lit(k)), last_start + 1) for k in range(_WINDOWS_PER_DOCUMENT)]
+    draws = (F.hash("text", F.lit(number)) for number in range(_WINDOWS_PER_DOCUMENT))
+    starts = (F.pmod(draw, last_start + 1) for draw in draws)
     cut = [F.substring(F.col("text").cast("binary"), start + 1, WINDOW_BYTES) for start in starts]
     excerpts = usable.select(F.xxhash64("doc_id", "text").alias("key"), "lang", F.array(*cut))
     sample = bounded_sample(excerpts, max_documents, "key").collect()
@@ -66,7 +67,7 @@ def fit_language_model(
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the language with the greatest mean probability over all bytes of ``text``.
+    """Add ``lang_pred``, the language of greatest mean probability over all bytes of ``text``.
 
     ``lang_score`` is that mean, and ``lang_probabilities`` has it for each of the model's
     languages. Ties go to the first in alphabetical order. A text that is null or has no letter is

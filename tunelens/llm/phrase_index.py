@@ -63,7 +63,7 @@ def find_phrases(
         .groupBy("document")
         .agg(F.collect_list(F.struct("start", "details.*")))
     )
-    key, found = scratch_name(), scratch_name()
+    key, found = scratch_name(documents, "key"), scratch_name(documents, "found")
     joined = documents.join(
         store(candidates.toDF(key, found), "candidates"), _document_key() == F.col(key), "left"
     )

@@ -64,4 +64,5 @@ def _originals(examples: DataFrame) -> DataFrame:
     marks = examples.select("doc_id", F.size("marks").alias("n"), F.explode("marks").alias("mark"))
     firsts = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "n")).alias("first"))
     owned = firsts.groupBy("first.doc_id", "first.n").count()
-    return examples.join(F.broadcast(owned.where(2 * F.col("count") > F.col("n"))), "doc_id", "semi")
+    originals = owned.where(2 * F.col("count") > F.col("n"))
+    return examples.join(F.broadcast(originals), "doc_id", "semi")

@@ -1,5 +1,6 @@
 """Filtering URLs by hand-written host rules and by association rules mined from labels."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -137,8 +138,7 @@ def judge_urls(
 
 def _host_verdict(rules: Sequence[HostRule]) -> Column:
     def outcome(rule: str | None, verdict: str | None) -> Column:
-        fields = {"rule": rule, "verdict": verdict}
-        return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in fields.items()))
+        return F.struct(F.lit(rule), F.lit(verdict)).cast("struct<rule: string, verdict: string>")
 
     dotted_host = F.concat(F.lit("."), "host")
     cases = [
@@ -156,9 +156,7 @@ class _RuleIndex:
 
     def __init__(self, rules: Sequence[TokenRule]) -> None:
         self.rules = list(rules)
-        uses: dict[str, int] = {}
-        for token in (token for rule in rules for token in rule.tokens):
-            uses[token] = uses.get(token, 0) + 1
+        uses = Counter(token for rule in rules for token in rule.tokens)
         self.postings: dict[str, list[int]] = {}
         for number, rule in enumerate(rules):
             self.postings.setdefault(min(rule.tokens, key=uses.get), []).append(number)

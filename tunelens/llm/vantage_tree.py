@@ -64,7 +64,8 @@ class VantageTree(NamedTuple):
         """
         vectors, queries = _rescaled(self.vectors), _rescaled(queries)
         directions, query_directions = _directions(vectors), _directions(queries)
-        best = Neighbours(np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64))
+        shape = len(queries), k
+        best = Neighbours(np.full(shape, -np.inf), np.zeros(shape, np.int64))
         homes = np.full(len(queries), -1)
 
         def scan(askers: np.ndarray, start: int, stop: int) -> None:
