@@ -32,6 +32,9 @@ SITES = {
         <div><b>FEW</b><p>MANY</p></div><div><b>FEW</b><p>SOME</p></div></div><div>SOME</div>""",
     "table": """<table><tr><td colspan=2><a href=/>FEW</a> | <a href=/>FEW</a><tr><td>LINKS
         <td><h1>TITLE</h1>BODY<tr><td colspan=2>&copy; SOME</table>""",
+    "sections": """<header><h1>FEW</h1><p>SOME</p></header><nav>LINKS</nav><main><h1>TITLE</h1>
+        <div class=ad>SOME</div><section class="text share-target">BODY</section>
+        <div class=comments-content><p>MANY</div></main><footer>SOME</footer>""",
     "clutter inside": """<nav>LINKS</nav><article><header><h1>TITLE</h1></header>
         <div class=ad-slot>SOME</div>BODY<form><label>SOME</label><input></form><aside>SOME</aside>
         <div class=comments><p>MANY</p></div></article>""",

@@ -17,7 +17,7 @@ _HEADINGS = mark("headline", "heading")
 _PROSE = _HEADINGS | mark("paragraph", "quote", "content_hint")
 
 
-def annotate_pages(pages: DataFrame, max_pages: int = 200, layouts: int = 1_800) -> DataFrame:
+def annotate_pages(pages: DataFrame, max_pages: int = 200, layouts: int = 2_800) -> DataFrame:
     """Pairs of ``html`` and main ``text``, from at most ``max_pages`` of the crawl's ``pages``.
 
     A page whose only ``<article>`` holds a heading and nothing but prose annotates itself. To teach

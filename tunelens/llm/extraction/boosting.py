@@ -38,7 +38,7 @@ class BoostedTrees(NamedTuple):
 def fit_trees(
     points: np.ndarray,
     labels: np.ndarray,
-    trees: int = 80,
+    trees: int = 110,
     depth: int = 6,
     learning_rate: float = 0.25,
     seed: int = 0,

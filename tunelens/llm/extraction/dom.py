@@ -33,7 +33,8 @@ HINT_FAMILIES = {
     "comment_hint": "comment discussion disqus feedback replies reply respond response thread",
     "action_hint": "login newsletter search share sharing signup social subscribe",
 }
-MARKS = (*TAG_FAMILIES, *HINT_FAMILIES)
+# The last one tells class="post has-comments" from class="post-comments".
+MARKS = (*TAG_FAMILIES, *HINT_FAMILIES, "content_first")
 
 _HINT_ATTRIBUTES = {"class", "id", "role", "itemprop", "aria-label"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -185,8 +186,10 @@ def _is_hidden(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
 
 def _hints(attributes: list[tuple[str, str | None]]) -> int:
     marks = 0
-    for name, value in attributes:
-        if value and name in _HINT_ATTRIBUTES:
-            for word in _HINT_WORD.findall(value):
+    for attribute, value in attributes:
+        for name in value.split() if value and attribute in _HINT_ATTRIBUTES else ():
+            for word in _HINT_WORD.findall(name):
                 marks |= _HINT_MARKS.get(word.lower(), 0)
+            if marks == mark("content_hint"):
+                marks |= mark("content_first")
     return marks

@@ -16,7 +16,7 @@ from tunelens.llm.sampling import bounded_sample
 
 
 def fit_extractor(
-    annotated: DataFrame, max_pages: int = 2_000, nodes_per_page: int = 40
+    annotated: DataFrame, max_pages: int = 3_000, nodes_per_page: int = 40
 ) -> BoostedTrees:
     """Fit on pages' ``html`` and their main ``text``, which has one block per line.
 

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 import numpy as np
 
 from tunelens.llm.batches import offsets_of
-from tunelens.llm.extraction.dom import MARKS, Node
+from tunelens.llm.extraction.dom import HINT_FAMILIES, MARKS, Node, mark
+
+_CLUTTER = mark("navigation", "footer", "aside", "form", *HINT_FAMILIES.keys() - {"content_hint"})
 
 
 class Forest:
@@ -93,16 +95,17 @@ def node_features(nodes: Sequence[Node]) -> np.ndarray:
     ]
 
     landmarks = []
-    is_off_the_way = ones
     for name in ("headline", "article", "main", "content_hint"):
         held = forest.below(flags[name])
         steps_to_holder = np.where(held[forest.roots] > 0, forest.above(held == 0), -1)
         landmarks += [held, steps_to_holder, forest.earlier(flags[name])]
-        if name == "headline":
-            is_off_the_way = held == 0
 
     # A wrapper such as <div class="has-sidebar"> around the headline says little about its parts.
+    is_off_the_way = forest.below(flags["headline"]) == 0
     inherited = [forest.above(flag & is_off_the_way) for flag in flags.values()]
-    inside = [forest.above(flags[name]) for name in ("article", "main", "content_hint")]
+    is_clutter = (marks & _CLUTTER > 0) & is_off_the_way
+    inherited += [forest.above(is_clutter & (flags["content_first"] == first)) for first in (0, 1)]
+    frames = ("article", "main", "content_hint", "header", "frame_hint")
+    inside = [forest.above(flags[name]) for name in frames]
     columns = [*subtree, *surroundings, *landmarks, *flags.values(), *inherited, *inside]
     return np.array(columns, np.float32).T

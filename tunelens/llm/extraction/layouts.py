@@ -24,7 +24,10 @@ PARTS = {
 # Parts that no element of their own sets apart, so that even tidy sites name them.
 _NEED_NAMES = {"notice", "advert", "comments"}
 # Parts that careless sites put on the page without any element around them.
-_MAY_BE_BARE = {"article", "menu", "footer"}
+_MAY_BE_BARE = {"menu", "footer"}
+# Second class names, which make content sound like clutter and clutter like content.
+_STATE_NAMES = "ad-free comments-open has-sidebar no-ads nav-closed share-enabled tag-news widget"
+_FILLER_NAMES = "body content entry inner main post text"
 
 
 def compose_page(words: Sequence[str], generator: random.Random) -> tuple[str, str]:
@@ -40,14 +43,20 @@ class _Page:
         self.words, self.random = words, generator
         self.uses_elements = generator.choice([0, 0, 0.5, 1, 1])
         self.uses_names = generator.choice([0, 0.5, 1, 1])
+        self.carelessness = generator.choice([0, 0, 0.25, 1])
         self.paragraph_words = generator.choice([4, 15, 40, 40, 80])
         self.paragraph_tag = generator.choice(["p"] * 8 + ["div", "br"])
         self.main_text: list[str] = []
         self.phrases = 0
 
     def html(self) -> str:
-        article = self.article()
-        after = self.maybe(0.4, self.comments) + self.clutter(0.15)
+        if self.chance(0.1):
+            # Without an element around the article, plain boxes after it would be its sections.
+            article = self.article()
+            after = self.maybe(0.4, lambda: self.comments(marked=True))
+        else:
+            article = self.part("article", self.article())
+            after = self.maybe(0.4, self.comments) + self.clutter(0.15)
         column = self.maybe(0.1, self.menu) + self.maybe(0.15, self.advert) + article
         column = self.part("main", column + after) if self.chance(0.4) else column + after
         columns = [column, self.maybe(0.5, self.sidebar)]
@@ -67,18 +76,27 @@ class _Page:
         return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
 
     def article(self) -> str:
-        tag = self.random.choice(["h1"] * 8 + ["h2"])
+        tag = self.random.choice(["h1"] * 5 + ["h2"])
         title = self.maybe(0.9, lambda: f"<{tag}>{self.kept(7)}</{tag}>")
         if title and self.chance(0.15):
             title = self.part("title", title)
-        count = self.random.choice([1, 1, 2, 3, 4, 6, 9, 14, 30])
-        inserts = self.random.choice([0, 0, 0.15])
-        body = "".join(self.block() + self.maybe(inserts, self.insert) for _ in range(count))
+        if self.chance(0.15):
+            body = "".join(self.section() for _ in range(self.random.randint(2, 4)))
+        else:
+            body = self.blocks(self.random.choice([1, 1, 2, 3, 4, 6, 9, 14, 30]))
         if self.chance(0.3):
             body = self.part("body", body)
-        inside = title + body + self.maybe(0.15, self.insert)
-        inside += self.maybe(0.1, lambda: self.comments(marked=True))
-        return inside if self.chance(0.05) else self.part("article", inside)
+        inside = title + self.maybe(0.05, self.insert) + body + self.maybe(0.15, self.insert)
+        return inside + self.maybe(0.1, lambda: self.comments(marked=True))
+
+    def section(self) -> str:
+        heading = self.maybe(0.4, lambda: f"<h2>{self.kept(5)}</h2>")
+        content = heading + self.blocks(self.random.choice([1, 2, 3, 6]))
+        return self.part("body", content) + self.maybe(0.25, self.insert)
+
+    def blocks(self, count: int) -> str:
+        inserts = self.random.choice([0, 0, 0.15])
+        return "".join(self.block() + self.maybe(inserts, self.insert) for _ in range(count))
 
     def block(self) -> str:
         kind = self.random.choices(range(5), [40, 3, 2, 2, 1])[0]
@@ -103,8 +121,8 @@ class _Page:
         return self.part(name, self.links(2) if self.chance(0.3) else self.remark(12), marked=True)
 
     def header(self) -> str:
-        tag = self.random.choice(["div", "div", "p", "h2", "h1"])
-        name = self.link(2) if tag == "h1" or self.chance(0.5) else self.phrase(2)
+        tag = self.random.choice(["div", "div", "p", "h2", "h1", "h1"])
+        name = self.link(2) if self.chance(0.5) else self.phrase(2)
         extras = self.maybe(0.3, lambda: self.remark(8)) + self.maybe(0.5, self.menu)
         return self.part("header", f"<{tag}>{name}</{tag}>{extras}")
 
@@ -149,11 +167,14 @@ class _Page:
 
     def part(self, name: str, content: str, marked: bool = False) -> str:
         elements, names = (self.random.choice(choices.split()) for choices in PARTS[name])
+        is_main = name in ("article", "body", "main", "wrapper", "title")
+        if self.chance(0.3 if is_main else 0.08):
+            names += " " + self.random.choice((_STATE_NAMES if is_main else _FILLER_NAMES).split())
         tag = elements if self.chance(self.uses_elements) else "div"
         is_plain = tag in ("div", "section")
         needs_name = is_plain and (marked or name in _NEED_NAMES and self.chance(0.7))
         label = f' class="{names}"' if needs_name or self.chance(self.uses_names) else ""
-        if is_plain and not label and name in _MAY_BE_BARE and self.chance(0.25):
+        if is_plain and not label and name in _MAY_BE_BARE and self.chance(self.carelessness):
             return f"{content}<br>"
         return f"<{tag}{label}>{content}</{tag}>"
 
@@ -165,7 +186,8 @@ class _Page:
     def links(self, length: int) -> str:
         links = [self.link(length) for _ in range(self.random.randint(1, 7))]
         if self.chance(0.4):
-            return f"<div>{' | '.join(links)}</div>" if self.chance(0.5) else " ".join(links)
+            line = self.random.choice([" ", " | "]).join(links)
+            return self.random.choice(["{}", "<div>{}</div>", "<p>{}</p>"]).format(line)
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
 
     def link(self, length: int) -> str:
