@@ -108,6 +108,8 @@ def _send_to_each(rows: DataFrame, others: DataFrame, part: str) -> GroupedData:
     """Copy each row to its meeting with every ``part`` of the other side."""
     parts = broadcast_if_small(others.select("dimensions", part).distinct())
     copies = rows.join(parts, "dimensions")
+    # Both sides stem from the same two tables, and Spark tells only fresh columns apart.
+    copies = copies.toDF(*copies.columns)
     return copies.repartition(shuffle_partitions(rows.sparkSession), *_MEETING).groupBy(*_MEETING)
 
 
