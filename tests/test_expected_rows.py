@@ -58,8 +58,9 @@ def test_the_latest_play_is_the_undated_one_of_highest_id(expect):
 def test_recent_tracks_are_twenty_with_ties_by_id(expect):
     tracks = [play(id, 59, valence=0.375, energy=0.125) for id in range(1, 26)]
     tracks.append(play(0, None, valence=None, energy=None))
-    rows = [(1, 0, None, "Song", "Band", "Album", "Sad", None, None, PLAYING)] + [
-        (place, 27 - place, "08 Apr 05:30 IST", "Song", "Band", "Album", "Neutral", 0.38, 0.12, PLAYING)
+    names = ("Song", "Band", "Album")
+    rows = [(1, 0, None, *names, "Sad", None, None, PLAYING)] + [
+        (place, 27 - place, "08 Apr 05:30 IST", *names, "Neutral", 0.38, 0.12, PLAYING)
         for place in range(2, 21)
     ]
     expect("recent_tracks", rows, tracks=tracks)
@@ -168,7 +169,8 @@ def test_downsampling_keeps_ends_and_extremes_and_counts_the_gaps(expect):
 
 
 def test_a_former_place_may_lie_beyond_the_chart_but_not_two_weeks_back(expect):
-    tracks = plays(artist=list("abcdefghiiii"), seconds=[5 * DAY - 1] * 9 + [5 * DAY] * 2 + [19 * DAY])
+    seconds = [5 * DAY - 1] * 9 + [5 * DAY] * 2 + [19 * DAY]
+    tracks = plays(artist=list("abcdefghiiii"), seconds=seconds)
     rows = [(date(2026, 4, 6), place, name, 1, None, 0) for place, name in enumerate("abcdefgh", 1)]
     rows += [(date(2026, 4, 13), 1, "i", 2, 9, 1), (date(2026, 4, 27), 1, "i", 1, None, 0)]
     expect("weekly_artist_chart", rows, tracks=tracks)
@@ -198,8 +200,9 @@ def test_releases_are_linked_in_chains_but_not_by_null_names(expect):
 
 
 def test_the_history_lists_ten_entries_and_leaves_nameless_places_empty(expect):
-    items = [track("a", "Lead", "Guest"), track("b", name=None), track("c", None), track("d", name="")]
-    poll = history_poll(0, *((None, item) for item in items + [track("e")] * 8))
+    items = [track("a", "Lead", "Guest"), track("b", name=None), track("c", None)]
+    items += [track("d", name="")] + [track("e")] * 8
+    poll = history_poll(0, *((None, item) for item in items))
     lines = {1: "Song a - Lead", 4: " - Band"} | dict.fromkeys(range(5, 11), "Song e - Band")
     rows = [(1, at(0), *line) for line in lines.items()]
     expect("list_recent_history", rows, history_polls=[poll, poll, history_poll(30)])
@@ -314,7 +317,8 @@ def test_every_quality_rule_has_a_row(expect):
 
 def test_a_session_of_three_days_counts_from_each_midnight(expect):
     tracks = plays(seconds=list(range(3600, 2 * DAY + 63_001, 1800)))
-    rows = [(TODAY, 1, 1, at(3600)), (TOMORROW, 0, 1, at(DAY)), (date(2026, 4, 10), 0, 1, at(2 * DAY))]
+    rows = [(TODAY, 1, 1, at(3600)), (TOMORROW, 0, 1, at(DAY))]
+    rows.append((date(2026, 4, 10), 0, 1, at(2 * DAY)))
     expect("peak_concurrent_listeners", rows, tracks=tracks)
 
 

@@ -128,7 +128,8 @@ def test_a_folder_log_keeps_each_listeners_order_in_many_partitions(spark, tmp_p
     log = FolderLog(spark, str(tmp_path))
     batches = [range(99, -1, -1), [], [100], range(101, 130)]
     for batch in (0, 1, 2, 3, 3):
-        tracks = frame(spark, "tracks", [play(n, n, listener=min(n % 9, 5)) for n in batches[batch]])
+        plays = [play(n, n, listener=min(n % 9, 5)) for n in batches[batch]]
+        tracks = frame(spark, "tracks", plays)
         log.publish(tracks, codec.encode_play(), f"delivery-{batch}", tie_breakers=["id"])
     partitions = defaultdict(list)
     for path in sorted(tmp_path.glob("batch=*/*.parquet")):

@@ -154,7 +154,8 @@ def test_runs_are_joined_across_the_slices_of_a_hot_key(spark, small_slices):
         expected += [(key, r[0], r[-1], n[0], len(r)) for r, n in zip(runs, [*runs[1:], [None]])]
     given = spark.createDataFrame(rows, "key int, id int, mark string")
     found = find_runs(given, ["key"], ["id"], lambda one, other: one.mark == other.mark)
-    assert sorted(found.select("key", "first.id", "last.id", "next.id", "length").collect()) == expected
+    ends = found.select("key", "first.id", "last.id", "next.id", "length")
+    assert sorted(ends.collect()) == expected
 
 
 def test_two_crowds_of_one_key_meet_in_many_tasks(spark):

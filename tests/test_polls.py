@@ -145,7 +145,8 @@ def test_the_scorer_in_the_loop_hears_of_no_repeat_and_stops_no_play(spark, tmp_
 
     items = [track("A"), track("A", name="Repeat"), track("B"), track("C", name=None), track("A")]
     polls = [player_poll(n, item) for n, item in enumerate(items)]
-    found = queries.score_while_publishing(spark, write_tables(tmp_path, player_polls=polls), scorer)
+    data_dir = write_tables(tmp_path, player_polls=polls)
+    found = queries.score_while_publishing(spark, data_dir, scorer)
     assert values(found, "poll_ts", "reply", "used_default", "valence", "tempo") == [
         (at(0), replies["Song A"], False, 0.25, None),
         (at(2), None, True, 0.5, 100),

@@ -29,7 +29,7 @@ from tests.support import (
 from tunelens.plans.polls.producer import published_plays
 from tunelens.plans.scoring.answers import newest_scores
 from tunelens.schemas import INPUT_TABLES, PLAY_IDENTITY, POLL_TABLES, STORED_PLAY
-from tunelens.sources.inputs import read_table, stream_files
+from tunelens.sources.inputs import read_table, read_tables, stream_files
 from tunelens.sources.log import FolderLog
 from tunelens.sources.sql_table import Database, SqlPlaysTable, in_process_url
 from tunelens.sources.tables import AppendTable
@@ -177,9 +177,10 @@ def test_sessions_of_an_unsorted_backlog(spark, request, log, home, make_job, na
 @pytest.mark.parametrize("cut, folder", BACKLOGS)
 def test_plays_of_an_unsorted_backlog(spark, request, tmp_path, home, cut, folder):
     data_dir, published = request.getfixturevalue(folder), FolderLog(spark, str(tmp_path / "log"))
-    saved, answers = (read_table(spark, data_dir, name) for name in ("poller_state", "mood_answers"))
+    saved, answers = read_tables(spark, data_dir, "poller_state", "mood_answers")
     player, history = (
-        Feed(spark, tmp_path, name).backlog(cut(stored_rows(data_dir, name))) for name in POLL_TABLES
+        Feed(spark, tmp_path, name).backlog(cut(stored_rows(data_dir, name)))
+        for name in POLL_TABLES
     )
     producer = LiveProducer(spark, f"{home}/producer", saved, newest_scores(answers), published)
     producer.catch_up(player, history)

@@ -64,7 +64,7 @@ def has_wrong_type(literals: str, numbers: Iterable[StructField]) -> Column:
 
 
 def members(literals: str) -> Column:
-    """Each ``key`` of an object with its ``literal``. Where a key is repeated, the last one wins."""
+    """Each ``key`` of an object with its ``literal``. Of a repeated key, the last one wins."""
     keys, entries = F.map_keys(literals), F.map_entries(literals)
 
     def is_last(entry: Column, place: Column) -> Column:

@@ -1,10 +1,10 @@
 """Artists that are heard in the same listening sessions.
 
-Similarity is the Jaccard index of two artists' sets of sessions, and it is exact. Artists are hashed
-into blocks, and the matrix of shared sessions is computed in tiles of two blocks. A session sends a
-tile only its artists in those two blocks, as two lists, and equal lists merge on the way. Each tile
-counts its own pairs and passes on just each artist's best. So pairs are never shuffled, and a long
-session or a hot artist is spread over many tasks.
+Similarity is the Jaccard index of two artists' sets of sessions, and it is exact. Artists are
+hashed into blocks, and the matrix of shared sessions is computed in tiles of two blocks. A session
+sends a tile only its artists in those two blocks, as two lists, and equal lists merge on the way.
+Each tile counts its own pairs and passes on just each artist's best. So pairs are never shuffled,
+and a long session or a hot artist is spread over many tasks.
 """
 
 import math

@@ -16,7 +16,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     if its field is undeclared, or is a number field that cannot hold it.
     """
     declared = F.lit(PLAY_EVENT.names)
-    objects = evaluate_once(messages, "literals", leading_object("value")).where(not_null("literals"))
+    parsed = evaluate_once(messages, "literals", leading_object("value"))
+    objects = parsed.where(not_null("literals"))
 
     def absent(name: Column) -> Column:
         return F.struct(name.alias("key"), F.lit(None).cast(TEXT).alias("literal"))

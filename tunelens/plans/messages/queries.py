@@ -18,7 +18,7 @@ def parse_play_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_plays_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a log from the stored plays, each listener's in order, and return what it then holds."""
+    """Refill a log from the stored plays, each listener's in order, and return what it holds."""
     log = FolderLog(spark, new_workspace(spark, "refilled-log"), record(PLAY_MESSAGES, id=LONG))
     export.export_plays(read_table(spark, data_dir, "tracks"), log)
     published = codec.decode_exactly(log.read(), only=[*SONG, "valence"])

@@ -75,7 +75,7 @@ class CompactableTable(AppendTable):
         return CompactionReport(*before, *self._size())
 
     def read_with_file_numbers(self) -> DataFrame:
-        """Every row with the ``file_no`` of its file, from 1 in the order in which they are read."""
+        """Every row with the ``file_no`` of its file, from 1 in the order of the table."""
         if not self.has_batches():
             return self.read().withColumn("file_no", F.lit(0))
         rows = self.read().select("*", F.col("_metadata.file_path").alias("path"))

@@ -41,11 +41,11 @@ class KeyedTable:
         self._keys = keys
         self._changes_per_full_copy = changes_per_full_copy
 
-    def upsert(self, changes: DataFrame, version: int, deleted: Column | None = None) -> None:
+    def upsert(self, changes: DataFrame, version: int, deleted: Column | bool = False) -> None:
         """Store one row per changed key. Those that are marked as ``deleted`` remove their key."""
         if self.versions.reached(version):
             return
-        marks = {"_version": F.lit(version), "_deleted": F.lit(False if deleted is None else deleted)}
+        marks = {"_version": F.lit(version), "_deleted": F.lit(deleted)}
         rows = conform(changes.withColumns(marks), self._stored_schema)
         current = self._current_versions()
         is_full_copy = len(current) > self._changes_per_full_copy

@@ -115,7 +115,7 @@ class FolderLog:
         batches.commit(write)
 
     def _offsets(self, last_batch: int | None, draft: str) -> DataFrame:
-        """Each partition's highest offset so far. The next batch finds them in this one's folder."""
+        """Each partition's highest offset so far. The next batch finds them beside this one."""
         if last_batch is None:
             return no_rows(self._spark, LOG_POSITION)
         folder, name = self._table.batches.path(last_batch), "_before/offsets"

@@ -196,7 +196,8 @@ class PartitionedTable:
         newest = self.versions.newest()
         if newest is None:
             return {}
-        return json.loads(self.versions.files.read_text(f"{self.versions.path(newest)}/{_MANIFEST}"))
+        manifest = f"{self.versions.path(newest)}/{_MANIFEST}"
+        return json.loads(self.versions.files.read_text(manifest))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the whole table or of some partitions."""

@@ -4,14 +4,15 @@ Spark's watermarks follow the greatest event time, so one phone with a clock tha
 make everybody else late. These rules go by the time at which the log received a message instead.
 """
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.functions.times import HOUR, gap_exceeds, micros
-from tunelens.schemas import LONG, PLAY_MESSAGES, TIME, record
-from tunelens.sources.tables import SnapshotTable
+from tunelens.schemas import PLAY_MESSAGES, TIME, record
+from tunelens.sources.tables import NumberedFolders
 
 ALLOWED_DELAY = HOUR
 # How long, by default, a running job waits for rows that land out of order.
@@ -21,6 +22,9 @@ IDLE_AFTER = HOUR
 
 LATE_MESSAGE = record(PLAY_MESSAGES, played_at=TIME)
 
+_IDLE_MICROS = micros(IDLE_AFTER)
+_CLOCK_FILE = "clock.json"
+
 
 def is_late() -> Column:
     """Whether a message reached the log more than the allowed delay after its play."""
@@ -36,33 +40,36 @@ class FeedClock:
     """
 
     def __init__(self, spark: SparkSession, location: str, patience: timedelta) -> None:
-        self._table = SnapshotTable(spark, location, record(part=LONG, newest=LONG, reading=LONG))
+        self._versions = NumberedFolders(spark, location, "version")
         self._patience = patience
 
     def advance(
         self, rows: DataFrame, time: str, partition: Column, step: int, is_final: bool
     ) -> Column:
         """Take in a step's rows, and return the clock's time after it."""
-        new = rows.select(partition.alias("part"), F.unix_micros(time).alias("newest"))
-        parts = (
-            new.unionByName(self._table.read(before=step), allowMissingColumns=True)
-            .groupBy("part")
-            .agg(F.max("newest"), F.max("reading"), F.bool_or(F.isnull("reading")))
-            .toDF("part", "newest", "reading", "has_news")
-            .collect()
-        )
-        newest = max(part.newest for part in parts)
-        awake = (p.newest for p in parts if p.has_news or newest - p.newest < micros(IDLE_AFTER))
+        by_partition = rows.groupBy(partition.cast("string")).agg(F.max(F.unix_micros(time)))
+        news, state = dict(by_partition.collect()), self._state_before(step)
+        times = state["newest"]
+        times |= {part: max(new, times.get(part, new)) for part, new in news.items()}
+        newest = max(times.values())
+        awake = (at for part, at in times.items() if part in news or newest - at < _IDLE_MICROS)
         reached = newest if is_final else min(awake) - micros(self._patience)
-        reading = max([reached, *(part.reading for part in parts if part.reading is not None)])
-        state = ",".join(f'{{"part":{part.part},"newest":{part.newest}}}' for part in parts)
-        saved = F.inline(F.from_json(F.lit(f"[{state}]"), "array<struct<part: long, newest: long>>"))
-        one_row = rows.sparkSession.range(1, numPartitions=1)
-        self._table.replace(one_row.select(saved, F.lit(reading).alias("reading")), step)
-        return F.timestamp_micros(F.lit(reading))
+        state["reading"] = max(reached, state.get("reading", reached))
+
+        def write(draft: str) -> None:
+            self._versions.files.write_text(f"{draft}/{_CLOCK_FILE}", json.dumps(state))
+
+        self._versions.commit(write, step)
+        self._versions.prune()
+        return F.timestamp_micros(F.lit(state["reading"]))
 
     def time_before(self, step: int) -> Column:
         """The clock's time before a step; null before the first."""
-        if self._table.versions.newest(before=step) is None:
-            return F.lit(None).cast(TIME)
-        return F.timestamp_micros(F.lit(self._table.read(before=step).first().reading))
+        return F.timestamp_micros(F.lit(self._state_before(step).get("reading")).cast("bigint"))
+
+    def _state_before(self, step: int) -> dict:
+        version = self._versions.newest(before=step)
+        if version is None:
+            return {"newest": {}}
+        location = f"{self._versions.path(version)}/{_CLOCK_FILE}"
+        return json.loads(self._versions.files.read_text(location))

@@ -181,7 +181,7 @@ class LiveMoodWindows(StreamJob):
 
     def result(self) -> DataFrame:
         """Every window so far, with its counts and means."""
-        means = (F.try_divide(f"{name}_sum", f"{name}_count").alias(f"avg_{name}") for name in _MOOD)
+        means = (F.try_divide(f"{x}_sum", f"{x}_count").alias(f"avg_{x}") for x in _MOOD)
         return self.table.read().select("window_start", "plays", "late_plays", *means)
 
     def _add(self, plays: DataFrame, batch_id: int) -> None:

@@ -58,9 +58,9 @@ class ArtistSessions:
     def merged_with(self, new_spans: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """New spans and the stored sessions near them, which have no ``cell``, by their session."""
         with cached(new_spans):
-            stored = self.table.read(before=batch_id)
-            if self.table.versions.newest(before=batch_id) is not None:
-                stored = self.table.read(batch_id, _in_reach(new_spans), new_spans.select("artist"))
+            is_first = self.table.versions.newest(before=batch_id) is None
+            in_reach = None if is_first else _in_reach(new_spans)
+            stored = self.table.read(batch_id, in_reach, like=new_spans.select("artist"))
             spans = new_spans.unionByName(stored, allowMissingColumns=True)
             with cached(merge_spans(spans, ["artist"])) as merged:
                 yield merged
@@ -83,7 +83,7 @@ class ArtistSessions:
 
 
 class LiveSessionTable(StreamJob):
-    """Keeps one row per artist session, extending and joining sessions however late a play comes."""
+    """Keeps one row per artist session, extending and joining them however late a play comes."""
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)

@@ -70,7 +70,8 @@ class SettlingJob(StreamJob):
         first_batch = 0 if previous is None else previous // 2 + 1
         last_batch, is_final = divmod(step, 2)
         self._note(self._begun, step)
-        self.settle(self.inbox.read_batches(range(first_batch, last_batch + 1)), step, bool(is_final))
+        rows = self.inbox.read_batches(range(first_batch, last_batch + 1))
+        self.settle(rows, step, bool(is_final))
         self._note(self._done, step)
 
     @staticmethod
