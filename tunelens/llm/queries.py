@@ -1,8 +1,5 @@
 """Each corpus operator applied to its whole table. A query takes a session and a data folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +47,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded bytes."""
-    vocabulary = recipes.vocabulary()
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select("doc_id", *token_digests())
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return bpe.round_trip(documents, recipes.vocabulary()).select("doc_id", *bpe.digests())
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,21 +96,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests() -> list[Column]:
-    """The count and SHA-256 of ``token_ids``, as little-endian 32 bits, and that of ``decoded``."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return [
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    ]
-
-
 def _predictions(scored: DataFrame, score: str, threshold: float, held_out: Column) -> DataFrame:
     return scored.select(
         "doc_id",
