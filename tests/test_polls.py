@@ -190,6 +190,8 @@ def test_the_poller_state_survives_a_failed_save_and_a_repeated_one(spark, tmp_p
     state.advance(new_events)
     with pytest.raises(Exception, match="disk full"):
         state.advance(new_events.withColumn("track_id", F.raise_error("disk full").cast("string")))
+    with pytest.raises(ZeroDivisionError):
+        state.advance(new_events.withColumn("track_id", F.lit("unsent")), after=[lambda: 1 / 0])
     assert values(state.read(), "listener", "last_track_id") == [(1, "B"), (2, "Z")]
     state.advance(new_events)
     assert values(state.read(), "listener", "last_track_id") == [(1, "B"), (2, "Z")]

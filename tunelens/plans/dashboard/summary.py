@@ -1,7 +1,7 @@
 """What the panels need to know of the plays, in a form to which new plays can be added."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple, Self
 
@@ -24,7 +24,7 @@ OVERVIEW = "overview"
 class Summary(NamedTuple):
     """The ``newest`` plays, sums ``by_artist`` and ``by_hour_and_mood``, and the ``artist_count``.
 
-    The sums by artist need to cover only the leaders. The other parts have at most 125 rows.
+    The sums by artist need to cover only the leaders. The count is the sum of its rows.
     """
 
     newest: DataFrame
@@ -48,7 +48,7 @@ class Summary(NamedTuple):
             _newest(tracks.where(not_null("played_at")) if lasting else tracks),
             by_artist,
             rows.groupBy("hour", "mood_label").agg(plays, *sum_and_count("valence", "energy")),
-            by_artist.select(F.count("artist").alias("artists")),
+            by_artist.select(F.isnotnull("artist").cast("bigint").alias("artists")),
         )
 
     def plus(self, earlier: Self) -> Self:
@@ -68,9 +68,9 @@ class Summary(NamedTuple):
 
     @contextmanager
     def cached(self) -> Iterator[Self]:
-        """Keep all parts on the executors for the length of a block."""
-        with ExitStack() as stack:
-            yield type(self)(*(stack.enter_context(cached(part)) for part in self))
+        """Keep the parts that several panels read on the executors for the length of a block."""
+        with cached(self.newest), cached(self.by_artist), cached(self.by_hour_and_mood):
+            yield self
 
     def panels(self, mood_curve: DataFrame) -> dict[str, DataFrame]:
         """The panels and their overview. The mood curve needs every play, so it must be given."""
@@ -94,7 +94,7 @@ class Summary(NamedTuple):
         parts = self.by_hour_and_mood.unionByName(self.artist_count, allowMissingColumns=True)
         totals = parts.agg(
             or_zero(F.sum("plays")).alias("total_tracks"),
-            F.sum("artists").alias("unique_artists"),
+            or_zero(F.sum("artists")).alias("unique_artists"),
             mean_of_sums("valence"),
             mean_of_sums("energy"),
         )

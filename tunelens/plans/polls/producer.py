@@ -1,6 +1,6 @@
 """The producer as a batch job: polls in, scored play messages out, last tracks saved."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tunelens.plans.scoring.answers import newest_scores
 from tunelens.plans.scoring.asking import OnDemandScores
 from tunelens.plans.scoring.features import with_scores
 from tunelens.schemas import FLOAT_SCORES, POLLER_STATE, TEXT, TIME, record
-from tunelens.session import cached, run_together
+from tunelens.session import cached
 from tunelens.sources.log import PlayLog
 from tunelens.sources.tables import SnapshotTable
 
@@ -57,8 +57,8 @@ class PollerState:
         self.ledger.set_aside(marked.where(is_behind))
         return marked.where(~is_behind).drop("handled_until")
 
-    def advance(self, poll_events: DataFrame) -> None:
-        """Save the track of each listener's newest event. Other listeners keep theirs."""
+    def advance(self, poll_events: DataFrame, after: Sequence[Callable[[], None]] = ()) -> None:
+        """Save each listener's newest track ``after`` some actions. Others keep theirs."""
         newest = poll_events.groupBy("listener").agg(
             F.max_by("track_id", F.struct("poll_ts", -events.precedence())).alias("track_id"),
             F.max("poll_ts").alias("last_event_at"),
@@ -71,7 +71,7 @@ class PollerState:
             "last_track_id": F.nvl2("last_event_at", "track_id", "previous_track_id"),
             "handled_until": F.greatest("handled_until", "last_event_at"),
         }
-        self._table.replace(both.withColumns(updates))
+        self._table.replace(both.withColumns(updates), after=after)
 
 
 def stored_scores(scores: DataFrame, on_demand: OnDemandScores | None = None) -> Scoring:
@@ -121,9 +121,8 @@ class Producer:
         poll_events = events.best_per_poll(self.state.admit(found))
         polls = player.select(*events.POLL).union(history.select(*events.POLL))
         with cached(events.with_previous_track(poll_events, last_tracks, polls)) as decided:
-            run_together(
-                player.sparkSession,
+            outputs = [
                 lambda: publish_plays(self.log, decided.where(events.is_new_play()), add_scores),
                 lambda: self.state.ledger.decided.append(decided),
-            )
-            self.state.advance(decided)
+            ]
+            self.state.advance(decided, after=outputs)

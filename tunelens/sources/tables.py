@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tunelens.functions.columns import conform
 from tunelens.operators.joins import lookup
+from tunelens.session import run_together
 from tunelens.sources.files import FileSystem
 from tunelens.sources.inputs import no_rows, read_files
 
@@ -147,10 +148,20 @@ class SnapshotTable:
         self._spark = spark
         self._schema = schema
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as the given version, by default the next. They may stem from the last."""
+    def replace(
+        self, rows: DataFrame, version: int | None = None, after: Sequence[Callable[[], None]] = ()
+    ) -> None:
+        """Store ``rows`` as the given version, by default the next. They may stem from the last.
+
+        The actions in ``after`` run beside the write, and the version appears only if they succeed.
+        """
+        writer = conform(rows, self._schema).write
+
+        def write(draft: str) -> None:
+            run_together(self._spark, lambda: writer.parquet(draft), *after)
+
         if not self.versions.reached(version):
-            self.versions.commit(conform(rows, self._schema).write.parquet, version)
+            self.versions.commit(write, version)
             self.versions.prune()
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
