@@ -66,9 +66,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last_stage(spark, docs, sf_dir)
 
 
-def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
-    """The rows that pass, as they came, whatever columns ``judge`` adds or replaces."""
+def _keep(docs: DataFrame, assess: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
+    """The rows that pass, as they came, whatever columns ``assess`` adds or replaces."""
     names = [f"column_{number}" for number in range(len(docs.columns))]
     for needed in ("doc_id", "text"):
         names[docs.columns.index(needed)] = needed
-    return judge(docs.toDF(*names)).where(passes).select(*names).toDF(*docs.columns)
+    return assess(docs.toDF(*names)).where(passes).select(*names).toDF(*docs.columns)
