@@ -1,6 +1,7 @@
 """Slicing batches, drawing samples and storing intermediate tables."""
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from tests.support import values
 from tunelens.llm.batches import even_slices
 from tunelens.llm.columns import text_or_empty
 from tunelens.llm.sampling import bounded_sample
-from tunelens.llm.tables import broadcast_if_small, store
+from tunelens.llm.tables import broadcast_if_small, scratch_tables, store
 from tunelens.session import shared_folder
+from tunelens.sources.files import FileSystem
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -35,6 +37,15 @@ def test_a_stored_table_lies_in_the_shared_folder_and_leaves_the_settings(spark)
     assert spark.conf.get(setting) == before
 
 
+def test_scratch_tables_go_even_after_a_failure_and_stored_ones_stay(spark):
+    with pytest.raises(InterruptedError), scratch_tables(spark) as scratch:
+        passing = scratch(spark.range(3), "numbers")
+        lasting, paths = store(passing, "numbers"), passing.inputFiles()
+        raise InterruptedError
+    assert paths and not any(map(FileSystem(spark, paths[0]).exists, paths))
+    assert values(lasting, "id") == [0, 1, 2]
+
+
 def test_a_table_over_the_limit_is_not_broadcast(spark):
     rows = spark.range(100)
     assert broadcast_if_small(rows, max_bytes=100) is rows

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.columns import evaluate_once
 from tunelens.llm.columns import with_fields
-from tunelens.llm.phrase_index import build_index, find_phrases, word_count, words_of
-from tunelens.llm.tables import store
+from tunelens.llm.phrase_index import find_phrases, postings_of, word_count, words_of
+from tunelens.llm.tables import scratch_tables
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -50,10 +50,11 @@ def measure_contamination(
     texts have no words. An item without an id hits words but is not listed. With an empty
     benchmark nothing is contaminated.
     """
-    windows = store(benchmark_windows(benchmark, window), "windows")
-    if index is None:
-        index = build_index(documents, windows.select(F.explode("words")))
-    found = find_phrases(documents, index, windows, slop)
+    with scratch_tables(documents.sparkSession) as scratch:
+        windows = scratch(benchmark_windows(benchmark, window), "windows")
+        if index is None:
+            index = scratch(postings_of(documents, windows.select(F.explode("words"))), "postings")
+        found = find_phrases(documents, index, windows, slop)
 
     def positions(match: Column) -> Column:
         return F.sequence(match["start"], match["start"] + F.size(match["words"]) - 1)

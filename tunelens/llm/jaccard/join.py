@@ -11,7 +11,7 @@ from tunelens.llm.columns import scratch_name
 from tunelens.llm.jaccard.incidence import incidence_rows
 from tunelens.llm.jaccard.product import BLOCK_LINKS, block_links
 from tunelens.llm.jaccard.tiles import tile_visits
-from tunelens.llm.tables import store
+from tunelens.llm.tables import scratch_tables, store
 from tunelens.operators.graph import connected_components
 from tunelens.operators.joins import lookup
 from tunelens.session import shuffle_partitions
@@ -39,40 +39,12 @@ def jaccard_join(
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
-    rows = store(incidence_rows(documents, n, ratio, block_bytes), "shingle-sets")
-    distinct_sets = store(_collapse_copies(rows), "distinct-sets")
-
-    def multiply(sets: pa.Table) -> pa.Table:
-        return block_links(sets, ratio)
-
-    ends = F.col("tile"), F.col("other_tile")
-    links = store(
-        tile_visits(distinct_sets, ratio, tile_rows)
-        .join(distinct_sets.select("doc_id", "size", "copies"), "doc_id")
-        .join(rows.where(F.col("fingerprint").isNotNull()).select("doc_id", "shingles"), "doc_id")
-        .withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
-        .repartition(shuffle_partitions(documents.sparkSession), "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(multiply, BLOCK_LINKS),
-        "links",
-    )
-    roots = connected_components(links.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
-    partners = links.groupBy("doc_id").agg(F.sum("n_links").alias("partners"))
-    classes = (
-        distinct_sets.join(roots, "doc_id", "left")
-        .join(partners, "doc_id", "left")
-        .select(
-            "fingerprint",
-            F.coalesce("root", "doc_id").alias("component_id"),
-            (or_zero("partners") + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    rows = rows.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")
-    alone = rows.where(F.col("fingerprint").isNull())
-    classified = lookup(rows.where(F.col("fingerprint").isNotNull()), classes, ["fingerprint"])
-    return classified.drop("fingerprint").union(
-        alone.select("doc_id", "n_shingles", "doc_id", F.lit(0))
-    )
+    with scratch_tables(documents.sparkSession) as scratch:
+        rows = scratch(incidence_rows(documents, n, ratio, block_bytes), "shingle-sets")
+        distinct_sets = scratch(_collapse_copies(rows), "distinct-sets")
+        visits = tile_visits(distinct_sets, ratio, tile_rows, scratch)
+        links = scratch(_multiply_tiles(visits, distinct_sets, rows, ratio), "links")
+        return store(_members(rows, _classes(distinct_sets, links)), "jaccard-groups")
 
 
 def drop_near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -102,3 +74,47 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
         .groupBy("fingerprint", "size", "probes", "places")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
+
+
+def _multiply_tiles(
+    visits: DataFrame, distinct_sets: DataFrame, rows: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Send each set's shingles to the meetings of its tile, and find the links there."""
+
+    def multiply(sets: pa.Table) -> pa.Table:
+        return block_links(sets, threshold)
+
+    ends = F.col("tile"), F.col("other_tile")
+    return (
+        visits.join(distinct_sets.select("doc_id", "size", "copies"), "doc_id")
+        .join(rows.where(F.col("fingerprint").isNotNull()).select("doc_id", "shingles"), "doc_id")
+        .withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+        .repartition(shuffle_partitions(visits.sparkSession), "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(multiply, BLOCK_LINKS)
+    )
+
+
+def _classes(distinct_sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``component_id`` and ``n_links`` that all documents of one ``fingerprint`` share."""
+    roots = connected_components(links.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
+    partners = links.groupBy("doc_id").agg(F.sum("n_links").alias("partners"))
+    return (
+        distinct_sets.join(roots, "doc_id", "left")
+        .join(partners, "doc_id", "left")
+        .select(
+            "fingerprint",
+            F.coalesce("root", "doc_id").alias("component_id"),
+            (or_zero("partners") + F.col("copies") - 1).alias("n_links"),
+        )
+    )
+
+
+def _members(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give each document its class. One that can have no partner is a group by itself."""
+    rows = rows.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")
+    alone = rows.where(F.col("fingerprint").isNull())
+    classified = lookup(rows.where(F.col("fingerprint").isNotNull()), classes, ["fingerprint"])
+    return classified.drop("fingerprint").union(
+        alone.select("doc_id", "n_shingles", "doc_id", F.lit(0))
+    )

@@ -5,14 +5,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.llm.tables import store
+from tunelens.llm.tables import Store, store
 from tunelens.operators.joins import lookup
 
 # A longer set takes the room of several rows in a tile.
 SHINGLES_PER_ROW = 512
 
 
-def tile_visits(sets: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
+def tile_visits(
+    sets: DataFrame, threshold: Fraction, tile_rows: int, scratch: Store = store
+) -> DataFrame:
     """Each set's ``doc_id`` and ``tile``, once for every ``other_tile`` that may hold a partner.
 
     A probe at some place leaves only the shingles from there on to overlap, which bounds the size
@@ -25,7 +27,7 @@ def tile_visits(sets: DataFrame, threshold: Fraction, tile_rows: int) -> DataFra
     probes = sets.select("doc_id", "size", F.inline(F.arrays_zip("probes", "places"))).select(
         "doc_id", "size", F.col("probes").alias("probe"), largest_partner.alias("largest_partner")
     )
-    tiled = store(_assign_tiles(probes, tile_rows), "tiles")
+    tiled = scratch(_assign_tiles(probes, tile_rows, scratch), "tiles")
     postings = tiled.select("doc_id", "size", "tile", F.inline("probes"))
     offers = postings.groupBy("probe", F.col("tile").alias("other_tile")).agg(
         F.min("size").alias("least_size"), F.max("largest_partner").alias("largest_wanted")
@@ -35,10 +37,10 @@ def tile_visits(sets: DataFrame, threshold: Fraction, tile_rows: int) -> DataFra
     return met.select("doc_id", "tile", "other_tile").distinct()
 
 
-def _assign_tiles(probes: DataFrame, tile_rows: int) -> DataFrame:
+def _assign_tiles(probes: DataFrame, tile_rows: int, scratch: Store) -> DataFrame:
     """Gather the sets around their most popular probe, and hash a crowd into several tiles."""
     popularity = probes.groupBy("probe").count().where(F.col("count") > 1)
-    anchored = store(
+    anchored = scratch(
         lookup(probes, popularity, ["probe"], "inner")
         .groupBy("doc_id", "size")
         .agg(

@@ -26,7 +26,12 @@ def word_count(text: ColumnOrName) -> Column:
 
 
 def build_index(documents: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
-    """Store a posting (``term``, ``document``, ``position``) for every word of every text.
+    """Store the :func:`postings_of` the documents, for any number of searches."""
+    return store(postings_of(documents, vocabulary), "postings")
+
+
+def postings_of(documents: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+    """A posting (``term``, ``document``, ``position``) for every word of every text.
 
     Terms and documents are keyed by hashes, so ids may be null or repeat. Searches check their
     finds against the words themselves, and a collision changes no result. If the searches are
@@ -39,7 +44,7 @@ def build_index(documents: DataFrame, vocabulary: DataFrame | None = None) -> Da
     if vocabulary is not None:
         terms = vocabulary.select(F.xxhash64(vocabulary.columns[0]).alias("term")).distinct()
         postings = postings.join(broadcast_if_small(terms), "term", "semi")
-    return store(postings, "postings")
+    return postings
 
 
 def find_phrases(
@@ -54,6 +59,7 @@ def find_phrases(
 
     The posting lists of each phrase's ``lists`` rarest words are shifted back to the start of the
     phrase and intersected. The few survivors have their other words looked up in the document.
+    They are stored at once, so the result reads neither ``index`` nor ``phrases`` again.
     """
     # Phrases whose keys collide are both checked at every start that either one suggests.
     keyed = phrases.select(F.xxhash64("words").alias("phrase"), F.struct("*").alias("details"))

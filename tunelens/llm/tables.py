@@ -1,13 +1,19 @@
 """Reading the corpus tables, and keeping intermediate tables in the shared folder."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.session import new_workspace
+from tunelens.sources.files import FileSystem
 from tunelens.sources.inputs import table_path
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,18 +28,35 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, so a lost executor costs none of the work so far. Nothing needs that
     work's shuffle files any more, and Spark is told to give up their disk at once.
     """
-    spark = rows.sparkSession
-    location = new_workspace(spark, name)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _write(rows, new_workspace(rows.sparkSession, name))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`store` for tables that are needed only inside a block, each under its own name.
+
+    They go to a new folder, which is removed when the block ends or fails. So whatever leaves the
+    block must not read from them any more.
+    """
+    folder = new_workspace(spark, "scratch")
     try:
-        rows.write.parquet(location)
+        yield lambda rows, name: _write(rows, f"{folder}/{name}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(location)
+        FileSystem(spark, folder).remove(folder)
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure one side of a join, and have it broadcast only if it is at most ``max_bytes``."""
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+
+
+def _write(rows: DataFrame, location: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(location)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(location)
