@@ -74,6 +74,14 @@ def test_a_common_url_of_many_tokens_does_not_blow_up_the_mining(spark):
     assert {(len(rule.tokens), rule.confidence, rule.support) for rule in rules} == {(1, 1.0, 20)}
 
 
+def test_a_token_that_long_wanted_urls_have_too_makes_no_rule(spark):
+    paths = [("spam", True)] * 60 + [("shop", True)] * 10 + [("spam/shop", False)] * 10
+    rows = [(f"http://1/{path}/{n}", unwanted) for n, (path, unwanted) in enumerate(paths)]
+    examples = spark.createDataFrame(rows, "url string, unwanted boolean")
+    rules = mine_token_rules(examples, basket_tokens=1)
+    assert rules == [TokenRule(frozenset({"path:spam"}), 60 / 70, 60)]
+
+
 def test_the_query_judges_every_page(spark, sample_dir):
     urls = dict(values(stored_rows(sample_dir, "pages"), "page_id", "url"))
     rows = queries.url_verdicts(spark, sample_dir).collect()

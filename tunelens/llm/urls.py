@@ -1,7 +1,7 @@
 """Filtering URLs by hand-written host rules and by association rules mined from labels."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -71,8 +71,9 @@ def mine_token_rules(
     and ``min_count`` at least, with ``min_confidence``. It is pruned if a part of it does as well.
 
     A frequent basket of ``n`` tokens has ``2**n`` frequent subsets, so a URL with more than
-    ``basket_tokens`` frequent tokens is mined by its most telling ones. This bounds the model by
-    ``2**basket_tokens / min_support`` rules, whatever the data. Matching sees all tokens.
+    ``basket_tokens`` frequent tokens proposes combinations of its most telling ones only. That
+    makes ``2**basket_tokens / min_support`` at most, whatever the data. Every single token is a
+    candidate too, and all candidates have their support and confidence counted on whole URLs.
     """
     labelled = examples.select("url", _UNWANTED).dropna().distinct()
     labelled = store(labelled.withColumn("tokens", url_tokens("url")), "url-examples")
@@ -95,18 +96,14 @@ def mine_token_rules(
         .groupBy("url", _UNWANTED)
         .agg(items.alias("items"))
     )
-    growth = FPGrowth(
-        minSupport=(least - 1e-6) / total,
-        minConfidence=min_confidence,
-        numPartitions=shuffle_partitions(examples.sparkSession),
-    )
-    found = growth.fit(store(baskets.select("items"), "url-baskets")).associationRules
-    return _prune(
-        [
-            TokenRule(frozenset(row.antecedent), row.confidence, round(row.support * total))
-            for row in found.where(F.array_contains("consequent", _UNWANTED)).collect()
-        ]
-    )
+    partitions = shuffle_partitions(examples.sparkSession)
+    growth = FPGrowth(minSupport=(least - 1e-6) / total, numPartitions=partitions)
+    itemsets = growth.fit(store(baskets.select("items"), "url-baskets")).freqItemsets
+    marked = itemsets.where(F.array_contains("items", _UNWANTED) & (F.size("items") > 2))
+    combined = marked.select(F.array_remove("items", _UNWANTED))
+    candidates = combined.union(frequent.select(F.array("token"))).collect()
+    rules = _measure([frozenset(tokens) for (tokens,) in candidates], labelled)
+    return _prune([rule for rule in rules if rule.confidence >= min_confidence])
 
 
 def judge_urls(
@@ -120,13 +117,13 @@ def judge_urls(
     and path and is allowed. Each row is judged by its URL alone and without a shuffle, so repeated
     rows and other columns pass through; columns of these names are replaced.
     """
-    index = _RuleIndex(token_rules)
+    index = _RuleIndex([rule.tokens for rule in token_rules])
 
     @F.arrow_udf("array<string>")
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            fitting = (index.fitting(frozenset(tokens)) for tokens in lists.to_pylist())
-            firsts = [sorted(rules[0].tokens) if rules else None for rules in fitting]
+            fitting = map(index.fitting, lists.to_pylist())
+            firsts = [sorted(index.combinations[found[0]]) if found else None for found in fitting]
             yield pa.array(firsts, pa.list_(pa.string()))
 
     parts = F.struct(url_host("url").alias("host"), url_path("url").alias("path"))
@@ -154,24 +151,43 @@ def _host_verdict(rules: Sequence[HostRule]) -> Column:
 class _RuleIndex:
     """An inverted index from token to rules. A rule is listed under its least shared token."""
 
-    def __init__(self, rules: Sequence[TokenRule]) -> None:
-        self.rules = list(rules)
-        uses = Counter(token for rule in rules for token in rule.tokens)
+    def __init__(self, combinations: Sequence[frozenset[str]]) -> None:
+        self.combinations = combinations
+        uses = Counter(token for tokens in combinations for token in tokens)
         self.postings: dict[str, list[int]] = {}
-        for number, rule in enumerate(rules):
-            self.postings.setdefault(min(rule.tokens, key=uses.get), []).append(number)
+        for number, tokens in enumerate(combinations):
+            self.postings.setdefault(min(tokens, key=uses.get), []).append(number)
+
+    def fitting(self, tokens: Iterable[str]) -> list[int]:
+        """The numbers of the combinations that lie within ``tokens``, in rising order."""
+        given = frozenset(tokens)
+        listed = (number for token in given for number in self.postings.get(token, ()))
+        return sorted(number for number in listed if self.combinations[number] <= given)
+
+
+def _measure(combinations: Sequence[frozenset[str]], labelled: DataFrame) -> list[TokenRule]:
+    """Each combination as a rule, by a count over all ``tokens`` of all examples."""
+    index = _RuleIndex(combinations)
 
-    def fitting(self, tokens: frozenset[str]) -> list[TokenRule]:
-        """The rules whose tokens are all among ``tokens``, in their order."""
-        listed = sorted(number for token in tokens for number in self.postings.get(token, ()))
-        return [self.rules[number] for number in listed if self.rules[number].tokens <= tokens]
+    @F.arrow_udf("array<int>")
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield pa.array(map(index.fitting, lists.to_pylist()), pa.list_(pa.int32()))
+
+    counts = (
+        labelled.select(_UNWANTED, F.explode(match("tokens")).alias("number"))
+        .groupBy("number")
+        .agg(F.count_if(_UNWANTED), F.count("*"))
+        .collect()
+    )
+    return [TokenRule(combinations[number], hits / uses, hits) for number, hits, uses in counts]
 
 
 def _prune(rules: Sequence[TokenRule]) -> list[TokenRule]:
-    index = _RuleIndex(rules)
+    index = _RuleIndex([rule.tokens for rule in rules])
 
     def is_needed(rule: TokenRule) -> bool:
-        parts = (part for part in index.fitting(rule.tokens) if part != rule)
+        parts = (rules[number] for number in index.fitting(rule.tokens) if rules[number] != rule)
         return all(part.confidence < rule.confidence for part in parts)
 
     return sorted(
