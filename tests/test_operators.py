@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import as_dicts, assert_same_rows, at, frame, play, values
 from tunelens.operators import graph
 from tunelens.operators.as_of import join_as_of
-from tunelens.operators.joins import lookup
+from tunelens.operators.joins import lookup, salted_lookup
 from tunelens.operators.neighbours import nearest_neighbours
 from tunelens.operators.pairs import matching_members, members_across
 from tunelens.operators.runs import find_runs
@@ -88,6 +88,17 @@ def test_a_lookup_in_an_aggregate_is_split_at_its_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    totals = skewed.groupBy("key").count().where(~F.col("key").eqNullSafe("7"))
+    joined = salted_lookup(skewed, totals, "key", spread_by="id")
+    assert joined.columns == [*skewed.columns, "count"]
+    assert values(joined, "id", "count") == values(lookup(skewed, totals, ["key"]), "id", "count")
+    tasks = Counter(values(joined.select(F.spark_partition_id().alias("task")), "task"))
+    assert max(tasks.values()) < skewed.where("key IS NULL").count() * 2 / 3
+
+
 def test_an_as_of_join_takes_the_last_version_that_is_not_later(spark, small_slices):
     dice = random.Random(0)
     rows = [(dice.choice("aaabc"), dice.randrange(50), id) for id in range(300)]

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.session import shuffle_partitions
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. Null keys match each other.
@@ -17,3 +19,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_table_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup` that splits hot keys itself, however few bytes their rows have.
+
+    A key is hot if it has more rows than an even share of one partition. Its rows are dealt into
+    pieces of that size by the hash of ``spread_by``, and its rows of ``table`` go to each piece.
+    Only the hot keys are broadcast, and they are fewer than the partitions. ``rows`` are counted
+    first, so they should be cheap to read again.
+    """
+    share = max(rows.count() / shuffle_partitions(rows.sparkSession), 1)
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_pieces"))
+    pieces = F.col("_pieces")
+    hot = F.broadcast(counts.where(pieces > 1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hot, [key]).withColumn("_salt", salt).drop("_pieces")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
+    copied = salted(table, F.explode_outer(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(dealt, copied, [key, "_salt"], how).drop("_salt")
