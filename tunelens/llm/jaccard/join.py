@@ -13,7 +13,7 @@ from tunelens.llm.jaccard.product import BLOCK_LINKS, block_links
 from tunelens.llm.jaccard.tiles import tile_visits
 from tunelens.llm.tables import scratch_tables, store
 from tunelens.operators.graph import connected_components
-from tunelens.operators.joins import lookup
+from tunelens.operators.joins import salted_lookup
 from tunelens.session import shuffle_partitions
 
 
@@ -114,7 +114,8 @@ def _members(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Give each document its class. One that can have no partner is a group by itself."""
     rows = rows.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")
     alone = rows.where(F.col("fingerprint").isNull())
-    classified = lookup(rows.where(F.col("fingerprint").isNotNull()), classes, ["fingerprint"])
+    others = rows.where(F.col("fingerprint").isNotNull())
+    classified = salted_lookup(others, classes, "fingerprint", spread_by="doc_id")
     return classified.drop("fingerprint").union(
         alone.select("doc_id", "n_shingles", "doc_id", F.lit(0))
     )

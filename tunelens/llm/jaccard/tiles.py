@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.tables import Store, store
-from tunelens.operators.joins import lookup
+from tunelens.operators.joins import lookup, salted_lookup
 
 # A longer set takes the room of several rows in a tile.
 SHINGLES_PER_ROW = 512
@@ -33,7 +33,8 @@ def tile_visits(
         F.min("size").alias("least_size"), F.max("largest_partner").alias("largest_wanted")
     )
     fits = (F.col("least_size") <= F.col("largest_partner")) & (size <= F.col("largest_wanted"))
-    met = lookup(postings, offers, ["probe"], "inner").where(fits)
+    # Adaptive execution weighs what a join reads, but this one multiplies its rows by the tiles.
+    met = salted_lookup(postings, offers, "probe", spread_by="doc_id", how="inner").where(fits)
     return met.select("doc_id", "tile", "other_tile").distinct()
 
 
