@@ -66,6 +66,15 @@ def test_a_new_insult_is_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert [score >= 0.5 for score in scores] == [True, True, False]
 
 
+def test_a_rare_word_does_not_take_the_blame_for_wrong_labels(spark):
+    dice = random.Random(1)
+    toxic = [f"{prose(dice, 40)} zorblat {prose(dice, 40)}" for _ in range(30)]
+    toxic += [f"{prose(dice, 40)} teapot {prose(dice, 40)}" for _ in range(3)]
+    docs = documents(spark, [*toxic, *(prose(dice, 80) for _ in range(150))])
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).alias("label"))
+    assert set(fit_lexicon(docs, labels).weights) == {*BASIC_LEXICON.weights, "zorblat"}
+
+
 def test_without_toxic_examples_the_basic_lexicon_stays(spark):
     docs = documents(spark, ["all is well"])
     assert fit_lexicon(docs, docs.select("doc_id", F.lit(0).alias("label"))) == BASIC_LEXICON

@@ -1,5 +1,6 @@
 """Toxicity by a weighted lexicon, matched with Aho-Corasick on folded text."""
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import or_zero
 from tunelens.llm.batches import Fields, flat_values, map_texts, sigmoid
 from tunelens.llm.columns import with_fields
 from tunelens.llm.folding import fold_texts
@@ -54,6 +56,8 @@ EXCEPTIONS = (
     "trash collection",
 )
 
+_MIN_TOXIC_USES = 3
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -176,6 +180,9 @@ def fit_lexicon(
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The words and stems that mostly toxic examples use, by falling likelihood ratio.
 
+    Among many rare words, some fall into toxic examples by chance, and would take the blame for
+    every wrong label. So a term's likelihood ratio must exceed the number of words that were tried.
+
     A stem counts only where several such words part ways. One word alone gives no reason to
     suspect everything else that starts like it.
     """
@@ -191,17 +198,19 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("uses")),
         "word-counts",
     )
-    usual = by_word.select((F.sum("toxic") + 1) / (F.sum("uses") + 2)).first()[0] or 0.5
+    toxic, uses = F.col("toxic"), F.col("uses")
+    toxic_share = (or_zero(F.sum(toxic)) + 1) / (or_zero(F.sum(uses)) + 2)
+    usual, tried = by_word.select(toxic_share, F.count_if(uses >= _MIN_TOXIC_USES)).first()
 
     stems = [
         F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit("*")))
         for length in range(3, 9)
     ]
-    toxic, uses = F.col("toxic"), F.col("uses")
 
     def surprise(seen: Column, share: float) -> Column:
         return seen * F.log(F.greatest(seen, F.lit(1)) / (uses * share))
 
+    log_ratio = surprise(toxic, usual) + surprise(uses - toxic, 1 - usual)
     leans_toxic = toxic / uses >= (1 + 2 * usual) / 3
     next_letter = F.when(leans_toxic, F.substr("word", F.length("term"), F.lit(1)))
     letter_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(next_letter) % 64)
@@ -214,9 +223,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
             F.sum(uses).alias("uses"),
             F.bit_count(F.bit_or(letter_bit)).alias("branches"),
         )
-        .where((toxic >= 3) & leans_toxic)
+        .where((toxic >= _MIN_TOXIC_USES) & leans_toxic & (log_ratio > math.log1p(tried)))
         .where(~F.col("term").endswith("*") | (F.col("branches") >= 3))
-        .orderBy(-surprise(toxic, usual) - surprise(uses - toxic, 1 - usual), "term")
+        .orderBy(-log_ratio, "term")
         .limit(max_terms)
     )
     return [row["term"] for row in telling.collect()]
