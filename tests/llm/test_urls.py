@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import table
@@ -31,6 +32,25 @@ CASES = [
 ]
 
 
+def brute_force(examples):
+    subsets = {
+        frozenset(subset)
+        for *_, tokens in examples
+        for size in range(1, len(tokens) + 1)
+        for subset in combinations(tokens, size)
+    }
+    candidates = []
+    for subset in subsets:
+        labels = [unwanted for _, unwanted, tokens in examples if subset <= tokens]
+        if sum(labels) >= 5 and sum(labels) / len(labels) >= 0.8:
+            candidates.append(TokenRule(subset, sum(labels) / len(labels), sum(labels)))
+    return {
+        rule
+        for rule in candidates
+        if not any(c.tokens < rule.tokens and c.confidence >= rule.confidence for c in candidates)
+    }
+
+
 def test_the_longest_host_rule_decides_before_the_mined_ones(spark):
     pages = table(spark, "pages", [(number, case[0]) for number, case in enumerate(CASES)])
     pages = pages.withColumns(dict.fromkeys(["host", "verdict", "matched_tokens"], F.lit(1)))
@@ -49,24 +69,36 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
         is_mislabelled = number % 25 == 0
         examples.append((f"http://{host}.org/{path}/{number}", is_bad != is_mislabelled, tokens))
 
-    candidates = []
-    subsets = (c for *_, tokens in examples for n in (1, 2, 3) for c in combinations(tokens, n))
-    for subset in set(map(frozenset, subsets)):
-        labels = [unwanted for _, unwanted, tokens in examples if subset <= tokens]
-        if sum(labels) >= max(5, 0.8 * len(labels)):
-            candidates.append(TokenRule(subset, sum(labels) / len(labels), sum(labels)))
-    expected = {
-        rule
-        for rule in candidates
-        if not any(c.tokens < rule.tokens and c.confidence >= rule.confidence for c in candidates)
-    }
-
     rows = [row[:2] for row in examples] + [examples[0][:2]] * 200 + [(None, True), ("x", None)]
     rules = mine_token_rules(spark.createDataFrame(rows, "url string, unwanted boolean"))
-    assert set(rules) == expected
+    assert set(rules) == brute_force(examples)
     assert {"host:bets", "path:win"} in [rule.tokens for rule in rules]
 
 
+@pytest.mark.parametrize("basket_tokens", [1, 5, 9])
+def test_the_length_of_the_baskets_changes_no_rule(spark, basket_tokens):
+    dice, examples = random.Random(1), []
+    for number in range(300):
+        words = dice.sample("abcdefghi", dice.randint(0, 8))
+        unwanted = set("abc") <= set(words) or dice.random() < 0.3
+        tokens = {f"path:{word}" for word in words}
+        examples.append((f"http://1/{'/'.join(words)}/{number}", unwanted, tokens))
+    rows = spark.createDataFrame([row[:2] for row in examples], "url string, unwanted boolean")
+    rules = mine_token_rules(rows, basket_tokens=basket_tokens)
+    assert set(rules) == brute_force(examples)
+    assert {"path:a", "path:b", "path:c"} in [rule.tokens for rule in rules]
+
+
+def test_a_rule_is_found_behind_the_many_more_telling_tokens_of_long_urls(spark):
+    filler = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
+    paths = [(f"{filler}/free/money", True), (filler, False)]
+    paths += [("free", False), ("money", False)] * 2
+    rows = [(f"http://1/{path}/{n}", unwanted) for n, (path, unwanted) in enumerate(paths * 10)]
+    rules = mine_token_rules(spark.createDataFrame(rows, "url string, unwanted boolean"))
+    assert TokenRule(frozenset({"path:free", "path:money"}), 1.0, 10) in rules
+    assert len(rules) == 1 + 2 * 64
+
+
 def test_a_common_url_of_many_tokens_does_not_blow_up_the_mining(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     rows = [(f"http://h.org/{path if n % 2 else 'fine'}/{n}", bool(n % 2)) for n in range(40)]

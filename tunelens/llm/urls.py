@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.columns import ColumnOrName
 from tunelens.llm.columns import ascii_lower, text_or_empty, with_fields
+from tunelens.llm.levelwise import mine_long_baskets
 from tunelens.llm.tables import broadcast_if_small, store
 from tunelens.session import shuffle_partitions
 
@@ -70,39 +71,29 @@ def mine_token_rules(
     and repeated rows count once. A rule must fit ``min_support`` of the examples as unwanted ones,
     and ``min_count`` at least, with ``min_confidence``. It is pruned if a part of it does as well.
 
-    A frequent basket of ``n`` tokens has ``2**n`` frequent subsets, so a URL with more than
-    ``basket_tokens`` frequent tokens proposes combinations of its most telling ones only. That
-    makes ``2**basket_tokens / min_support`` at most, whatever the data. Every single token is a
-    candidate too, and all candidates have their support and confidence counted on whole URLs.
+    No rule is missed. A frequent basket of ``n`` tokens has ``2**n`` frequent subsets, so FP-growth
+    gets the ``basket_tokens`` most telling tokens of a URL, and what it proposes is counted on
+    whole URLs. The combinations that it cannot see lie within longer unwanted URLs, where an exact
+    search by levels finds them. So ``basket_tokens`` shares out the work and changes no result.
     """
-    labelled = examples.select("url", _UNWANTED).dropna().distinct()
-    labelled = store(labelled.withColumn("tokens", url_tokens("url")), "url-examples")
+    labelled = store(examples.select("url", _UNWANTED).dropna().distinct(), "url-examples")
     total = labelled.count()
     least = max(min_count, min_support * total)
     if total < least:
         return []
 
-    occurrences = labelled.select("url", _UNWANTED, F.explode_outer("tokens").alias("token"))
-    frequent = (
-        occurrences.groupBy("token")
-        .agg(F.count_if(_UNWANTED).alias("hits"), F.count("*").alias("uses"))
-        .where(F.col("hits") >= least)
-        .select("token", F.struct(-F.col("hits") / F.col("uses"), "token").alias("ranked"))
-    )
-    telling = F.slice(F.sort_array(F.collect_list("ranked"))["token"], 1, basket_tokens)
+    baskets = store(_baskets(labelled, least), "url-baskets")
+    telling = F.slice("tokens", 1, basket_tokens)
     items = F.when(F.col(_UNWANTED), F.array_append(telling, _UNWANTED)).otherwise(telling)
-    baskets = (
-        occurrences.join(broadcast_if_small(frequent), "token", "left")
-        .groupBy("url", _UNWANTED)
-        .agg(items.alias("items"))
-    )
     partitions = shuffle_partitions(examples.sparkSession)
     growth = FPGrowth(minSupport=(least - 1e-6) / total, numPartitions=partitions)
-    itemsets = growth.fit(store(baskets.select("items"), "url-baskets")).freqItemsets
-    marked = itemsets.where(F.array_contains("items", _UNWANTED) & (F.size("items") > 2))
-    combined = marked.select(F.array_remove("items", _UNWANTED))
-    candidates = combined.union(frequent.select(F.array("token"))).collect()
-    rules = _measure([frozenset(tokens) for (tokens,) in candidates], labelled)
+    itemsets = growth.fit(baskets.select(items.alias("items"))).freqItemsets
+    marked = itemsets.where(F.array_contains("items", _UNWANTED) & (F.size("items") > 1))
+    proposed = marked.select(F.array_remove("items", _UNWANTED)).collect()
+
+    rules = set(_measure([frozenset(tokens) for (tokens,) in proposed], baskets))
+    for tokens, hits, misses in mine_long_baskets(baskets, basket_tokens, least):
+        rules.add(TokenRule(frozenset(tokens), hits / (hits + misses), hits))
     return _prune([rule for rule in rules if rule.confidence >= min_confidence])
 
 
@@ -133,6 +124,24 @@ def judge_urls(
     return judged.withColumn("verdict", F.coalesce("verdict", mined))
 
 
+def _baskets(labelled: DataFrame, least_hits: float) -> DataFrame:
+    """Per example, ``unwanted`` and its frequent ``tokens``, the most telling first."""
+    token = F.explode_outer(url_tokens("url")).alias("token")
+    occurrences = labelled.select("url", _UNWANTED, token)
+    frequent = (
+        occurrences.groupBy("token")
+        .agg(F.count_if(_UNWANTED).alias("hits"), F.count("*").alias("uses"))
+        .where(F.col("hits") >= least_hits)
+        .select("token", F.struct(-F.col("hits") / F.col("uses"), "token").alias("ranked"))
+    )
+    return (
+        occurrences.join(broadcast_if_small(frequent), "token", "left")
+        .groupBy("url", _UNWANTED)
+        .agg(F.sort_array(F.collect_list("ranked"))["token"].alias("tokens"))
+        .drop("url")
+    )
+
+
 def _host_verdict(rules: Sequence[HostRule]) -> Column:
     def outcome(rule: str | None, verdict: str | None) -> Column:
         return F.struct(F.lit(rule), F.lit(verdict)).cast("struct<rule: string, verdict: string>")
@@ -165,8 +174,8 @@ class _RuleIndex:
         return sorted(number for number in listed if self.combinations[number] <= given)
 
 
-def _measure(combinations: Sequence[frozenset[str]], labelled: DataFrame) -> list[TokenRule]:
-    """Each combination as a rule, by a count over all ``tokens`` of all examples."""
+def _measure(combinations: Sequence[frozenset[str]], baskets: DataFrame) -> list[TokenRule]:
+    """Each combination as a rule, by a count over all ``tokens`` of all baskets."""
     index = _RuleIndex(combinations)
 
     @F.arrow_udf("array<int>")
@@ -175,7 +184,7 @@ def _measure(combinations: Sequence[frozenset[str]], labelled: DataFrame) -> lis
             yield pa.array(map(index.fitting, lists.to_pylist()), pa.list_(pa.int32()))
 
     counts = (
-        labelled.select(_UNWANTED, F.explode(match("tokens")).alias("number"))
+        baskets.select(_UNWANTED, F.explode(match("tokens")).alias("number"))
         .groupBy("number")
         .agg(F.count_if(_UNWANTED), F.count("*"))
         .collect()
