@@ -21,15 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.llm.batches import (
-    Fields,
-    as_lists,
-    flat_values,
-    map_texts,
-    number_pieces,
-    offsets_of,
-    ranges,
-)
+from tunelens.llm.batches import Fields, as_lists, map_texts, offsets_of
 from tunelens.llm.columns import with_fields
 
 # Contractions, then letters, digits or other signs after an optional space, then white space.
@@ -37,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SHARD_BYTES = 6 * 2**20
 
 _NONE = -1
+_PAIRS_INDEXED_AT_ONCE = 2**17
 _TOKENS_DECODED_AT_ONCE = 2**19
 
 
@@ -156,14 +149,19 @@ def decode_lists(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of one shard. Each distinct word is encoded once."""
-    split = regex.compile(vocabulary.pattern).findall
-    lists = [pa.array([split(text.as_py())], pa.list_(pa.string())) for text in texts]
-    words = number_pieces(pa.concat_arrays(lists))
-    del lists
-    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    encoded = _MergeReplay(spellings, vocabulary).run().take(words.ids)
-    lengths = np.bincount(words.rows, pc.list_value_length(encoded).to_numpy(), len(texts))
-    return as_lists(flat_values(encoded), lengths.astype(np.int64))
+    spellings, word_ids, word_counts = _split_words(texts, vocabulary.pattern)
+    # The replay cannot reuse what Arrow has freed, so their peaks would add up.
+    pa.default_memory_pool().release_unused()
+    encoded = _MergeReplay(spellings, vocabulary).run().take(word_ids)
+    return pa.ListArray.from_arrays(encoded.offsets.take(offsets_of(word_counts)), encoded.values)
+
+
+def _split_words(texts: pa.Array, pattern: str) -> tuple[np.ndarray, pa.Array, list[int]]:
+    """The distinct words as bytes, the number of each word in turn, and how many each text has."""
+    split = regex.compile(pattern).findall
+    parts = [pa.array(split(text.as_py()), pa.binary()) for text in texts]
+    words = pa.concat_arrays(parts).dictionary_encode()
+    return words.dictionary.to_numpy(zero_copy_only=False), words.indices, list(map(len, parts))
 
 
 class _MergeReplay:
@@ -188,15 +186,18 @@ class _MergeReplay:
         letters = np.frombuffer(b"".join(words[is_split]), np.uint8)
         self.tokens = np.full(self.starts[-1], _NONE, np.int32)
         self.tokens[starts] = whole
-        self.tokens[ranges(starts[is_split], lengths[is_split])] = byte_ranks[letters]
+        is_letter = self.tokens == _NONE
+        is_letter[self.starts - 1] = False
+        self.tokens[is_letter] = byte_ranks[letters]
 
         positions = np.arange(len(self.tokens), dtype=np.int32)
         self.before, self.after = positions - 1, positions + 1
         self.waiting = np.full(len(self.tokens), _NONE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.agenda: list[int] = []
-        if len(words):
-            self._index_pairs(positions[:-1])
+        pairs = positions[:-1]
+        for start in range(0, len(pairs), _PAIRS_INDEXED_AT_ONCE):
+            self._index_pairs(pairs[start : start + _PAIRS_INDEXED_AT_ONCE])
 
     def run(self) -> pa.ListArray:
         """Apply the merges, lowest rank first, and return each word's tokens."""
@@ -206,8 +207,8 @@ class _MergeReplay:
             positions = np.sort(positions[self.waiting[positions] == rank])
             if len(positions):
                 self._merge(positions, rank)
-        is_token = self.tokens != _NONE
-        return as_lists(self.tokens[is_token], np.diff(offsets_of(is_token)[self.starts]))
+        left = np.flatnonzero(self.tokens != _NONE)
+        return as_lists(self.tokens[left], np.diff(left.searchsorted(self.starts)))
 
     def _index_pairs(self, positions: np.ndarray) -> None:
         ranks = self.vocabulary.merged(self.tokens[positions], self.tokens[self.after[positions]])
